@@ -15,28 +15,39 @@ CORE_COLUMNS = tuple(attr.replace("-", "_") for attr in CORE_ATTRS)
 FOCUS_ATTRS = ("hp", "defense")
 
 
-def attr_map(entries: Column) -> Column:
-    """Turn a record's array of `(attr, value)` entries into its attributes.
+def attr_map(names: Column, values: Column) -> Column:
+    """Turn a record's entries, given as two parallel arrays, into its attributes.
 
     The last entry per name wins, and only then are null names and null values dropped, so a later
-    null removes an earlier value. A null array gives an empty map. Keys come sorted, which makes
-    the `map_entries` of two such maps comparable.
+    null removes an earlier value. Null arrays give an empty map.
     """
 
-    def numbered(entry: Column, position: Column) -> Column:
-        return F.struct(entry["attr"].alias("attr"), position, entry["value"].alias("value"))
+    def numbered(name: Column, position: Column) -> Column:
+        return F.struct(name.alias("name"), position.alias("position"))
 
     def last_per_name(by_name: Column) -> Column:
         return F.filter(
             by_name,
-            lambda entry, index: entry["attr"].isNotNull()
-            & entry["value"].isNotNull()
-            & ~entry["attr"].eqNullSafe(F.get(by_name, index + 1)["attr"]),
+            lambda entry, index: entry["name"].isNotNull()
+            & ~entry["name"].eqNullSafe(F.get(by_name, index + 1)["name"]),
         )
 
-    kept = let(F.sort_array(F.transform(entries, numbered)), last_per_name)
-    pairs = F.transform(kept, lambda entry: F.struct(entry["attr"], entry["value"]))
-    return F.coalesce(F.map_from_entries(pairs), F.create_map().cast("map<string, bigint>"))
+    last_entries = let(F.sort_array(F.transform(names, numbered)), last_per_name)
+    pairs = let(
+        values,
+        lambda bound: F.transform(
+            last_entries, lambda entry: F.struct(entry["name"], bound[entry["position"]])
+        ),
+    )
+    # Most records have neither repeated nor null names, and skip the sort.
+    usable_names = F.array_except(names, F.array(F.lit(None).cast("string")))
+    by_name = F.when(
+        F.size(usable_names) == F.size(names), F.map_from_arrays(names, values)
+    ).otherwise(F.map_from_entries(pairs))
+    return F.coalesce(
+        F.map_filter(by_name, lambda _, value: value.isNotNull()),
+        F.create_map().cast("map<string, bigint>"),
+    )
 
 
 def attr_total(attrs: Column) -> Column:

@@ -66,36 +66,30 @@ def default_url(member: Column) -> Column:
     return none_if_empty(F.get(member["varieties"], default_position(member))["entity"]["url"])
 
 
-def detail_record(detail: Column, body: Column) -> Column:
-    """Flatten a decoded detail into `(id, name, tags, attrs, rejection)`; null stays null.
+def rejection(detail: Column, body: Column) -> Column:
+    """The first reason for which a load must skip a decoded detail, or null if it is valid.
 
-    `rejection` is the first reason for which a load must skip the record, or null if it is valid.
     An explicit JSON null in one of the lists is such a reason while an absent list is not: reading
     the null as "no attributes" would make a sync delete good rows.
     """
-    entries = F.transform(
-        detail["stats"],
-        lambda stat: F.struct(stat["stat"]["name"].alias("attr"), stat["base_stat"].alias("value")),
-    )
-    rejection = (
-        F.when(F.coalesce(detail["id"], F.lit(0)) == 0, "bad_id")
+    return (
+        F.when(detail.isNull(), "malformed")
+        .when(F.coalesce(detail["id"], F.lit(0)) == 0, "bad_id")
         .when(none_if_empty(detail["name"]).isNull(), "bad_name")
         .when(_has_explicit_null(detail, body, "stats", "stat"), "null_stats")
         .when(_has_explicit_null(detail, body, "types", "type"), "null_types")
     )
-    record = F.struct(
+
+
+def record_columns(detail: Column) -> list[Column]:
+    """A decoded detail flattened into its record: `id, name, tags, attrs`."""
+    stats = detail["stats"]
+    return [
         detail["id"].alias("id"),
         detail["name"].alias("name"),
         join_tags(detail["types"]["type"]["name"]).alias("tags"),
-        attr_map(entries).alias("attrs"),
-        rejection.alias("rejection"),
-    )
-    return F.when(detail.isNotNull(), record)
-
-
-def is_valid(record: Column) -> Column:
-    """Whether a `detail_record` exists and may be loaded."""
-    return record["id"].isNotNull() & record["rejection"].isNull()
+        attr_map(stats["stat"]["name"], stats["base_stat"]).alias("attrs"),
+    ]
 
 
 def _has_explicit_null(detail: Column, body: Column, field: str, inner: str) -> Column:

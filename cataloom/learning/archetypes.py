@@ -27,9 +27,9 @@ _TOLERANCE = 0.002
 
 
 def cluster_archetypes(entity: DataFrame, attrs: DataFrame, out_dir: str, k: int = 8) -> DataFrame:
-    """`id, cluster, distance` for each entity with a profile; the distance is to its cluster's mean.
+    """`id, cluster, distance` for each entity with a profile.
 
-    The clusters' sizes and mean profiles are published in `out_dir`.
+    The distance is to the cluster's mean. The clusters' sizes and means are published in `out_dir`.
     """
     profiles = materialize(core_profiles(entity.select("id"), attrs))
     centres = _starting_centres(profiles, k)
@@ -45,15 +45,15 @@ def cluster_archetypes(entity: DataFrame, attrs: DataFrame, out_dir: str, k: int
     schema = ", ".join(["cluster int", "n_entities bigint", *(f"{c} double" for c in CORE_COLUMNS)])
     rows = [(cluster, sizes[cluster], *means[cluster]) for cluster in np.flatnonzero(sizes)]
     publish_table(small_table(entity.sparkSession, rows, schema).coalesce(1), out_dir, ARCHETYPES)
-    to_own_mean = F.expr(_squared_distances(means))[F.col("cluster")]
-    return _assigned(profiles, centres).select("id", "cluster", F.sqrt(to_own_mean).alias("distance"))
+    distance = F.sqrt(F.expr(_squared_distances(means))[F.col("cluster")])
+    return _assigned(profiles, centres).select("id", "cluster", distance.alias("distance"))
 
 
 def _squared_distances(centres: np.ndarray) -> str:
     """SQL for the array of a profile's squared distances to all centres."""
 
     def to(centre: np.ndarray) -> str:
-        gaps = [f"({column} - {x!r}D)" for column, x in zip(CORE_COLUMNS, centre.tolist(), strict=True)]
+        gaps = [f"({column} - {float(centre[at])!r}D)" for at, column in enumerate(CORE_COLUMNS)]
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
     return f"array({', '.join(map(to, centres))})"
@@ -71,8 +71,9 @@ def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
 def _lloyd_pass(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """The size and mean of each centre's cluster, and the total cost."""
     sizes, means, total_cost = np.zeros(len(centres), int), centres.copy(), 0.0
-    clusters = _assigned(profiles, centres).groupBy("cluster")
-    for cluster, size, mean, cost in sorted(clusters.agg(F.count("*"), mean_profile(), F.sum("cost")).collect()):
+    by_cluster = _assigned(profiles, centres).groupBy("cluster")
+    clusters = by_cluster.agg(F.count("*"), mean_profile(), F.sum("cost"))
+    for cluster, size, mean, cost in sorted(clusters.collect()):
         sizes[cluster], means[cluster] = size, mean
         total_cost += cost
     return sizes, means, total_cost
@@ -94,8 +95,8 @@ def _starting_centres(profiles: DataFrame, k: int) -> np.ndarray:
             break
         chance = F.least(F.lit(1.0), _SAMPLE_ROWS * (F.col("cost") / cost + 1 / int(sizes.sum())))
         luck = F.shiftrightunsigned(F.xxhash64(F.lit(draw), "id"), 11) / 2.0**53
-        sample = _assigned(profiles, centres).where(luck < chance)
-        drawn = sample.select("id", *CORE_COLUMNS, (1 / chance).alias("weight")).toArrow().sort_by("id")
+        sample = _assigned(profiles, centres).where(luck < chance).withColumn("weight", 1 / chance)
+        drawn = sample.select("id", *CORE_COLUMNS, "weight").toArrow().sort_by("id")
         points = np.vstack([points, as_matrix(drawn, CORE_COLUMNS)])
         weights = np.append(weights, drawn["weight"].to_numpy())
         trials = [_cluster_sample(points, weights, k, seed) for seed in range(_RESTARTS)]
@@ -110,13 +111,13 @@ def _cluster_sample(
     rng = np.random.default_rng(seed)
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return sum(np.square(own - theirs[:, None]) for own, theirs in zip(points.T, centres.T, strict=True))
+        return sum(np.square(points[:, at] - centres[:, [at]]) for at in range(WIDTH))
 
     centres = points[[rng.choice(len(points), p=weights / weights.sum())]]
     while len(centres) < k and (costs := weights * distances(centres).min(axis=0)).any():
         options = points[rng.choice(len(points), size=4, p=costs / costs.sum())]
-        best = np.minimum(costs, weights * distances(options)).sum(axis=1).argmin()
-        centres = np.vstack([centres, options[best]])
+        cost_with = np.minimum(costs, weights * distances(options)).sum(axis=1)
+        centres = np.vstack([centres, options[cost_with.argmin()]])
 
     best = (np.inf, centres)
     for _ in range(2 * _MAX_PASSES):

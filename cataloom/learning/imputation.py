@@ -56,7 +56,8 @@ def fit_regressions(moments: Moments) -> list[tuple[str, float, list[float]]]:
         if moments.n:
             precision = precision_matrix(moments.covariance[np.ix_(others, others)])
             weights[others] = precision @ moments.covariance[others, target]
-        models.append((attr, float(moments.mean[target] - weights @ moments.mean), weights.tolist()))
+        intercept = moments.mean[target] - weights @ moments.mean
+        models.append((attr, float(intercept), weights.tolist()))
     return models
 
 
@@ -66,8 +67,6 @@ def estimate_attrs(values: DataFrame, models: list[tuple[str, float, list[float]
     for attr, intercept, weights in models:
         own = CORE_COLUMNS[CORE_ATTRS.index(attr)]
         terms = [F.lit(0) if column == own else F.col(column) for column in CORE_COLUMNS]
-        estimate = linear_combination(weights, terms) + intercept
-        estimates.append(
-            F.struct(F.lit(attr).alias("attr"), F.col(own).alias("actual"), estimate.alias("estimate"))
-        )
+        estimate = (linear_combination(weights, terms) + intercept).alias("estimate")
+        estimates.append(F.struct(F.lit(attr).alias("attr"), F.col(own).alias("actual"), estimate))
     return values.select("id", F.inline(F.array(*estimates))).where("estimate IS NOT NULL")

@@ -40,7 +40,7 @@ def flag_suspect_records(
     """
     spark = entity.sparkSession
     with scratch_scope(spark):
-        owned = join_attrs(entity.select("id"), attrs.dropna(subset="value"))
+        owned = join_attrs(entity.select("id"), attrs.where("value IS NOT NULL"))
         ranges = materialize(fit_ranges(owned))
         in_range = lookup(attrs, ranges, ["attr"]).where(~_is_out_of_range())
         moments = profile_moments(core_profiles(entity, in_range))
@@ -48,7 +48,7 @@ def flag_suspect_records(
         records = materialize(
             load_records.select("record_id", "load_id", "id", "attrs")
             .dropDuplicates(["record_id"])
-            .withColumn("attrs", attr_map(F.col("attrs")))
+            .withColumn("attrs", attr_map(F.col("attrs.attr"), F.col("attrs.value")))
         )
         has_values = owned.select("id").distinct().withColumn("has_values", F.lit(True))
         reason = F.coalesce(
@@ -110,5 +110,5 @@ def _profile_distance(attrs: Column, moments: Moments) -> Column:
         return F.lit(None).cast("double")
     variances, directions = np.linalg.eigh(moments.covariance)
     whitening = (directions / np.sqrt(np.maximum(variances, 1.0))).T
-    offsets = [attrs[attr] - mean for attr, mean in zip(CORE_ATTRS, moments.mean.tolist(), strict=True)]
+    offsets = [attrs[attr] - float(moments.mean[at]) for at, attr in enumerate(CORE_ATTRS)]
     return F.sqrt(sum(linear_combination(row, offsets) ** 2 for row in whitening))

@@ -68,8 +68,9 @@ def fit_tag_model(train: DataFrame) -> DataFrame:
     """`tag, n, weights, bias` from profiles labelled `actual`. The highest linear score wins."""
     per_tag = materialize(
         _without_wild_values(train)
-        .groupBy(F.col("actual").alias("tag"))
-        .agg(F.count("*").alias("n"), mean_profile().alias("mean"), scatter_entries().alias("scatter"))
+        .groupBy("actual")
+        .agg(F.count("*"), mean_profile(), scatter_entries())
+        .toDF("tag", "n", "mean", "scatter")
     )
     entries = range(WIDTH * (WIDTH + 1) // 2)
     pooled = per_tag.agg(*(F.sum(F.col("scatter")[at]) / F.sum("n") for at in entries)).fillna(0)
@@ -91,7 +92,7 @@ def predict_tags(profiles: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _best_tag(block: pd.DataFrame) -> Column:
-    tags, weights, bias = block["tag"].to_numpy(), np.stack(block["weights"]), block["bias"].to_numpy()
+    tags, weights, bias = block["tag"].values, np.stack(block["weights"]), block["bias"].values
 
     @F.pandas_udf("score double, tag string")
     def best(profiles: pd.DataFrame) -> pd.DataFrame:
@@ -102,7 +103,7 @@ def _best_tag(block: pd.DataFrame) -> Column:
 
 
 def _without_wild_values(train: DataFrame) -> DataFrame:
-    """Pull in values far outside the usual range; a single one would swamp its column's variance."""
+    """Pull in values far outside the usual range; one alone would swamp its column's variance."""
     ranges = train.agg(*(F.percentile_approx(column, [0.01, 0.99]) for column in CORE_COLUMNS))
     clipped = {}
     for column, usual in zip(CORE_COLUMNS, ranges.first(), strict=True):

@@ -1,4 +1,9 @@
-"""From the raw log of responses to the typed documents that currently stand behind each url."""
+"""From the raw log of responses to the typed documents that currently stand behind each url.
+
+A response is *usable* as some kind of document if it succeeded and its body fits that kind's
+declared schema. Decoding adds a struct column named after the kind, which is null unless the
+response is usable. With `detail` comes `rejection`, which is null only if the detail is *valid*.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,14 +11,18 @@ from pyspark.sql import functions as F
 from cataloom.functions.documents import (
     decode_document,
     decode_object,
-    detail_record,
-    is_valid,
+    record_columns,
+    rejection,
     succeeded,
 )
-from cataloom.functions.general import let
 from cataloom.operators.relational import latest_by, with_costly_column
 from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
 
+FETCH_ORDER = ["fetched_at", "response_id"]
+
+_MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_BROADCAST_ROW = 64
+
 
 def drop_failed(responses: DataFrame) -> DataFrame:
     """Keep the responses that succeeded and have a body."""
@@ -25,52 +34,50 @@ def slim_responses(responses: DataFrame, keep_body: Column | bool = True) -> Dat
 
     Bodies are nearly all of the log's bytes, so the unneeded ones are dropped before any shuffle.
     """
-    return responses.select(
-        "url",
-        "kind",
-        "fetched_at",
-        "response_id",
-        succeeded().alias("succeeded"),
-        F.when(F.lit(keep_body), F.col("body")).alias("body"),
-    )
+    body = F.when(F.lit(keep_body), F.col("body")).alias("body")
+    return responses.select("url", "kind", *FETCH_ORDER, succeeded().alias("succeeded"), body)
 
 
 def latest_per_url(responses: DataFrame) -> DataFrame:
     """Each url's latest response. It stands even if an earlier one was better."""
-    return latest_by(responses, ["url"], ["fetched_at", "response_id"])
+    return latest_by(responses, ["url"], FETCH_ORDER)
 
 
-def decode_as(responses: DataFrame, kind: str, layout: SourceLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Add to slim responses the column `kind`: the body read as that kind, null unless usable.
+def latest_for(urls: DataFrame, responses: DataFrame) -> DataFrame:
+    """`latest_per_url` for the listed urls only.
 
-    A response is *usable* if it succeeded and its body fits the kind's declared schema. A detail
-    comes flattened into its record.
+    The list is measured first. A short one is broadcast and filters the log as it is scanned. A
+    long one is joined after the aggregate, which has by then reduced a hot url to one row.
     """
-    document = _flattened(decode_document(_usable_body(), kind, layout), kind)
-    return with_costly_column(responses, kind, document)
+    size = urls.agg(F.sum(F.octet_length("url") + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
+    if size > _MAX_BROADCAST_BYTES:
+        return latest_per_url(responses).join(urls, "url", "left_semi")
+    return latest_per_url(responses.join(F.broadcast(urls.select("url")), "url", "left_semi"))
+
+
+def decode_as(responses: DataFrame, kind: str, layout: SourceLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Decode slim responses as one kind."""
+    decoded = with_costly_column(responses, kind, decode_document(_usable_body(), kind, layout))
+    return _with_rejection(decoded) if kind == "detail" else decoded
 
 
 def decode_as_every_kind(responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """`decode_as` for all four kinds, in place of the body.
+    """Decode slim responses as all four kinds, and drop the body.
 
     A link reads its target as the kind that it expects, whatever the fetch was labelled. The kinds
     share no field, so one parse with all their fields serves them all. Only the few bodies that
     fail it are read again, kind by kind.
     """
-
-    def views(combined: Column) -> Column:
-        documents = []
-        for kind in KINDS:
-            own_fields = F.struct(*(combined[field] for field in layout.fields(kind)))
-            document = F.when(
-                combined.isNotNull(), own_fields.cast(DEFAULT_LAYOUT.schema(kind))
-            ).otherwise(decode_document(_usable_body(), kind, layout))
-            documents.append(_flattened(document, kind).alias(kind))
-        return F.struct(*documents)
-
-    decoded = let(decode_object(_usable_body(), layout.schema(*KINDS)), views)
-    kept = [column for column in responses.columns if column != "body"]
-    return with_costly_column(responses, "decoded", decoded).select(*kept, "decoded.*")
+    combined = F.col("combined")
+    views = {}
+    for kind in KINDS:
+        own_fields = F.struct(*(combined[field] for field in layout.fields(kind)))
+        views[kind] = F.when(
+            combined.isNotNull(), own_fields.cast(DEFAULT_LAYOUT.schema(kind))
+        ).otherwise(decode_document(_usable_body(), kind, layout))
+    parse = decode_object(_usable_body(), layout.schema(*KINDS))
+    decoded = with_costly_column(responses, "combined", parse).withColumns(views)
+    return _with_rejection(decoded).drop("combined", "body")
 
 
 def current_documents(responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -91,28 +98,21 @@ def current_of_kind(
     return decode_as(latest, kind, layout)
 
 
-def valid_records(documents: DataFrame, *carried: str) -> DataFrame:
-    """The `url, id, name, tags, attrs` of each valid detail, with any `carried` columns."""
-    valid = documents.where(is_valid(F.col("detail")))
-    return valid.select("url", *carried, "detail.id", "detail.name", "detail.tags", "detail.attrs")
+def valid_records(documents: DataFrame) -> DataFrame:
+    """The `url, id, name, tags, attrs` of each valid detail."""
+    return documents.where("rejection IS NULL").select("url", *record_columns(F.col("detail")))
 
 
 def rejected_details(details: DataFrame) -> DataFrame:
     """The `url, response_id, reason, body` of each decoded detail response that gives no record."""
-    reason = (
-        F.when(~F.col("succeeded"), "failed")
-        .when(F.col("detail").isNull(), "malformed")
-        .otherwise(F.col("detail.rejection"))
-    )
-    rejected = details.select("url", "response_id", reason.alias("reason"), "body")
-    return rejected.where(F.col("reason").isNotNull())
+    rejected = details.where("rejection IS NOT NULL")
+    return rejected.select("url", "response_id", F.col("rejection").alias("reason"), "body")
 
 
 def _usable_body() -> Column:
     return F.when(F.col("succeeded"), F.col("body"))
 
 
-def _flattened(document: Column, kind: str) -> Column:
-    if kind != "detail":
-        return document
-    return let(document, lambda detail: detail_record(detail, F.col("body")))
+def _with_rejection(decoded: DataFrame) -> DataFrame:
+    reason = F.when(F.col("succeeded"), rejection(F.col("detail"), F.col("body")))
+    return decoded.withColumn("rejection", reason.otherwise("failed"))

@@ -99,9 +99,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if edges.isEmpty():
             break
-        lesser = F.least(*(F.struct(F.xxhash64(F.lit(attempt), end), F.col(end).alias("id")) for end in "ab"))
+        ends = [F.struct(F.xxhash64(F.lit(attempt), end), F.col(end).alias("id")) for end in "ab"]
         merge = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), lesser.alias("lesser"))
+            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lesser"))
             .groupBy("node")
             .agg(F.min("lesser")["id"].alias("into"))
         )

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.functions.documents import default_position, default_url, is_valid
-from cataloom.functions.general import append_text
+from cataloom.functions.documents import default_position, default_url, record_columns
+from cataloom.functions.general import append_text, label_when
 from cataloom.operators.relational import latest_by, lookup
 from cataloom.schemas import DEFAULT_LAYOUT, SourceLayout
 
@@ -106,27 +106,23 @@ def trace_members(collections: DataFrame, documents: DataFrame) -> DataFrame:
     """
     listed = documents.join(collections.select("url").distinct(), "url", "left_semi")
     members = default_variant(documents).select("member_url", "n_varieties", "detail_url")
-    detail = F.col("detail")
-    details = documents.select(F.col("url").alias("detail_url"), detail).where(detail.isNotNull())
+    valid = F.col("rejection").isNull()
+    details = documents.where("detail IS NOT NULL").select(
+        F.col("url").alias("detail_url"),
+        label_when(valid, "ok", "invalid").alias("outcome"),
+        F.when(valid, F.struct(*record_columns(F.col("detail")))).alias("record"),
+    )
     outcome = (
         F.when(F.col("n_varieties").isNull(), "member_unusable")
         .when(F.col("detail_url").isNull(), "no_default")
-        .when(detail.isNull(), "detail_unusable")
-        .when(is_valid(detail), "ok")
-        .otherwise("invalid")
+        .otherwise(F.coalesce("outcome", F.lit("detail_unusable")))
     )
     return (
         list_members(listed)
         .join(members, "member_url", "left")
         .join(details, "detail_url", "left")
-        .select(
-            "collection_url",
-            "member_pos",
-            "member_url",
-            "detail_url",
-            outcome.alias("outcome"),
-            F.when(is_valid(detail), detail.dropFields("rejection")).alias("record"),
-        )
+        .withColumn("outcome", outcome)
+        .select("collection_url", "member_pos", "member_url", "detail_url", "outcome", "record")
     )
 
 

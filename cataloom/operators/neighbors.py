@@ -75,7 +75,8 @@ def nearest_neighbors(
 
     def search(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id")
-        return _search_cell(cell["id"].to_numpy(), as_matrix(cell, axes), k, cell["tree"][0].as_py())
+        seed = n_trees + cell["tree"][0].as_py()
+        return _search_cell(cell["id"].to_numpy(), as_matrix(cell, axes), k, seed)
 
     nearest_first = F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))))
     from_search = (
@@ -129,7 +130,8 @@ def _search_cell(ids: np.ndarray, points: np.ndarray, k: int, seed: int) -> pa.T
     for number, leaf in enumerate(leaves):
         gaps = np.square(centres - centres[number]).sum(axis=1)
         gaps[number] = -1
-        others = np.concatenate([leaves[n] for n in np.argsort(gaps)[: max(_LEAVES_SEARCHED, k + 1)]])
+        nearby = np.argsort(gaps)[: max(_LEAVES_SEARCHED, k + 1)]
+        others = np.concatenate([leaves[other] for other in nearby])
         offsets = points[others] - centres[number]
         # Squared distances, less a term that is the same across each row. The leaf comes first.
         apart = np.square(offsets).sum(axis=1) - 2 * offsets[: len(leaf)] @ offsets.T

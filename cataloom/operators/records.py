@@ -20,7 +20,7 @@ def winning_records(load_records: DataFrame, keys: Sequence[str] = ("id",)) -> D
     """
     feed = load_records.select("id", "load_id", "record_id", "name", "tags", "attrs")
     winners = latest_by(feed, keys, ["load_id", "record_id"]).drop("record_id")
-    return winners.withColumn("attrs", attr_map(F.col("attrs")))
+    return winners.withColumn("attrs", attr_map(F.col("attrs.attr"), F.col("attrs.value")))
 
 
 def project_entities(records: DataFrame) -> DataFrame:

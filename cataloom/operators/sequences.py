@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cataloom.operators.relational import lookup
@@ -36,14 +36,13 @@ def next_event(
     """
     payload = [*event_order, *(c for c in events.columns if c not in (key, *event_order))]
 
-    def placed(df: DataFrame, order: tuple[str, str], is_event: bool, row) -> DataFrame:
+    def placed(df: DataFrame, order: tuple[str, str], is_event: bool, row: Column) -> DataFrame:
         time, tiebreak = F.col(order[0]).alias("time"), F.col(order[1]).alias("tiebreak")
         return df.select(key, time, F.lit(is_event).alias("is_event"), tiebreak, row)
 
-    merged = placed(probes, probe_order, False, F.struct(*probes.columns).alias("probe")).unionByName(
-        placed(events, event_order, True, F.struct(*payload).alias("event")),
-        allowMissingColumns=True,
-    )
+    probe_rows = placed(probes, probe_order, False, F.struct(*probes.columns).alias("probe"))
+    event_rows = placed(events, event_order, True, F.struct(*payload).alias("event"))
+    merged = probe_rows.unionByName(event_rows, allowMissingColumns=True)
     sliced = materialize(in_slices(merged, key, ["time", "is_event", "tiebreak"]))
 
     later_slices = (

@@ -14,7 +14,7 @@ from cataloom.operators.relational import count_by, global_max, lookup
 from cataloom.sources.scratch import materialize
 
 _RIVALS_PER_SWEEP = 1024
-_MIN_ROWS_WORTH_THINNING = 32
+_MIN_ROWS_TO_THIN = 32
 
 
 def skyline(df: DataFrame, group: str, axes: Sequence[str], block_rows: int = 20_000) -> DataFrame:
@@ -40,7 +40,8 @@ def skyline(df: DataFrame, group: str, axes: Sequence[str], block_rows: int = 20
     meetings = blocked.withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     ).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    survivals = count_by(_fronts(meetings, [group, "low", "high"], axes), [group, *axes, "n_blocks"])
+    survivors = _fronts(meetings, [group, "low", "high"], axes)
+    survivals = count_by(survivors, [group, *axes, "n_blocks"])
     front = survivals.where(F.col("n") == F.col("n_blocks")).select(group, *axes)
     return lookup(contenders, front, [group, *axes], "left_semi")
 
@@ -83,7 +84,7 @@ def _thin_in_place(df: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
             points = as_matrix(batch, axes)
             labels = batch[group].dictionary_encode("encode").indices.to_numpy()
             kept = [
-                rows[front_positions(points[rows])] if len(rows) >= _MIN_ROWS_WORTH_THINNING else rows
+                rows[front_positions(points[rows])] if len(rows) >= _MIN_ROWS_TO_THIN else rows
                 for rows in positions_by_label(labels)
             ]
             yield batch.take(np.concatenate(kept))

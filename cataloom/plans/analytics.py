@@ -39,7 +39,7 @@ def tag_attribute_summary(entity: DataFrame, attrs: DataFrame) -> DataFrame:
     """Count, range, mean and deviation of each attribute per single tag, and overall (null tag)."""
     groups = F.array_append(single_tags(F.col("tags")), F.lit(None).cast("string"))
     return (
-        join_attrs(entity.select("id", groups.alias("groups")), attrs.dropna(subset="value"))
+        join_attrs(entity.select("id", groups.alias("groups")), attrs.where("value IS NOT NULL"))
         .withColumn("tag", F.explode("groups"))
         .groupBy("tag", "attr")
         .agg(

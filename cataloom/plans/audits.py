@@ -101,6 +101,6 @@ def duplicate_entity_groups(entity: DataFrame, attrs: DataFrame) -> DataFrame:
 
 
 def _stars(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Edges from each id to the least id with the same keys: one per row instead of one per pair."""
+    """Edges from each id to the least id with the same keys: one per row, not one per pair."""
     hubs = rows.groupBy(*keys).agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
     return lookup(rows, hubs, keys).select(F.col("id").alias("a"), "b")

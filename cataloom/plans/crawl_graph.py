@@ -13,6 +13,7 @@ from cataloom.operators.documents import (
     current_of_kind,
     decode_as,
     decode_as_every_kind,
+    latest_for,
     latest_per_url,
     slim_responses,
     valid_records,
@@ -28,8 +29,7 @@ def offered_collections(
 ) -> DataFrame:
     """`site_id, collection_pos, name, url` for the first page of each site's index."""
     indexes = links.index_urls(sites, layout)
-    # Spark moves this semi-join ahead of the aggregate when the sites are few.
-    latest = latest_per_url(slim_responses(responses)).join(indexes, "url", "left_semi")
+    latest = latest_for(indexes, slim_responses(responses))
     return links.list_collections(indexes, decode_as(latest, "index", layout))
 
 
@@ -91,7 +91,7 @@ def variants_against_default(
 ) -> DataFrame:
     """Compare each variety that a load skips with its member's default: total and tags."""
     decoded = current_documents(responses, layout)
-    documents = materialize(decoded.select("url", "kind", "member", "detail"))
+    documents = materialize(decoded.select("url", "kind", "member", "detail", "rejection"))
     member = F.col("member")
     variants = (
         documents.where((F.col("kind") == "member") & (F.size(member["varieties"]) > 1))

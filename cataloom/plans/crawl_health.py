@@ -4,40 +4,37 @@ A probe may poll one url far more often than all others, so per-url sequences ar
 slices and stitched together.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cataloom.functions.documents import decode_object, succeeded
-from cataloom.operators.documents import drop_failed
-from cataloom.operators.relational import count_distinct_by
+from cataloom.operators.documents import FETCH_ORDER, drop_failed
+from cataloom.operators.relational import count_by
 from cataloom.operators.sequences import in_slices
 
-_FETCH_ORDER = ["fetched_at", "response_id"]
-
-# The first character of a JSON value tells its type. Anything else starts a number.
+# The JSON type for each of Spark's variant types. All the others are numbers.
 _JSON_TYPES = {
-    "n": "null",
-    "t": "boolean",
-    "f": "boolean",
-    '"': "string",
-    "[": "array",
-    "{": "object",
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
 }
 
 
 def url_outages(responses: DataFrame) -> DataFrame:
     """Every unbroken run of failed fetches of a url, and when the url answered again."""
-    fetches = responses.select("url", *_FETCH_ORDER, succeeded().alias("ok")).distinct()
+    fetches = responses.select("url", *FETCH_ORDER, succeeded().alias("ok")).distinct()
     ok, failed = F.col("ok"), ~F.col("ok")
 
     # A piece is a run of failures within one slice, together with the success that ends it.
-    in_slice = Window.partitionBy("url", "slice").orderBy(*_FETCH_ORDER)
+    in_slice = Window.partitionBy("url", "slice").orderBy(*FETCH_ORDER)
     pieces = (
-        in_slices(fetches, "url", _FETCH_ORDER)
+        in_slices(fetches, "url", FETCH_ORDER)
         .withColumn("piece", F.count_if(ok).over(_before(in_slice)))
         .groupBy("url", "slice", "piece")
         .agg(
-            F.min(F.when(failed, F.struct(*_FETCH_ORDER))).alias("first"),
+            F.min(F.when(failed, F.struct(*FETCH_ORDER))).alias("first"),
             F.max(F.when(failed, F.col("fetched_at"))).alias("last_failed_at"),
             F.count_if(failed).alias("n_failures"),
             F.max(F.when(ok, F.col("fetched_at"))).alias("recovered_at"),
@@ -76,16 +73,17 @@ def document_changes(responses: DataFrame) -> DataFrame:
     Bodies are compared by the SHA-256 of their whole text, so they are never shuffled.
     """
     digest = F.unhex(F.sha2("body", 256)).alias("digest")
-    fetches = drop_failed(responses).select("url", *_FETCH_ORDER, digest).distinct()
+    # The final join implies this filter. Stating it keeps both its sides on one scan and shuffle.
+    fetched = drop_failed(responses).where("url IS NOT NULL")
+    fetches = fetched.select("url", *FETCH_ORDER, digest).distinct()
 
-    in_slice = Window.partitionBy("url", "slice").orderBy(*_FETCH_ORDER)
-    fetch = F.struct(*_FETCH_ORDER, "digest")
+    in_slice = Window.partitionBy("url", "slice").orderBy(*FETCH_ORDER)
+    fetch = F.struct(*FETCH_ORDER, "digest")
     slices = (
-        in_slices(fetches, "url", _FETCH_ORDER)
+        in_slices(fetches, "url", FETCH_ORDER)
         .withColumn("changed", F.col("digest") != F.lag("digest").over(in_slice))
         .groupBy("url", "slice")
         .agg(
-            F.count("*").alias("n_fetches"),
             F.count_if("changed").alias("n_changes"),
             F.max(F.when(F.col("changed"), F.col("fetched_at"))).alias("last_changed_at"),
             F.min(fetch).alias("first"),
@@ -99,14 +97,15 @@ def document_changes(responses: DataFrame) -> DataFrame:
         slices.withColumn("changed_at_start", changed_at_start)
         .groupBy("url")
         .agg(
-            F.sum("n_fetches").alias("n_fetches"),
             (F.sum("n_changes") + F.count("changed_at_start")).alias("n_changes"),
             F.max(F.coalesce("last_changed_at", "changed_at_start")).alias("last_changed_at"),
         )
     )
-    bodies = count_distinct_by(fetches, ["url"], "digest", "n_bodies")
-    return changes.join(bodies, "url").select(
-        "url", "n_fetches", "n_bodies", "n_changes", "last_changed_at"
+    return (
+        count_by(fetches, ["url", "digest"])
+        .groupBy("url")
+        .agg(F.sum("n").alias("n_fetches"), F.count("*").alias("n_bodies"))
+        .join(changes, "url")
     )
 
 
@@ -116,12 +115,7 @@ def document_field_drift(responses: DataFrame) -> DataFrame:
     Each body is reduced to its shape before the shuffle, and each distinct shape is expanded once.
     """
     fields = decode_object(F.col("body"), "map<string, variant>")
-    shape = F.transform(
-        F.map_entries(fields),
-        lambda field: F.struct(
-            field["key"].alias("field"), _json_type(field["value"]).alias("json_type")
-        ),
-    )
+    shape = F.map_entries(F.transform_values(fields, lambda _, value: _variant_type(value)))
     return (
         drop_failed(responses)
         .select("response_id", "kind", "fetched_at", shape.alias("shape"))
@@ -133,7 +127,7 @@ def document_field_drift(responses: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last"),
         )
         .select("*", F.inline(F.array_distinct("shape")))
-        .groupBy("kind", "field", "json_type")
+        .groupBy("kind", F.col("key").alias("field"), _json_type(F.col("value")).alias("json_type"))
         .agg(
             F.sum("n").alias("n_responses"),
             F.min("first").alias("first_seen"),
@@ -142,11 +136,16 @@ def document_field_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def _before(window):
+def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _json_type(value: Column) -> Column:
+def _variant_type(value: Column) -> Column:
+    """The outermost type. Lists are recognised first, so that their elements are not visited."""
+    is_list = F.try_variant_get(value, "$[0]", "variant").isNotNull()
+    return F.when(is_list, "ARRAY").otherwise(F.substring_index(F.schema_of_variant(value), "<", 1))
+
+
+def _json_type(variant_type: Column) -> Column:
     types = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    first_character = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
-    return F.coalesce(F.try_element_at(types, first_character), F.lit("number"))
+    return F.coalesce(types[F.coalesce(variant_type, F.lit("VOID"))], F.lit("number"))

@@ -42,7 +42,7 @@ def approx_attribute_quantiles(
     sketch = F.kll_sketch_agg_bigint("value", _KLL_SIZE)
     quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit([pct / 100 for pct in percents]))
     return (
-        attrs.dropna(subset="value")
+        attrs.where("value IS NOT NULL")
         .groupBy("attr")
         .agg(F.count("*").alias("n"), quantiles.alias("value"))
         .withColumn("pct", F.lit(list(percents)))

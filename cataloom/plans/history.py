@@ -55,7 +55,7 @@ def attr_change_feed(load_records: DataFrame, attrs: DataFrame, out_dir: str) ->
 def entity_history(load_records: DataFrame, out_dir: str) -> DataFrame:
     """Publish one row per entity and stretch of loads in which its content did not change."""
     by_load = Window.partitionBy("id").orderBy("load_id")
-    content = F.struct("name", "tags", F.map_entries("attrs").alias("attrs"))
+    content = F.struct("name", "tags", F.sort_array(F.map_entries("attrs")).alias("attrs"))
     history = (
         winning_records(load_records, _VERSION_KEY)
         .withColumn("unchanged", content.eqNullSafe(F.lag(content).over(by_load)))

@@ -6,3 +6,22 @@ own, call the job itself from `plans`, `learning` or `streaming`.
 
 The folder `sql` states in plain DuckDB SQL what each exact query returns.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cataloom.queries import crawling, loading, modelling, reporting, steps, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query in this package, by name."""
+    return {
+        name: function
+        for module in (reporting, crawling, loading, streams, modelling, steps)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -16,7 +16,7 @@ from cataloom.sources.tables import read_catalogue, read_crawl, read_table
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create both tables from the stored ones, and list them after a second call has left them be."""
+    """The catalogue after it is created from the stored tables and then opened again."""
     root = _working_copy(spark, data_dir).root
     return catalogue_rows(catalogue.create_tables(spark, root))
 
@@ -112,7 +112,8 @@ def stale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every load, the rows written and deleted and the range of ids."""
-    return history.load_summary(*_backlog(spark, data_dir), read_table(spark, data_dir, ENTITY_ATTR))
+    attrs = read_table(spark, data_dir, ENTITY_ATTR)
+    return history.load_summary(*_backlog(spark, data_dir), attrs)
 
 
 def attr_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,11 @@ held AS (
     WHERE previous IS NULL
 )
 SELECT load_id, id AS entity_id, attr,
-       CASE WHEN held.id IS NULL THEN 'insert' WHEN written.id IS NULL THEN 'delete' ELSE 'update' END
-           AS change,
+       CASE
+           WHEN held.id IS NULL THEN 'insert'
+           WHEN written.id IS NULL THEN 'delete'
+           ELSE 'update'
+       END AS change,
        held.value AS old_value, written.value AS new_value
 FROM held FULL JOIN written USING (load_id, id, attr)
 WHERE (held.value = written.value) IS NOT TRUE

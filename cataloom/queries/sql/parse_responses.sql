@@ -12,8 +12,9 @@ SELECT response_id, url, kind,
            END THEN 'ok'
            ELSE 'malformed'
        END AS outcome,
-       CASE WHEN outcome = 'ok' AND json_type(items) = 'ARRAY' THEN json_array_length(items)::INTEGER
-       END AS n_items
+       CASE
+           WHEN outcome = 'ok' AND json_type(items) = 'ARRAY' THEN json_array_length(items)
+       END::INTEGER AS n_items
 FROM (
     SELECT *, CASE kind
         WHEN 'index' THEN json_extract(doc, '$.results')

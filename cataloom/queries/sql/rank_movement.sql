@@ -8,6 +8,6 @@ WITH ranked AS (
 )
 SELECT id, earlier.tags AS old_tags, earlier.rank AS old_rank,
        later.tags AS new_tags, later.rank AS new_rank,
-       CASE WHEN old_tags IS NOT DISTINCT FROM new_tags THEN old_rank - new_rank END AS places_gained
+       if(old_tags IS NOT DISTINCT FROM new_tags, old_rank - new_rank, NULL) AS places_gained
 FROM (SELECT * FROM ranked WHERE NOT synced) earlier
 FULL JOIN (SELECT * FROM ranked WHERE synced) later USING (id)

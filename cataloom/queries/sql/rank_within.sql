@@ -1,2 +1,3 @@
-SELECT entity_id, attr, value, rank() OVER (PARTITION BY attr ORDER BY value DESC NULLS LAST) AS rank
+SELECT entity_id, attr, value,
+       rank() OVER (PARTITION BY attr ORDER BY value DESC NULLS LAST) AS rank
 FROM entity_attr

@@ -1,5 +1,7 @@
 -- uses: source_records, detail_attrs
-WITH source_attrs AS (SELECT id, attr, value FROM source_records JOIN detail_attrs USING (response_id)),
+WITH source_attrs AS (
+    SELECT id, attr, value FROM source_records JOIN detail_attrs USING (response_id)
+),
 unmatched AS (
     (SELECT * FROM source_attrs EXCEPT SELECT entity_id, attr, value FROM entity_attr)
     UNION ALL

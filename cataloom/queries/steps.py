@@ -1,4 +1,4 @@
-"""The intermediate steps of the loads and reports, each on its own, for tracing a surprising row."""
+"""The intermediate steps of the loads and reports, each on its own, to trace a surprising row."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,8 @@ def join_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attr_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of every record in the feed, once repeated and null entries are settled."""
-    attrs = F.explode(attributes.attr_map(F.col("attrs"))).alias("attr", "value")
+    settled = attributes.attr_map(F.col("attrs.attr"), F.col("attrs.value"))
+    attrs = F.explode(settled).alias("attr", "value")
     return read_table(spark, data_dir, "load_records").select("record_id", attrs).distinct()
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.operators.documents import latest_per_url
+from cataloom.operators.documents import FETCH_ORDER, latest_for
 
 ANSWER_SCHEMA = "url string, status int, body string, error string"
 
@@ -91,8 +91,7 @@ class ReplayTransport:
     responses: DataFrame
 
     def __call__(self, urls: DataFrame, max_parallel: int) -> DataFrame:
-        log = self.responses.select("url", "fetched_at", "response_id", "status", "body", "error")
-        # Spark moves this semi-join ahead of the aggregate when the urls are few.
-        logged = latest_per_url(log).join(urls, "url", "left_semi")
+        log = self.responses.select("url", *FETCH_ORDER, "status", "body", "error")
         error = F.when(F.col("response_id").isNull(), "no response").otherwise(F.col("error"))
-        return urls.join(logged, "url", "left").select("url", "status", "body", error.alias("error"))
+        answers = urls.join(latest_for(urls, log), "url", "left")
+        return answers.select("url", "status", "body", error.alias("error"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cataloom.functions.documents import default_url, failure, is_valid
+from cataloom.functions.documents import default_url, failure
 from cataloom.operators.documents import decode_as_every_kind, latest_per_url, slim_responses
 from cataloom.operators.relational import lookup, upsert
 from cataloom.operators.sequences import next_event
@@ -28,7 +28,8 @@ def fetch_health(responses: DataFrame, root: str, every: str | None = None) -> S
     A late row corrects its own hour, and a response that is delivered twice counts once.
     """
     hourly = (
-        responses.select("response_id", "kind", "fetched_at", "elapsed_ms", failure().alias("failure"))
+        responses.withColumn("failure", failure())
+        .select("response_id", "kind", "fetched_at", "elapsed_ms", "failure")
         .dropDuplicates(["response_id"])
         .groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start"), "kind")
         .agg(
@@ -64,11 +65,11 @@ def match_requests(
     fetch_columns = ["response_id", "url", "fetched_at", "status"]
 
     def period(time: str) -> Column:
-        return F.floor(F.unix_micros(time).cast("decimal(20, 0)") / max(reach, 1))
+        return F.expr(f"unix_micros({time}) DIV {max(reach, 1)}")
 
-    def near(rows: DataFrame, time: str, others: DataFrame, other_time: str, step: int) -> DataFrame:
+    def near(rows: DataFrame, time: str, others: DataFrame, theirs: str, step: int) -> DataFrame:
         """The rows whose url has one of `others` in their own period, or `step` periods off."""
-        periods = F.explode(F.array(period(other_time), period(other_time) - step))
+        periods = F.explode(F.array(period(theirs), period(theirs) - step))
         wanted = others.select("url", periods.alias("period")).distinct()
         placed = rows.withColumn("period", period(time))
         return lookup(placed, wanted, ["url", "period"], "left_semi").drop("period")
@@ -94,7 +95,8 @@ def match_requests(
             ("fetched_at", "response_id"),
         )
         wait = F.unix_micros("event.fetched_at") - F.unix_micros("requested_at")
-        answer = F.struct("event.response_id", "event.status", F.floor(wait / 1000).alias("wait_ms"))
+        wait_ms = F.floor(wait / 1000).alias("wait_ms")
+        answer = F.struct("event.response_id", "event.status", wait_ms)
         matches = paired.withColumn("answer", F.when(wait <= reach, answer))
         return {
             MATCHES: Patch(matches.select(*request_columns, "answer.*"), ["request_id"]),
@@ -123,10 +125,8 @@ def resolve_members(
     Members and details may arrive in any order. A newer response on either side revises the row,
     or removes it if the url is no longer a usable member.
     """
-    detail = F.col("detail")
-    detail_state = (
-        F.when(is_valid(detail), "resolved").when(detail.isNull(), "unusable").otherwise("invalid")
-    )
+    detail, valid = F.col("detail"), F.col("rejection").isNull()
+    detail_state = F.when(valid, "resolved").when(detail.isNull(), "unusable").otherwise("invalid")
     # Decoding comes first, so that the state holds a few fields per url instead of a body.
     urls = latest_per_url(
         decode_as_every_kind(slim_responses(responses), layout).select(
@@ -134,25 +134,26 @@ def resolve_members(
             "fetched_at",
             "response_id",
             ((F.col("kind") == "member") & F.col("member").isNotNull()).alias("is_member"),
-            default_url(F.col("member")).alias("link"),
+            default_url(F.col("member")).alias("detail_url"),
             detail_state.alias("state"),
-            F.when(is_valid(detail), detail["id"]).alias("id"),
-            F.when(is_valid(detail), detail["name"]).alias("name"),
+            F.when(valid, detail["id"]).alias("id"),
+            F.when(valid, detail["name"]).alias("name"),
         )
     )
 
     def changes(stored: Snapshot, batch: DataFrame) -> dict[str, Patch]:
         new_details = batch.select(F.col("url").alias("detail_url"), "state", "id", "name")
-        seen = batch.select(F.col("url").alias("member_url"), F.col("link").alias("detail_url"), "is_member")
-        linked = stored.read(MEMBER_LINKS).select("member_url", "detail_url", F.lit(True).alias("is_member"))
-        revised = materialize(
-            upsert(linked.join(new_details, "detail_url", "left_semi"), seen, ["member_url"])
+        seen = batch.select(F.col("url").alias("member_url"), "detail_url", "is_member")
+        relinked = (
+            stored.read(MEMBER_LINKS)
+            .join(new_details, "detail_url", "left_semi")
+            .select("member_url", "detail_url", F.lit(True).alias("is_member"))
         )
-        members = revised.where("is_member")
+        revised = materialize(upsert(relinked, seen, ["member_url"]))
         unlinked = F.when(F.col("detail_url").isNull(), "no_default").otherwise("waiting")
-        known = upsert(stored.read(_DETAILS), new_details, ["detail_url"])
         links = (
-            members.join(known, "detail_url", "left")
+            revised.where("is_member")
+            .join(upsert(stored.read(_DETAILS), new_details, ["detail_url"]), "detail_url", "left")
             .withColumn("state", F.coalesce("state", unlinked))
             .select("member_url", *new_details.columns)
         )
@@ -162,5 +163,6 @@ def resolve_members(
         }
 
     outcome = "detail_url string, state string, id bigint, name string"
-    create_missing(responses.sparkSession, root, {_DETAILS: outcome, MEMBER_LINKS: f"member_url string, {outcome}"})
+    tables = {_DETAILS: outcome, MEMBER_LINKS: f"member_url string, {outcome}"}
+    create_missing(responses.sparkSession, root, tables)
     return publish_stream(urls, root, changes, every)

@@ -47,7 +47,7 @@ def top_dominant_combinations(
     focus: Sequence[str] = FOCUS_ATTRS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table 'report' in `root` at the `tags, n_dominant` with the most dominant entities."""
+    """Keep the table 'report' in `root` at the `tags` with the greatest `n_dominant`."""
     dominant = has_dominant_focus(F.col("attrs"), focus).alias("dominant")
     return _maintain_counts(
         winners=winning_records(load_records).select("id", "tags", dominant),

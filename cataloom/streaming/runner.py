@@ -1,6 +1,7 @@
 """Feeding streams from Parquet folders, and publishing their batches."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -14,6 +15,8 @@ from cataloom.sources.tables import read_table
 
 BatchChanges = Callable[[Snapshot, DataFrame], Mapping[str, Change]]
 
+_MIN_FILE_ROWS = 10_000
+
 # State has a row per key, so it must live on disk and be saved as a log of changes. These apply
 # unless the session has made its own choice.
 _STATE_DEFAULTS = {
@@ -22,6 +25,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def read_stream(
@@ -37,13 +41,16 @@ def read_stream(
 def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int = 3) -> DataFrame:
     """All rows of a stored table as a stream of about `n_batches` batches, for a backfill.
 
-    A batch is a whole number of files, so a table with too few is first copied into smaller ones.
+    A batch is a whole number of files. A table with too few is first copied into smaller ones,
+    enough to keep all cores busy in every batch.
     """
     rows, folder = read_table(spark, data_dir, table), f"{data_dir}/{table}.parquet"
     n_files = len(rows.inputFiles())
     if n_files < max(n_batches, 2):
+        batch_rows = rows.count() / n_batches
+        n_tasks = min(spark.sparkContext.defaultParallelism, 1 + batch_rows // _MIN_FILE_ROWS)
         folder = new_folder(spark, table)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(folder)
+        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / n_tasks)).parquet(folder)
         n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_stream(spark, folder, table, math.ceil(n_files / n_batches))
 
@@ -67,14 +74,14 @@ def publish_stream(
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            # The stateful plan runs once, and what follows is planned adaptively like any batch job.
+            # The stateful plan runs once, and what follows is planned like any batch job.
             rows = materialize(batch, session=spark)
             stored = Snapshot.open(spark, root)
             stored.publish(changes_for(stored, rows), last_batch_id=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").trigger(**trigger).foreachBatch(publish_batch)
-    with _unless_set(spark, _STATE_DEFAULTS):
+    with _starting, _unless_set(spark, _STATE_DEFAULTS):
         return writer.start(checkpointLocation=f"{root}/_progress")
 
 

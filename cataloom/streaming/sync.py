@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cataloom.operators.documents import decode_as, rejected_details, slim_responses, valid_records
+from cataloom.functions.documents import record_columns
+from cataloom.operators.documents import FETCH_ORDER, decode_as, rejected_details, slim_responses
 from cataloom.operators.records import winning_records
 from cataloom.operators.relational import latest_by
 from cataloom.plans.decoding import QUARANTINE
@@ -32,8 +33,8 @@ def ingest_details(
     """
     create_tables(responses.sparkSession, root)
     details = decode_as(slim_responses(responses.where("kind = 'detail'")), "detail", layout)
-    fetch_order = ["fetched_at", "response_id"]
-    winners = latest_by(valid_records(details, *fetch_order).drop("url"), ["id"], fetch_order)
+    valid = details.where("rejection IS NULL").select("detail.id", *FETCH_ORDER, "detail")
+    winners = latest_by(valid, ["id"], FETCH_ORDER).select(record_columns(F.col("detail")))
     # The rejected bodies pass by the aggregate, so they never enter the state.
     updates = winners.unionByName(rejected_details(details), allowMissingColumns=True)
 
