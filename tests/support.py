@@ -8,11 +8,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cataloom.schemas import TABLE_SCHEMAS
+from cataloom.sources.files import Folder
 
 
 def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
@@ -48,9 +50,8 @@ def sorted_rows(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order, with floats equal to nine digits."""
-    found = actual.toArrow()
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     found_rows, expected_rows = sorted_rows(found), sorted_rows(expected)
     for found_row, expected_row in zip(found_rows, expected_rows, strict=False):
@@ -74,6 +75,21 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_before_publishing(version: int) -> Iterator[None]:
+    """Stop the job in the block once it has written that version's tables, but not its manifest."""
+    create_text = Folder.create_text
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if name.endswith(f"{version:08d}.json"):
+            raise InterruptedError("made-up stop")
+        create_text(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "create_text", create_or_stop)
+        yield
+
+
 def _same_value(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9)
