@@ -9,6 +9,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,9 @@ from cataloom.sources.snapshots import Snapshot
 MODEL = "tag_model"
 PREDICTIONS = "tag_predictions"
 
-# The most rows of the model that are sent to the tasks in one piece.
-_TAGS_PER_BLOCK = 1_000
+# About as many rows of the model, a few megabytes, are sent to the tasks in one piece.
+_TAGS_PER_BLOCK = 50_000
+_SCORES_AT_ONCE = 2_000_000
 # The variance that rounding to whole numbers leaves, which keeps the covariance invertible.
 _ROUNDING_VARIANCE = 1 / 12
 
@@ -82,22 +84,33 @@ def fit_tag_model(train: DataFrame) -> DataFrame:
 
 
 def predict_tags(profiles: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `predicted`, using a fitted or saved model. It is null only if the model is empty."""
+    """Add `predicted`, using a fitted or saved model. It is null only if the model is empty.
+
+    A model with too many tags to send to the tasks at once is applied a block at a time.
+    """
     n_blocks = math.ceil(model.count() / _TAGS_PER_BLOCK)
-    best = [F.lit(None).cast("struct<score: double, tag: string>")]
+    scored = profiles.withColumn("best", F.lit(None).cast("struct<score: double, tag: string>"))
     for number in range(n_blocks):
-        block = model.where(F.pmod(F.xxhash64("tag"), F.lit(n_blocks)) == number)
-        best.append(_best_tag(block.toArrow().sort_by("tag").to_pandas()))
-    return profiles.withColumn("predicted", F.array_max(F.array(*best))["tag"])
+        block = model.where(F.pmod(F.xxhash64("tag"), F.lit(n_blocks)) == number).toArrow()
+        if len(block):
+            so_far = materialize(scored) if number else scored
+            scored = so_far.withColumn("best", F.greatest("best", _best_tag(block.sort_by("tag"))))
+    return scored.withColumn("predicted", F.col("best.tag")).drop("best")
 
 
-def _best_tag(block: pd.DataFrame) -> Column:
-    tags, weights, bias = block["tag"].values, np.stack(block["weights"]), block["bias"].values
+def _best_tag(block: pa.Table) -> Column:
+    tags, bias = block["tag"].to_numpy(), block["bias"].to_numpy()
+    weights = np.stack(block["weights"].to_numpy())
 
     @F.pandas_udf("score double, tag string")
     def best(profiles: pd.DataFrame) -> pd.DataFrame:
-        scores = profiles.to_numpy(float) @ weights.T + bias
-        return pd.DataFrame({"score": scores.max(axis=1), "tag": tags[scores.argmax(axis=1)]})
+        n_chunks = 1 + len(profiles) * len(tags) // _SCORES_AT_ONCE
+        winners = []
+        for chunk in np.array_split(profiles.to_numpy(float), n_chunks):
+            # Unlike a BLAS product, this sums in one order, so equal profiles break ties alike.
+            scores = np.einsum("pw,tw->pt", chunk, weights) + bias
+            winners.append(pd.DataFrame({"score": scores.max(1), "tag": tags[scores.argmax(1)]}))
+        return pd.concat(winners, ignore_index=True)
 
     return best(F.struct(*CORE_COLUMNS))
 

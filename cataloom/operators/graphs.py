@@ -7,7 +7,7 @@ of passes. Materialized inputs also let Spark split the join on a node that very
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.operators.relational import latest_by, lookup, union_all
@@ -86,9 +86,10 @@ def shortest_depths(starts: DataFrame, links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each node of the undirected edges `a, b` a `component`, which is one of its members.
 
-    Nodes that are linked only to themselves get no row. Every pass merges each node into its
-    neighbour with the least hash, which shrinks the graph geometrically whatever its shape
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Nodes that are linked only to themselves get no row. Every pass merges each node into the first
+    of itself and its neighbours in some order. Random orders shrink a graph of any shape
+    geometrically (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each order is used twice, which collapses a star of any size, and the first is by id.
     """
     merges = []
     for attempt in itertools.count():
@@ -99,7 +100,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if edges.isEmpty():
             break
-        ends = [F.struct(F.xxhash64(F.lit(attempt), end), F.col(end).alias("id")) for end in "ab"]
+        ends = [_in_order(F.col(end), seed=attempt // 2) for end in ("a", "b")]
         merge = materialize(
             edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lesser"))
             .groupBy("node")
@@ -120,6 +121,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _in_order(node: Column, seed: int) -> Column:
+    place = F.xxhash64(F.lit(seed), node) if seed else node
+    return F.struct(place.alias("place"), node.alias("id"))
+
+
 def _search_with_shortcuts(frontier: DataFrame, links: DataFrame) -> DataFrame:
     """Lower the known depths until none improves, adding shortcuts twice as long in every pass.
 

@@ -22,36 +22,31 @@ def parse_responses(
 ) -> Snapshot:
     """Decode every response, superseded ones too, with the declared schema of its own kind.
 
-    One pass writes a folder of typed documents per kind, and a quarantine that keeps the raw body
-    of all other responses. Read one with `parsed_table`, or all together as the table 'parsed'.
+    One pass publishes a table of typed documents named after each kind, and a 'quarantine' with the
+    raw body of all other responses. The table 'parsed' is all five together.
     """
     kind, body = F.col("kind"), F.when(succeeded(), F.col("body"))
     documents = F.struct(
         *(F.when(kind == own, decode_document(body, own, layout)).alias(own) for own in KINDS),
         F.when(~kind.isin(*KINDS), decode_object(body, "map<string, string>")).alias("unknown"),
     )
-    decoded = with_costly_column(responses.dropDuplicates(["response_id"]), "as", documents)
+    decoded = with_costly_column(responses.dropDuplicates(["response_id"]), "decoded", documents)
     typed = F.greatest(*(F.col(own).isNotNull() for own in KINDS))
     readable = F.when(typed | F.col("unknown").isNotNull(), "ok").otherwise("malformed")
-    parsed = decoded.select("*", "as.*").select(
-        "response_id",
-        "url",
+    origin, raw = ["response_id", "url", "fetched_at"], ["status", "error", "body"]
+    parsed = decoded.select("*", "decoded.*").select(
+        *origin,
         "kind",
-        "fetched_at",
         F.coalesce(failure(), readable).alias("outcome"),
         F.coalesce(*map(F.array_size, _ITEM_LISTS)).alias("n_items"),
-        *KINDS,
-        F.when(~typed, F.struct("status", "error", "body")).alias(QUARANTINE),
+        *(f"{own}.*" for own in KINDS),
+        *(F.when(~typed, F.col(column)).alias(column) for column in raw),
         F.when(typed, kind).otherwise(QUARANTINE).alias("table"),
     )
+    tables = {own: [*origin, *DEFAULT_LAYOUT.fields(own)] for own in KINDS}
+    tables[QUARANTINE] = [*origin, "kind", "outcome", *raw]
     stored = Snapshot.open(responses.sparkSession, out_dir)
-    return stored.publish({PARSED: Partitioned(parsed, "table")})
-
-
-def parsed_table(published: Snapshot, table: str) -> DataFrame:
-    """The typed documents of one kind, or the 'quarantine'. Only that table's files are read."""
-    rows = published.read(PARSED).where(F.col("table") == table)
-    return rows.select("response_id", "url", "kind", "fetched_at", "outcome", f"{table}.*")
+    return stored.publish({PARSED: Partitioned(parsed, "table", tables)})
 
 
 def normalize_details(

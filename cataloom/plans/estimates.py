@@ -59,19 +59,13 @@ def approx_standing_in_tag(entity: DataFrame, attrs: DataFrame) -> DataFrame:
     """
     totals = total_per_entity(entity.select("id", "tags"), attrs).dropna(subset="total")
     rows = materialize(per_single_tag(totals))
-    n_marks = 2**_GRID_BITS - 1
-    marks = F.kll_sketch_get_quantile_bigint(
-        F.kll_sketch_agg_bigint("total", _KLL_SIZE),
-        F.lit([(mark + 0.5) / n_marks for mark in range(n_marks)]),
-    )
     # The sketch is randomised. Writing the marks down keeps retried tasks consistent with the rest.
-    grid = materialize(rows.groupBy("tag").agg(marks.alias("marks")))
-    placed = rows.join(grid, "tag").withColumn("passed", F.lit(0))
+    placed = rows.join(materialize(_marks_per_tag(rows)), "tag").withColumn("passed", F.lit(0))
     for bit in reversed(range(_GRID_BITS)):
         further = F.col("passed") + 2**bit
-        reached = F.element_at("marks", further) <= F.col("total")
+        reached = F.try_element_at("marks", further) <= F.col("total")
         placed = placed.withColumn("passed", F.when(reached, further).otherwise(F.col("passed")))
-    share_above = (n_marks - F.col("passed")) / n_marks
+    share_above = F.coalesce(F.get("shares_from", "passed"), F.lit(0.0))
     return placed.select("tag", "id", "total", share_above.alias("share_above"))
 
 
@@ -94,3 +88,21 @@ def approx_hot_urls(responses: DataFrame, min_share: float = 0.005) -> DataFrame
         .agg(F.sum("count").alias("n_rows"))
         .where(F.col("n_rows") >= lanes.agg(F.sum("n")).scalar() * min_share * 0.75)
     )
+
+
+def _marks_per_tag(rows: DataFrame) -> DataFrame:
+    """Each tag's distinct quantiles in ascending order, and the share of totals from each one up."""
+    n_quantiles = 2**_GRID_BITS - 1
+    quantiles = F.kll_sketch_get_quantile_bigint(
+        F.kll_sketch_agg_bigint("total", _KLL_SIZE),
+        F.lit([(number + 0.5) / n_quantiles for number in range(n_quantiles)]),
+    )
+    shares_from = F.transform(
+        "marks", lambda mark: 1 - (F.array_position("quantiles", mark) - 1) / n_quantiles
+    )
+    return (
+        rows.groupBy("tag")
+        .agg(quantiles.alias("quantiles"))
+        .withColumn("marks", F.array_distinct("quantiles"))
+        .select("tag", "marks", shares_from.alias("shares_from"))
+    )

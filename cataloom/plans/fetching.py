@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ def refetch_frontier(
     with scratch_scope(sites.sparkSession):
         documents = materialize(current_documents(responses, layout))
         needed = {KINDS[0]: index_urls(sites, layout).select("url").distinct()}
-        for kind, next_kind in zip(KINDS, KINDS[1:], strict=False):
+        for kind, next_kind in pairwise(KINDS):
             needed[next_kind] = onward_urls(documents.join(needed[kind], "url", "left_semi"), kind)
         frontier = materialize(
             union_all(
@@ -110,7 +111,7 @@ def refetch_frontier(
                 for kind, urls in needed.items()
             )
         )
-        tried = responses.join(frontier, "url", "left_semi")
+        tried = lookup(responses, frontier, ["url"], "left_semi")
         attempts = count_distinct_by(tried, ["url"], "response_id", "n_attempts")
         queue = lookup(frontier, attempts, ["url"], "left").fillna({"n_attempts": 0})
         return publish_table(queue, out_dir, FETCH_QUEUE)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.operators import links
-from cataloom.operators.documents import current_of_kind
+from cataloom.operators.documents import current_of_kind, latest_per_url
 from cataloom.plans import audits, crawl_graph, crawl_health, decoding, fetching
 from cataloom.sources.catalogue import catalogue_rows
-from cataloom.sources.scratch import new_folder
+from cataloom.sources.scratch import materialize, new_folder
 from cataloom.sources.tables import read_catalogue, read_crawl, read_table
 from cataloom.sources.transports import ReplayTransport
 
@@ -27,7 +27,7 @@ def crawl_live_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     sites, responses = read_crawl(spark, data_dir)
     loaded = fetching.crawl_sites(
         sites,
-        ReplayTransport(responses),
+        ReplayTransport(materialize(latest_per_url(responses))),
         crawl_dir=new_folder(spark, "crawl"),
         root=new_folder(spark, "catalogue"),
         names=None,

@@ -53,6 +53,10 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(self.path_of(name))
 
+    def make_subfolder(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._fs.mkdirs(self._entry(name))
+
     def remove(self, name: str) -> None:
         """Delete the entry `name` and everything under it."""
         self._fs.delete(self._entry(name), True)

@@ -16,7 +16,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -33,10 +33,15 @@ MAX_LAYERS = 8
 
 @dataclass(frozen=True)
 class Partitioned:
-    """New content for a whole table, with one subfolder per value of the column `by`."""
+    """New content for a whole table, with one subfolder per value of the column `by`.
+
+    Each value listed in `as_tables` is also published as a table of that name, with the given
+    columns. That fills several tables in one pass over the rows.
+    """
 
     rows: DataFrame
     by: str
+    as_tables: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -115,11 +120,13 @@ class Snapshot:
         """
         in_callers_job_group = inheritable_thread_target(self.folder.spark)
         with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(in_callers_job_group(self._apply), name, change)
+            writes = [
+                pool.submit(in_callers_job_group(self._apply), name, change)
                 for name, change in changes.items()
-            }
-        tables = {**self.tables, **{name: write.result() for name, write in writes.items()}}
+            ]
+        tables = dict(self.tables)
+        for write in writes:
+            tables |= write.result()
         properties = {**self.properties, **properties}
         manifest = {
             "tables": {name: asdict(table) for name, table in tables.items()},
@@ -137,19 +144,27 @@ class Snapshot:
             if f"{name}/{layer}" not in table.layers and _written_for(layer) <= self.version
         ]
 
-    def _apply(self, name: str, change: Change) -> _Table:
+    def _apply(self, name: str, change: Change) -> dict[str, _Table]:
         if isinstance(change, Partitioned):
-            return self._replace(name, change.rows, change.by)
+            return self._partition(name, change)
         if not isinstance(change, Patch):
-            return self._replace(name, change)
+            return {name: self._replace(name, change)}
         if name not in self.tables:
-            return self._replace(name, change.rows)
+            return {name: self._replace(name, change.rows)}
         table = self._patch(name, change)
-        return self._fold(name, table) if len(table.layers) > MAX_LAYERS else table
+        return {name: self._fold(name, table) if len(table.layers) > MAX_LAYERS else table}
 
     def _replace(self, name: str, rows: DataFrame, *partition_by: str) -> _Table:
         return _Table(rows.schema.jsonValue(), [self._write_layer(name, rows, *partition_by)], [])
 
+    def _partition(self, name: str, change: Partitioned) -> dict[str, _Table]:
+        tables = {name: self._replace(name, change.rows, change.by)}
+        for value, columns in change.as_tables.items():
+            layer = f"{tables[name].layers[0]}/{change.by}={value}"
+            self.folder.make_subfolder(layer)
+            tables[value] = _Table(change.rows.select(*columns).schema.jsonValue(), [layer], [])
+        return tables
+
     def _patch(self, name: str, patch: Patch) -> _Table:
         table, key = self.tables[name], list(patch.key)
         if len(table.layers) > 1 and key != table.key:

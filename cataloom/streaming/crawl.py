@@ -1,7 +1,10 @@
 """Streams that watch a crawl while its responses arrive."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +33,7 @@ def fetch_health(responses: DataFrame, root: str, every: str | None = None) -> S
     hourly = (
         responses.withColumn("failure", failure())
         .select("response_id", "kind", "fetched_at", "elapsed_ms", "failure")
+        .transform(_without_nearby_copies)
         .dropDuplicates(["response_id"])
         .groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start"), "kind")
         .agg(
@@ -166,3 +170,14 @@ def resolve_members(
     tables = {_DETAILS: outcome, MEMBER_LINKS: f"member_url string, {outcome}"}
     create_missing(responses.sparkSession, root, tables)
     return publish_stream(urls, root, changes, every)
+
+
+def _without_nearby_copies(responses: DataFrame) -> DataFrame:
+    """Thin out copies within each task. On a stream, `dropDuplicates` shuffles them all to one."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["response_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return responses.mapInArrow(thin, responses.schema)

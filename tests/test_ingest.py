@@ -121,11 +121,11 @@ def test_parsing_gives_a_typed_table_per_kind_and_a_quarantine(log, root):
     odd = [response("a", "detail", '{"id"'), response("b", "index", "busy", status=503)]
     parsed = decoding.parse_responses(log(*odd, *odd, response("c", "sitemap", "{}")), root)
 
-    details = decoding.parsed_table(parsed, "detail").select("url", "id", "stats.base_stat")
+    details = parsed.read("detail").select("url", "id", "stats.base_stat")
     assert sorted_rows(details) == [("d1", 1, [5, 7]), ("d2", 2, []), ("d4", 0, []), ("d5", 5, [1])]
-    indexes = decoding.parsed_table(parsed, "index")
+    indexes = parsed.read("index")
     assert indexes.select("results.url").collect() == [(["c1", "c2"],)]
-    assert sorted_rows(decoding.parsed_table(parsed, "quarantine").select("outcome", "body")) == [
+    assert sorted_rows(parsed.read("quarantine").select("outcome", "body")) == [
         ("http_error", "busy"),
         ("malformed", '{"id"'),
         ("ok", "{}"),

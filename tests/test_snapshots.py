@@ -105,6 +105,13 @@ def test_a_partition_can_be_read_alone(spark, root, pairs):
     assert spark.read.parquet(f"{root}/a/*/key=-2").select("value").collect() == [("y",)]
 
 
+def test_partitions_can_be_published_as_tables_even_if_empty(spark, root, pairs):
+    rows = Partitioned(pairs((1, "x"), (2, "y")), "value", as_tables={"x": ["key"], "z": ["key"]})
+    Snapshot.open(spark, root).publish({"a": rows})
+    assert Snapshot.open(spark, root).read("x").collect() == [(1,)]
+    assert Snapshot.open(spark, root).read("z").collect() == []
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark, pairs):
     def folder_of(frame):
         return Path(frame.inputFiles()[0].removeprefix("file://")).parent
