@@ -30,3 +30,8 @@ def label_when(condition: Column, yes: str, no: str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` evaluated once however often `body` mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def hashed_fraction(key: Column, seed: int = 0) -> Column:
+    """A number in [0, 1) that looks random but depends only on `key`, so that retries agree."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2.0**53

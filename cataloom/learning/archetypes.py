@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.attributes import CORE_COLUMNS
+from cataloom.functions.general import hashed_fraction
 from cataloom.learning.moments import WIDTH, mean_profile
 from cataloom.operators.arrays import as_matrix
 from cataloom.operators.entities import core_profiles
@@ -94,7 +95,7 @@ def _starting_centres(profiles: DataFrame, k: int) -> np.ndarray:
         if cost == 0:
             break
         chance = F.least(F.lit(1.0), _SAMPLE_ROWS * (F.col("cost") / cost + 1 / int(sizes.sum())))
-        luck = F.shiftrightunsigned(F.xxhash64(F.lit(draw), "id"), 11) / 2.0**53
+        luck = hashed_fraction(F.col("id"), seed=draw)
         sample = _assigned(profiles, centres).where(luck < chance).withColumn("weight", 1 / chance)
         drawn = sample.select("id", *CORE_COLUMNS, "weight").toArrow().sort_by("id")
         points = np.vstack([points, as_matrix(drawn, CORE_COLUMNS)])

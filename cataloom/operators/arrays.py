@@ -1,6 +1,6 @@
 """NumPy helpers shared by the operators that work on Arrow batches inside tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,14 @@ def as_matrix(batch: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.nd
     return np.column_stack([batch[column].to_numpy() for column in columns])
 
 
-def positions_by_label(labels: np.ndarray) -> list[np.ndarray]:
-    """For each distinct label in ascending order, the positions at which it occurs."""
+def positions_by_label(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct label, in ascending order, with the positions at which it occurs."""
     order = np.argsort(labels, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(labels[order])) + 1)
+    distinct, starts = np.unique(labels[order], return_index=True)
+    return zip(distinct, np.split(order, starts)[1:], strict=True)
+
+
+def as_lists(rows: np.ndarray, values: np.ndarray | pa.Array, n_rows: int) -> pa.ListArray:
+    """One list for each of `n_rows` rows, from values with their row numbers in ascending order."""
+    starts = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(starts, values)

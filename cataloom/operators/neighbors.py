@@ -1,13 +1,17 @@
-"""Approximate nearest neighbours of every row, for a handful of numeric columns.
+"""The exact nearest neighbours of every row, for a handful of numeric columns.
 
-Space is cut into cells of similar size by a few randomly rotated k-d trees (Silpa-Anan and Hartley,
-"Optimised KD-trees for fast image descriptor matching", 2008). Spark groups the rows by cell and
-each task searches one cell. Neighbours that one tree separates are nearly always together in
-another, so the work grows in proportion to the rows.
+Space is cut into cells of similar size, and Spark does the search in three shuffles:
+
+1. Rows are grouped by cell and find their nearest cell-mates. The farthest of those bounds how far
+   away a better neighbour could be.
+2. Each row visits the other cells within that reach, and finds whoever there is closer.
+3. The finds are grouped by row, and the nearest stay.
+
+No row is compared with more than its surroundings, so the work grows in step with the rows.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,136 +19,206 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cataloom.operators.arrays import as_matrix, positions_by_label
-from cataloom.operators.relational import lookup
+from cataloom.functions.general import hashed_fraction
+from cataloom.operators.arrays import as_lists, as_matrix, positions_by_label
 from cataloom.sources.scratch import materialize
 
-_SAMPLE_PER_CELL = 64
-# Bounds the sample that places the cuts at about 64 * 2**15 rows. Beyond that the cells grow.
-_MAX_DEPTH = 15
-_LEAF_ROWS = 64
-_LEAVES_SEARCHED = 20
-_CANDIDATES = "id bigint, found array<struct<distance: double, neighbor_id: bigint>>"
+_MIN_CELL_ROWS = 1024
+_SAMPLE_PER_CELL = 32
+# Bounds the sample that places the cuts at about 32 * 2**16 rows. Beyond that the cells grow.
+_MAX_DEPTH = 16
+# A task cuts its cell into boxes of this many rows or more, and searches for so many rows at once.
+_BOX_ROWS = 128
+_SEEKERS_AT_ONCE = 16_384
 
-
-@dataclass(frozen=True)
-class _KdTree:
-    """A complete tree of median cuts. The root is node 1; node n has children 2n and 2n + 1."""
-
-    rotation: np.ndarray
-    axis: np.ndarray
-    cut: np.ndarray
-
-    @classmethod
-    def grow(cls, points: np.ndarray, depth: int, seed: int) -> "_KdTree":
-        width = points.shape[1]
-        rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(width, width)))
-        tree = cls(rotation, np.zeros(2**depth, int), np.zeros(2**depth))
-        waiting = [(1, points @ rotation)]
-        while waiting:
-            node, inside = waiting.pop()
-            if node < 2**depth and len(inside):
-                ordered = np.sort(inside, axis=0)
-                tail = len(inside) // 8
-                widest = np.argmax(ordered[-1 - tail] - ordered[tail])
-                tree.axis[node], tree.cut[node] = widest, ordered[(len(inside) - 1) // 2, widest]
-                above = inside[:, widest] > tree.cut[node]
-                waiting += [(2 * node, inside[~above]), (2 * node + 1, inside[above])]
-        return tree
-
-    def leaf_of(self, points: np.ndarray) -> np.ndarray:
-        rotated, rows = points @ self.rotation, np.arange(len(points))
-        node = np.ones(len(points), np.int64)
-        for _ in range(len(self.cut).bit_length() - 1):
-            node = 2 * node + (rotated[rows, self.axis[node]] > self.cut[node])
-        return node
+_FOUND = "found array<struct<neighbor_id: bigint, squared: double>>"
 
 
 def nearest_neighbors(
-    df: DataFrame, axes: Sequence[str], k: int, n_trees: int = 3, cell_rows: int = 32_768
+    df: DataFrame, axes: Sequence[str], k: int, cell_rows: int = 32_768
 ) -> DataFrame:
-    """For each `id`, about its `k` nearest others: `id, place, neighbor_id, distance`.
+    """For each `id`, its `k` nearest others: `id, place, neighbor_id, distance`.
 
-    Distances are exact and Euclidean; only the choice of neighbours is approximate. Any number of
-    rows may share one point: k + 1 of them take part in the search, and each of the rest is
-    answered exactly by k of those, at distance 0.
+    Distances are Euclidean. Of several others that tie for the last place, any may be chosen. Any
+    number of rows may share one point: they are spread over many cells, and never leave their own.
     """
     rows = materialize(df.select("id", *axes))
-    copy_number = F.row_number().over(Window.partitionBy(*axes).orderBy("id"))
-    searched = materialize(rows.withColumn("copy", copy_number).where(F.col("copy") <= k + 1))
-
-    def search(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("id")
-        seed = n_trees + cell["tree"][0].as_py()
-        return _search_cell(cell["id"].to_numpy(), as_matrix(cell, axes), k, seed)
-
-    nearest_first = F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))))
-    from_search = (
-        _in_cells(searched.drop("copy"), axes, n_trees, cell_rows)
-        .groupBy("tree", "cell")
-        .applyInArrow(search, _CANDIDATES)
-        .groupBy("id")
-        .agg(nearest_first.alias("found"))
+    cells = _cut_into_cells(rows, axes, cell_rows)
+    row_schema = ", ".join(f"`{name}` {dtype}" for name, dtype in rows.dtypes) + ", cell bigint"
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("cell", pa.array(cells.holding(_Points.of(batch, axes))))
+
+    def search_at_home(cell: pa.Table) -> pa.Table:
+        points = _Points.of(cell, axes)
+        found, reach = _search(points, points, np.full(len(cell), np.inf), k)
+        visits = as_lists(*cells.others_within(points, reach), len(cell))
+        added = {"found": found, "reach": reach, "visits": visits}
+        return pa.table(dict(zip(cell.column_names, cell.columns, strict=True)) | added)
+
+    def search_as_visitor(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        reach = visitors["reach"].to_numpy()
+        found, _ = _search(_Points.of(visitors, axes), _Points.of(hosts, axes), reach, k)
+        return pa.table({"id": visitors["id"], "found": found})
+
+    at_home = materialize(
+        rows.mapInArrow(place, row_schema)
+        .groupBy("cell")
+        .applyInArrow(search_at_home, f"{row_schema}, {_FOUND}, reach double, visits array<bigint>")
     )
-    twin = F.struct(F.lit(0.0).alias("distance"), F.col("id").alias("neighbor_id"))
-    crowded_points = (
-        searched.join(searched.where(F.col("copy") == k + 1), list(axes), "left_semi")
-        .groupBy(*axes)
-        .agg(F.max("id").alias("last_id"), F.sort_array(F.collect_list(twin)).alias("found"))
+    visitors = at_home.select("id", *axes, "reach", F.explode("visits").alias("cell"))
+    hosts = at_home.select(*(F.col(name).alias(name) for name in ("id", *axes, "cell")))
+    abroad = (
+        visitors.groupBy("cell")
+        .cogroup(hosts.groupBy("cell"))
+        .applyInArrow(search_as_visitor, f"id bigint, {_FOUND}")
     )
-    from_twins = lookup(rows, crowded_points, axes).where(F.col("id") > F.col("last_id"))
+    nearest_first = Window.partitionBy("id").orderBy("distance", "neighbor_id")
     return (
-        from_search.unionByName(from_twins.select("id", "found"))
-        .select("id", F.posexplode(F.slice("found", 1, k)).alias("pos", "near"))
-        .select("id", (F.col("pos") + 1).alias("place"), "near.neighbor_id", "near.distance")
+        at_home.select("id", "found")
+        .unionByName(abroad)
+        .select("id", F.inline("found"))
+        .withColumn("distance", F.sqrt("squared"))
+        .select("id", F.row_number().over(nearest_first).alias("place"), "neighbor_id", "distance")
+        .where(F.col("place") <= k)
     )
 
 
-def _in_cells(rows: DataFrame, axes: Sequence[str], n_trees: int, cell_rows: int) -> DataFrame:
-    """Every row once per `tree`, with its `cell`. A bounded sample decides where the cuts go."""
-    n_rows = rows.count()
-    depth = min(_depth_for(n_rows, cell_rows), _MAX_DEPTH)
-    stride = math.ceil((n_rows + 1) / (_SAMPLE_PER_CELL * 2**depth))
-    sample = as_matrix(rows.where(F.pmod(F.xxhash64("id"), F.lit(stride)) == 0).toArrow(), axes)
-    trees = [_KdTree.grow(sample, depth, seed) for seed in range(n_trees)]
+@dataclass(frozen=True)
+class _Points:
+    ids: np.ndarray
+    coordinates: np.ndarray
 
-    def place(batches):
-        for batch in batches:
-            points = as_matrix(batch, axes)
-            for number, tree in enumerate(trees):
-                in_tree = batch.append_column("tree", pa.array(np.full(len(batch), number)))
-                yield in_tree.append_column("cell", pa.array(tree.leaf_of(points)))
-
-    columns = [f"{name} {dtype}" for name, dtype in rows.dtypes]
-    return rows.mapInArrow(place, ", ".join([*columns, "tree bigint", "cell bigint"]))
-
-
-def _search_cell(ids: np.ndarray, points: np.ndarray, k: int, seed: int) -> pa.Table:
-    """Cut a cell into small leaves, and compare each leaf's points with those of nearby leaves."""
-    points = points.astype(float)
-    k = min(k, len(ids) - 1)
-    tree = _KdTree.grow(points, _depth_for(len(ids), _LEAF_ROWS), seed)
-    leaves = positions_by_label(tree.leaf_of(points))
-    centres = np.array([np.median(points[leaf], axis=0) for leaf in leaves])
-    nearest = np.empty((len(ids), k), int)
-    for number, leaf in enumerate(leaves):
-        gaps = np.square(centres - centres[number]).sum(axis=1)
-        gaps[number] = -1
-        nearby = np.argsort(gaps)[: max(_LEAVES_SEARCHED, k + 1)]
-        others = np.concatenate([leaves[other] for other in nearby])
-        offsets = points[others] - centres[number]
-        # Squared distances, less a term that is the same across each row. The leaf comes first.
-        apart = np.square(offsets).sum(axis=1) - 2 * offsets[: len(leaf)] @ offsets.T
-        np.fill_diagonal(apart, np.inf)
-        nearest[leaf] = others[np.argpartition(apart, k, axis=1)[:, :k]]
-
-    distances = np.linalg.norm(points[nearest] - points[:, None], axis=2)
-    found = pa.StructArray.from_arrays(
-        [distances.ravel(), ids[nearest].ravel()], ["distance", "neighbor_id"]
-    )
-    starts = np.arange(len(ids) + 1, dtype=np.int32) * k
-    return pa.table({"id": ids, "found": pa.ListArray.from_arrays(starts, found)})
+    @classmethod
+    def of(cls, batch: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> "_Points":
+        return cls(batch["id"].to_numpy(), as_matrix(batch, axes).astype(float))
+
+    def __len__(self) -> int:
+        return len(self.ids)
+
+    def __getitem__(self, chosen: np.ndarray | slice) -> "_Points":
+        return _Points(self.ids[chosen], self.coordinates[chosen])
+
+
+@dataclass(frozen=True)
+class _Boxes:
+    """Space halved again and again at a median. Box 1 is all of it; n has halves 2n and 2n + 1.
+
+    Points that lie on a cut are divided by id, so even equal points fill the boxes evenly.
+    """
 
+    depth: int
+    low: np.ndarray
+    high: np.ndarray
+    axis: np.ndarray
+    last_id: np.ndarray
 
-def _depth_for(n_rows: int, rows_per_leaf: int) -> int:
-    return math.ceil(math.log2(max(n_rows / rows_per_leaf, 1)))
+    @classmethod
+    def around(cls, points: _Points, depth: int) -> "_Boxes":
+        """Cut `depth` times, which must leave at least one of the points in every box."""
+        unbounded = np.full((2 << depth, points.coordinates.shape[1]), np.inf)
+        boxes = cls(depth, -unbounded, unbounded, *np.zeros((2, 1 << depth), np.int64))
+        held = {1: points}
+        for box in range(1, 1 << depth):
+            inside = held.pop(box)
+            ordered, tail = np.sort(inside.coordinates, axis=0), len(inside) // 8
+            axis = np.lexsort((ordered[-1] - ordered[0], ordered[-1 - tail] - ordered[tail]))[-1]
+            lower, upper = np.array_split(np.lexsort((inside.ids, inside.coordinates[:, axis])), 2)
+            halves, cut = [2 * box, 2 * box + 1], inside.coordinates[lower[-1], axis]
+            boxes.axis[box], boxes.last_id[box] = axis, inside.ids[lower[-1]]
+            boxes.low[halves], boxes.high[halves] = boxes.low[box], boxes.high[box]
+            boxes.high[halves[0], axis] = boxes.low[halves[1], axis] = cut
+            held[halves[0]], held[halves[1]] = inside[lower], inside[upper]
+        return boxes
+
+    def holding(self, points: _Points) -> np.ndarray:
+        """The innermost box of each point."""
+        box, rows = np.ones(len(points), np.int64), np.arange(len(points))
+        for _ in range(self.depth):
+            beyond = points.coordinates[rows, self.axis[box]] - self.high[2 * box, self.axis[box]]
+            box = 2 * box + np.where(beyond == 0, points.ids > self.last_id[box], beyond > 0)
+        return box
+
+    def others_within(self, points: _Points, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of points, each with an innermost box not its own that is nearer than `reach`.
+
+        Like all distances here, `reach` is squared.
+        """
+        rows, box, gap = np.arange(len(points)), np.ones(len(points), int), np.zeros(len(points))
+        for _ in range(self.depth):
+            axis = self.axis[box]
+            at = points.coordinates[rows, axis]
+            beyond = at - self.high[2 * box, axis]
+            outside = at - at.clip(self.low[box, axis], self.high[box, axis])
+            # The near half is as far away as the whole box. The other is farther on this axis only.
+            is_far = np.column_stack([beyond > 0, beyond <= 0])
+            gaps = gap[:, None] + is_far * (beyond**2 - outside**2)[:, None]
+            kept, half = np.divmod(np.flatnonzero(gaps < reach[rows, None]), 2)
+            rows, box, gap = rows[kept], 2 * box[kept] + half, gaps[kept, half]
+        foreign = box != self.holding(points)[rows]
+        return rows[foreign], box[foreign]
+
+
+def _cut_into_cells(rows: DataFrame, axes: Sequence[str], cell_rows: int) -> _Boxes:
+    """A bounded sample places the cuts. They decide how even the work is, never the result."""
+    n_rows = rows.count()
+    rows_per_core = n_rows / rows.sparkSession.sparkContext.defaultParallelism
+    n_cells = n_rows / min(cell_rows, max(rows_per_core, _MIN_CELL_ROWS))
+    depth = min(math.ceil(math.log2(max(n_cells, 1))), _MAX_DEPTH)
+    share = (_SAMPLE_PER_CELL << depth) / max(n_rows, 1)
+    sample = _Points.of(rows.where(hashed_fraction(F.col("id")) < share).toArrow(), axes)
+    return _Boxes.around(sample, min(depth, _halvings(len(sample))))
+
+
+def _search(
+    seekers: _Points, hosts: _Points, reach: np.ndarray, k: int
+) -> tuple[pa.ListArray, np.ndarray]:
+    """Each seeker's `k` nearest hosts that are nearer than its `reach`, and the reach left then."""
+    boxes = _Boxes.around(hosts, _halvings(len(hosts) // max(_BOX_ROWS, k + 1)))
+    in_box = dict(positions_by_label(boxes.holding(hosts)))
+    squared = reach[:, None].repeat(k, axis=1)
+    nearest = np.zeros(squared.shape, int)
+
+    def meet(rows: np.ndarray, box: int) -> None:
+        others = in_box[box]
+        distances = np.hstack([squared[rows], _squared_distances(seekers[rows], hosts[others])])
+        best = np.argpartition(distances, k - 1, axis=1)[:, :k]
+        kept = np.take_along_axis(nearest[rows], best.clip(max=k - 1), axis=1)
+        nearest[rows] = np.where(best < k, kept, others[(best - k).clip(min=0)])
+        squared[rows] = np.take_along_axis(distances, best, axis=1)
+
+    for part in np.array_split(np.arange(len(seekers)), 1 + len(seekers) // _SEEKERS_AT_ONCE):
+        # A seeker's own box comes first, because that shortens its reach for all the others.
+        for box, chosen in positions_by_label(boxes.holding(seekers[part])):
+            meet(part[chosen], box)
+        visitors, visited = boxes.others_within(seekers[part], squared[part, -1])
+        for box, chosen in positions_by_label(visited):
+            rows = part[visitors[chosen]]
+            meet(rows[_may_reach(seekers[rows], hosts[in_box[box]], squared[rows, -1])], box)
+
+    is_find = squared < reach[:, None]
+    finds = [hosts.ids[nearest[is_find]], squared[is_find]]
+    found = pa.StructArray.from_arrays(finds, ["neighbor_id", "squared"])
+    return as_lists(np.nonzero(is_find)[0], found, len(seekers)), squared[:, -1]
+
+
+def _may_reach(seekers: _Points, hosts: _Points, reach: np.ndarray) -> np.ndarray:
+    """False only where no host is within reach. One matrix product, with a margin for rounding."""
+    own, theirs = (points.coordinates - hosts.coordinates[0] for points in (seekers, hosts))
+    own_norm, their_norm = (np.square(side).sum(axis=1) * (1 - 1e-12) for side in (own, theirs))
+    return (theirs @ (-2 * own.T) + their_norm[:, None]).min(axis=0) + own_norm < reach
+
+
+def _squared_distances(seekers: _Points, hosts: _Points) -> np.ndarray:
+    """From every seeker to every host; infinite from a point to itself."""
+    squared = np.where(seekers.ids[:, None] == hosts.ids, np.inf, 0.0)
+    for own, theirs in zip(seekers.coordinates.T, hosts.coordinates.T.copy(), strict=True):
+        gaps = own[:, None] - theirs
+        squared += np.square(gaps, out=gaps)
+    return squared
+
+
+def _halvings(n: int) -> int:
+    """How often `n` things can be halved with at least one left in each part."""
+    return max(n.bit_length() - 1, 0)

@@ -85,7 +85,7 @@ def _thin_in_place(df: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
             labels = batch[group].dictionary_encode("encode").indices.to_numpy()
             kept = [
                 rows[front_positions(points[rows])] if len(rows) >= _MIN_ROWS_TO_THIN else rows
-                for rows in positions_by_label(labels)
+                for _, rows in positions_by_label(labels)
             ]
             yield batch.take(np.concatenate(kept))
 

@@ -32,10 +32,10 @@ def checked_recall(found, profiles) -> float:
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_similar_entities_are_nearly_always_the_nearest(request, spark, tables):
+def test_similar_entities_are_the_nearest(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     profiles = core_profiles(*read_catalogue(spark, data_dir))
-    assert checked_recall(similar_entities(spark, data_dir), profiles) > 0.99
+    assert checked_recall(similar_entities(spark, data_dir), profiles) == 1
 
 
 def test_many_cells_with_a_crowd_of_copies_and_an_outlier(spark):
@@ -44,7 +44,23 @@ def test_many_cells_with_a_crowd_of_copies_and_an_outlier(spark):
     points[1] = 2**40
     profiles = core_profiles(*profile_tables(spark, points))
     found = nearest_neighbors(profiles, CORE_COLUMNS, K, cell_rows=1000)
-    assert checked_recall(found, profiles) > 0.93
+    assert checked_recall(found, profiles) == 1
+
+
+def test_ties_on_every_cut_and_clusters_far_apart(spark, spread_out):
+    rng = np.random.default_rng(1)
+    points = rng.integers(0, 4, (6000, 6)) * 5
+    points[:2000, 0] = 2**50
+    points[2000:2003] -= 2**45
+    profiles = core_profiles(*profile_tables(spark, points))
+    found = nearest_neighbors(profiles, CORE_COLUMNS, K, cell_rows=400)
+    assert checked_recall(found, profiles) == 1
+
+
+def test_cells_with_fewer_rows_than_neighbours(spark):
+    points = np.random.default_rng(2).integers(-50, 50, (40, 6))
+    profiles = core_profiles(*profile_tables(spark, points))
+    assert checked_recall(nearest_neighbors(profiles, CORE_COLUMNS, K, cell_rows=2), profiles) == 1
 
 
 @pytest.mark.parametrize("n_entities", [2, 6, 7])
