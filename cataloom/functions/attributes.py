@@ -21,31 +21,14 @@ def attr_map(names: Column, values: Column) -> Column:
     The last entry per name wins, and only then are null names and null values dropped, so a later
     null removes an earlier value. Null arrays give an empty map.
     """
-
-    def numbered(name: Column, position: Column) -> Column:
-        return F.struct(name.alias("name"), position.alias("position"))
-
-    def last_per_name(by_name: Column) -> Column:
-        return F.filter(
-            by_name,
-            lambda entry, index: entry["name"].isNotNull()
-            & ~entry["name"].eqNullSafe(F.get(by_name, index + 1)["name"]),
-        )
-
-    last_entries = let(F.sort_array(F.transform(names, numbered)), last_per_name)
-    pairs = let(
-        values,
-        lambda bound: F.transform(
-            last_entries, lambda entry: F.struct(entry["name"], bound[entry["position"]])
-        ),
-    )
-    # Most records have neither repeated nor null names, and skip the sort.
     usable_names = F.array_except(names, F.array(F.lit(None).cast("string")))
-    by_name = F.when(
-        F.size(usable_names) == F.size(names), F.map_from_arrays(names, values)
-    ).otherwise(F.map_from_entries(pairs))
+    least_value = F.get(F.sort_array(values), 0)
+    nothing_to_settle = (F.size(usable_names) == F.size(names)) & least_value.isNotNull()
+    settled = F.map_filter(
+        F.map_from_entries(_last_per_name(names, values)), lambda _, value: value.isNotNull()
+    )
     return F.coalesce(
-        F.map_filter(by_name, lambda _, value: value.isNotNull()),
+        F.when(nothing_to_settle, F.map_from_arrays(names, values)).otherwise(settled),
         F.create_map().cast("map<string, bigint>"),
     )
 
@@ -74,3 +57,22 @@ def has_dominant_focus(attrs: Column, focus: Sequence[str] = FOCUS_ATTRS) -> Col
     """`is_dominant` for the attributes of one record."""
     focused = F.transform_values(attrs, lambda attr, value: focus_value(attr, value, focus))
     return is_dominant(F.array_max(F.map_values(attrs)), F.array_max(F.map_values(focused)))
+
+
+def _last_per_name(names: Column, values: Column) -> Column:
+    """The last `(name, value)` of each non-null name, found by sorting so that long lists scale."""
+    numbered = F.transform(
+        F.arrays_zip(names.alias("name"), values.alias("value")),
+        lambda entry, position: F.struct(
+            entry["name"].alias("name"), position.alias("position"), entry.alias("pair")
+        ),
+    )
+
+    def last_of_each_run(by_name: Column) -> Column:
+        return F.filter(
+            by_name,
+            lambda entry, index: entry["name"].isNotNull()
+            & ~entry["name"].eqNullSafe(F.get(by_name, index + 1)["name"]),
+        )
+
+    return let(F.sort_array(numbered), last_of_each_run)["pair"]

@@ -76,6 +76,7 @@ def rejection(detail: Column, body: Column) -> Column:
         F.when(detail.isNull(), "malformed")
         .when(F.coalesce(detail["id"], F.lit(0)) == 0, "bad_id")
         .when(none_if_empty(detail["name"]).isNull(), "bad_name")
+        .when(~body.contains("null"), None)
         .when(_has_explicit_null(detail, body, "stats", "stat"), "null_stats")
         .when(_has_explicit_null(detail, body, "types", "type"), "null_types")
     )
@@ -105,10 +106,7 @@ def _has_explicit_null(detail: Column, body: Column, field: str, inner: str) ->
         return element.isNull() | (F.map_contains_key(element, inner) & element[inner].isNull())
 
     return (
-        F.when(
-            detail[field].isNull(),
-            may_have_field(body, field) & F.map_contains_key(top_level, field),
-        )
+        F.when(detail[field].isNull(), F.map_contains_key(top_level, field))
         .when(
             F.exists(detail[field], lambda element: element[inner].isNull()),
             F.exists(elements, is_null_element),

@@ -1,8 +1,8 @@
 """Traversals of link graphs, with no limit on depth.
 
-Each pass is a join whose result is materialized, so plans stay short and a lost executor costs
-only its own tasks. Long chains are crossed in strides that double, and so take a logarithmic number
-of passes. Materialized inputs also let Spark split the join on a node that very many link to.
+The result of each pass is materialized, so plans stay short and a lost executor costs only its own
+tasks. Long chains are crossed in strides that multiply, and so take a logarithmic number of passes.
+Materialized inputs also let Spark split the join on a node that very many link to.
 """
 
 import itertools
@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.operators.relational import latest_by, lookup, union_all
-from cataloom.sources.scratch import materialize
+from cataloom.sources.scratch import materialize, materialize_all
 
+_JUMPS_PER_PASS = 3
 _PLAIN_LEVELS = 4
 _MAX_DOUBLINGS = 30
 _MAX_PARTS = 16
@@ -32,22 +33,21 @@ def chain_roots(parents: DataFrame) -> DataFrame:
             is_root.alias("rooted"),
         )
     )
-    finished = state.where("rooted")
-    # Depths have no gaps, so once a pass roots nothing, only cycles are left.
-    while not state.where("rooted").isEmpty():
+    finished, stride = state.where("rooted"), 1
+    # All depths below the stride are known. They have no gaps, so if the last is missing, only
+    # cycles are left.
+    while not state.where(F.col("rooted") & (F.col("depth") == stride - 1)).isEmpty():
         climbing = state.where("NOT rooted")
         above = climbing.unionByName(finished).toDF("ancestor", "next", "further", "rooted")
-        state = materialize(
-            climbing.drop("rooted")
-            .join(above, "ancestor")
-            .select(
-                "node",
-                F.col("next").alias("ancestor"),
-                (F.col("depth") + F.col("further")).alias("depth"),
-                "rooted",
+        for _ in range(_JUMPS_PER_PASS):
+            climbing = (
+                climbing.drop("rooted")
+                .join(above, "ancestor")
+                .selectExpr("node", "next AS ancestor", "depth + further AS depth", "rooted")
             )
-        )
+        state = materialize(climbing)
         finished = finished.unionByName(state.where("rooted"))
+        stride *= 1 + _JUMPS_PER_PASS
     return finished.select("node", F.col("ancestor").alias("root"), "depth")
 
 
@@ -57,30 +57,35 @@ def walk_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     A node has at most one link. A walk ends where there is none, or where it would repeat a node.
     """
     visited = starts.select(F.col("node").alias("start"), "node", F.lit(0).alias("depth"))
-    jumps = links.withColumn("length", F.lit(1))
+    jumps, stride = links.withColumn("length", F.lit(1)), 1
     while True:
-        offers = _advance(visited, jumps, "start")
-        new = materialize(offers.join(visited, ["start", "node"], "left_anti"))
-        if new.isEmpty():
+        offers = _advance(visited, jumps, "start").join(visited, ["start", "node"], "left_anti")
+        new, jumps = materialize_all(offers, _doubled(jumps))
+        visited, stride = visited.unionByName(new), 2 * stride
+        if new.where(F.col("depth") == stride - 1).isEmpty():
             return visited
-        visited = visited.unionByName(new)
-        jumps = materialize(_doubled(jumps))
 
 
 def shortest_depths(starts: DataFrame, links: DataFrame) -> DataFrame:
     """The least number of links from any start to each reachable node: `node, depth`.
 
     `links` has `node, target, chained`, where `chained` is a hint for the links that tend to form
-    long paths. The first few levels, which hold nearly all of a crawl, are searched one by one.
-    Only the links into the remainder are kept for the rest of the search.
+    long paths, and is read twice. The first few levels hold nearly all of a crawl, and are searched
+    in one query that shuffles the links once. Only the links into the remainder are kept after it.
     """
-    links = materialize(links.withColumn("length", F.lit(1)))
-    frontier = settled = starts.select("node", F.lit(0).alias("depth")).distinct()
+    links = links.where("node IS NOT NULL AND target IS NOT NULL")
+    levels = [starts.select("node").where("node IS NOT NULL").distinct()]
     for _ in range(_PLAIN_LEVELS):
-        frontier = materialize(_advance(frontier, links).join(settled, "node", "left_anti"))
-        settled = settled.unionByName(frontier)
+        followed = lookup(links.select("node", "target"), levels[-1], ["node"], "left_semi")
+        levels.append(followed.select(F.col("target").alias("node")).distinct())
+    reached = union_all(nodes.withColumn("depth", F.lit(at)) for at, nodes in enumerate(levels))
+    settled = materialize(_least_depths(reached))
     unsettled = links.join(settled.withColumnRenamed("node", "target"), "target", "left_anti")
-    return settled.unionByName(_search_with_shortcuts(frontier, materialize(unsettled)))
+    remainder = _search_with_shortcuts(
+        settled.where(F.col("depth") == _PLAIN_LEVELS),
+        materialize(unsettled.withColumn("length", F.lit(1))),
+    )
+    return settled.unionByName(remainder)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -137,16 +142,16 @@ def _search_with_shortcuts(frontier: DataFrame, links: DataFrame) -> DataFrame:
     routes = [links.drop("chained")]
     offers = [frontier.limit(0)]
     while not frontier.isEmpty():
-        if len(routes) <= _MAX_DOUBLINGS:
-            jumps = materialize(_doubled(jumps))
-            routes.append(jumps)
         if len(offers) > _MAX_PARTS:
             offers = [materialize(_least_depths(union_all(offers)))]
         known = union_all(offers).toDF("known_node", "known_depth")
         no_gain = (F.col("node") == F.col("known_node")) & (F.col("depth") >= F.col("known_depth"))
-        frontier = materialize(
-            _advance(frontier, union_all(routes)).join(known, no_gain, "left_anti")
-        )
+        gains = _advance(frontier, union_all(routes)).join(known, no_gain, "left_anti")
+        if len(routes) <= _MAX_DOUBLINGS:
+            frontier, jumps = materialize_all(gains, _doubled(jumps))
+            routes.append(jumps)
+        else:
+            frontier = materialize(gains)
         offers.append(frontier)
     return _least_depths(union_all(offers))
 

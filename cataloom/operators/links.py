@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cataloom.functions.documents import default_position, default_url, record_columns
 from cataloom.functions.general import append_text, label_when
 from cataloom.operators.relational import latest_by, lookup
-from cataloom.schemas import DEFAULT_LAYOUT, SourceLayout
+from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
 
 # The collections that a load takes unless it is told otherwise.
 DEFAULT_COLLECTIONS = ("generation-i",)
@@ -24,16 +24,23 @@ def index_urls(sites: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT) -> DataF
     return sites.select("site_id", append_text(F.col("base_url"), layout.index_path).alias("url"))
 
 
-def list_collections(indexes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The entries of the index page behind each `url` of `indexes`, whose other columns are kept.
+def read_indexes(links: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add to each link the `index` page behind its `url`, or the `reason` why there is none.
 
-    An entry is `collection_pos, name, url`. Positions count from 0 and include null elements.
+    An outer join would shuffle all the documents, so they are first narrowed to the linked ones.
+    """
+    pages = documents.join(links.select("url").distinct(), "url", "left_semi")
+    found = lookup(links, pages.select("url", "succeeded", "index"), ["url"], "left")
+    return found.withColumn("reason", _why_unusable(F.col("index").isNotNull())).drop("succeeded")
+
+
+def list_collections(indexes: DataFrame, *carried: str) -> DataFrame:
+    """`collection_pos, name, url` for each entry of an `index`, after any `carried` columns.
+
+    Positions count from 0 and include null elements.
     """
-    pages = documents.select("url", "index.results").where(F.size("results") > 0)
-    carried = [column for column in indexes.columns if column != "url"]
     return (
-        lookup(indexes, pages, ["url"])
-        .select(*carried, F.posexplode("results").alias("collection_pos", "entry"))
+        indexes.select(*carried, F.posexplode("index.results").alias("collection_pos", "entry"))
         .where(F.col("entry").isNotNull())
         .select(*carried, "collection_pos", "entry.name", "entry.url")
     )
@@ -76,7 +83,7 @@ def default_variant(documents: DataFrame) -> DataFrame:
 def onward_urls(documents: DataFrame, kind: str, names: Sequence[str] | None = None) -> DataFrame:
     """The distinct urls that a load needs next, after reading these documents as `kind`."""
     if kind == "index":
-        links = filter_collections(documents.select(F.inline("index.results")), names)
+        links = filter_collections(list_collections(documents), names)
     elif kind == "collection":
         links = list_members(documents).withColumnRenamed("member_url", "url")
     elif kind == "member":
@@ -86,16 +93,13 @@ def onward_urls(documents: DataFrame, kind: str, names: Sequence[str] | None = N
     return links.select("url").where(F.col("url") != "").distinct()
 
 
-def unusable_links(links: DataFrame, documents: DataFrame, kind: str) -> DataFrame:
-    """The links whose `url` cannot be read as `kind`, with the `reason`."""
-    answers = documents.select("url", "succeeded", F.col(kind).isNotNull().alias("usable"))
-    reason = (
-        F.when(F.col("succeeded").isNull(), "never_fetched")
-        .when(~F.col("succeeded"), "failed")
-        .when(~F.col("usable"), "malformed")
-    )
-    judged = links.join(answers, "url", "left").select(*links.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+def unusable_links(links: DataFrame, documents: DataFrame) -> DataFrame:
+    """The links whose `url` cannot be read as the kind named in `hop`, with the `reason`."""
+    usable_as = F.struct(*(F.col(kind).isNotNull().alias(kind) for kind in KINDS))
+    answers = documents.select("url", "succeeded", usable_as.alias("usable_as"))
+    usable = F.coalesce(*(F.when(F.col("hop") == kind, F.col("usable_as")[kind]) for kind in KINDS))
+    judged = links.join(answers, "url", "left").withColumn("reason", _why_unusable(usable))
+    return judged.where("reason IS NOT NULL").select(*links.columns, "reason")
 
 
 def trace_members(collections: DataFrame, documents: DataFrame) -> DataFrame:
@@ -104,7 +108,8 @@ def trace_members(collections: DataFrame, documents: DataFrame) -> DataFrame:
     One row per distinct `collection_url` and `member_pos`, with `member_url`, `detail_url`, the
     `outcome` and, if that is 'ok', the struct `record`.
     """
-    listed = documents.join(collections.select("url").distinct(), "url", "left_semi")
+    listed_urls = collections.select("url").distinct()
+    listed = documents.where("collection IS NOT NULL").join(listed_urls, "url", "left_semi")
     members = default_variant(documents).select("member_url", "n_varieties", "detail_url")
     valid = F.col("rejection").isNull()
     details = documents.where("detail IS NOT NULL").select(
@@ -151,3 +156,12 @@ def last_records(collections: DataFrame, traces: DataFrame, *groups: str) -> Dat
     records = traces.where("outcome = 'ok'").select("collection_url", "member_pos", "record.*")
     placed = lookup(records, last_listings, ["collection_url"]).drop("collection_url")
     return latest_by(placed, [*groups, "id"], [*place, "member_pos"]).drop(*place, "member_pos")
+
+
+def _why_unusable(usable: Column) -> Column:
+    """For a link that is outer-joined with its document. Null if the document is usable."""
+    return (
+        F.when(F.col("succeeded").isNull(), "never_fetched")
+        .when(~F.col("succeeded"), "failed")
+        .when(~usable, "malformed")
+    )

@@ -70,7 +70,7 @@ def stale_keys(attrs: DataFrame, records: DataFrame, *carried: str) -> DataFrame
         *carried, F.col("id").alias("entity_id"), F.map_keys("attrs").alias("kept")
     )
     return (
-        attrs.join(incoming, "entity_id")
+        lookup(attrs, incoming, ["entity_id"])
         .where(~F.array_contains("kept", F.col("attr")))
         .select(*carried, *ATTR_KEY)
     )

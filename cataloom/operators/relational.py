@@ -3,13 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same column names."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """All rows of one or more frames, by column name. Missing columns, if allowed, are null."""
+    return reduce(lambda left, right: left.unionByName(right, allow_missing), frames)
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
@@ -51,13 +51,17 @@ def sort_by_group_rank(df: DataFrame, key: str) -> DataFrame:
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row with the greatest `order` columns. Works on streams too.
+    """Per key, the whole row with the greatest `order` columns.
 
-    This is an aggregate rather than a window, so each task sends on one row per key at most.
+    Spark applies the limit on the row number before the shuffle too, so each task sends on one row
+    per key at most. Streams have no such windows, and use an aggregate to the same effect.
     """
-    others = [column for column in df.columns if column not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
-    return df.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+    if df.isStreaming:
+        others = [column for column in df.columns if column not in keys]
+        latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
+        return df.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(df.columns)
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return df.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

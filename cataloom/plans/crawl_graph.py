@@ -28,9 +28,9 @@ def offered_collections(
     sites: DataFrame, responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """`site_id, collection_pos, name, url` for the first page of each site's index."""
-    indexes = links.index_urls(sites, layout)
-    latest = latest_for(indexes, slim_responses(responses))
-    return links.list_collections(indexes, decode_as(latest, "index", layout))
+    first_pages = links.index_urls(sites, layout)
+    pages = decode_as(latest_for(first_pages, slim_responses(responses)), "index", layout)
+    return links.list_collections(lookup(first_pages, pages, ["url"]), "site_id")
 
 
 def list_collections_paged(
@@ -48,7 +48,8 @@ def list_collections_paged(
     visited = first_pages.join(walks, "start").select(
         "site_id", (F.col("depth") + 1).alias("page"), F.col("node").alias("url")
     )
-    return links.list_collections(visited, pages).withColumnRenamed("collection_pos", "pos")
+    entries = links.list_collections(lookup(visited, pages, ["url"]), "site_id", "page")
+    return entries.withColumnRenamed("collection_pos", "pos")
 
 
 def trace_all(
@@ -56,7 +57,9 @@ def trace_all(
 ) -> tuple[DataFrame, DataFrame]:
     """All collections on the sites' first index pages, and the traces of their members."""
     documents = materialize(current_documents(responses, layout))
-    collections = materialize(links.list_collections(links.index_urls(sites, layout), documents))
+    pages = documents.select("url", "index").dropna()
+    indexes = lookup(links.index_urls(sites, layout), pages, ["url"])
+    collections = materialize(links.list_collections(indexes, "site_id"))
     return collections, links.trace_members(collections, documents)
 
 
@@ -128,8 +131,7 @@ def member_lineage(responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT)
         usable.select(F.col("url").alias("node"), F.col("member.parent.url").alias("link"))
     )
     known = members.select(F.col("node").alias("parent"))
-    parents = members.join(known, F.col("link") == F.col("parent")).select("node", "parent")
-    rooted = chain_roots(members.select("node").join(parents, "node", "left"))
+    rooted = chain_roots(members.join(known, F.col("link") == F.col("parent"), "left"))
     families = lookup(rooted, count_by(rooted, ["root"], "family_size"), ["root"])
     return members.join(families, "node", "left").select(
         F.col("node").alias("member_url"),

@@ -91,7 +91,7 @@ def approx_hot_urls(responses: DataFrame, min_share: float = 0.005) -> DataFrame
 
 
 def _marks_per_tag(rows: DataFrame) -> DataFrame:
-    """Each tag's distinct quantiles in ascending order, and the share of totals from each one up."""
+    """Each tag's distinct quantiles, ascending, and the share of totals from each one up."""
     n_quantiles = 2**_GRID_BITS - 1
     quantiles = F.kll_sketch_get_quantile_bigint(
         F.kll_sketch_agg_bigint("total", _KLL_SIZE),

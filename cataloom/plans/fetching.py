@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.documents import succeeded
-from cataloom.operators.documents import current_documents, decode_as, decode_as_every_kind
-from cataloom.operators.links import DEFAULT_COLLECTIONS, index_urls, onward_urls, unusable_links
+from cataloom.operators.documents import current_documents, decode_as
+from cataloom.operators.links import (
+    DEFAULT_COLLECTIONS,
+    index_urls,
+    onward_urls,
+    read_indexes,
+    unusable_links,
+)
 from cataloom.operators.relational import count_distinct_by, lookup, union_all
 from cataloom.plans.ingest import load_documents
 from cataloom.plans.sync import INCREMENTAL, check_mode
@@ -79,17 +85,18 @@ def crawl_sites(
     check_mode(mode)
     spark = sites.sparkSession
 
-    def fetch(urls: DataFrame) -> DataFrame:
+    def fetch_as(urls: DataFrame, kind: str) -> DataFrame:
         answers = fetch_urls(urls, transport, crawl_dir, max_parallel, urls_per_commit)
-        return answers.select("url", F.col("ok").alias("succeeded"), "body")
+        wanted = answers.join(urls, "url", "left_semi").withColumnRenamed("ok", "succeeded")
+        return materialize(decode_as(wanted, kind, layout).drop("status", "body", "error"))
 
-    indexes = index_urls(sites, layout)
+    first_pages = index_urls(sites, layout)
     with scratch_scope(spark):
-        urls = indexes.select("url").distinct()
-        for kind in KINDS[:-1]:
-            documents = decode_as(fetch(urls).join(urls, "url", "left_semi"), kind, layout)
-            urls = materialize(onward_urls(documents, kind, names))
-        documents = materialize(decode_as_every_kind(fetch(urls), layout))
+        hops = [fetch_as(first_pages.select("url").distinct(), KINDS[0])]
+        for kind, next_kind in pairwise(KINDS):
+            hops.append(fetch_as(onward_urls(hops[-1], kind, names), next_kind))
+        indexes = materialize(read_indexes(first_pages, hops[0]))
+        documents = union_all(hops, allow_missing=True)
         return load_documents(create_tables(spark, root), indexes, documents, names, mode)
 
 
@@ -104,13 +111,10 @@ def refetch_frontier(
         documents = materialize(current_documents(responses, layout))
         needed = {KINDS[0]: index_urls(sites, layout).select("url").distinct()}
         for kind, next_kind in pairwise(KINDS):
-            needed[next_kind] = onward_urls(documents.join(needed[kind], "url", "left_semi"), kind)
-        frontier = materialize(
-            union_all(
-                unusable_links(urls.select(F.lit(kind).alias("hop"), "url"), documents, kind)
-                for kind, urls in needed.items()
-            )
-        )
+            usable = documents.where(F.col(kind).isNotNull())
+            needed[next_kind] = onward_urls(usable.join(needed[kind], "url", "left_semi"), kind)
+        by_hop = (urls.select(F.lit(kind).alias("hop"), "url") for kind, urls in needed.items())
+        frontier = materialize(unusable_links(union_all(by_hop), documents))
         tried = lookup(responses, frontier, ["url"], "left_semi")
         attempts = count_distinct_by(tried, ["url"], "response_id", "n_attempts")
         queue = lookup(frontier, attempts, ["url"], "left").fillna({"n_attempts": 0})

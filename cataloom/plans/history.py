@@ -17,9 +17,9 @@ from cataloom.operators.records import (
     upsert_entities,
     winning_records,
 )
-from cataloom.operators.relational import count_by, count_distinct_by
+from cataloom.operators.relational import count_by, count_distinct_by, latest_by
 from cataloom.plans.sync import FULL
-from cataloom.sources.scratch import materialize, scratch_scope
+from cataloom.sources.scratch import materialize, materialize_all, scratch_scope
 from cataloom.sources.snapshots import Partitioned, Snapshot, publish_table
 
 CHANGE_FEED = "attr_changes"
@@ -75,7 +75,7 @@ def entity_history(load_records: DataFrame, out_dir: str) -> DataFrame:
 
 def load_summary(load_runs: DataFrame, load_records: DataFrame, attrs: DataFrame) -> DataFrame:
     """Per load: records received, rows written, stale attribute rows deleted and the id range."""
-    loads = _with_epochs(load_runs)
+    loads = _schedule(load_runs)
     names = F.map_keys("attrs")
     previous_names = F.lag(names).over(Window.partitionBy("id", "epoch").orderBy("load_id"))
     versions = materialize(
@@ -117,16 +117,14 @@ def count_by_tag_per_load(
     Each version adds one to its own tags and takes one from those of the version before, and the
     counts are running totals of that. The catalogue is read once, not once per load.
     """
-    loads = _with_epochs(load_runs)
-    feed = load_records.groupBy(*_VERSION_KEY).agg(F.max_by("tags", "record_id").alias("tags"))
-    # The stored entities are versions with a null load_id, which sorts before every load.
-    versions = feed.join(loads, "load_id").unionByName(
-        entity.select("id", "tags", F.lit(0).alias("epoch")), allowMissingColumns=True
-    )
-    replaced = F.lag("tags").over(Window.partitionBy("id", "epoch").orderBy("load_id"))
+    loads = _schedule(load_runs)
+    feed = latest_by(load_records, _VERSION_KEY, ["record_id"]).join(loads, "load_id")
+    stored = entity.select("id", "tags", F.lit(0).alias("epoch"), F.lit(0).alias("step"))
+    replaced = F.lag("tags").over(Window.partitionBy("id", "epoch").orderBy("step"))
     moves = (
-        versions.withColumn("replaced", replaced)
-        .select("epoch", "load_id", F.stack(F.lit(2), "tags", F.lit(1), "replaced", F.lit(-1)))
+        stored.unionByName(feed.select(stored.columns))
+        .withColumn("replaced", replaced)
+        .select("epoch", "step", F.stack(F.lit(2), "tags", F.lit(1), "replaced", F.lit(-1)))
         .toDF("epoch", "since", "tags", "change")
         .groupBy("epoch", "since", "tags")
         .agg(F.sum("change").alias("change"))
@@ -137,23 +135,25 @@ def count_by_tag_per_load(
         .groupBy("tag", "epoch", "since")
         .agg(F.sum("change").alias("change"))
         .withColumn("n_entities", F.sum("change").over(over_time))
-        .withColumn("until", F.lead("since").over(over_time))
+        .withColumn("until", F.lead("since").over(over_time) - 1)
         .where("n_entities > 0")
     )
+    # A count holds until the tag's next change, or else to the end of its epoch.
+    steps = F.sequence("since", F.coalesce("until", "last_step"))
     return (
-        levels.join(loads, "epoch")
-        .where("(since IS NULL OR since <= load_id) AND (until IS NULL OR load_id < until)")
+        levels.join(loads.groupBy("epoch").agg(F.max("step").alias("last_step")), "epoch")
+        .select("tag", "n_entities", F.explode(steps).alias("step"))
+        .join(loads, "step")
         .select("load_id", "tag", "n_entities")
     )
 
 
 def rank_movement(entity: DataFrame, attrs: DataFrame, load_records: DataFrame) -> DataFrame:
     """Each entity's rank in its tag combination before and after syncing the whole feed."""
-    old = materialize(total_per_entity(entity.select("id", "tags"), attrs))
-    incoming = materialize(
-        winning_records(load_records).select(
-            "id", "tags", attr_total(F.col("attrs")).alias("total")
-        )
+    total = attr_total(F.col("attrs")).alias("total")
+    old, incoming = materialize_all(
+        total_per_entity(entity.select("id", "tags"), attrs),
+        winning_records(load_records).select("id", "tags", total),
     )
     # A record without attributes still replaces its entity, which then leaves the ranking.
     new = upsert_entities(
@@ -173,13 +173,18 @@ def rank_movement(entity: DataFrame, attrs: DataFrame, load_records: DataFrame)
     )
 
 
-def _with_epochs(load_runs: DataFrame) -> DataFrame:
-    """`load_id, epoch`: the number of full loads so far. Nothing carries over between epochs.
+def _schedule(load_runs: DataFrame) -> DataFrame:
+    """Each `load_id` with its `step` from 1 and its `epoch`, the number of full loads so far.
 
-    The window is over the schedule, which has one row per load whatever the size of the data.
+    Nothing carries over between epochs. The window holds one row per load, whatever the size of
+    the data.
     """
-    full_loads_so_far = F.count_if(F.col("mode") == FULL).over(Window.orderBy("load_id"))
-    return load_runs.select("load_id", full_loads_so_far.alias("epoch"))
+    in_order = Window.orderBy("load_id")
+    return load_runs.select(
+        "load_id",
+        F.row_number().over(in_order).alias("step"),
+        F.count_if(F.col("mode") == FULL).over(in_order).alias("epoch"),
+    )
 
 
 def _against_stored(first_versions: DataFrame, attrs: DataFrame) -> DataFrame:

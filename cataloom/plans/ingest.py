@@ -13,8 +13,8 @@ from cataloom.operators.links import (
     index_urls,
     last_records,
     list_collections,
+    read_indexes,
     trace_members,
-    unusable_links,
 )
 from cataloom.operators.relational import lookup
 from cataloom.plans.sync import FULL, INCREMENTAL, LOAD_REPORT, check_mode, figures, load_changes
@@ -58,10 +58,10 @@ def ingest(
     """
     check_mode(mode)
     stored = create_tables(sites.sparkSession, root)
-    indexes = index_urls(sites, layout)
     with scratch_scope(sites.sparkSession):
         documents = materialize(current_documents(responses, layout))
-        if require_indexes and (site := unusable_links(indexes, documents, "index").first()):
+        indexes = materialize(read_indexes(index_urls(sites, layout), documents))
+        if require_indexes and (site := _skipped(indexes).first()):
             raise RuntimeError(f"the index {site.url} is unusable: {site.reason}")
         return load_documents(stored, indexes, documents, names, mode)
 
@@ -79,7 +79,9 @@ def backfill(
         decoded = {_BACKFILL_DOCUMENTS: current_documents(responses, layout)}
         stored = stored.publish(decoded, backfill_decoded_at=stored.version + 1)
     documents = stored.read(_BACKFILL_DOCUMENTS)
-    return load_documents(stored, index_urls(sites, layout), documents, None, FULL)
+    with scratch_scope(sites.sparkSession):
+        indexes = materialize(read_indexes(index_urls(sites, layout), documents))
+        return load_documents(stored, indexes, documents, None, FULL)
 
 
 def load_documents(
@@ -89,16 +91,18 @@ def load_documents(
     names: Sequence[str] | None,
     mode: str,
 ) -> Snapshot:
-    """The part of a load that follows decoding. `documents` must be a written table."""
+    """The part of a load that follows decoding.
+
+    `indexes` is `read_indexes` of the sites. It and `documents` are read several times, and should
+    be written tables.
+    """
+    collections = filter_collections(list_collections(indexes, "site_id"), names)
     with scratch_scope(documents.sparkSession):
-        collections = materialize(filter_collections(list_collections(indexes, documents), names))
         traces = materialize(trace_members(collections, documents))
         records = materialize(last_records(collections, traces))
         summary = summarize_collections(collections, traces)
-        skipped = unusable_links(indexes, documents, "index")
         hops = [
-            figures(indexes, sites=F.count("*")),
-            figures(skipped, sites_skipped=F.count("*")),
+            figures(indexes, sites=F.count("*"), sites_skipped=F.count("reason")),
             figures(
                 summary,
                 collections=F.count("*"),
@@ -107,8 +111,10 @@ def load_documents(
                 records=F.sum("n_records"),
             ),
         ]
-        changes = load_changes(stored, records, mode, hops)
-        published = stored.publish({**changes, COLLECTION_SUMMARY: summary, SKIPPED_SITES: skipped})
+        published = stored.publish(
+            load_changes(stored, records, mode, hops)
+            | {COLLECTION_SUMMARY: summary, SKIPPED_SITES: _skipped(indexes)}
+        )
     if log.isEnabledFor(logging.INFO):
         log.info("%s load: %s", mode, dict(published.read(LOAD_REPORT).collect()))
     return published
@@ -132,3 +138,7 @@ def summarize_collections(collections: DataFrame, traces: DataFrame) -> DataFram
     )
     summary = lookup(collections, per_url, ["url"], "left").fillna(0, list(counts))
     return summary.drop("url").withColumnRenamed("name", "collection")
+
+
+def _skipped(indexes: DataFrame) -> DataFrame:
+    return indexes.where("reason IS NOT NULL").select("site_id", "url", "reason")

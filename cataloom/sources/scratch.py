@@ -7,14 +7,20 @@ split a skewed join against it otherwise.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.sources.files import Folder
 
+_Result = TypeVar("_Result")
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -45,6 +51,23 @@ def materialize(
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several frames that do not depend on each other, side by side."""
+    return side_by_side(frames[0].sparkSession, (partial(materialize, df) for df in frames))
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], _Result]]) -> list[_Result]:
+    """Run independent jobs at once, so that each uses the cores that the others leave idle.
+
+    They keep the caller's job group and scratch scope. If one fails, its error is raised once all
+    have ended.
+    """
+    in_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, in_job_group(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the intermediate tables that were materialized inside it."""

@@ -15,17 +15,17 @@ lay it over the older folders with an anti-join, and patches that pile up are fo
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cataloom.operators.relational import union_all
 from cataloom.sources.files import Folder
+from cataloom.sources.scratch import side_by_side
 from cataloom.sources.tables import empty_table
 
 MAX_LAYERS = 8
@@ -118,15 +118,10 @@ class Snapshot:
         A plain DataFrame replaces its table. Tables and properties that are not named carry over.
         Raises `FileExistsError` if someone else has published on top of this snapshot meanwhile.
         """
-        in_callers_job_group = inheritable_thread_target(self.folder.spark)
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(in_callers_job_group(self._apply), name, change)
-                for name, change in changes.items()
-            ]
+        writes = [partial(self._apply, name, change) for name, change in changes.items()]
         tables = dict(self.tables)
-        for write in writes:
-            tables |= write.result()
+        for written in side_by_side(self.folder.spark, writes):
+            tables |= written
         properties = {**self.properties, **properties}
         manifest = {
             "tables": {name: asdict(table) for name, table in tables.items()},

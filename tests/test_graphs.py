@@ -3,6 +3,7 @@ import random
 import pytest
 
 from cataloom.operators import graphs
+from cataloom.sources import scratch
 from cataloom.sources.tables import small_table
 from tests.support import sorted_rows
 
@@ -19,6 +20,7 @@ def writes(monkeypatch):
         return materialize(df)
 
     monkeypatch.setattr(graphs, "materialize", counting)
+    monkeypatch.setattr(scratch, "materialize", counting)
     return written
 
 
