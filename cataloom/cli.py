@@ -6,6 +6,7 @@ Options may be kept in a file, one per line, and named as @FILE.
 import argparse
 import inspect
 import logging
+import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -22,20 +23,32 @@ from cataloom.sources.snapshots import Snapshot
 from cataloom.sources.tables import read_crawl, read_table, small_table
 from cataloom.sources.transports import HttpTransport
 from cataloom.streaming import sync as streaming_sync
-from cataloom.streaming.runner import read_stream
+from cataloom.streaming.runner import StreamOptions, read_stream
 
 _SHOWN_ROWS = 20
 
+# For a command that is started on its own. Under `spark-submit`, all settings come from there.
+_STANDALONE_SETTINGS = {
+    "spark.sql.shuffle.partitions": os.cpu_count() or 1,
+    "spark.ui.enabled": False,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Spark's own settings come from `spark-submit` or its defaults file."""
+    """Run one command."""
     args = _parser().parse_args(argv)
     if args.command is _list:
         _list()
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cataloom").setLevel(logging.INFO)
-    args.command(SparkSession.builder.appName("cataloom").getOrCreate(), args)
+    args.command(_session(), args)
+
+
+def _session() -> SparkSession:
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    settings = {} if submitted or SparkSession.getActiveSession() else _STANDALONE_SETTINGS
+    return SparkSession.builder.appName("cataloom").config(map=settings).getOrCreate()
 
 
 def _crawl(spark: SparkSession, args: Namespace) -> None:
@@ -69,6 +82,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     _show_rows(loaded.read(sync.LOAD_REPORT))
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Load only what has changed, reading only the responses that are new since the last update."""
+    sites, responses = read_crawl(spark, args.data)
+    names, layout = _collections(args), _layout(args)
+    loaded = ingest.ingest_changes(sites, responses, args.catalogue, names, layout)
+    _show_rows(loaded.read(sync.LOAD_REPORT))
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the catalogue from all collections, resuming a stopped backfill."""
     loaded = ingest.backfill(*read_crawl(spark, args.data), args.catalogue, _layout(args))
@@ -84,11 +105,12 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep the catalogue current from Parquet files that arrive in a folder."""
-    stream = read_stream(spark, args.inbox, args.table)
+    stream = read_stream(spark, args.inbox, args.table, args.files_per_batch)
+    options = StreamOptions(args.every, args.state_partitions)
     if args.table == "responses":
-        query = streaming_sync.ingest_details(stream, args.catalogue, _layout(args), args.every)
+        query = streaming_sync.ingest_details(stream, args.catalogue, _layout(args), options)
     else:
-        query = streaming_sync.sync_records(stream, args.catalogue, args.every)
+        query = streaming_sync.sync_records(stream, args.catalogue, options)
     query.awaitTermination()
 
 
@@ -135,17 +157,17 @@ def _show_rows(rows: DataFrame) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, catalogue, layout, load, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    data, catalogue, layout, mode, names, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
     data.add_argument("--data", required=True, help="folder of the input tables")
     catalogue.add_argument("--catalogue", required=True, help="folder of the stored tables")
     layout.add_argument("--index-path", default=DEFAULT_LAYOUT.index_path)
     layout.add_argument("--members-field", default=DEFAULT_LAYOUT.members_field)
     layout.add_argument("--detail-field", default=DEFAULT_LAYOUT.detail_field)
-    load.add_argument("--mode", choices=[sync.INCREMENTAL, sync.FULL], default=sync.INCREMENTAL)
-    load.add_argument("--collections", nargs="+", default=DEFAULT_COLLECTIONS, metavar="NAME")
-    load.add_argument("--all-collections", action="store_true")
+    mode.add_argument("--mode", choices=[sync.INCREMENTAL, sync.FULL], default=sync.INCREMENTAL)
+    names.add_argument("--collections", nargs="+", default=DEFAULT_COLLECTIONS, metavar="NAME")
+    names.add_argument("--all-collections", action="store_true")
     output.add_argument("--out", help="write all rows to this new folder instead of showing a few")
     output.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
 
@@ -157,14 +179,15 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(command=run)
         return command
 
-    command = add("crawl", _crawl, catalogue, load, layout)
+    command = add("crawl", _crawl, catalogue, mode, names, layout)
     command.add_argument("--sites", nargs="+", required=True, metavar="BASE_URL")
     command.add_argument("--crawl-dir", required=True, help="reuse it to resume a stopped crawl")
     command.add_argument("--max-parallel", type=int, default=fetching.MAX_PARALLEL)
 
-    command = add("ingest", _ingest, data, catalogue, load, layout)
+    command = add("ingest", _ingest, data, catalogue, mode, names, layout)
     command.add_argument("--require-indexes", action="store_true", help="fail if a site is down")
 
+    add("update", _update, data, catalogue, names, layout)
     add("backfill", _backfill, data, catalogue, layout)
     add("replay", _replay, data, catalogue)
 
@@ -172,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("table", choices=["load_records", "responses"])
     command.add_argument("--inbox", required=True, help="folder in which the files arrive")
     command.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
+    command.add_argument("--files-per-batch", type=int, help="by default, all that have arrived")
+    command.add_argument("--state-partitions", type=int, help="fixed by the first start")
 
     command = add("report", _report, catalogue)
     command.add_argument("--out", required=True, help="folder of the reports")

@@ -4,11 +4,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.functions.attributes import CORE_ATTRS, attr_map
+from cataloom.functions.attributes import CORE_ATTRS
 from cataloom.learning.moments import Moments, linear_combination, profile_moments
 from cataloom.operators.entities import core_profiles, join_attrs
+from cataloom.operators.records import settle_attrs
 from cataloom.operators.relational import lookup
-from cataloom.sources.scratch import materialize, scratch_scope
+from cataloom.sources.scratch import materialize_all, scratch_scope
 from cataloom.sources.snapshots import Snapshot
 from cataloom.sources.tables import small_table
 
@@ -40,17 +41,16 @@ def flag_suspect_records(
     """
     spark = entity.sparkSession
     with scratch_scope(spark):
-        owned = join_attrs(entity.select("id"), attrs.where("value IS NOT NULL"))
-        ranges = materialize(fit_ranges(owned))
+        values = attrs.where("value IS NOT NULL")
+        feed = load_records.select("record_id", "load_id", "id", "attrs").distinct()
+        ranges, records = materialize_all(
+            fit_ranges(join_attrs(entity.select("id"), values)), settle_attrs(feed)
+        )
         in_range = lookup(attrs, ranges, ["attr"]).where(~_is_out_of_range())
         moments = profile_moments(core_profiles(entity, in_range))
 
-        records = materialize(
-            load_records.select("record_id", "load_id", "id", "attrs")
-            .dropDuplicates(["record_id"])
-            .withColumn("attrs", attr_map(F.col("attrs.attr"), F.col("attrs.value")))
-        )
-        has_values = owned.select("id").distinct().withColumn("has_values", F.lit(True))
+        owners = values.select("entity_id", F.lit(True).alias("has_values")).distinct()
+        has_values = join_attrs(entity.select("id"), owners)
         reason = F.coalesce(
             F.col("fault.reason"),
             F.when(F.col("distance") > max_distance, "unlikely_profile"),

@@ -22,8 +22,13 @@ def join_attrs(entity: DataFrame, attrs: DataFrame, how: str = "inner") -> DataF
 
 
 def flatten_catalogue(entity: DataFrame, attrs: DataFrame) -> DataFrame:
-    """One row per entity and attribute, or a single row with null `attr` if it has none."""
-    return join_attrs(entity, attrs, "left").select("id", "name", "tags", "attr", "value")
+    """One row per entity and attribute, or a single row with null `attr` if it has none.
+
+    Spark could not split a left join on an entity that holds very many of the attribute rows.
+    """
+    owners = attrs.select("entity_id").distinct()
+    bare = join_attrs(entity, owners, "left_anti")
+    return join_attrs(entity, attrs).unionByName(bare, allowMissingColumns=True)
 
 
 def explode_tags(df: DataFrame, sep: str = SEPARATOR) -> DataFrame:

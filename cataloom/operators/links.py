@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cataloom.functions.documents import default_position, default_url, record_columns
 from cataloom.functions.general import append_text, label_when
-from cataloom.operators.relational import latest_by, lookup
+from cataloom.operators.relational import latest_by, lookup, matching
 from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
 
 # The collections that a load takes unless it is told otherwise.
@@ -25,12 +25,9 @@ def index_urls(sites: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT) -> DataF
 
 
 def read_indexes(links: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add to each link the `index` page behind its `url`, or the `reason` why there is none.
-
-    An outer join would shuffle all the documents, so they are first narrowed to the linked ones.
-    """
-    pages = documents.join(links.select("url").distinct(), "url", "left_semi")
-    found = lookup(links, pages.select("url", "succeeded", "index"), ["url"], "left")
+    """Add to each link the `index` page behind its `url`, or the `reason` why there is none."""
+    pages = matching(documents.select("url", "succeeded", "index"), links.select("url"))
+    found = lookup(links, pages, ["url"], "left")
     return found.withColumn("reason", _why_unusable(F.col("index").isNotNull())).drop("succeeded")
 
 
@@ -108,8 +105,7 @@ def trace_members(collections: DataFrame, documents: DataFrame) -> DataFrame:
     One row per distinct `collection_url` and `member_pos`, with `member_url`, `detail_url`, the
     `outcome` and, if that is 'ok', the struct `record`.
     """
-    listed_urls = collections.select("url").distinct()
-    listed = documents.where("collection IS NOT NULL").join(listed_urls, "url", "left_semi")
+    listed = matching(documents.where("collection IS NOT NULL"), collections.select("url"))
     members = default_variant(documents).select("member_url", "n_varieties", "detail_url")
     valid = F.col("rejection").isNull()
     details = documents.where("detail IS NOT NULL").select(

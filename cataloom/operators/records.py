@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.attributes import attr_map
-from cataloom.operators.relational import latest_by, lookup, upsert
+from cataloom.operators.relational import latest_by, lookup, matching, upsert
 
 ENTITY_KEY = ["id"]
 ATTR_KEY = ["entity_id", "attr"]
+FEED_ORDER = ["load_id", "record_id"]
 
 
 def winning_records(load_records: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
@@ -18,9 +19,13 @@ def winning_records(load_records: DataFrame, keys: Sequence[str] = ("id",)) -> D
     The winner stands whole, so the outcome does not depend on how the feed is batched. Works on
     streams too.
     """
-    feed = load_records.select("id", "load_id", "record_id", "name", "tags", "attrs")
-    winners = latest_by(feed, keys, ["load_id", "record_id"]).drop("record_id")
-    return winners.withColumn("attrs", attr_map(F.col("attrs.attr"), F.col("attrs.value")))
+    feed = load_records.select("id", *FEED_ORDER, "name", "tags", "attrs")
+    return settle_attrs(latest_by(feed, keys, FEED_ORDER).drop("record_id"))
+
+
+def settle_attrs(load_records: DataFrame) -> DataFrame:
+    """Replace each record's list of entries by the map of attributes that they come to."""
+    return load_records.withColumn("attrs", attr_map(F.col("attrs.attr"), F.col("attrs.value")))
 
 
 def project_entities(records: DataFrame) -> DataFrame:
@@ -28,6 +33,11 @@ def project_entities(records: DataFrame) -> DataFrame:
     return records.select("id", "name", "tags")
 
 
+def owner_ids(records: DataFrame) -> DataFrame:
+    """The `entity_id` under which each record's attributes are stored."""
+    return records.select(F.col("id").alias("entity_id"))
+
+
 def unpivot_attrs(records: DataFrame, *carried: str) -> DataFrame:
     """The attribute rows of each record, with any `carried` columns."""
     return records.select(
@@ -57,8 +67,7 @@ def distinct_keys(attrs: DataFrame) -> DataFrame:
 
 def existing_keys(attrs: DataFrame, records: DataFrame) -> DataFrame:
     """The stored attribute keys of the entities that `records` are about to replace."""
-    ids = records.select(F.col("id").alias("entity_id")).distinct()
-    return lookup(attrs.select(ATTR_KEY), ids, ["entity_id"], "left_semi")
+    return matching(attrs.select(ATTR_KEY), owner_ids(records))
 
 
 def stale_keys(attrs: DataFrame, records: DataFrame, *carried: str) -> DataFrame:

@@ -69,13 +69,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Use this where one key may hold a large share of `rows`. Adaptive execution splits a skewed
     join only if the join has its shuffles to itself, which a plain join next to an aggregate on the
-    same key does not. A null-safe join hashes different expressions, so it always does.
+    same key does not. A null-safe join hashes different expressions, and so it does.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `keys` in all its columns. Either side may be skewed.
+
+    Narrow a large table this way before it becomes the optional side of an outer join. Spark can
+    broadcast a short list of keys here, whereas the outer join would shuffle the whole table. The
+    hash in the join's key keeps it splittable when a `lookup` on the same columns follows.
+    """
+    wanted = keys.select(*(keys[name].cast(rows.schema[name].dataType) for name in keys.columns))
+    sides = (df.withColumn("_hash", F.xxhash64(*keys.columns)) for df in (rows, wanted.distinct()))
+    return lookup(*sides, ["_hash", *keys.columns], "left_semi").drop("_hash")
+
+
 def upsert(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `incoming` rows, and the `current` rows whose key is not among them."""
     kept = current.join(incoming, list(key), "left_anti")

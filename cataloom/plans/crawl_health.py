@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cataloom.functions.documents import decode_object, succeeded
 from cataloom.operators.documents import FETCH_ORDER, drop_failed
-from cataloom.operators.relational import count_by, lookup
+from cataloom.operators.relational import count_by, matching
 from cataloom.operators.sequences import in_slices
 
 # The JSON type for each of Spark's variant types. All the others are numbers.
@@ -29,8 +29,7 @@ def url_outages(responses: DataFrame) -> DataFrame:
     """
     ok, failed = F.col("ok"), ~F.col("ok")
     log = responses.select("url", *FETCH_ORDER, succeeded().alias("ok"))
-    ever_failed = log.where(failed).select("url").distinct()
-    fetches = lookup(log, ever_failed, ["url"], "left_semi").distinct()
+    fetches = matching(log, log.where(failed).select("url")).distinct()
 
     # A piece is a run of failures within one slice, together with the success that ends it.
     in_slice = Window.partitionBy("url", "slice").orderBy(*FETCH_ORDER)

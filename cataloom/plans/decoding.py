@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.documents import decode_document, decode_object, failure, succeeded
-from cataloom.operators.documents import current_of_kind, rejected_details, valid_records
-from cataloom.operators.relational import with_costly_column
+from cataloom.operators.documents import (
+    FETCH_ORDER,
+    current_documents,
+    current_of_kind,
+    rejected_details,
+    valid_records,
+)
+from cataloom.operators.relational import global_max, with_costly_column
 from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
-from cataloom.sources.snapshots import Partitioned, Snapshot, publish_table
+from cataloom.sources.snapshots import Partitioned, Patch, Snapshot, publish_table
 
+DOCUMENTS = "documents"
 PARSED = "parsed"
 RECORDS = "records"
 QUARANTINE = "quarantine"
@@ -49,6 +56,28 @@ def parse_responses(
     return stored.publish({PARSED: Partitioned(parsed, "table", tables)})
 
 
+def update_documents(
+    stored: Snapshot, responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT
+) -> Snapshot:
+    """Bring the table 'documents' up to `current_documents` of a log that only ever grows.
+
+    Only the responses after the property `last_response_id` are read. Ids rise in order of arrival,
+    so that filter skips the older files whole. A late response never displaces a newer one.
+    """
+    last_seen = stored.properties.get("last_response_id")
+    arrived = responses if last_seen is None else responses.where(F.col("response_id") > last_seen)
+    newest = global_max(arrived, "response_id").first()[0]
+    documents = current_documents(arrived, layout)
+    if DOCUMENTS in stored.tables:
+        if newest is None:
+            return stored
+        fetch = F.struct(*FETCH_ORDER)
+        known = stored.read(DOCUMENTS, arrived.select("url")).select("url", fetch.alias("known"))
+        is_newer = F.col("known").isNull() | (fetch > F.col("known"))
+        documents = documents.join(known, "url", "left").where(is_newer).drop("known")
+    return stored.publish({DOCUMENTS: Patch(documents, ["url"])}, last_response_id=newest)
+
+
 def normalize_details(
     responses: DataFrame, out_dir: str, layout: SourceLayout = DEFAULT_LAYOUT
 ) -> DataFrame:

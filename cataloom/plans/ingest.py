@@ -17,7 +17,16 @@ from cataloom.operators.links import (
     trace_members,
 )
 from cataloom.operators.relational import lookup
-from cataloom.plans.sync import FULL, INCREMENTAL, LOAD_REPORT, check_mode, figures, load_changes
+from cataloom.plans.decoding import DOCUMENTS, update_documents
+from cataloom.plans.sync import (
+    FULL,
+    INCREMENTAL,
+    LOAD_REPORT,
+    check_mode,
+    figures,
+    load_changes,
+    sync_changed_only,
+)
 from cataloom.schemas import DEFAULT_LAYOUT, SourceLayout
 from cataloom.sources.catalogue import create_tables
 from cataloom.sources.scratch import materialize, scratch_scope
@@ -66,6 +75,28 @@ def ingest(
         return load_documents(stored, indexes, documents, names, mode)
 
 
+def ingest_changes(
+    sites: DataFrame,
+    responses: DataFrame,
+    root: str,
+    names: Sequence[str] | None = DEFAULT_COLLECTIONS,
+    layout: SourceLayout = DEFAULT_LAYOUT,
+) -> Snapshot:
+    """An incremental `ingest` for a log that keeps growing. It ends with the same two tables.
+
+    The decoded documents are kept in `root` between runs, so a run reads only the responses that
+    arrived since the last one. It writes only the entities that are new or changed, and publishes
+    the outcome for each as `sync_changed_only` does.
+    """
+    stored = update_documents(create_tables(sites.sparkSession, root), responses, layout)
+    documents = stored.read(DOCUMENTS)
+    with scratch_scope(sites.sparkSession):
+        indexes = read_indexes(index_urls(sites, layout), documents)
+        collections = materialize(filter_collections(list_collections(indexes, "site_id"), names))
+        records = last_records(collections, trace_members(collections, documents))
+        return sync_changed_only(stored, materialize(records))
+
+
 def backfill(
     sites: DataFrame, responses: DataFrame, root: str, layout: SourceLayout = DEFAULT_LAYOUT
 ) -> Snapshot:

@@ -14,12 +14,13 @@ from cataloom.operators.records import (
     ATTR_KEY,
     ENTITY_KEY,
     compare_attrs,
+    owner_ids,
     project_entities,
     stale_keys,
     unpivot_attrs,
     winning_records,
 )
-from cataloom.operators.relational import lookup, union_all
+from cataloom.operators.relational import union_all
 from cataloom.schemas import ENTITY, ENTITY_ATTR
 from cataloom.sources.scratch import materialize, scratch_scope
 from cataloom.sources.snapshots import Change, Patch, Snapshot
@@ -46,10 +47,9 @@ def record_patches(records: DataFrame) -> dict[str, Patch]:
     The attribute rows are replaced by entity. That is an upsert and a delete of stale keys in one,
     and it also empties an entity that arrives without attributes.
     """
-    ids = records.select(F.col("id").alias("entity_id"))
     return {
         ENTITY: Patch(project_entities(records), ENTITY_KEY),
-        ENTITY_ATTR: Patch(unpivot_attrs(records), ["entity_id"], scope=ids),
+        ENTITY_ATTR: Patch(unpivot_attrs(records), ["entity_id"], scope=owner_ids(records)),
     }
 
 
@@ -58,14 +58,14 @@ def load_changes(
 ) -> dict[str, Change]:
     """What a load in `mode` publishes: both tables, and its report."""
     check_mode(mode)
-    deleted = stale_keys(stored.read(ENTITY_ATTR), records)
+    deleted = stale_keys(stored.read(ENTITY_ATTR, owner_ids(records)), records)
     tables: Mapping[str, Change] = record_patches(records)
     if mode == FULL:
         tables = {ENTITY: project_entities(records), ENTITY_ATTR: unpivot_attrs(records)}
         deleted = deleted.limit(0)
     report = [
         *more_figures,
-        figures(records, entities_written=F.count("*"), attrs_written=F.sum(F.size("attrs"))),
+        figures(records, **_written()),
         figures(deleted, attrs_deleted=F.count("*")),
     ]
     return {**tables, LOAD_REPORT: union_all(report)}
@@ -94,26 +94,33 @@ def sync_changed_only(stored: Snapshot, records: DataFrame) -> Snapshot:
     added, removed and updated attributes.
     """
     counts = ["n_added", "n_removed", "n_updated"]
-    before = stored.read(ENTITY).select("id", F.struct("name", "tags").alias("before"))
-    same = (F.col("before") == F.struct("name", "tags")) & (F.greatest(*counts) == 0)
+    content = F.struct("name", "tags")
+    before = stored.read(ENTITY, records.select("id")).select("id", content.alias("before"))
+    compared = compare_attrs(records, stored.read(ENTITY_ATTR, owner_ids(records)))
+    same = (F.col("before") == content) & (F.greatest(*counts) == 0)
     status = F.when(F.col("before").isNull(), "new").when(same, "unchanged").otherwise("changed")
-    compared = compare_attrs(records, stored.read(ENTITY_ATTR)).join(before, "id", "left")
     with scratch_scope(records.sparkSession):
-        judged = materialize(compared.withColumn("status", status).drop("before"))
-        changes = load_changes(stored, judged.where("status <> 'unchanged'"), INCREMENTAL)
-        return stored.publish({**changes, LOAD_OUTCOMES: judged.select("id", "status", *counts)})
+        judged = materialize(
+            compared.join(before, "id", "left").withColumn("status", status).drop("before")
+        )
+        changed = judged.where("status <> 'unchanged'")
+        report = figures(changed, **_written(), attrs_deleted=F.sum("n_removed"))
+        outcomes = judged.select("id", "status", *counts)
+        return stored.publish(
+            {**record_patches(changed), LOAD_REPORT: report, LOAD_OUTCOMES: outcomes}
+        )
 
 
 def upsert_entities(stored: Snapshot, incoming: DataFrame) -> Snapshot:
     """Insert or replace entity rows by id. The outcomes table gets each id's `action`."""
-    actions = _upsert_actions(stored.read(ENTITY), incoming, ENTITY_KEY)
+    actions = _upsert_actions(stored.read(ENTITY, incoming.select("id")), incoming, ENTITY_KEY)
     return stored.publish({ENTITY: Patch(incoming, ENTITY_KEY), LOAD_OUTCOMES: actions})
 
 
 def upsert_attrs(stored: Snapshot, incoming: DataFrame) -> Snapshot:
     """Insert or replace attribute rows by key. The outcomes table gets each key's `action`."""
     with scratch_scope(incoming.sparkSession):
-        touched = materialize(_attrs_of(stored, incoming))
+        touched = materialize(stored.read(ENTITY_ATTR, _owners(incoming)))
         patch = Patch(record_ops.upsert_attrs(touched, incoming), ["entity_id"], _owners(incoming))
         actions = _upsert_actions(touched, incoming, ATTR_KEY)
         return stored.publish({ENTITY_ATTR: patch, LOAD_OUTCOMES: actions})
@@ -122,7 +129,7 @@ def upsert_attrs(stored: Snapshot, incoming: DataFrame) -> Snapshot:
 def delete_attrs(stored: Snapshot, keys: DataFrame) -> Snapshot:
     """Delete the attribute rows whose key is listed, and report how many there were."""
     with scratch_scope(keys.sparkSession):
-        touched = materialize(_attrs_of(stored, keys))
+        touched = materialize(stored.read(ENTITY_ATTR, _owners(keys)))
         patch = Patch(record_ops.delete_attrs(touched, keys), ["entity_id"], _owners(touched))
         deleted = touched.join(record_ops.distinct_keys(keys), ATTR_KEY, "left_semi")
         report = figures(deleted, attrs_deleted=F.count("*"))
@@ -155,13 +162,12 @@ def _next_loads(load_runs: DataFrame, last_applied: int | None, how_many: int) -
     return pending.where(load_id >= F.coalesce(last_full, load_id)).orderBy(load_id).take(how_many)
 
 
-def _owners(attrs: DataFrame) -> DataFrame:
-    return attrs.select("entity_id").distinct()
+def _written() -> dict[str, Column]:
+    return {"entities_written": F.count("*"), "attrs_written": F.sum(F.size("attrs"))}
 
 
-def _attrs_of(stored: Snapshot, keyed: DataFrame) -> DataFrame:
-    """All stored attribute rows of the entities that `keyed` mentions."""
-    return lookup(stored.read(ENTITY_ATTR), _owners(keyed), ["entity_id"], "left_semi")
+def _owners(attrs: DataFrame) -> DataFrame:
+    return attrs.select("entity_id").distinct()
 
 
 def _upsert_actions(current: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:

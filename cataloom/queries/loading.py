@@ -41,6 +41,12 @@ def ingest_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_rows(_ingested(spark, data_dir, sync.FULL))
 
 
+def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only what the crawl changed, and tell for each crawled entity what differed."""
+    root = _working_copy(spark, data_dir).root
+    return ingestion.ingest_changes(*read_crawl(spark, data_dir), root).read(sync.LOAD_OUTCOMES)
+
+
 def ingest_all_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every collection into new tables, and summarise the load per collection."""
     loaded = ingestion.backfill(*read_crawl(spark, data_dir), new_folder(spark, "catalogue"))

@@ -44,9 +44,8 @@ def join_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attr_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of every record in the feed, once repeated and null entries are settled."""
-    settled = attributes.attr_map(F.col("attrs.attr"), F.col("attrs.value"))
-    attrs = F.explode(settled).alias("attr", "value")
-    return read_table(spark, data_dir, "load_records").select("record_id", attrs).distinct()
+    feed = read_table(spark, data_dir, "load_records").select("record_id", "attrs").distinct()
+    return records.settle_attrs(feed).select("record_id", F.explode("attrs").alias("attr", "value"))
 
 
 def project_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,15 @@ from cataloom.sources.scratch import new_folder
 from cataloom.sources.snapshots import Snapshot
 from cataloom.sources.tables import read_catalogue, read_table
 from cataloom.streaming import crawl, reports, sync
-from cataloom.streaming.runner import replay_table
+from cataloom.streaming.runner import StreamOptions, replay_options, replay_table
 
 
 def stream_sync_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after the stream of incoming records."""
     root = new_folder(spark, "catalogue")
     create_tables(spark, root, *read_catalogue(spark, data_dir))
-    sync.sync_records(replay_table(spark, data_dir, "load_records"), root).awaitTermination()
+    records, options = _replay(spark, data_dir, "load_records")
+    sync.sync_records(records, root, options=options).awaitTermination()
     return catalogue_rows(Snapshot.open(spark, root))
 
 
@@ -22,36 +23,40 @@ def stream_ingest_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after the stream of detail responses."""
     root = new_folder(spark, "catalogue")
     create_tables(spark, root, *read_catalogue(spark, data_dir))
-    sync.ingest_details(replay_table(spark, data_dir, "responses"), root).awaitTermination()
+    responses, options = _replay(spark, data_dir, "responses")
+    sync.ingest_details(responses, root, options=options).awaitTermination()
     return catalogue_rows(Snapshot.open(spark, root))
 
 
 def stream_count_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities per single tag, kept current while records stream in."""
-    root, records = new_folder(spark, "tag-counts"), replay_table(spark, data_dir, "load_records")
-    reports.count_by_tag(records, read_table(spark, data_dir, "entity"), root).awaitTermination()
+    root, entity = new_folder(spark, "tag-counts"), read_table(spark, data_dir, "entity")
+    records, options = _replay(spark, data_dir, "load_records")
+    reports.count_by_tag(records, entity, root, options=options).awaitTermination()
     return scan_table(spark, root, reports.REPORT)
 
 
 def stream_top_dominant_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations with the most dominant entities, kept current while records stream in."""
-    root, records = new_folder(spark, "dominance"), replay_table(spark, data_dir, "load_records")
-    entity, attrs = read_catalogue(spark, data_dir)
-    reports.top_dominant_combinations(records, entity, attrs, root).awaitTermination()
+    root, stored = new_folder(spark, "dominance"), read_catalogue(spark, data_dir)
+    records, options = _replay(spark, data_dir, "load_records")
+    reports.top_dominant_combinations(records, *stored, root, options=options).awaitTermination()
     return scan_table(spark, root, reports.REPORT)
 
 
 def stream_tag_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each single tag's top ten by attribute total, kept current while records stream in."""
-    root, records = new_folder(spark, "leaderboard"), replay_table(spark, data_dir, "load_records")
-    reports.tag_leaderboard(records, root).awaitTermination()
+    root = new_folder(spark, "leaderboard")
+    records, options = _replay(spark, data_dir, "load_records")
+    reports.tag_leaderboard(records, root, options=options).awaitTermination()
     return scan_table(spark, root, reports.REPORT)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetches, failures and response time by hour and kind of document."""
     root = new_folder(spark, "health")
-    crawl.fetch_health(replay_table(spark, data_dir, "responses"), root).awaitTermination()
+    responses, options = _replay(spark, data_dir, "responses")
+    crawl.fetch_health(responses, root, options=options).awaitTermination()
     return scan_table(spark, root, crawl.HOURLY_HEALTH)
 
 
@@ -67,5 +72,10 @@ def stream_request_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resolve_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member linked to its default detail, or the reason why it is not yet."""
     root = new_folder(spark, "members")
-    crawl.resolve_members(replay_table(spark, data_dir, "responses"), root).awaitTermination()
+    responses, options = _replay(spark, data_dir, "responses")
+    crawl.resolve_members(responses, root, options=options).awaitTermination()
     return scan_table(spark, root, crawl.MEMBER_LINKS)
+
+
+def _replay(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, StreamOptions]:
+    return replay_table(spark, data_dir, table), replay_options(spark, data_dir, table)

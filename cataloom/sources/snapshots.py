@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cataloom.operators.relational import union_all
+from cataloom.operators.relational import matching, union_all
 from cataloom.sources.files import Folder
 from cataloom.sources.scratch import side_by_side
 from cataloom.sources.tables import empty_table
@@ -98,15 +98,21 @@ class Snapshot:
         """The folder that holds the tables."""
         return self.folder.path
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of one table, read with the schema that the manifest declares for it."""
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of one table, read with the schema that the manifest declares for it.
+
+        With `keys`, a frame of the columns by which the table is patched, only their rows are read.
+        They are picked before the patches are applied, so a few keys cost a scan but no shuffle.
+        """
         if name not in self.tables:
             raise KeyError(f"no table {name!r} is published in {self.root}")
         table = self.tables[name]
+        if keys is not None and table.key not in ([], keys.columns):
+            raise ValueError(f"table {name!r} is patched by {table.key}, not by {keys.columns}")
         schema = StructType.fromJson(table.schema)
-        rows = self._read_layer(table.layers[0], schema)
+        rows = _picked(self._read_layer(table.layers[0], schema), keys)
         if len(table.layers) > 1:
-            patch = self._combine_patches(table, table.layers[1:])
+            patch = self._combine_patches(table, table.layers[1:], keys)
             if table.key:
                 rows = rows.join(patch.where("_replaces"), table.key, "left_anti")
             rows = rows.unionByName(patch.where("_is_row").select(schema.names))
@@ -187,14 +193,17 @@ class Snapshot:
         folded = self._write_layer(name, self._combine_patches(table, table.layers[start:]))
         return replace(table, layers=[*table.layers[:start], folded])
 
-    def _combine_patches(self, table: _Table, layers: Sequence[str]) -> DataFrame:
+    def _combine_patches(
+        self, table: _Table, layers: Sequence[str], keys: DataFrame | None = None
+    ) -> DataFrame:
         """One patch with the effect of several: for each key, the newest that names it."""
         schema = StructType.fromJson(table.schema)
         schema.add("_is_row", "boolean").add("_replaces", "boolean")
-        rows = union_all(
+        numbered = (
             self._read_layer(layer, schema).withColumn("_layer", F.lit(number))
             for number, layer in enumerate(layers)
         )
+        rows = _picked(union_all(numbered), keys)
         if table.key and len(layers) > 1:
             superseded = [F.col(f"older.{key}") == F.col(f"newer.{key}") for key in table.key]
             superseded.append(F.col("older._layer") < F.col("newer._layer"))
@@ -229,6 +238,10 @@ def create_missing(
     return stored.publish(missing) if missing else stored
 
 
+def _picked(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else matching(rows, keys)
+
+
 def _flagged(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
     return rows.withColumns({"_is_row": F.lit(is_row), "_replaces": F.lit(replaces)})
 

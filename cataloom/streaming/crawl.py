@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cataloom.functions.documents import default_url, failure
 from cataloom.operators.documents import decode_as_every_kind, latest_per_url, slim_responses
-from cataloom.operators.relational import lookup, upsert
+from cataloom.operators.relational import matching, upsert
 from cataloom.operators.sequences import next_event
 from cataloom.schemas import DEFAULT_LAYOUT, SourceLayout
 from cataloom.sources.scratch import materialize
 from cataloom.sources.snapshots import Patch, Snapshot, create_missing
-from cataloom.streaming.runner import publish_stream
+from cataloom.streaming.runner import CATCH_UP, StreamOptions, publish_stream
 
 HOURLY_HEALTH = "hourly_health"
 MATCHES = "matches"
@@ -25,7 +25,9 @@ _FETCHES = "fetches"
 _DETAILS = "details"
 
 
-def fetch_health(responses: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def fetch_health(
+    responses: DataFrame, root: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Keep the table 'hourly_health' in `root`: fetches, failures and time per UTC hour and kind.
 
     A late row corrects its own hour, and a response that is delivered twice counts once.
@@ -48,7 +50,7 @@ def fetch_health(responses: DataFrame, root: str, every: str | None = None) -> S
         return {HOURLY_HEALTH: Patch(hours, ["hour_start", "kind"])}
 
     create_missing(responses.sparkSession, root, {HOURLY_HEALTH: hourly.schema})
-    return publish_stream(hourly, root, changes, every)
+    return publish_stream(hourly, root, changes, options)
 
 
 def match_requests(
@@ -56,7 +58,7 @@ def match_requests(
     responses: DataFrame,
     root: str,
     patience: timedelta = timedelta(minutes=10),
-    every: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the table 'matches' in `root`: each request with the first response within `patience`.
 
@@ -74,9 +76,8 @@ def match_requests(
     def near(rows: DataFrame, time: str, others: DataFrame, theirs: str, step: int) -> DataFrame:
         """The rows whose url has one of `others` in their own period, or `step` periods off."""
         periods = F.explode(F.array(period(theirs), period(theirs) - step))
-        wanted = others.select("url", periods.alias("period")).distinct()
-        placed = rows.withColumn("period", period(time))
-        return lookup(placed, wanted, ["url", "period"], "left_semi").drop("period")
+        wanted = others.select("url", periods.alias("period"))
+        return matching(rows.withColumn("period", period(time)), wanted).drop("period")
 
     def changes(stored: Snapshot, batch: DataFrame) -> dict[str, Patch]:
         new_requests = batch.where("request_id IS NOT NULL").select(request_columns)
@@ -118,11 +119,14 @@ def match_requests(
     both = requests.select(request_columns).unionByName(
         responses.select(fetch_columns), allowMissingColumns=True
     )
-    return publish_stream(both, root, changes, every)
+    return publish_stream(both, root, changes, options)
 
 
 def resolve_members(
-    responses: DataFrame, root: str, layout: SourceLayout = DEFAULT_LAYOUT, every: str | None = None
+    responses: DataFrame,
+    root: str,
+    layout: SourceLayout = DEFAULT_LAYOUT,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the table 'member_links' in `root`: `member_url, detail_url, state, id, name`.
 
@@ -154,10 +158,11 @@ def resolve_members(
             .select("member_url", "detail_url", F.lit(True).alias("is_member"))
         )
         revised = materialize(upsert(relinked, seen, ["member_url"]))
+        old_details = stored.read(_DETAILS, revised.select("detail_url"))
         unlinked = F.when(F.col("detail_url").isNull(), "no_default").otherwise("waiting")
         links = (
             revised.where("is_member")
-            .join(upsert(stored.read(_DETAILS), new_details, ["detail_url"]), "detail_url", "left")
+            .join(upsert(old_details, new_details, ["detail_url"]), "detail_url", "left")
             .withColumn("state", F.coalesce("state", unlinked))
             .select("member_url", *new_details.columns)
         )
@@ -169,7 +174,7 @@ def resolve_members(
     outcome = "detail_url string, state string, id bigint, name string"
     tables = {_DETAILS: outcome, MEMBER_LINKS: f"member_url string, {outcome}"}
     create_missing(responses.sparkSession, root, tables)
-    return publish_stream(urls, root, changes, every)
+    return publish_stream(urls, root, changes, options)
 
 
 def _without_nearby_copies(responses: DataFrame) -> DataFrame:

@@ -6,36 +6,44 @@ looks up what its entities contributed before, and revises only that part of the
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cataloom.functions.attributes import FOCUS_ATTRS, attr_total, has_dominant_focus
 from cataloom.operators.entities import filter_dominant, per_single_tag, score_entities
 from cataloom.operators.ranking import top_ranked
-from cataloom.operators.records import ENTITY_KEY, winning_records
-from cataloom.operators.relational import count_by, lookup, top_with_ties, union_all
+from cataloom.operators.records import ENTITY_KEY, FEED_ORDER, settle_attrs, upsert_entities
+from cataloom.operators.relational import (
+    count_by,
+    latest_by,
+    lookup,
+    matching,
+    top_with_ties,
+    union_all,
+)
 from cataloom.sources.scratch import materialize, scratch_scope
 from cataloom.sources.snapshots import Change, Patch, Snapshot, create_missing
-from cataloom.streaming.runner import publish_stream
+from cataloom.streaming.runner import CATCH_UP, StreamOptions, publish_stream
 
 REPORT = "report"
 _CONTRIBUTIONS = "contributions"
 _COUNTS = "counts"
+_SHORTLIST = "shortlist"
 
 
 def count_by_tag(
-    load_records: DataFrame, entity: DataFrame, root: str, every: str | None = None
+    load_records: DataFrame, entity: DataFrame, root: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep the table 'report' in `root` at `tag, n_entities`, starting from the given entities."""
     return _maintain_counts(
-        winners=winning_records(load_records).select("id", "tags"),
+        winners=_latest_contributions(load_records, "tags"),
         initial=entity.select("id", "tags"),
         group="tag",
         counted=per_single_tag,
         report=lambda counts: counts.withColumnRenamed("n", "n_entities"),
         root=root,
-        every=every,
+        options=options,
     )
 
 
@@ -45,55 +53,88 @@ def top_dominant_combinations(
     attrs: DataFrame,
     root: str,
     focus: Sequence[str] = FOCUS_ATTRS,
-    every: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the table 'report' in `root` at the `tags` with the greatest `n_dominant`."""
     dominant = has_dominant_focus(F.col("attrs"), focus).alias("dominant")
     return _maintain_counts(
-        winners=winning_records(load_records).select("id", "tags", dominant),
+        winners=_latest_contributions(load_records, "tags", dominant),
         initial=score_entities(entity, attrs, focus).select("id", "tags", "dominant"),
         group="tags",
         counted=filter_dominant,
         report=lambda counts: top_with_ties(counts, "n").withColumnRenamed("n", "n_dominant"),
         root=root,
-        every=every,
+        options=options,
     )
 
 
 def tag_leaderboard(
-    load_records: DataFrame, root: str, limit: int = 10, every: str | None = None
+    load_records: DataFrame,
+    root: str,
+    limit: int = 10,
+    reserve: int = 90,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the table 'report' in `root` at each tag's top totals: `tag, id, name, total, rank`.
 
-    An entity that did not change can move onto a board only if someone on it changed. Only those
-    tags are ranked afresh; for the others, the batch competes with the board alone.
+    Each tag has a shortlist of its leaders and `reserve` runners-up, who move up when a leader
+    falls. A batch competes with the shortlist alone. All entities are read again only when a
+    shortlist no longer fills its board.
     """
     total = attr_total(F.col("attrs")).alias("total")
-    winners = winning_records(load_records).select("id", "name", "tags", total)
+    winners = _latest_contributions(load_records, "name", "tags", total)
 
-    def entries(entities: DataFrame) -> DataFrame:
-        return per_single_tag(entities.dropna(subset="total")).select("tag", "id", "name", "total")
+    def shortlisted(contenders: DataFrame) -> DataFrame:
+        return materialize(top_ranked(contenders, ["tag"], "total", limit + reserve))
 
     def changes(stored: Snapshot, batch: DataFrame) -> dict[str, Change]:
-        board = stored.read(REPORT).drop("rank")
-        reopened = materialize(board.join(batch, "id", "left_semi").select("tag").distinct())
-        unchanged = stored.read(_CONTRIBUTIONS).join(batch, "id", "left_anti")
-        contenders = union_all(
-            [
-                entries(batch),
-                lookup(board, reopened, ["tag"], "left_anti"),
-                lookup(entries(unchanged), reopened, ["tag"], "left_semi"),
-            ]
-        )
+        listed = stored.read(_SHORTLIST).drop("rank")
+        floors = listed.select("tag", "floor").dropna().distinct()
+        entrants = lookup(_entries(batch), floors, ["tag"], "left")
+        unchanged = listed.join(batch, "id", "left_anti")
+        contenders = entrants.where("floor IS NULL OR total >= floor").unionByName(unchanged)
+        shortlist = shortlisted(contenders)
+        filled = count_by(shortlist, ["tag"]).where(F.col("n") >= limit)
+        depleted = floors.join(filled, "tag", "left_anti").select("tag")
+        if not depleted.isEmpty():
+            everyone = _entries(upsert_entities(stored.read(_CONTRIBUTIONS), batch))
+            refill = matching(everyone, depleted).withColumn("floor", F.lit(None).cast("bigint"))
+            others = lookup(shortlist.drop("rank"), depleted, ["tag"], "left_anti")
+            shortlist = shortlisted(others.unionByName(refill))
         return {
             _CONTRIBUTIONS: Patch(batch, ENTITY_KEY),
-            REPORT: top_ranked(contenders, ["tag"], "total", limit),
+            _SHORTLIST: _with_raised_floors(shortlist, limit + reserve),
+            REPORT: shortlist.where(F.col("rank") <= limit).drop("floor"),
         }
 
-    board_schema = "tag string, id bigint, name string, total bigint, rank bigint"
-    tables = {_CONTRIBUTIONS: winners.schema, REPORT: board_schema}
+    board = "tag string, id bigint, name string, total bigint, rank bigint"
+    tables = {_CONTRIBUTIONS: winners.schema, _SHORTLIST: f"{board}, floor bigint", REPORT: board}
     create_missing(load_records.sparkSession, root, tables)
-    return publish_stream(winners, root, changes, every)
+    return publish_stream(winners, root, changes, options)
+
+
+def _latest_contributions(load_records: DataFrame, *columns: Column | str) -> DataFrame:
+    """`id` and the `columns` of each winning record. The state holds no more of it than that."""
+    contributions = settle_attrs(load_records).select("id", *FEED_ORDER, *columns)
+    return latest_by(contributions, ENTITY_KEY, FEED_ORDER).drop(*FEED_ORDER)
+
+
+def _entries(entities: DataFrame) -> DataFrame:
+    return per_single_tag(entities.dropna(subset="total")).select("tag", "id", "name", "total")
+
+
+def _with_raised_floors(shortlist: DataFrame, length: int) -> DataFrame:
+    """Raise the `floor` of each full shortlist to the least total on it.
+
+    A shortlist holds all of its tag's entities whose total reaches its floor. Until it has been
+    full, the floor is null and it holds them all.
+    """
+    raised = F.when(F.count("*") >= length, F.min("total")).alias("raised")
+    return (
+        lookup(shortlist, shortlist.groupBy("tag").agg(raised), ["tag"])
+        .withColumn("floor", F.coalesce("raised", "floor"))
+        .drop("raised")
+    )
 
 
 def _maintain_counts(
@@ -103,7 +144,7 @@ def _maintain_counts(
     counted: Callable[[DataFrame], DataFrame],
     report: Callable[[DataFrame], DataFrame],
     root: str,
-    every: str | None,
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Keep a count per `group` of the rows that `counted` makes of the entities' current rows."""
 
@@ -111,7 +152,7 @@ def _maintain_counts(
         return counted(entities).select(group, F.lit(weight).alias("n"))
 
     def changes(stored: Snapshot, batch: DataFrame) -> dict[str, Change]:
-        replaced = stored.read(_CONTRIBUTIONS).join(batch, "id", "left_semi")
+        replaced = stored.read(_CONTRIBUTIONS, batch.select("id"))
         terms = union_all([stored.read(_COUNTS), weighted(batch, 1), weighted(replaced, -1)])
         counts = materialize(terms.groupBy(group).agg(F.sum("n").alias("n")).where("n > 0"))
         return {_CONTRIBUTIONS: Patch(batch, ENTITY_KEY), _COUNTS: counts, REPORT: report(counts)}
@@ -122,4 +163,4 @@ def _maintain_counts(
             stored = stored.publish({_CONTRIBUTIONS: initial})
             counts = materialize(count_by(counted(stored.read(_CONTRIBUTIONS)), [group]))
             stored.publish({_COUNTS: counts, REPORT: report(counts)})
-    return publish_stream(winners, root, changes, every)
+    return publish_stream(winners, root, changes, options)

@@ -4,11 +4,13 @@ import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cataloom.schemas import TABLE_SCHEMAS
+from cataloom.sources.files import Folder
 from cataloom.sources.scratch import materialize, new_folder, scratch_scope
 from cataloom.sources.snapshots import Change, Snapshot
 from cataloom.sources.tables import read_table
@@ -16,6 +18,8 @@ from cataloom.sources.tables import read_table
 BatchChanges = Callable[[Snapshot, DataFrame], Mapping[str, Change]]
 
 _MIN_FILE_ROWS = 10_000
+_MIN_BYTES_PER_STATE_PARTITION = 2**20
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State has a row per key, so it must live on disk and be saved as a log of changes. These apply
 # unless the session has made its own choice.
@@ -28,6 +32,23 @@ _STATE_DEFAULTS = {
 _starting = threading.Lock()
 
 
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a streaming job runs.
+
+    Attributes:
+        every: an interval such as '1 minute' to keep running; None stops once caught up.
+        state_partitions: the parts that the state is kept in, by default the session's shuffle
+            partitions. Each costs a task and a few files per batch. The first start fixes it.
+    """
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+
+CATCH_UP = StreamOptions()
+
+
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -55,8 +76,15 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int
     return read_stream(spark, folder, table, math.ceil(n_files / n_batches))
 
 
+def replay_options(spark: SparkSession, data_dir: str, table: str) -> StreamOptions:
+    """Options for a job that ends with `replay_table`: its state cannot outgrow that table."""
+    filled = 2 + Folder(spark, data_dir).size(f"{table}.parquet") // _MIN_BYTES_PER_STATE_PARTITION
+    with _starting:
+        return StreamOptions(state_partitions=min(filled, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
+
+
 def publish_stream(
-    updates: DataFrame, root: str, changes_for: BatchChanges, every: str | None = None
+    updates: DataFrame, root: str, changes_for: BatchChanges, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Start a query that publishes `changes_for(snapshot, batch)` in `root` after every batch.
 
@@ -68,7 +96,7 @@ def publish_stream(
         updates: the stream, which is run in update mode.
         root: the folder of the tables.
         changes_for: turns the newest snapshot and a batch's rows into the next changes.
-        every: an interval such as '1 minute' to keep running; None stops once caught up.
+        options: when batches run, and how the state is divided.
     """
     spark = updates.sparkSession
 
@@ -79,20 +107,26 @@ def publish_stream(
             stored = Snapshot.open(spark, root)
             stored.publish(changes_for(stored, rows), last_batch_id=batch_id)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").trigger(**trigger).foreachBatch(publish_batch)
-    with _starting, _unless_set(spark, _STATE_DEFAULTS):
+    with _starting, _state_settings(spark, options):
         return writer.start(checkpointLocation=f"{root}/_progress")
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back right after."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    before = {key: spark.conf.get(key, None) for key in (*_STATE_DEFAULTS, _SHUFFLE_PARTITIONS)}
+    wanted = {key: value for key, value in _STATE_DEFAULTS.items() if before[key] is None}
+    if options.state_partitions:
+        wanted[_SHUFFLE_PARTITIONS] = str(options.state_partitions)
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in wanted:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

@@ -13,18 +13,23 @@ from cataloom.plans.sync import record_patches
 from cataloom.schemas import DEFAULT_LAYOUT, SourceLayout
 from cataloom.sources.catalogue import create_tables
 from cataloom.sources.snapshots import Patch, Snapshot
-from cataloom.streaming.runner import publish_stream
+from cataloom.streaming.runner import CATCH_UP, StreamOptions, publish_stream
 
 
-def sync_records(load_records: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def sync_records(
+    load_records: DataFrame, root: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Apply a stream of records to the catalogue in `root`. A late one never undoes a newer one."""
     create_tables(load_records.sparkSession, root)
     winners = winning_records(load_records)
-    return publish_stream(winners, root, lambda _, records: record_patches(records), every)
+    return publish_stream(winners, root, lambda _, records: record_patches(records), options)
 
 
 def ingest_details(
-    responses: DataFrame, root: str, layout: SourceLayout = DEFAULT_LAYOUT, every: str | None = None
+    responses: DataFrame,
+    root: str,
+    layout: SourceLayout = DEFAULT_LAYOUT,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Load valid details into the catalogue in `root` as they arrive, the latest per id winning.
 
@@ -46,4 +51,4 @@ def ingest_details(
             QUARANTINE: Patch(quarantined, ["response_id"]),
         }
 
-    return publish_stream(updates, root, changes, every)
+    return publish_stream(updates, root, changes, options)

@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import odd_tables
 from tests.support import settings, write_tables
 
+PLAIN_FILE_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -17,6 +21,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        # The tables are tiny, so the time goes into building, describing and compiling plans.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
+        # The default manager starts a process for every rename on a local disk.
+        .config("spark.sql.streaming.checkpointFileManagerClass", PLAIN_FILE_MANAGER)
         # Half an hour off UTC, so that any dependence on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .getOrCreate()

@@ -1,11 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cataloom.operators.documents import current_documents
 from cataloom.plans import decoding, ingest, reports
-from cataloom.plans.sync import LOAD_REPORT
+from cataloom.plans.sync import LOAD_OUTCOMES, LOAD_REPORT
 from cataloom.schemas import SourceLayout
 from cataloom.sources.catalogue import catalogue_rows, create_tables
 from cataloom.sources.snapshots import Snapshot
+from cataloom.sources.tables import read_table
 from tests.builders import detail, member, response, small_site, table
 from tests.support import sorted_rows, stop_before_publishing
 
@@ -94,6 +96,32 @@ def test_a_misspelt_mode_is_refused(sites, log, root):
         ingest.ingest(sites, log(), root, mode="Full")
 
 
+def test_an_update_reads_only_arrivals_and_writes_only_changes(spark, sites, log, root, stored):
+    first = ingest.ingest_changes(sites, log(), root)
+    assert rows(first) == [*LOADED, STORED[1]]
+
+    already_seen = first.properties["last_response_id"]
+    arrivals = [
+        response("d1", "detail", detail(1, "never read"), minute=9, response_id=already_seen),
+        response("d1", "detail", detail(1, "late"), minute=-1),
+        response("d2", "detail", detail(2, "renamed", ()), minute=1),
+    ]
+    second = ingest.ingest_changes(sites, table(spark, "responses", arrivals), root)
+    assert rows(second) == [*LOADED[:2], (2, "renamed", "", None, None), STORED[1]]
+    outcomes = second.read(LOAD_OUTCOMES).select("id", "status")
+    assert sorted_rows(outcomes) == [(1, "unchanged"), (2, "changed")]
+    assert dict(second.read(LOAD_REPORT).collect())["entities_written"] == 1
+
+
+def test_documents_kept_up_to_date_equal_those_decoded_at_once(spark, odd_dir, root):
+    whole_log, kept = read_table(spark, odd_dir, "responses"), Snapshot.open(spark, root)
+    for arrived in ("false", "response_id < 90", "response_id < 260", "true"):
+        kept = decoding.update_documents(kept, whole_log.where(arrived))
+    at_once = current_documents(whole_log)
+    assert kept.read(decoding.DOCUMENTS).sort("url").collect() == at_once.sort("url").collect()
+    assert decoding.update_documents(kept, whole_log).version == kept.version
+
+
 def test_a_stopped_backfill_resumes_without_the_log(spark, sites, log, root):
     with stop_before_publishing(version=3):
         ingest.backfill(sites, log(), root)

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cataloom.operators import documents
+from cataloom.operators.entities import flatten_catalogue
 from cataloom.operators.ranking import rank_within
-from cataloom.operators.relational import count_by, lookup
+from cataloom.operators.relational import count_by, latest_by, lookup, matching
 from cataloom.queries import crawling, reporting
+from cataloom.sources.scratch import materialize
+from cataloom.sources.snapshots import Patch, Snapshot
 from cataloom.sources.tables import read_table
 from tests.support import settings, sorted_rows
 
@@ -44,6 +47,33 @@ def test_a_lookup_is_split_even_between_aggregates_on_its_key(skewed):
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("id"), F.max("n")))
 
 
+def test_narrowing_and_then_looking_up_one_key_are_both_split(skewed):
+    rows = materialize(skewed)
+    counts = count_by(rows, ["key"])
+    joined = lookup(matching(rows, counts.select("key")), counts, ["key"])
+    assert final_plan(joined).count("skew=true") == 2
+
+
+def test_an_entity_with_a_third_of_the_attribute_rows_is_split(spark, skewed):
+    entity = spark.range(1000).selectExpr("id", "'n' AS name", "'x' AS tags")
+    attrs = skewed.selectExpr("key AS entity_id", "string(id) AS attr", "value")
+    assert "skew=true" in final_plan(flatten_catalogue(entity, attrs))
+
+
+def test_each_task_sends_on_only_its_latest_row_per_key(skewed):
+    before_shuffle = final_plan(latest_by(skewed, ["key"], ["id"])).partition("Exchange")[2]
+    assert re.search(r"WindowGroupLimit .* 1, Partial", before_shuffle)
+
+
+def test_reading_a_few_keys_picks_them_before_anything_is_shuffled(spark, root, skewed):
+    stored = Snapshot.open(spark, root).publish({"a": skewed})
+    stored = stored.publish({"a": Patch(skewed.where("key > 500"), ["id"])})
+    plan = final_plan(stored.read("a", F.broadcast(skewed.select("id").limit(3))))
+    for scan in re.finditer("FileScan", plan):
+        same_stage = plan[: scan.start()].rpartition("Exchange")[2]
+        assert re.search(r"BroadcastHashJoin .* LeftSemi", same_stage)
+
+
 def test_a_rank_that_a_third_of_the_rows_share_is_split(skewed):
     assert "skew=true" in final_plan(rank_within(skewed, ["key"], "value"))
 

@@ -90,6 +90,16 @@ def test_folding_patches_changes_nothing_and_spares_a_large_base(
     assert (base_files <= files) == (n_stored > 5)
 
 
+def test_some_keys_can_be_read_through_all_patches(spark, root, pairs):
+    stored = Snapshot.open(spark, root).publish({"a": pairs(*((key, "old") for key in range(5)))})
+    stored = stored.publish({"a": Patch(pairs((1, "new"), (2, "new"), (4, "new")), ["key"])})
+    stored = stored.publish({"a": Patch(pairs((1, "newer")), ["key"], pairs((1, ""), (2, "")))})
+    wanted = pairs(*((key, "") for key in (0, 1, 1, 2, 9, None)))
+    assert sorted_rows(stored.read("a", wanted.select("key"))) == [(0, "old"), (1, "newer")]
+    with pytest.raises(ValueError, match="is patched by"):
+        stored.read("a", wanted.select("value"))
+
+
 def test_patches_without_a_key_append(spark, root, pairs, monkeypatch):
     monkeypatch.setattr(snapshots, "MAX_LAYERS", 2)
     stored = Snapshot.open(spark, root)

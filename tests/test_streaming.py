@@ -1,5 +1,6 @@
 """The streams must end in the right state wherever they are stopped and restarted."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -13,10 +14,10 @@ from cataloom.sources.catalogue import catalogue_rows, create_tables, scan_table
 from cataloom.sources.snapshots import Snapshot
 from cataloom.sources.tables import read_catalogue
 from cataloom.streaming import crawl, reports, sync
-from cataloom.streaming.runner import read_stream, replay_table
+from cataloom.streaming.runner import StreamOptions, read_stream, replay_table
 from tests.builders import at, detail, member, record, response
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_table, run_sql, sorted_rows, write_rows
+from tests.support import assert_same_table, run_sql, sorted_rows, write_rows, write_tables
 
 # For each job: how to start it from its streams and the stored catalogue, and how to read it.
 JOBS = {
@@ -135,6 +136,31 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark,
     assert spark.conf.getAll == before
 
 
+def test_the_state_has_its_own_number_of_partitions(spark, deliver, root):
+    before = spark.conf.getAll
+    records = deliver("load_records", record(1, 1, id_=1))
+    query = sync.sync_records(records, root, StreamOptions(state_partitions=3))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.getAll == before
+
+
+def test_a_shortlist_that_runs_out_is_refilled(spark, deliver, root, tmp_path):
+    rng = random.Random(0)
+    first = [record(id_, 1, id_, "x/y" if id_ % 2 else "x", hp=id_ // 2) for id_ in range(20)]
+    leaders_fall = [record(id_ + 20, 2, id_, "x/z", hp=rng.randrange(3)) for id_ in range(16, 20)]
+    others_leave = [record(id_ + 40, 3, id_, "z") for id_ in range(1, 16, 2)]
+    batches = [first, leaders_fall, others_leave]
+    for batch in batches:
+        stream = deliver("load_records", *batch)
+        reports.tag_leaderboard(stream, root, limit=2, reserve=1).awaitTermination()
+        so_far = [row for rows in batches[: batches.index(batch) + 1] for row in rows]
+        data_dir = write_tables(tmp_path / "so-far", {"load_records": so_far})
+        top_two = f"SELECT * FROM ({duckdb_sql('stream_tag_leaderboard')}) WHERE rank <= 2"
+        board = scan_table(spark, root, reports.REPORT)
+        assert_same_table(board.toArrow(), run_sql(top_two, data_dir))
+
+
 def test_when_a_leader_falls_another_moves_up(spark, deliver, root):
     def board_after(*records):
         reports.tag_leaderboard(deliver("load_records", *records), root, limit=1).awaitTermination()
