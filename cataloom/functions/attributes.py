@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cataloom.functions.general import let
+from cataloom.functions.general import array_total, let
 
 # The attributes that every complete entity has, and their names as columns.
 CORE_ATTRS = ("hp", "attack", "defense", "special-attack", "special-defense", "speed")
@@ -35,8 +35,7 @@ def attr_map(names: Column, values: Column) -> Column:
 
 def attr_total(attrs: Column) -> Column:
     """The sum of the values; null for an empty map."""
-    total = F.aggregate(F.map_values(attrs), F.lit(0).cast("bigint"), lambda sum_, v: sum_ + v)
-    return F.when(F.size(attrs) > 0, total)
+    return array_total(F.map_values(attrs))
 
 
 def focus_value(attr: Column, value: Column, focus: Sequence[str] = FOCUS_ATTRS) -> Column:

@@ -27,6 +27,12 @@ def label_when(condition: Column, yes: str, no: str) -> Column:
     return F.when(condition, yes).otherwise(no)
 
 
+def array_total(values: Column) -> Column:
+    """The sum of an array of non-null integers; null for an empty one."""
+    total = F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
+    return F.when(F.size(values) > 0, total)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` evaluated once however often `body` mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -14,6 +14,7 @@ from cataloom.functions.general import hashed_fraction
 from cataloom.learning.moments import WIDTH, mean_profile
 from cataloom.operators.arrays import as_matrix
 from cataloom.operators.entities import core_profiles
+from cataloom.operators.relational import with_costly_column
 from cataloom.sources.scratch import materialize
 from cataloom.sources.snapshots import publish_table
 from cataloom.sources.tables import small_table
@@ -46,7 +47,8 @@ def cluster_archetypes(entity: DataFrame, attrs: DataFrame, out_dir: str, k: int
     schema = ", ".join(["cluster int", "n_entities bigint", *(f"{c} double" for c in CORE_COLUMNS)])
     rows = [(cluster, sizes[cluster], *means[cluster]) for cluster in np.flatnonzero(sizes)]
     publish_table(small_table(entity.sparkSession, rows, schema).coalesce(1), out_dir, ARCHETYPES)
-    distance = F.sqrt(F.expr(_squared_distances(means))[F.col("cluster")])
+    own_mean = [F.lit(of_clusters.tolist())[F.col("cluster")] for of_clusters in means.T]
+    distance = F.sqrt(sum((F.col(c) - own_mean[at]) ** 2 for at, c in enumerate(CORE_COLUMNS)))
     return _assigned(profiles, centres).select("id", "cluster", distance.alias("distance"))
 
 
@@ -54,8 +56,8 @@ def _squared_distances(centres: np.ndarray) -> str:
     """SQL for the array of a profile's squared distances to all centres."""
 
     def to(centre: np.ndarray) -> str:
-        gaps = [f"({column} - {float(centre[at])!r}D)" for at, column in enumerate(CORE_COLUMNS)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+        gaps = [f"{column} - {float(centre[at])!r}D" for at, column in enumerate(CORE_COLUMNS)]
+        return " + ".join(f"pow({gap}, 2)" for gap in gaps)
 
     return f"array({', '.join(map(to, centres))})"
 
@@ -63,7 +65,7 @@ def _squared_distances(centres: np.ndarray) -> str:
 def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the nearest centre as `cluster`, and the squared distance to it as `cost`."""
     return (
-        profiles.withColumn("distances", F.expr(_squared_distances(centres)))
+        with_costly_column(profiles, "distances", F.expr(_squared_distances(centres)))
         .withColumn("cost", F.array_min("distances"))
         .withColumn("cluster", (F.array_position("distances", F.col("cost")) - 1).cast("int"))
     )

@@ -8,7 +8,7 @@ from cataloom.functions.attributes import CORE_ATTRS
 from cataloom.learning.moments import Moments, linear_combination, profile_moments
 from cataloom.operators.entities import core_profiles, join_attrs
 from cataloom.operators.records import settle_attrs
-from cataloom.operators.relational import lookup
+from cataloom.operators.relational import lookup, without_copies
 from cataloom.sources.scratch import materialize_all, scratch_scope
 from cataloom.sources.snapshots import Snapshot
 from cataloom.sources.tables import small_table
@@ -42,7 +42,7 @@ def flag_suspect_records(
     spark = entity.sparkSession
     with scratch_scope(spark):
         values = attrs.where("value IS NOT NULL")
-        feed = load_records.select("record_id", "load_id", "id", "attrs").distinct()
+        feed = without_copies(load_records, "record_id").drop("received_at", "name", "tags")
         ranges, records = materialize_all(
             fit_ranges(join_attrs(entity.select("id"), values)), settle_attrs(feed)
         )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.attributes import CORE_COLUMNS
+from cataloom.functions.general import hashed_fraction
 from cataloom.functions.tags import single_tags
 from cataloom.learning.moments import (
     WIDTH,
@@ -51,7 +52,7 @@ def predict_first_tag(
     tagged = entity.select("id", F.get(single_tags(F.col("tags")), 0).alias("actual"))
     split = (
         F.when(F.col("actual").isNull(), "unlabelled")
-        .when(F.pmod(F.xxhash64("id"), F.lit(100)) < test_percent, "test")
+        .when(hashed_fraction(F.col("id")) < test_percent / 100, "test")
         .otherwise("train")
     )
     with scratch_scope(spark):

@@ -64,6 +64,11 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return df.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
+def without_copies(df: DataFrame, key: str) -> DataFrame:
+    """One of the equal rows that share a `key`. Cheaper than `dropDuplicates` for wide rows."""
+    return latest_by(df, [key], [key])
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add to `rows` the columns that `table` holds for their key. Null keys match each other.
 

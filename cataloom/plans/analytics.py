@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.attributes import CORE_ATTRS, CORE_COLUMNS, FOCUS_ATTRS
@@ -15,6 +15,7 @@ from cataloom.operators.entities import (
     score_entities,
     total_per_entity,
 )
+from cataloom.operators.neighbors import nearest_neighbors
 from cataloom.operators.ranking import quantiles_within, rank_within, top_ranked
 from cataloom.operators.relational import count_by, global_max, lookup
 from cataloom.operators.skyline import skyline
@@ -22,17 +23,30 @@ from cataloom.sources.scratch import materialize
 
 
 def entity_profiles(entity: DataFrame, attrs: DataFrame) -> DataFrame:
-    """One wide row per entity: its core values, `n_other` attributes, `total` and `top_attr`."""
-    value = F.col("value")
-    # Bitwise negation reverses the order of 64-bit integers without overflowing.
-    top_first = F.struct(F.bitwise_not(value), "attr")
+    """One wide row per entity: its core values, `n_other` attributes, `total` and `top_attr`.
+
+    An aggregate that returns text has to sort its rows, so only the other attributes go through
+    one. The core attributes compete for the top once they are columns.
+    """
+
+    def contender(attr: Column, value: Column) -> Column:
+        # Bitwise negation reverses the order of 64-bit integers without overflowing.
+        top_first = F.struct(F.bitwise_not(value).alias("negated"), attr.alias("attr"))
+        return F.when(value.isNotNull(), top_first)
+
+    is_other = ~F.col("attr").isin(*CORE_ATTRS)
     wide = attrs.groupBy("entity_id").agg(
-        *core_value_columns(),
-        F.count_if(~F.col("attr").isin(*CORE_ATTRS)).alias("n_other"),
-        F.sum(value).alias("total"),
-        F.min(F.when(value.isNotNull(), top_first))["attr"].alias("top_attr"),
+        *core_value_columns(), F.count_if(is_other).alias("n_other"), F.sum("value").alias("total")
+    )
+    top_other = F.min(contender(F.col("attr"), F.col("value"))).alias("top_other")
+    others = attrs.where(is_other).groupBy("entity_id").agg(top_other)
+    core = map(contender, map(F.lit, CORE_ATTRS), map(F.col, CORE_COLUMNS))
+    return (
+        join_attrs(entity, wide.join(others, "entity_id", "left"), "left")
+        .fillna({"n_other": 0})
+        .withColumn("top_attr", F.least("top_other", *core)["attr"])
+        .drop("top_other")
     )
-    return join_attrs(entity, wide, "left").fillna({"n_other": 0})
 
 
 def tag_attribute_summary(entity: DataFrame, attrs: DataFrame) -> DataFrame:
@@ -138,3 +152,8 @@ def pareto_front_by_tag(entity: DataFrame, attrs: DataFrame) -> DataFrame:
     core_total = sum(F.col(column) for column in CORE_COLUMNS)
     front = skyline(profiles, "tag", CORE_COLUMNS)
     return front.select("tag", "id", core_total.alias("core_total"))
+
+
+def similar_entities(entity: DataFrame, attrs: DataFrame, k: int = 5) -> DataFrame:
+    """`id, place, neighbor_id, distance` for the `k` nearest others by the unscaled core values."""
+    return nearest_neighbors(core_profiles(entity, attrs), CORE_COLUMNS, k)

@@ -10,7 +10,7 @@ from cataloom.operators.entities import core_profiles, join_attrs
 from cataloom.operators.graphs import connected_components
 from cataloom.operators.links import last_records
 from cataloom.operators.records import compare_attrs
-from cataloom.operators.relational import lookup
+from cataloom.operators.relational import count_by, latest_by, lookup, matching
 from cataloom.plans.crawl_graph import trace_all
 from cataloom.schemas import DEFAULT_LAYOUT, SourceLayout
 from cataloom.sources.scratch import materialize
@@ -45,6 +45,47 @@ def audit_stored_tables(entity: DataFrame, attrs: DataFrame) -> DataFrame:
     return findings.unpivot("id", None, "issue", "n").where("n > 0")
 
 
+def misspelt_attrs(attrs: DataFrame) -> DataFrame:
+    """Attribute names that differ from a commoner one only in case, spaces, '-' and '_'.
+
+    The reports compare names exactly, so such rows miss the focus set or count twice in a total.
+    The result is `attr, usual_attr, n_rows, n_clashes`; a clash is an entity that has both names.
+    """
+    bare_name = F.lower(F.translate("attr", " -_", ""))
+    spellings = count_by(attrs, ["attr"], "n_rows").withColumn("bare_name", bare_name)
+    usual = latest_by(spellings, ["bare_name"], ["n_rows", "attr"])
+    named = lookup(spellings, usual.selectExpr("bare_name", "attr AS usual_attr"), ["bare_name"])
+    misspelt = materialize(named.where("attr <> usual_attr").select("attr", "usual_attr", "n_rows"))
+
+    renamed = attrs.join(misspelt, "attr").select("entity_id", "usual_attr", "attr")
+    taken = matching(attrs.selectExpr("entity_id", "attr AS usual_attr"), renamed.drop("attr"))
+    clashes = count_by(renamed.join(taken, taken.columns, "left_semi"), ["attr"], "n_clashes")
+    return misspelt.join(clashes, "attr", "left").fillna({"n_clashes": 0})
+
+
+def overwritten_details(
+    sites: DataFrame, responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """The valid details that a load of all collections discards, because another has their id.
+
+    The result is `detail_url, id, winning_url, same_content`. Where the content is not the same,
+    the source contradicts itself, and the order of its links decides what is stored.
+    """
+    collections, traces = trace_all(sites, responses, layout)
+    entries = F.sort_array(F.map_entries("record.attrs")).alias("entries")
+    content = F.struct("record.name", "record.tags", entries).alias("content")
+    claims = materialize(traces.withColumn("record", F.struct("detail_url", "record.id", content)))
+    winners = last_records(collections, claims).selectExpr(
+        "id", "detail_url AS winning_url", "content AS winning_content"
+    )
+    return (
+        lookup(claims.where("outcome = 'ok'").select("record.*"), winners, ["id"])
+        .where("detail_url <> winning_url")
+        .selectExpr("detail_url", "id", "winning_url", "content = winning_content AS same_content")
+        .distinct()
+    )
+
+
 def reconcile_with_source(
     sites: DataFrame,
     responses: DataFrame,

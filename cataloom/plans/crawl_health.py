@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cataloom.functions.documents import decode_object, succeeded
 from cataloom.operators.documents import FETCH_ORDER, drop_failed
-from cataloom.operators.relational import count_by, matching
+from cataloom.operators.relational import count_by, global_max, matching
 from cataloom.operators.sequences import in_slices
+from cataloom.sources.scratch import materialize
 
 # The JSON type for each of Spark's variant types. All the others are numbers.
 _JSON_TYPES = {
@@ -20,6 +21,7 @@ _JSON_TYPES = {
     "ARRAY": "array",
     "OBJECT": "object",
 }
+_MICROS_PER_DAY = 86_400_000_000
 
 
 def url_outages(responses: DataFrame) -> DataFrame:
@@ -74,7 +76,9 @@ def url_outages(responses: DataFrame) -> DataFrame:
 def document_changes(responses: DataFrame) -> DataFrame:
     """Per url, how often a successful fetch brought a different body than the one before.
 
-    Bodies are compared by the SHA-256 of their whole text, so they are never shuffled.
+    The result is `url, n_fetches, n_bodies, n_changes, last_changed_at` and the span of those
+    fetches, `first_fetched_at, last_fetched_at`. Bodies are compared by the SHA-256 of their whole
+    text, so they are never shuffled.
     """
     digest = F.unhex(F.sha2("body", 256)).alias("digest")
     # The final join implies this filter. Stating it keeps both its sides on one scan and shuffle.
@@ -103,6 +107,8 @@ def document_changes(responses: DataFrame) -> DataFrame:
         .agg(
             (F.sum("n_changes") + F.count("changed_at_start")).alias("n_changes"),
             F.max(F.coalesce("last_changed_at", "changed_at_start")).alias("last_changed_at"),
+            F.min("first.fetched_at").alias("first_fetched_at"),
+            F.max("last.fetched_at").alias("last_fetched_at"),
         )
     )
     return (
@@ -113,6 +119,24 @@ def document_changes(responses: DataFrame) -> DataFrame:
     )
 
 
+def document_staleness(responses: DataFrame) -> DataFrame:
+    """`url, changes_per_day, age_days, chance_stale`: what an incremental crawl should fetch first.
+
+    Changes are taken to come at random, at each url's own rate. A url has few fetches to go by, so
+    it is credited with one more change, over the time that one change takes across the whole log.
+    Ages run from a url's last good fetch to the last one of any url.
+    """
+    histories = materialize(document_changes(responses))
+    observed = _days_between("first_fetched_at", "last_fetched_at")
+    usual_gap = histories.agg((F.sum(observed) + 1) / (F.sum("n_changes") + 1)).scalar()
+    end_of_log = global_max(histories, "last_fetched_at").scalar()
+    return histories.select(
+        "url",
+        ((F.col("n_changes") + 1) / (observed + usual_gap)).alias("changes_per_day"),
+        _days_between("last_fetched_at", end_of_log).alias("age_days"),
+    ).withColumn("chance_stale", 1 - F.exp(-F.col("changes_per_day") * F.col("age_days")))
+
+
 def document_field_drift(responses: DataFrame) -> DataFrame:
     """Which top-level fields each kind of document has carried, with which JSON type, and when.
 
@@ -144,6 +168,10 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _days_between(start: Column | str, end: Column | str) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / _MICROS_PER_DAY
+
+
 def _variant_type(value: Column) -> Column:
     """The outermost type. Lists are recognised first, so that their elements are not visited."""
     is_list = F.try_variant_get(value, "$[0]", "variant").isNotNull()

@@ -11,7 +11,7 @@ from cataloom.operators.documents import (
     rejected_details,
     valid_records,
 )
-from cataloom.operators.relational import global_max, with_costly_column
+from cataloom.operators.relational import global_max, with_costly_column, without_copies
 from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
 from cataloom.sources.snapshots import Partitioned, Patch, Snapshot, publish_table
 
@@ -37,7 +37,7 @@ def parse_responses(
         *(F.when(kind == own, decode_document(body, own, layout)).alias(own) for own in KINDS),
         F.when(~kind.isin(*KINDS), decode_object(body, "map<string, string>")).alias("unknown"),
     )
-    decoded = with_costly_column(responses.dropDuplicates(["response_id"]), "decoded", documents)
+    decoded = with_costly_column(without_copies(responses, "response_id"), "decoded", documents)
     typed = F.greatest(*(F.col(own).isNotNull() for own in KINDS))
     readable = F.when(typed | F.col("unknown").isNotNull(), "ok").otherwise("malformed")
     origin, raw = ["response_id", "url", "fetched_at"], ["status", "error", "body"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cataloom.functions.attributes import attr_total
+from cataloom.functions.general import array_total
 from cataloom.operators.entities import per_single_tag, total_per_entity
 from cataloom.operators.ranking import rank_within
 from cataloom.operators.records import (
@@ -40,7 +41,7 @@ def attr_change_feed(load_records: DataFrame, attrs: DataFrame, out_dir: str) ->
         versions = winning_records(load_records, _VERSION_KEY).select(*_VERSION_KEY, "attrs")
         versions = materialize(versions.withColumn("previous", previous))
         pairs = _against_stored(versions.where("previous IS NULL"), attrs).unionByName(
-            _against_previous(versions.where("previous IS NOT NULL"))
+            _against_previous(versions.where(F.map_entries("previous") != F.map_entries("attrs")))
         )
         change = (
             F.when(new.isNull(), "delete")
@@ -55,19 +56,20 @@ def attr_change_feed(load_records: DataFrame, attrs: DataFrame, out_dir: str) ->
 def entity_history(load_records: DataFrame, out_dir: str) -> DataFrame:
     """Publish one row per entity and stretch of loads in which its content did not change."""
     by_load = Window.partitionBy("id").orderBy("load_id")
-    content = F.struct("name", "tags", F.sort_array(F.map_entries("attrs")).alias("attrs"))
+    content = F.struct("name", "tags", F.sort_array(F.map_entries("attrs")).alias("entries"))
     history = (
         winning_records(load_records, _VERSION_KEY)
-        .withColumn("unchanged", content.eqNullSafe(F.lag(content).over(by_load)))
+        .select(*_VERSION_KEY, content.alias("content"))
+        .withColumn("unchanged", F.col("content").eqNullSafe(F.lag("content").over(by_load)))
         .where("NOT unchanged")
         .select(
             "id",
             F.col("load_id").alias("from_load"),
             F.lead("load_id").over(by_load).alias("to_load"),
-            "name",
-            "tags",
-            F.size("attrs").cast("bigint").alias("n_attrs"),
-            attr_total(F.col("attrs")).alias("total"),
+            "content.name",
+            "content.tags",
+            F.size("content.entries").cast("bigint").alias("n_attrs"),
+            array_total(F.col("content.entries.value")).alias("total"),
         )
     )
     return publish_table(history, out_dir, HISTORY)

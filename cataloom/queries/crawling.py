@@ -117,7 +117,13 @@ def url_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document really changes between fetches."""
-    return crawl_health.document_changes(read_table(spark, data_dir, "responses"))
+    changes = crawl_health.document_changes(read_table(spark, data_dir, "responses"))
+    return changes.drop("first_fetched_at", "last_fetched_at")
+
+
+def document_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document has changed since it was last fetched."""
+    return crawl_health.document_staleness(read_table(spark, data_dir, "responses"))
 
 
 def document_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +135,8 @@ def reconcile_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue compared, id by id, with the crawled source."""
     sites, responses = read_crawl(spark, data_dir)
     return audits.reconcile_with_source(sites, responses, *read_catalogue(spark, data_dir))
+
+
+def overwritten_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The details that a load discards because another one claims the same id."""
+    return audits.overwritten_details(*read_crawl(spark, data_dir))

@@ -2,11 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cataloom.functions.attributes import CORE_COLUMNS
 from cataloom.learning import archetypes, components, imputation, plausibility, tag_prediction
-from cataloom.operators.entities import core_profiles
-from cataloom.operators.neighbors import nearest_neighbors
-from cataloom.plans import estimates
+from cataloom.plans import analytics, estimates
 from cataloom.sources.scratch import new_folder
 from cataloom.sources.tables import read_catalogue, read_table
 
@@ -35,8 +32,8 @@ def approx_hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every entity, about the five others with the most similar core attributes."""
-    return nearest_neighbors(core_profiles(*read_catalogue(spark, data_dir)), CORE_COLUMNS, k=5)
+    """For every entity, the five others with the most similar core attributes."""
+    return analytics.similar_entities(*read_catalogue(spark, data_dir))
 
 
 def cluster_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:

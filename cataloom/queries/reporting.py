@@ -98,6 +98,11 @@ def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_stored_tables(*read_catalogue(spark, data_dir))
 
 
+def misspelt_attrs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute names that look like misspellings of commoner ones, with the rows affected."""
+    return audits.misspelt_attrs(read_table(spark, data_dir, "entity_attr"))
+
+
 def duplicate_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of entities that may be the same one under several ids."""
     return audits.duplicate_entity_groups(*read_catalogue(spark, data_dir))

@@ -44,7 +44,7 @@ def join_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attr_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of every record in the feed, once repeated and null entries are settled."""
-    feed = read_table(spark, data_dir, "load_records").select("record_id", "attrs").distinct()
+    feed = relational.without_copies(read_table(spark, data_dir, "load_records"), "record_id")
     return records.settle_attrs(feed).select("record_id", F.explode("attrs").alias("attr", "value"))
 
 

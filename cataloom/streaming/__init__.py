@@ -2,5 +2,5 @@
 
 They share one shape. Spark's state store holds the winning row per key, which settles late and
 repeated rows. Each batch's changed winners then become patches to a folder of tables, published in
-one step. Rows may be arbitrarily late, so no job drops any behind a watermark.
+one step. Rows may be arbitrarily late, so no job sets a watermark unless it is told to.
 """

@@ -26,17 +26,23 @@ _DETAILS = "details"
 
 
 def fetch_health(
-    responses: DataFrame, root: str, options: StreamOptions = CATCH_UP
+    responses: DataFrame,
+    root: str,
+    max_lateness: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the table 'hourly_health' in `root`: fetches, failures and time per UTC hour and kind.
 
-    A late row corrects its own hour, and a response that is delivered twice counts once.
+    A late row corrects its own hour, and a response that is delivered twice counts once. That takes
+    a key of state per response. If the source promises a `max_lateness` such as '4 days', older
+    state is dropped, and so is any row that breaks the promise.
     """
+    columns = ["response_id", "kind", "fetched_at", "elapsed_ms", failure().alias("failure")]
+    fetches = _without_nearby_copies(responses.select(columns))
+    if max_lateness:
+        fetches = fetches.withWatermark("fetched_at", max_lateness)
     hourly = (
-        responses.withColumn("failure", failure())
-        .select("response_id", "kind", "fetched_at", "elapsed_ms", "failure")
-        .transform(_without_nearby_copies)
-        .dropDuplicates(["response_id"])
+        fetches.dropDuplicates(["response_id", "fetched_at"])
         .groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start"), "kind")
         .agg(
             F.count("*").alias("n_responses"),

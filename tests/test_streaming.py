@@ -172,6 +172,20 @@ def test_when_a_leader_falls_another_moves_up(spark, deliver, root):
     assert board_after(late) == [("x", 2), ("y", 1)]
 
 
+def test_a_promised_lateness_bounds_the_state_and_still_counts_late_rows(spark, deliver, root):
+    def run(*minutes):
+        fetched = [response("u", "detail", "", minute, response_id=minute) for minute in minutes]
+        query = crawl.fetch_health(deliver("responses", *fetched), root, max_lateness="3 hours")
+        query.awaitTermination()
+        return query
+
+    run(1, 2, 2, 500, 600)
+    state = run(499, 500).lastProgress.stateOperators
+    assert sorted(operator.numRowsTotal for operator in state) == [2, 3]
+    hours = scan_table(spark, root, crawl.HOURLY_HEALTH).sort("hour_start")
+    assert [row.n_responses for row in hours.collect()] == [2, 2, 1]
+
+
 def test_a_late_response_revises_a_published_match(spark, deliver, root):
     def match_after(requests, responses):
         streams = deliver("fetch_queue", *requests), deliver("responses", *responses)
