@@ -8,7 +8,7 @@ states AS (
     SELECT load_id, id, tags
     FROM schedule JOIN applied ON applied.last_full IS NOT DISTINCT FROM schedule.last_full
     WHERE since IS NULL OR since <= load_id
-    QUALIFY row_number() OVER (PARTITION BY load_id, id ORDER BY since DESC NULLS LAST) = 1
+    QUALIFY since IS NOT DISTINCT FROM max(since) OVER (PARTITION BY load_id, id)
 )
 SELECT load_id, lower(trim(piece, ' ')) AS tag, count(DISTINCT id) AS n_entities
 FROM (SELECT load_id, id, unnest(string_split(tags, '/')) AS piece FROM states)

@@ -43,13 +43,15 @@ def fetch_health(
         fetches = fetches.withWatermark("fetched_at", max_lateness)
     hourly = (
         fetches.dropDuplicates(["response_id", "fetched_at"])
-        .groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start"), "kind")
+        .groupBy(F.window("fetched_at", "1 hour"), "kind")
         .agg(
             F.count("*").alias("n_responses"),
             F.count_if(F.col("failure") == "transport_error").alias("n_transport_errors"),
             F.count_if(F.col("failure") == "http_error").alias("n_http_errors"),
             F.avg("elapsed_ms").alias("mean_elapsed_ms"),
         )
+        .select(F.col("window.start").alias("hour_start"), "*")
+        .drop("window")
     )
 
     def changes(_: Snapshot, hours: DataFrame) -> dict[str, Patch]:
