@@ -163,12 +163,11 @@ def crawl_reachability(
             F.col("url").alias("node"), chain_link.alias("chain"), listed_links.alias("listed")
         )
     )
-    all_links = fetched.select("node", "chain", F.lit(True)).union(
-        fetched.select("node", F.explode("listed"), F.lit(False))
-    )
+    targets = F.concat(F.array("chain"), F.coalesce("listed", F.array()))
+    all_links = fetched.select("node", F.posexplode(targets).alias("pos", "target"))
     depths = shortest_depths(
         links.index_urls(sites, layout).select(F.col("url").alias("node")),
-        all_links.toDF("node", "target", "chained").where("target <> ''"),
+        all_links.where("target <> ''").selectExpr("node", "target", "pos = 0 AS chained"),
     )
     return (
         depths.join(fetched.select("node", F.lit(True).alias("fetched")), "node", "full")

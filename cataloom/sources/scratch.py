@@ -69,9 +69,10 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], _Result]]) ->
     They keep the caller's job group and scratch scope. If one fails, its error is raised once all
     have ended.
     """
-    in_job_group = inheritable_thread_target(spark)
+    # Each wrapper holds one copy of Spark's thread properties, which running queries alter.
+    wrapped = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, in_job_group(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, job) for job in wrapped]
     return [job.result() for job in running]
 
 

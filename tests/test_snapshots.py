@@ -1,4 +1,6 @@
 import random
+import threading
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cataloom.sources import snapshots
-from cataloom.sources.scratch import materialize, scratch_scope, shared_folder
+from cataloom.sources.scratch import materialize, scratch_scope, shared_folder, side_by_side
 from cataloom.sources.snapshots import Partitioned, Patch, Snapshot, create_missing
 from cataloom.sources.tables import small_table
 from tests.support import sorted_rows
@@ -134,6 +136,20 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark, pairs):
     assert inner.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_jobs_side_by_side_inherit_thread_properties_but_do_not_share_them(spark):
+    context, both_have_set = spark.sparkContext, threading.Barrier(2)
+
+    def job(name):
+        inherited = context.getLocalProperty("owner")
+        context.setLocalProperty("owner", name)
+        both_have_set.wait(timeout=60)
+        return inherited, context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "caller")
+    seen = side_by_side(spark, [partial(job, "a"), partial(job, "b")])
+    assert seen == [("caller", "a"), ("caller", "b")]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
