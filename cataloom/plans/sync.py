@@ -68,7 +68,7 @@ def load_changes(
         figures(records, **_written()),
         figures(deleted, attrs_deleted=F.count("*")),
     ]
-    return {**tables, LOAD_REPORT: union_all(report)}
+    return {**tables, LOAD_REPORT: union_all(report).coalesce(1)}
 
 
 def check_mode(mode: str) -> None:

@@ -60,7 +60,7 @@ class Patch:
     scope: DataFrame | None = None
 
 
-Change = DataFrame | Partitioned | Patch
+Change = DataFrame | StructType | Partitioned | Patch
 
 
 @dataclass(frozen=True)
@@ -105,11 +105,13 @@ class Snapshot:
         They are picked before the patches are applied, so a few keys cost a scan but no shuffle.
         """
         if name not in self.tables:
-            raise KeyError(f"no table {name!r} is published in {self.root}")
+            raise KeyError(f"no table {name!r} in {self.root}, which has {sorted(self.tables)}")
         table = self.tables[name]
         if keys is not None and table.key not in ([], keys.columns):
             raise ValueError(f"table {name!r} is patched by {table.key}, not by {keys.columns}")
         schema = StructType.fromJson(table.schema)
+        if not table.layers:
+            return empty_table(self.folder.spark, schema)
         rows = _picked(self._read_layer(table.layers[0], schema), keys)
         if len(table.layers) > 1:
             patch = self._combine_patches(table, table.layers[1:], keys)
@@ -121,8 +123,9 @@ class Snapshot:
     def publish(self, changes: Mapping[str, Change], **properties: Any) -> "Snapshot":
         """Write all changes side by side, then make them visible at once as the next version.
 
-        A plain DataFrame replaces its table. Tables and properties that are not named carry over.
-        Raises `FileExistsError` if someone else has published on top of this snapshot meanwhile.
+        A plain DataFrame replaces its table, and a schema makes it empty. Tables and properties
+        that are not named carry over. Raises `FileExistsError` if someone else has published on top
+        of this snapshot meanwhile.
         """
         writes = [partial(self._apply, name, change) for name, change in changes.items()]
         tables = dict(self.tables)
@@ -146,6 +149,8 @@ class Snapshot:
         ]
 
     def _apply(self, name: str, change: Change) -> dict[str, _Table]:
+        if isinstance(change, StructType):
+            return {name: _Table(change.jsonValue(), [], [])}
         if isinstance(change, Partitioned):
             return self._partition(name, change)
         if not isinstance(change, Patch):
@@ -168,11 +173,13 @@ class Snapshot:
 
     def _patch(self, name: str, patch: Patch) -> _Table:
         table, key = self.tables[name], list(patch.key)
-        if len(table.layers) > 1 and key != table.key:
+        if (table.key or len(table.layers) > 1) and key != table.key:
             raise ValueError(f"table {name!r} is patched by {table.key}, not by {key}")
         declared = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
         if dict(patch.rows.dtypes) != declared:
             raise ValueError(f"table {name!r} has columns {declared}, not {patch.rows.dtypes}")
+        if not table.layers:
+            return _Table(table.schema, [self._write_layer(name, patch.rows)], key)
         rows = _flagged(patch.rows, is_row=True, replaces=patch.scope is None)
         if patch.scope is not None:
             scope = _flagged(patch.scope.select(key), is_row=False, replaces=True)
@@ -231,7 +238,7 @@ def create_missing(
     """Open `root`, first publishing the tables that it lacks: as given, or empty from a schema."""
     stored = Snapshot.open(spark, root)
     missing = {
-        name: content if isinstance(content, DataFrame) else empty_table(spark, content)
+        name: StructType.fromDDL(content) if isinstance(content, str) else content
         for name, content in tables.items()
         if name not in stored.tables
     }

@@ -78,6 +78,14 @@ def test_a_sync_does_not_rewrite_the_stored_files(stored, records):
     assert before < after
 
 
+def test_a_sync_into_new_tables_equals_a_full_refresh_and_leaves_no_patch(spark, tmp_path, records):
+    synced = sync.sync_incremental(create_tables(spark, tmp_path / "a"), records)
+    refreshed = sync.full_refresh(create_tables(spark, tmp_path / "b"), records)
+    assert both_tables(synced) == both_tables(refreshed)
+    files = synced.read("entity_attr").inputFiles()
+    assert sorted_rows(spark.read.parquet(*files)) == both_tables(refreshed)[1]
+
+
 def test_an_empty_sync_changes_nothing_and_reports_zeros(stored, records):
     synced = sync.sync_incremental(stored, records.where("false"))
     assert both_tables(synced) == both_tables(stored)
