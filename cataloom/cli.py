@@ -5,6 +5,7 @@ Options may be kept in a file, one per line, and named as @FILE.
 
 import argparse
 import inspect
+import json
 import logging
 import os
 from argparse import Namespace
@@ -131,6 +132,18 @@ def _show(spark: SparkSession, args: Namespace) -> None:
     _deliver(Snapshot.open(spark, args.folder, args.version).read(args.table), args)
 
 
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Describe a folder of published tables, and list the subfolders that it no longer reads."""
+    stored = Snapshot.open(spark, args.folder)
+    status = {
+        "version": stored.version,
+        "tables": sorted(stored.tables),
+        "properties": stored.properties,
+        "unused_paths": stored.unused_paths(),
+    }
+    print(json.dumps(status, indent=2))
+
+
 def _list() -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -210,5 +223,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("table")
     command.add_argument("--version", type=int, help="an earlier version instead of the newest")
 
+    add("status", _status).add_argument("folder")
     add("list", _list)
     return parser

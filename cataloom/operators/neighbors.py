@@ -68,6 +68,7 @@ def nearest_neighbors(
         .applyInArrow(search_at_home, f"{row_schema}, {_FOUND}, reach double, visits array<bigint>")
     )
     visitors = at_home.select("id", *axes, "reach", F.explode("visits").alias("cell"))
+    # The aliases keep the two sides' columns apart, although they come from one table.
     hosts = at_home.select(*(F.col(name).alias(name) for name in ("id", *axes, "cell")))
     abroad = (
         visitors.groupBy("cell")

@@ -53,10 +53,16 @@ def test_backfill_replay_and_follow_build_on_each_other(spark, data_dir, root, t
     assert stored_ids(spark, root) == [1, 2, 5, 7, 8]
 
 
-def test_update_loads_the_chosen_collections(spark, data_dir, root):
+def test_update_loads_the_chosen_collections_and_notes_its_progress(spark, data_dir, root, capsys):
     cli.main(["update", "--data", data_dir, "--catalogue", root, "--collections", "generation-ii"])
     assert stored_ids(spark, root) == [5]
 
+    capsys.readouterr()
+    cli.main(["status", root])
+    status = json.loads(capsys.readouterr().out)
+    assert {"entity", "entity_attr"} < set(status["tables"])
+    assert list(status["properties"]) == ["last_response_id"]
+
 
 def test_named_queries_can_be_listed_and_run(data_dir, capsys):
     cli.main(["list"])
