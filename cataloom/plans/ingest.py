@@ -86,7 +86,7 @@ def ingest_changes(
 
     The decoded documents are kept in `root` between runs, so a run reads only the responses that
     arrived since the last one. It writes only the entities that are new or changed, and publishes
-    the outcome for each as `sync_changed_only` does.
+    the outcome for each as `sync_changed_only` does. Use the same `layout` in every run.
     """
     stored = update_documents(create_tables(sites.sparkSession, root), responses, layout)
     documents = stored.read(DOCUMENTS)

@@ -150,11 +150,11 @@ def test_a_shortlist_that_runs_out_is_refilled(spark, deliver, root, tmp_path):
     first = [record(id_, 1, id_, "x/y" if id_ % 2 else "x", hp=id_ // 2) for id_ in range(20)]
     leaders_fall = [record(id_ + 20, 2, id_, "x/z", hp=rng.randrange(3)) for id_ in range(16, 20)]
     others_leave = [record(id_ + 40, 3, id_, "z") for id_ in range(1, 16, 2)]
-    batches = [first, leaders_fall, others_leave]
-    for batch in batches:
+    so_far = []
+    for batch in (first, leaders_fall, others_leave):
         stream = deliver("load_records", *batch)
         reports.tag_leaderboard(stream, root, limit=2, reserve=1).awaitTermination()
-        so_far = [row for rows in batches[: batches.index(batch) + 1] for row in rows]
+        so_far += batch
         data_dir = write_tables(tmp_path / "so-far", {"load_records": so_far})
         top_two = f"SELECT * FROM ({duckdb_sql('stream_tag_leaderboard')}) WHERE rank <= 2"
         board = scan_table(spark, root, reports.REPORT)
