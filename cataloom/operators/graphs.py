@@ -81,11 +81,12 @@ def shortest_depths(starts: DataFrame, links: DataFrame) -> DataFrame:
     reached = union_all(nodes.withColumn("depth", F.lit(at)) for at, nodes in enumerate(levels))
     settled = materialize(_least_depths(reached))
     unsettled = links.join(settled.withColumnRenamed("node", "target"), "target", "left_anti")
+    # A shortcut may circle a cycle very often, so depths on offer can be far above the true ones.
     remainder = _search_with_shortcuts(
         settled.where(F.col("depth") == _PLAIN_LEVELS),
-        materialize(unsettled.withColumn("length", F.lit(1))),
+        materialize(unsettled.withColumn("length", F.lit(1).cast("bigint"))),
     )
-    return settled.unionByName(remainder)
+    return settled.unionByName(remainder.withColumn("depth", F.col("depth").cast("int")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

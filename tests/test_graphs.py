@@ -69,6 +69,17 @@ def test_depths_are_the_least_even_where_shortcuts_overshoot(spark, writes, hint
     assert len(writes) < 80
 
 
+def test_a_cycle_reached_when_shortcuts_are_longest_does_not_overflow(spark):
+    misleading = [(node, node + step, step == 0) for node in range(38) for step in (0, 1)]
+    cycle = [(38 + node, 38 + (node + 1) % 101, True) for node in range(101)]
+    depths = graphs.shortest_depths(
+        small_table(spark, [(0,)], "node bigint"),
+        small_table(spark, misleading + cycle, "node bigint, target bigint, chained boolean"),
+    )
+    expected = breadth_first([0], [link[:2] for link in misleading + cycle])
+    assert sorted_rows(depths) == sorted(expected.items())
+
+
 def test_components_of_a_path_a_star_and_random_edges(spark, writes):
     rng = random.Random(0)
     path = [(node, node + 1) for node in range(LONG)]
