@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.llm.frames import with_fields
-from cataloom.llm.lattice import Lattice
+from cataloom.llm.lattice import SPAN_BYTES, Lattice
 from cataloom.llm.texts import Words, chunks, lower_words, map_texts, whole_text
 from cataloom.llm.vocabulary import PieceTrie, read_ranks
 from cataloom.operators.arrays import positions_by_label
@@ -31,8 +31,6 @@ MAX_LANGUAGES = 256
 
 # The share of each distribution that is spread evenly, so that no piece is impossible.
 _SMOOTHING = 0.1
-# With that floor, the ratio between two paths over a piece of this length still fits a double.
-_MAX_PIECE_BYTES = 40
 _LATTICE_BYTES = 1 << 17
 # Bytes of text times languages that a task scores at once.
 _SCORING_CELLS = 32 << 20
@@ -48,7 +46,7 @@ class LanguageModel:
 
     languages: list[str]
     trie: PieceTrie
-    log_probs: np.ndarray
+    probs: np.ndarray
     log_priors: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
@@ -56,7 +54,7 @@ class LanguageModel:
         rows, indices, words = _letter_words(texts)
         by_word = np.zeros((len(words), len(self.log_priors)))
         for part in chunks(words, _LATTICE_BYTES):
-            by_word[part] = Lattice(self.trie, words[part]).log_likelihoods(self.log_probs)
+            by_word[part] = Lattice(self.trie, words[part]).log_likelihoods(self.probs)
         return np.column_stack([np.bincount(rows, of[indices], len(texts)) for of in by_word.T])
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -97,14 +95,14 @@ def fit_languages(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} holds more than {MAX_LANGUAGES} languages")
 
-    pieces = [piece for piece in read_ranks(vocabulary) if len(piece) <= _MAX_PIECE_BYTES]
+    pieces = [piece for piece in read_ranks(vocabulary) if len(piece) <= SPAN_BYTES]
     trie = PieceTrie({piece: number for number, piece in enumerate(pieces)})
-    log_probs = np.full((len(pieces), len(sizes) + 1), -np.log(len(pieces)), np.float32)
+    probs = np.full((len(pieces), len(sizes) + 1), 1 / len(pieces), np.float32)
     if sizes:
         words = materialize(_count_words(_sample(labelled, sizes, docs_per_language)))
         for _ in range(passes):
-            log_probs = _reestimate(words, trie, log_probs)
-    return LanguageModel(list(sizes), trie, log_probs, np.log([*sizes.values(), 1]))
+            probs = _reestimate(words, trie, probs)
+    return LanguageModel(list(sizes), trie, probs, np.log([*sizes.values(), 1]))
 
 
 def identify_languages(
@@ -157,28 +155,28 @@ def _count_words(sample: DataFrame) -> DataFrame:
     return counts.groupBy("language", "word").agg(F.sum("n").alias("n"))
 
 
-def _reestimate(words: DataFrame, trie: PieceTrie, log_probs: np.ndarray) -> np.ndarray:
+def _reestimate(words: DataFrame, trie: PieceTrie, probs: np.ndarray) -> np.ndarray:
     """One pass of expectation-maximisation. Only a row per language and used piece comes back."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, batch in _by_language(batches):
             uses = sum(
                 Lattice(trie, batch["word"][part]).expected_counts(
-                    log_probs[:, language], batch["n"][part].to_numpy()
+                    probs[:, language], batch["n"][part].to_numpy()
                 )
                 for part in chunks(batch["word"], _LATTICE_BYTES)
             )
             used = np.flatnonzero(uses)
-            cells = used * log_probs.shape[1] + language
+            cells = used * probs.shape[1] + language
             yield pa.record_batch({"cell": cells, "uses": uses[used].astype(float)})
 
     expected = words.mapInArrow(expect, "cell bigint, uses double")
     summed = expected.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
-    counts = np.zeros(log_probs.shape)
+    counts = np.zeros(probs.shape)
     counts.flat[summed["cell"].to_numpy()] = summed["uses"].to_numpy()
     counts[:, ~counts.any(axis=0)] = 1
-    probs = (1 - _SMOOTHING) * counts / counts.sum(axis=0) + _SMOOTHING / len(counts)
-    return np.log(probs).astype(np.float32)
+    smoothed = (1 - _SMOOTHING) * counts / counts.sum(axis=0) + _SMOOTHING / len(counts)
+    return smoothed.astype(np.float32)
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

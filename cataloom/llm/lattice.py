@@ -6,67 +6,69 @@ import pyarrow as pa
 from cataloom.llm.texts import flat_bytes
 from cataloom.llm.vocabulary import PieceTrie
 
-# No piece crosses a multiple of this many bytes within a word, which bounds the sequential steps.
-SPAN_BYTES = 128
+# A longer word is read as several spans of this many bytes, which bounds the sequential steps.
+SPAN_BYTES = 64
+# Probabilities are multiplied by this for each byte. The sums over a span then stay within the
+# range of a double, as long as no single byte is less likely than 1e-8.
+_SCALE = 2.0**12
 
 
 class Lattice:
-    """One edge for each occurrence of a piece in a word. Every single byte must be a piece."""
+    """A node for each place between the bytes of a span, and an edge for each piece between two.
+
+    Every single byte must be a piece.
+    """
 
     def __init__(self, trie: PieceTrie, words: pa.Array) -> None:
         data, offsets = flat_bytes(words)
         positions = np.arange(len(data))
-        self._n_words = len(words)
-        self._word = np.repeat(np.arange(len(words)), np.diff(offsets))
-        self._behind = (positions - offsets[self._word]) % SPAN_BYTES
-        limits = np.minimum(offsets[self._word + 1], positions - self._behind + SPAN_BYTES)
-        self._ahead = limits - positions - 1
+        word = np.repeat(np.arange(len(words)), np.diff(offsets))
+        begins_span = (positions - offsets[word]) % SPAN_BYTES == 0
+        span = np.cumsum(begins_span) - 1
+        bounds = np.append(np.flatnonzero(begins_span), len(data))
+        self._n_words, self._word_of_span = len(words), word[bounds[:-1]]
+        self._span_of_node = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds) + 1)
+        self._firsts = bounds[:-1] + np.arange(len(bounds) - 1)
+        self._lasts = self._firsts + np.diff(bounds)
+        self._scales = _SCALE**trie.lengths
+
         edges = [(positions[:0],) * 3]
-        for length, firsts, pieces in trie.matches(data, positions, limits):
-            edges.append((firsts, firsts + (length - 1), pieces))
-        self._firsts, self._lasts, self._pieces = map(np.concatenate, zip(*edges, strict=True))
+        for length, starts, pieces in trie.matches(data, positions, bounds[span + 1]):
+            nodes = starts + span[starts]
+            edges.append((nodes, nodes + length, pieces))
+        self._sources, self._targets, self._pieces = map(np.concatenate, zip(*edges, strict=True))
 
-    def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
-        """Per word and column of `log_probs[piece]`, the log of the sum over all segmentations."""
-        _, gains = self._sweep(self._firsts, self._lasts, self._behind, 1, log_probs)
-        return np.column_stack([np.bincount(self._word, gain, self._n_words) for gain in gains.T])
+    def log_likelihoods(self, probs: np.ndarray) -> np.ndarray:
+        """Per word and column of `probs[piece]`, the log of the sum over all segmentations."""
+        weights = probs * self._scales[:, None]
+        sums = self._sum_paths(self._firsts, self._sources, self._targets, weights)[self._lasts]
+        by_span = np.log(sums.T) - np.log(_SCALE) * (self._lasts - self._firsts)
+        return np.column_stack([np.bincount(self._word_of_span, of, self._n_words) for of in by_span])
 
-    def expected_counts(self, log_probs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often each piece is used, under one model, if each word occurs `weights` times."""
-        model = log_probs[:, None]
-        before, gains = self._sweep(self._firsts, self._lasts, self._behind, 1, model)
-        after, _ = self._sweep(self._lasts, self._firsts, self._ahead, -1, model)
-        span = np.cumsum(self._behind == 0) - 1
-        whole = np.bincount(span, gains[:, 0])[span[self._firsts]]
-        through = before[self._firsts, 0] + log_probs[self._pieces] + after[self._lasts, 0]
-        uses = np.exp(through - whole) * weights[self._word[self._firsts]]
-        return np.bincount(self._pieces, uses, len(log_probs))
+    def expected_counts(self, probs: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+        """How often each piece is used under one distribution, given each word's `occurrences`."""
+        weights = (probs * self._scales)[:, None]
+        forward = self._sum_paths(self._firsts, self._sources, self._targets, weights)[:, 0]
+        backward = self._sum_paths(self._lasts, self._targets, self._sources, weights)[:, 0]
+        through = forward[self._sources] * weights[self._pieces, 0] * backward[self._targets]
+        span = self._span_of_node[self._sources]
+        uses = through / forward[self._lasts[span]] * occurrences[self._word_of_span[span]]
+        return np.bincount(self._pieces, uses, len(probs))
 
-    def _sweep(
-        self,
-        origins: np.ndarray,
-        targets: np.ndarray,
-        depths: np.ndarray,
-        step: int,
-        log_probs: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The forward algorithm, advancing all words together by one byte in direction `step`.
+    def _sum_paths(
+        self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """The forward algorithm: per node, the total weight of all paths from its span's origin.
 
-        Returns for each byte the log-probability of what precedes it in its span, and what the
-        byte adds to that. Each sum is taken relative to the former, so it cannot underflow.
+        All spans advance together, one byte at a time.
         """
-        before = np.zeros((len(depths), log_probs.shape[1]))
-        gains = np.zeros_like(before)
-        edge_depths = depths.astype(np.uint8)[targets]
+        sums = np.ones((len(self._span_of_node), weights.shape[1]))
+        depths = np.abs(np.arange(len(sums)) - origins[self._span_of_node]).astype(np.uint8)[targets]
         by_target = np.argsort(targets, kind="stable")
-        order = by_target[np.argsort(edge_depths[by_target], kind="stable")]
-        for depth, edges in enumerate(np.split(order, np.cumsum(np.bincount(edge_depths)))[:-1]):
+        order = by_target[np.argsort(depths[by_target], kind="stable")]
+        for edges in np.split(order, np.cumsum(np.bincount(depths)))[1:-1]:
             ends = targets[edges]
             runs = np.flatnonzero(np.diff(ends, prepend=-1))
-            reached = ends[runs]
-            if depth:
-                before[reached] = before.take(reached - step, 0) + gains.take(reached - step, 0)
-            paths = before.take(origins[edges], 0) - before.take(ends, 0)
-            paths += log_probs.take(self._pieces[edges], 0)
-            gains[reached] = np.log(np.add.reduceat(np.exp(paths), runs))
-        return before, gains
+            paths = sums.take(sources[edges], 0) * weights.take(self._pieces[edges], 0)
+            sums[ends[runs]] = np.add.reduceat(paths, runs)
+        return sums

@@ -36,6 +36,7 @@ class PieceTrie:
                     edges.append(nodes[piece[: end - 1]] << 8 | piece[end - 1])
         self._edges = pd.Index(edges)
         self._pieces = np.array([pieces.get(prefix, -1) for prefix in nodes], np.int32)
+        self.lengths = np.bincount(list(pieces.values()), list(map(len, pieces)))
 
     def matches(
         self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray
