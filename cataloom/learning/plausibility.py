@@ -1,15 +1,21 @@
-"""Learning what plausible attributes look like, to hold back incoming records that are not."""
+"""Learning what plausible attributes look like, to hold back incoming records that are not.
+
+The same rules apply however little is stored. Where there are few values to go by, an estimate
+leans on a broader one instead.
+"""
+
+import itertools
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.attributes import CORE_ATTRS
-from cataloom.learning.moments import Moments, linear_combination, profile_moments
+from cataloom.learning.moments import WIDTH, Moments, precision_matrix, profile_moments
 from cataloom.operators.entities import core_profiles, join_attrs
 from cataloom.operators.records import settle_attrs
 from cataloom.operators.relational import lookup, without_copies
-from cataloom.sources.scratch import materialize_all, scratch_scope
+from cataloom.sources.scratch import materialize, materialize_all, scratch_scope
 from cataloom.sources.snapshots import Snapshot
 from cataloom.sources.tables import small_table
 
@@ -17,8 +23,12 @@ RANGES = "plausible_ranges"
 PROFILE_MODEL = "plausible_profile"
 VERDICTS = "record_verdicts"
 
-# Fewer stored values than this say too little about what is plausible.
-_MIN_SUPPORT = 30
+# The range of all values counts as so many values of each attribute.
+_POOLED_RANGE_WEIGHT = 10
+# A wide spread without correlations counts as so many profiles.
+_WIDE_PROFILE_WEIGHT = 2
+# A range reaches this many times the width of the central 80% beyond either end of that.
+_MARGIN = 2.5
 
 
 def flag_suspect_records(
@@ -27,42 +37,45 @@ def flag_suspect_records(
     attrs: DataFrame,
     out_dir: str,
     max_distance: float = 8.0,
+    min_spelling_share: float = 0.2,
 ) -> DataFrame:
     """Judge every incoming record against the stored catalogue, and publish model and verdicts.
 
     The result is `record_id, load_id, id, suspect, reason, attr, distance`. The reason is the first
     that applies, and `attr` names the attribute at fault where there is one:
 
-    * 'out_of_range': a value lies far outside that attribute's stored range;
+    * 'out_of_range': a value lies far outside that attribute's stored range, or has the wrong sign;
+    * 'rare_spelling': of the values stored under this name in any case and punctuation, less than
+      `min_spelling_share` spell it this way;
     * 'unknown_attr': no stored entity has a value under that name;
-    * 'unlikely_profile': the core values do not go together. Their Mahalanobis `distance` from the
-      stored profiles, which is in standard deviations, exceeds `max_distance`;
-    * 'no_attrs': the record would delete all the attributes of a stored entity.
+    * 'unlikely_profile': the core values that are present do not go together. Their Mahalanobis
+      `distance` from the stored profiles, which is in standard deviations, exceeds `max_distance`;
+    * 'no_attrs': the record would delete all the attributes of a stored entity;
+    * 'lost_attr': it would delete one of its core attributes.
     """
     spark = entity.sparkSession
     with scratch_scope(spark):
-        values = attrs.where("value IS NOT NULL")
         feed = without_copies(load_records, "record_id").drop("received_at", "name", "tags")
-        ranges, records = materialize_all(
-            fit_ranges(join_attrs(entity.select("id"), values)), settle_attrs(feed)
-        )
+        stored = join_attrs(entity.select("id"), attrs.where("value IS NOT NULL"))
+        values, records = materialize_all(stored, settle_attrs(feed))
+        ranges = materialize(fit_ranges(values))
         in_range = lookup(attrs, ranges, ["attr"]).where(~_is_out_of_range())
         moments = profile_moments(core_profiles(entity, in_range))
 
-        owners = values.select("entity_id", F.lit(True).alias("has_values")).distinct()
-        has_values = join_attrs(entity.select("id"), owners)
-        reason = F.coalesce(
-            F.col("fault.reason"),
-            F.when(F.col("distance") > max_distance, "unlikely_profile"),
-            F.when((F.size("attrs") == 0) & F.col("has_values"), "no_attrs"),
+        core_name = F.when(F.col("attr").isin(*CORE_ATTRS), F.col("attr"))
+        held = values.groupBy("id").agg(F.collect_set(core_name).alias("held"))
+        lost = F.array_min(F.array_except("held", F.map_keys("attrs")))
+        fault = F.coalesce(
+            "fault",
+            _fault(F.col("distance") > max_distance, "unlikely_profile"),
+            _fault((F.size("attrs") == 0) & F.col("held").isNotNull(), "no_attrs"),
+            _fault(lost.isNotNull(), "lost_attr", lost),
         )
         verdicts = (
-            lookup(records, has_values, ["id"], "left")
-            .join(_worst_faults(records, ranges), "record_id", "left")
-            .withColumn("distance", _profile_distance(F.col("attrs"), moments))
-            .withColumn("reason", reason)
-            .withColumn("suspect", F.col("reason").isNotNull())
-            .select("record_id", "load_id", "id", "suspect", "reason", "fault.attr", "distance")
+            lookup(_with_profile_distance(records, moments), held, ["id"], "left")
+            .join(_worst_faults(records, ranges, min_spelling_share), "record_id", "left")
+            .withColumns({"fault": fault, "suspect": fault.isNotNull()})
+            .select("record_id", "load_id", "id", "suspect", "fault.*", "distance")
         )
         profile_model = small_table(
             spark,
@@ -74,16 +87,27 @@ def flag_suspect_records(
 
 
 def fit_ranges(values: DataFrame) -> DataFrame:
-    """`attr, n, low, high`: the central 98% of the values, widened by its own width on each side.
+    """Per `attr`: its `n` values, their plausible range `low, high`, and its `spelling_share`.
 
-    The bounds are null for an attribute that has too few values.
+    The range is the central 80% of the values, drawn towards that of all attributes and then
+    widened. It crosses zero only if that centre does.
     """
-    low, high = (F.col("central")[end].cast("double") for end in (0, 1))
-    central = F.when(F.count("*") >= _MIN_SUPPORT, F.percentile_approx("value", [0.01, 0.99]))
-    return (
+    central = F.percentile_approx(F.col("value").cast("double"), [0.1, 0.9])
+    pooled = values.agg(central).scalar()
+    trust = F.col("n") / (F.col("n") + _POOLED_RANGE_WEIGHT)
+    low, high = (trust * F.col("own")[end] + (1 - trust) * F.col("pooled")[end] for end in (0, 1))
+    margin = _MARGIN * F.greatest(high - low, F.abs(high) / 4)
+    per_attr = (
         values.groupBy("attr")
-        .agg(F.count("*").alias("n"), central.alias("central"))
-        .select("attr", "n", (2 * low - high).alias("low"), (2 * high - low).alias("high"))
+        .agg(F.count("*").alias("n"), central.alias("own"))
+        .withColumn("folded", F.regexp_replace(F.lower("attr"), r"[^\p{L}\p{N}]", ""))
+    )
+    per_name = per_attr.groupBy("folded").agg(F.sum("n").alias("n_any_spelling"))
+    return (
+        lookup(per_attr.withColumn("pooled", pooled), per_name, ["folded"])
+        .withColumn("low", F.greatest(low - margin, F.when(low >= 0, 0.0)))
+        .withColumn("high", F.least(high + margin, F.when(high < 0, 0.0)))
+        .selectExpr("attr", "n", "low", "high", "n / n_any_spelling AS spelling_share")
     )
 
 
@@ -91,24 +115,50 @@ def _is_out_of_range() -> Column:
     return F.coalesce(~F.col("value").between(F.col("low"), F.col("high")), F.lit(False))
 
 
-def _worst_faults(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """`record_id, fault` for the records with an attribute that is out of range or unknown."""
+def _fault(applies: Column, reason: str, attr: Column | None = None) -> Column:
+    named = F.lit(attr).cast("string").alias("attr")
+    return F.when(applies, F.struct(F.lit(reason).alias("reason"), named))
+
+
+def _worst_faults(records: DataFrame, ranges: DataFrame, min_spelling_share: float) -> DataFrame:
+    """`record_id, fault` for the records with an attribute whose value or name is implausible."""
     entries = records.select("record_id", F.explode("attrs").alias("attr", "value"))
-    reason = F.when(_is_out_of_range(), "out_of_range").when(F.col("n").isNull(), "unknown_attr")
+    fault = F.coalesce(
+        _fault(_is_out_of_range(), "out_of_range", F.col("attr")),
+        _fault(F.col("spelling_share") < min_spelling_share, "rare_spelling", F.col("attr")),
+        _fault(F.col("n").isNull(), "unknown_attr", F.col("attr")),
+    )
     return (
         entries.join(ranges, "attr", "left")
-        .withColumn("reason", reason)
-        .where("reason IS NOT NULL")
+        .where(fault.isNotNull())
         .groupBy("record_id")
-        .agg(F.min(F.struct("reason", "attr")).alias("fault"))
+        .agg(F.min(fault).alias("fault"))
     )
 
 
-def _profile_distance(attrs: Column, moments: Moments) -> Column:
-    """Null for a record without a whole profile, or if too few profiles are stored."""
-    if moments.n < _MIN_SUPPORT:
-        return F.lit(None).cast("double")
-    variances, directions = np.linalg.eigh(moments.covariance)
-    whitening = (directions / np.sqrt(np.maximum(variances, 1.0))).T
-    offsets = [attrs[attr] - float(moments.mean[at]) for at, attr in enumerate(CORE_ATTRS)]
-    return F.sqrt(sum(linear_combination(row, offsets) ** 2 for row in whitening))
+def _with_profile_distance(records: DataFrame, moments: Moments) -> DataFrame:
+    """Add `distance`, under the marginal covariance of whichever core values a record has.
+
+    It is null for a record without any, and if no profile is stored.
+    """
+    wide = np.diag(np.square(moments.mean / 2) + np.diag(moments.covariance) + 1)
+    covariance = np.average([moments.covariance, wide], 0, [moments.n, _WIDE_PROFILE_WEIGHT])
+    marginals = []
+    for present in itertools.product([False, True], repeat=WIDTH):
+        if moments.n and any(present):
+            precision, block = np.zeros((WIDTH, WIDTH)), np.ix_(present, present)
+            precision[block] = precision_matrix(covariance[block])
+            marginals.append((present, precision.ravel().tolist()))
+    schema = "present array<boolean>, precision array<double>"
+    by_pattern = F.broadcast(small_table(records.sparkSession, marginals, schema))
+
+    core = [F.col("attrs")[attr] for attr in CORE_ATTRS]
+    offsets = [F.coalesce(core[at] - float(moments.mean[at]), F.lit(0.0)) for at in range(WIDTH)]
+    cells = enumerate(itertools.product(range(WIDTH), repeat=2))
+    squared = " + ".join(f"precision[{at}] * offsets[{i}] * offsets[{j}]" for at, (i, j) in cells)
+    return (
+        records.withColumn("present", F.array(*map(F.isnotnull, core)))
+        .withColumn("offsets", F.array(*offsets))
+        .join(by_pattern, "present", "left")
+        .select(*records.columns, F.sqrt(F.expr(squared)).alias("distance"))
+    )
