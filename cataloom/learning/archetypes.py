@@ -1,134 +1,152 @@
 """Archetypes: k-means clusters of the core profiles.
 
 MLlib's k-means draws its starting centres per partition and cannot be given any, so its result
-changes with the layout of the files. Here they come from bounded samples chosen by hashing ids, and
-Lloyd's passes then run as Spark aggregates over all profiles.
+changes with the layout of the files. Here they are drawn by k-means++ from hashes of the ids.
+Several runs are seeded, refined and scored side by side, and every step is an aggregate over all
+profiles. Only the centres come back from it.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.attributes import CORE_COLUMNS
 from cataloom.functions.general import hashed_fraction
-from cataloom.learning.moments import WIDTH, mean_profile
+from cataloom.learning.moments import WIDTH
 from cataloom.operators.arrays import as_matrix
 from cataloom.operators.entities import core_profiles
-from cataloom.operators.relational import with_costly_column
 from cataloom.sources.scratch import materialize
 from cataloom.sources.snapshots import publish_table
 from cataloom.sources.tables import small_table
 
 ARCHETYPES = "archetypes"
 
-_SAMPLE_ROWS = 1_000
-_RESTARTS = 8
-_MAX_PASSES = 20
-# Lloyd's passes stop once moving the centres would lower the cost by less than this share.
-_TOLERANCE = 0.002
+_PROFILE = ", ".join(f"{column} double" for column in CORE_COLUMNS)
 
 
-def cluster_archetypes(entity: DataFrame, attrs: DataFrame, out_dir: str, k: int = 8) -> DataFrame:
-    """`id, cluster, distance` for each entity with a profile.
+@dataclass(frozen=True)
+class _Grouping:
+    """All profiles grouped by their nearest centre: the groups' sizes and means, and the cost."""
 
-    The distance is to the cluster's mean. The clusters' sizes and means are published in `out_dir`.
-    """
-    profiles = materialize(core_profiles(entity.select("id"), attrs))
-    centres = _starting_centres(profiles, k)
-    sizes, means, cost = _lloyd_pass(profiles, centres)
-    for _ in range(_MAX_PASSES):
-        if sizes @ np.square(means - centres).sum(axis=1) <= _TOLERANCE * cost:
-            break
-        after = _lloyd_pass(profiles, means)
-        if np.count_nonzero(after[0]) < np.count_nonzero(sizes):
-            break
-        centres, (sizes, means, cost) = means, after
+    centres: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    cost: float
 
-    schema = ", ".join(["cluster int", "n_entities bigint", *(f"{c} double" for c in CORE_COLUMNS)])
-    rows = [(cluster, sizes[cluster], *means[cluster]) for cluster in np.flatnonzero(sizes)]
-    publish_table(small_table(entity.sparkSession, rows, schema).coalesce(1), out_dir, ARCHETYPES)
-    own_mean = [F.lit(of_clusters.tolist())[F.col("cluster")] for of_clusters in means.T]
-    distance = F.sqrt(sum((F.col(c) - own_mean[at]) ** 2 for at, c in enumerate(CORE_COLUMNS)))
-    return _assigned(profiles, centres).select("id", "cluster", distance.alias("distance"))
+    @property
+    def gain(self) -> float:
+        """By how much moving each centre to its group's mean lowers the cost."""
+        return self.sizes @ np.square(self.means - self.centres).sum(axis=1)
 
 
-def _squared_distances(centres: np.ndarray) -> str:
-    """SQL for the array of a profile's squared distances to all centres."""
-
-    def to(centre: np.ndarray) -> str:
-        gaps = [f"{column} - {float(centre[at])!r}D" for at, column in enumerate(CORE_COLUMNS)]
-        return " + ".join(f"pow({gap}, 2)" for gap in gaps)
+def cluster_archetypes(
+    entity: DataFrame,
+    attrs: DataFrame,
+    out_dir: str,
+    k: int = 8,
+    n_runs: int = 12,
+    tolerance: float = 0.001,
+) -> DataFrame:
+    """`id, cluster, distance` for each entity with a profile.
 
-    return f"array({', '.join(map(to, centres))})"
+    The distance is to the cluster's mean. The clusters' sizes and means are published in `out_dir`.
 
+    Args:
+        n_runs: runs from different seeds, of which the one with the least cost is kept.
+        tolerance: a run has converged once moving its centres would gain less than this share.
+    """
+    profiles = materialize(core_profiles(entity.select("id"), attrs))
+    runs = _refine(profiles, _seed(profiles, k, n_runs), tolerance)
+    # Rounding keeps the order in which costs were added up from deciding between equal runs.
+    best = min(runs, key=lambda run: np.float32(run.cost - run.gain), default=None)
 
-def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the nearest centre as `cluster`, and the squared distance to it as `cost`."""
-    return (
-        with_costly_column(profiles, "distances", F.expr(_squared_distances(centres)))
-        .withColumn("cost", F.array_min("distances"))
-        .withColumn("cluster", (F.array_position("distances", F.col("cost")) - 1).cast("int"))
-    )
+    clusters = [(at, size, *best.means[at]) for at, size in enumerate(best.sizes)] if best else []
+    table = small_table(entity.sparkSession, clusters, f"cluster int, n_entities bigint, {_PROFILE}")
+    publish_table(table.coalesce(1), out_dir, ARCHETYPES)
 
+    def assign(batch: pa.RecordBatch, points: np.ndarray) -> Iterator[dict]:
+        cluster = _squared_distances(points, best.centres).argmin(axis=0).astype(np.int32)
+        distance = np.linalg.norm(points - best.means[cluster], axis=1)
+        yield {"id": batch["id"], "cluster": cluster, "distance": distance}
 
-def _lloyd_pass(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """The size and mean of each centre's cluster, and the total cost."""
-    sizes, means, total_cost = np.zeros(len(centres), int), centres.copy(), 0.0
-    by_cluster = _assigned(profiles, centres).groupBy("cluster")
-    clusters = by_cluster.agg(F.count("*"), mean_profile(), F.sum("cost"))
-    for cluster, size, mean, cost in sorted(clusters.collect()):
-        sizes[cluster], means[cluster] = size, mean
-        total_cost += cost
-    return sizes, means, total_cost
+    return _per_batch(profiles, assign, "id bigint, cluster int, distance double")
 
 
-def _starting_centres(profiles: DataFrame, k: int) -> np.ndarray:
-    """Cluster a weighted sample that favours the profiles which the centres so far fit worst.
+def _seed(profiles: DataFrame, k: int, n_runs: int) -> dict[int, np.ndarray]:
+    """Up to `k` distinct profiles per run, each drawn in proportion to its cost so far.
 
-    Each draw has about `2 * _SAMPLE_ROWS` rows at most, and still finds a lone outlier (Bachem,
-    Lucic and Krause, "Scalable k-means clustering via lightweight coresets", 2018).
+    A draw is a race: every profile has an exponential waiting time, and the shortest wins.
     """
-    centres = np.zeros((1, WIDTH))
-    points, weights = np.empty((0, WIDTH)), np.empty(0)
-    for draw in range(k + 1):
-        if draw >= 2 and len(centres) == k:
-            break
-        sizes, _, cost = _lloyd_pass(profiles, centres)
-        if cost == 0:
+    centres: dict[int, np.ndarray] = {}
+
+    def race(batch: pa.RecordBatch, points: np.ndarray) -> Iterator[dict]:
+        for run, luck in enumerate(batch["luck"].flatten().to_numpy().reshape(-1, n_runs).T):
+            costs = _squared_distances(points, centres[run]).min(axis=0) if centres else 1
+            speeds = costs / -np.log(luck)
+            fastest = speeds.argmax()
+            yield {"run": [run], "speed": [speeds[fastest]], "profile": [points[fastest]]}
+
+    for draw in range(k):
+        luck = F.array(*(hashed_fraction(F.col("id"), draw * n_runs + run) for run in range(n_runs)))
+        schema = "run bigint, speed double, profile array<double>"
+        heats = _per_batch(profiles.withColumn("luck", luck), race, schema).where("speed > 0")
+        winners = heats.groupBy("run").agg(F.max(F.struct("speed", "profile"))["profile"]).collect()
+        if not winners:
             break
-        chance = F.least(F.lit(1.0), _SAMPLE_ROWS * (F.col("cost") / cost + 1 / int(sizes.sum())))
-        luck = hashed_fraction(F.col("id"), seed=draw)
-        sample = _assigned(profiles, centres).where(luck < chance).withColumn("weight", 1 / chance)
-        drawn = sample.select("id", *CORE_COLUMNS, "weight").toArrow().sort_by("id")
-        points = np.vstack([points, as_matrix(drawn, CORE_COLUMNS)])
-        weights = np.append(weights, drawn["weight"].to_numpy())
-        trials = [_cluster_sample(points, weights, k, seed) for seed in range(_RESTARTS)]
-        _, centres = min(trials, key=lambda trial: trial[0])
+        centres = {run: np.array([*centres.get(run, ()), drawn]) for run, drawn in sorted(winners)}
     return centres
 
 
-def _cluster_sample(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: int
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of weighted k-means++. Every centre is the nearest one to some point."""
-    rng = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum(np.square(points[:, at] - centres[:, [at]]) for at in range(WIDTH))
-
-    centres = points[[rng.choice(len(points), p=weights / weights.sum())]]
-    while len(centres) < k and (costs := weights * distances(centres).min(axis=0)).any():
-        options = points[rng.choice(len(points), size=4, p=costs / costs.sum())]
-        cost_with = np.minimum(costs, weights * distances(options)).sum(axis=1)
-        centres = np.vstack([centres, options[cost_with.argmin()]])
-
-    best = (np.inf, centres)
-    for _ in range(2 * _MAX_PASSES):
-        apart = distances(centres)
-        membership = (apart.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-        cost = weights @ apart.min(axis=0)
-        if not membership.any(axis=1).all() or cost >= best[0] * (1 - _TOLERANCE / 4):
-            break
-        best = (cost, centres)
-        centres = membership @ points / membership.sum(axis=1, keepdims=True)
-    return best
+def _refine(profiles: DataFrame, seeds: dict[int, np.ndarray], tolerance: float) -> list[_Grouping]:
+    """Lloyd's passes until every run has converged, or could go on only by losing a cluster."""
+    runs: dict[int, _Grouping] = {}
+    moving = seeds
+    while moving:
+        improved = {
+            run: found
+            for run, found in _group(profiles, moving).items()
+            if found.sizes.all() and (run not in runs or found.cost < runs[run].cost)
+        }
+        runs |= improved
+        moving = {run: of.means for run, of in improved.items() if of.gain > tolerance * of.cost}
+    return list(runs.values())
+
+
+def _group(profiles: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, _Grouping]:
+    def add_up(_: pa.RecordBatch, points: np.ndarray) -> Iterator[dict]:
+        for run, own in centres.items():
+            distances = _squared_distances(points, own)
+            nearest = distances.argmin(axis=0)
+            terms = zip(("n", "cost", *CORE_COLUMNS), (None, distances.min(axis=0), *points.T))
+            sums = {name: np.bincount(nearest, term, len(own)) for name, term in terms}
+            yield {"run": [run] * len(own), "cluster": np.arange(len(own)), **sums}
+
+    schema = f"run bigint, cluster bigint, n bigint, cost double, {_PROFILE}"
+    totals = _per_batch(profiles, add_up, schema).groupBy("run", "cluster")
+    rows = np.array(sorted(totals.sum("n", "cost", *CORE_COLUMNS).collect()))
+    groupings = {}
+    for run, own in centres.items():
+        _, _, sizes, costs, *sums = rows[rows[:, 0] == run].T
+        means = (sums / np.maximum(sizes, 1)).T
+        groupings[run] = _Grouping(own, sizes.astype(int), means, costs.sum())
+    return groupings
+
+
+def _per_batch(
+    profiles: DataFrame, compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[dict]], schema: str
+) -> DataFrame:
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = as_matrix(batch, CORE_COLUMNS).astype(float)
+            yield from map(pa.record_batch, compute(batch, points))
+
+    return profiles.mapInArrow(over_batches, schema)
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre and one column per point."""
+    return sum(np.square(points[:, at] - centres[:, [at]]) for at in range(WIDTH))

@@ -93,6 +93,15 @@ def test_archetypes_do_not_depend_on_partitioning(spark, medium_dir, spread_out)
     assert grouping(1) == grouping(13)
 
 
+def test_archetypes_converge_however_many_passes_that_takes(spark, root):
+    on_a_line = np.outer(np.arange(300) ** 2, np.eye(6)[0])
+    catalogue = profile_tables(spark, on_a_line)
+    found = archetypes.cluster_archetypes(*catalogue, root, n_runs=1, tolerance=0).sort("id")
+    means = Snapshot.open(spark, root).read(archetypes.ARCHETYPES).toPandas()["hp"].to_numpy()
+    to_nearest_mean = np.abs(on_a_line[:, :1] - means).min(axis=1)
+    assert np.allclose(found.toPandas()["distance"], to_nearest_mean)
+
+
 @pytest.mark.parametrize("n_distinct", [1, 3, 8])
 def test_lone_profiles_next_to_a_crowd_get_their_own_archetypes(spark, root, n_distinct):
     lone = [[100**power, 0, 0, 0, 0, 0] for power in range(n_distinct - 1)]
@@ -205,6 +214,35 @@ def test_implausible_records_are_held_and_fresh_ordinary_ones_pass(spark, root):
     ]
 
 
+@pytest.mark.parametrize("n_stored", [3, 29, 30, 1000])
+def test_the_same_faults_are_held_however_little_is_stored(spark, root, n_stored):
+    entity, attrs = profile_tables(spark, correlated_profiles(np.random.default_rng(1), n_stored))
+    usual = dict.fromkeys(CORE_ATTRS, 70)
+    # The corrupted values and names are made up for the test.
+    stray = table(spark, "entity_attr", [(0, "luck", 60), (0, "HP", 70)][: 1 + (n_stored > 3)])
+    cases = [
+        (1, usual, None),
+        (1, usual | {"luck": 90}, None),
+        (1, usual | {"luck": 10**6}, "out_of_range"),
+        *((1, usual | {"hp": hp}, "out_of_range") for hp in (10**12, 700, -20)),
+        (1, {"hp": 70}, "lost_attr"),
+        (5000, usual | {"hp": None, "HP": 70}, "rare_spelling" if n_stored > 3 else "unknown_attr"),
+    ]
+    feed = [record(number, 1, id_, **values) for number, (id_, values, _) in enumerate(cases)]
+    verdicts = plausibility.flag_suspect_records(
+        table(spark, "load_records", feed), entity, attrs.union(stray), root
+    )
+    expected = {number: reason for number, (_, _, reason) in enumerate(cases)}
+    assert dict(verdicts.select("record_id", "reason").collect()) == expected
+
+
+def test_a_partial_profile_is_judged_on_the_values_that_it_has(spark, root):
+    stored = profile_tables(spark, correlated_profiles(np.random.default_rng(2), 1000))
+    feed = [record(0, 1, 5000, hp=120, speed=115), record(1, 1, 5000, hp=120, speed=25)]
+    verdicts = plausibility.flag_suspect_records(table(spark, "load_records", feed), *stored, root)
+    assert [row.reason for row in verdicts.sort("record_id").collect()] == [None, "unlikely_profile"]
+
+
 def test_every_record_gets_one_verdict(spark, data_dir):
     verdicts = modelling.flag_suspect_records(spark, data_dir).toPandas()
     feed = pd.read_parquet(f"{data_dir}/load_records.parquet")
