@@ -7,7 +7,9 @@ Space is cut into cells of similar size, and Spark does the search in three shuf
 2. Each row visits the other cells within that reach, and finds whoever there is closer.
 3. The finds are grouped by row, and the nearest stay.
 
-No row is compared with more than its surroundings, so the work grows in step with the rows.
+No row is compared with more than its surroundings, so the work grows in step with the rows. A cell
+that turns out too large is cut into parts by a range partitioning, and the visitors of a part come
+in groups, so no task holds more than a few times `cell_rows` rows.
 """
 
 import math
@@ -21,12 +23,11 @@ from pyspark.sql import functions as F
 
 from cataloom.functions.general import hashed_fraction
 from cataloom.operators.arrays import as_lists, as_matrix, positions_by_label
+from cataloom.operators.relational import count_by, lookup
 from cataloom.sources.scratch import materialize
 
 _MIN_CELL_ROWS = 1024
 _SAMPLE_PER_CELL = 32
-# Bounds the sample that places the cuts at about 32 * 2**16 rows. Beyond that the cells grow.
-_MAX_DEPTH = 16
 # A task cuts its cell into boxes of this many rows or more, and searches for so many rows at once.
 _BOX_ROWS = 128
 _SEEKERS_AT_ONCE = 16_384
@@ -35,15 +36,18 @@ _FOUND = "found array<struct<neighbor_id: bigint, squared: double>>"
 
 
 def nearest_neighbors(
-    df: DataFrame, axes: Sequence[str], k: int, cell_rows: int = 32_768
+    df: DataFrame, axes: Sequence[str], k: int, cell_rows: int = 32_768, sample_rows: int = 1 << 19
 ) -> DataFrame:
     """For each `id`, its `k` nearest others: `id, place, neighbor_id, distance`.
 
     Distances are Euclidean. Of several others that tie for the last place, any may be chosen. Any
     number of rows may share one point: they are spread over many cells, and never leave their own.
+
+    Up to about `sample_rows` rows place the first cuts. That affects neither the result nor the
+    size of a task.
     """
     rows = materialize(df.select("id", *axes))
-    cells = _cut_into_cells(rows, axes, cell_rows)
+    cells = _cut_into_cells(rows, axes, cell_rows, sample_rows)
     row_schema = ", ".join(f"`{name}` {dtype}" for name, dtype in rows.dtypes) + ", cell bigint"
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,17 +66,28 @@ def nearest_neighbors(
         found, _ = _search(_Points.of(visitors, axes), _Points.of(hosts, axes), reach, k)
         return pa.table({"id": visitors["id"], "found": found})
 
+    searched = f"{row_schema}, part int, {_FOUND}, reach double, visits array<bigint>"
     at_home = materialize(
-        rows.mapInArrow(place, row_schema)
-        .groupBy("cell")
-        .applyInArrow(search_at_home, f"{row_schema}, {_FOUND}, reach double, visits array<bigint>")
+        _in_parts(rows.mapInArrow(place, row_schema), axes, cell_rows)
+        .groupBy("cell", "part")
+        .applyInArrow(search_at_home, searched)
+    )
+    visits = materialize(_visits(at_home, axes))
+    n_groups = F.ceil(F.count("*") / cell_rows).alias("n_groups")
+    demand = visits.groupBy("cell", "part").agg(n_groups)
+    own_group = F.pmod(F.xxhash64("id"), F.col("n_groups"))
+    every_group = F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1))
+    visitors, hosts = (
+        lookup(side, demand, ["cell", "part"]).select(
+            # The aliases keep the two sides' columns apart, although they come from one table.
+            *(F.col(name).alias(name) for name in visits.columns),
+            group.alias("group"),
+        )
+        for side, group in ((visits, own_group), (at_home, every_group))
     )
-    visitors = at_home.select("id", *axes, "reach", F.explode("visits").alias("cell"))
-    # The aliases keep the two sides' columns apart, although they come from one table.
-    hosts = at_home.select(*(F.col(name).alias(name) for name in ("id", *axes, "cell")))
     abroad = (
-        visitors.groupBy("cell")
-        .cogroup(hosts.groupBy("cell"))
+        visitors.groupBy("cell", "part", "group")
+        .cogroup(hosts.groupBy("cell", "part", "group"))
         .applyInArrow(search_as_visitor, f"id bigint, {_FOUND}")
     )
     nearest_first = Window.partitionBy("id").orderBy("distance", "neighbor_id")
@@ -161,12 +176,43 @@ class _Boxes:
         return rows[foreign], box[foreign]
 
 
-def _cut_into_cells(rows: DataFrame, axes: Sequence[str], cell_rows: int) -> _Boxes:
+def _in_parts(placed: DataFrame, axes: Sequence[str], cell_rows: int) -> DataFrame:
+    """Add `part`: 0, or in a cell of over twice `cell_rows`, a range of about that many rows."""
+    oversized = count_by(placed, ["cell"]).where(F.col("n") > 2 * cell_rows)
+    whole = placed.withColumn("part", F.lit(0))
+    if not (n_rows := oversized.agg(F.sum("n")).first()[0]):
+        return whole
+    ranges = (
+        lookup(placed, oversized, ["cell"], "left_semi")
+        .repartitionByRange(math.ceil(n_rows / cell_rows), "cell", *axes, "id")
+        .withColumn("part", F.spark_partition_id())
+    )
+    return lookup(whole, oversized, ["cell"], "left_anti").unionByName(materialize(ranges))
+
+
+def _visits(at_home: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Each row with every `cell, part` but its own whose bounding box is within its `reach`."""
+    spans = (F.array(F.min(axis), F.max(axis)).cast("array<double>") for axis in axes)
+    parts = at_home.groupBy("cell", "part").agg(F.array(*spans).alias("box"))
+    gaps = (
+        F.greatest(F.col("box")[at][0] - F.col(axis), F.col(axis) - F.col("box")[at][1], F.lit(0.0))
+        for at, axis in enumerate(axes)
+    )
+    home = F.struct("cell", "part")
+    near_cells = F.explode(F.array_append("visits", F.col("cell"))).alias("cell")
+    return (
+        lookup(at_home.select("id", *axes, "reach", home.alias("home"), near_cells), parts, ["cell"])
+        .where((home != F.col("home")) & (sum(gap * gap for gap in gaps) < F.col("reach")))
+        .drop("home", "box")
+    )
+
+
+def _cut_into_cells(rows: DataFrame, axes: Sequence[str], cell_rows: int, sample_rows: int) -> _Boxes:
     """A bounded sample places the cuts. They decide how even the work is, never the result."""
     n_rows = rows.count()
     rows_per_core = n_rows / rows.sparkSession.sparkContext.defaultParallelism
     n_cells = n_rows / min(cell_rows, max(rows_per_core, _MIN_CELL_ROWS))
-    depth = min(math.ceil(math.log2(max(n_cells, 1))), _MAX_DEPTH)
+    depth = min(math.ceil(math.log2(max(n_cells, 1))), _halvings(sample_rows // _SAMPLE_PER_CELL))
     share = (_SAMPLE_PER_CELL << depth) / max(n_rows, 1)
     sample = _Points.of(rows.where(hashed_fraction(F.col("id")) < share).toArrow(), axes)
     return _Boxes.around(sample, min(depth, _halvings(len(sample))))

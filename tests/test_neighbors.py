@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from cataloom.functions.attributes import CORE_COLUMNS
+from cataloom.operators import neighbors
 from cataloom.operators.entities import core_profiles
 from cataloom.operators.neighbors import nearest_neighbors
 from cataloom.queries.modelling import similar_entities
@@ -57,6 +58,23 @@ def test_ties_on_every_cut_and_clusters_far_apart(spark, spread_out):
     assert checked_recall(found, profiles) == 1
 
 
+@pytest.mark.parametrize("sample_rows", [64, 100_000])
+def test_no_task_holds_many_rows_however_few_place_the_cuts(spark, monkeypatch, sample_rows):
+    search = neighbors._search
+
+    def bounded_search(seekers, hosts, reach, k):
+        if max(len(seekers), len(hosts)) > 2 * 200:
+            raise MemoryError(f"{len(seekers)} seekers and {len(hosts)} hosts")
+        return search(seekers, hosts, reach, k)
+
+    monkeypatch.setattr(neighbors, "_search", bounded_search)
+    points = np.random.default_rng(3).normal(60, 25, (3000, 6)).round()
+    points[::3] = 60
+    profiles = core_profiles(*profile_tables(spark, points))
+    found = nearest_neighbors(profiles, CORE_COLUMNS, K, cell_rows=200, sample_rows=sample_rows)
+    assert checked_recall(found, profiles) == 1
+
+
 def test_cells_with_fewer_rows_than_neighbours(spark):
     points = np.random.default_rng(2).integers(-50, 50, (40, 6))
     profiles = core_profiles(*profile_tables(spark, points))
