@@ -75,14 +75,9 @@ def stale_keys(attrs: DataFrame, records: DataFrame, *carried: str) -> DataFrame
 
     There must be one record per id. A record without attributes makes all its stored keys stale.
     """
-    incoming = records.select(
-        *carried, F.col("id").alias("entity_id"), F.map_keys("attrs").alias("kept")
-    )
-    return (
-        lookup(attrs, incoming, ["entity_id"])
-        .where(~F.array_contains("kept", F.col("attr")))
-        .select(*carried, *ATTR_KEY)
-    )
+    owners = records.select(*carried, F.col("id").alias("entity_id"))
+    stored = lookup(attrs, owners, ["entity_id"])
+    return stored.join(unpivot_attrs(records), ATTR_KEY, "left_anti").select(*carried, *ATTR_KEY)
 
 
 def compare_attrs(records: DataFrame, attrs: DataFrame) -> DataFrame:
@@ -90,16 +85,16 @@ def compare_attrs(records: DataFrame, attrs: DataFrame) -> DataFrame:
 
     The columns are `n_added`, `n_removed` and `n_updated`. A stored null differs from any value.
     """
-    incoming = F.try_element_at("attrs", F.col("attr"))
+    incoming = unpivot_attrs(records).withColumnRenamed("value", "incoming")
+    updated = F.col("incoming").isNotNull() & ~F.col("incoming").eqNullSafe(F.col("value"))
     stored = (
-        lookup(attrs.withColumnRenamed("entity_id", "id"), records.select("id", "attrs"), ["id"])
-        .groupBy("id")
+        lookup(attrs, owner_ids(records), ["entity_id"], "left_semi")
+        .join(incoming, ATTR_KEY, "left")
+        .groupBy(F.col("entity_id").alias("id"))
         .agg(
-            F.count(incoming).alias("n_shared"),
-            F.count_if(incoming.isNull()).alias("n_removed"),
-            F.count_if(incoming.isNotNull() & ~incoming.eqNullSafe(F.col("value"))).alias(
-                "n_updated"
-            ),
+            F.count("incoming").alias("n_shared"),
+            F.count_if(F.col("incoming").isNull()).alias("n_removed"),
+            F.count_if(updated).alias("n_updated"),
         )
     )
     return (

@@ -2,10 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_MAX_LISTED_KEYS = 200
+# Parquet checks a list of up to this many values one by one, and a longer one only by its range.
+_KEYS_PER_LIST = 10
+
 
 def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
     """All rows of one or more frames, by column name. Missing columns, if allowed, are null."""
@@ -93,6 +98,32 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(*sides, ["_hash", *keys.columns], "left_semi").drop("_hash")
 
 
+def among(keys: DataFrame) -> Column:
+    """A filter that passes all rows `matching` the non-null `keys`, and that reaches the scan.
+
+    Parquet then skips the files and pages of a table that is sorted by those columns. A column
+    with few distinct values is filtered by their list, and any other by its range.
+    """
+
+    def may_match(column: str) -> Column:
+        values = keys.select(column).dropna()
+        few = [value for (value,) in values.distinct().take(_MAX_LISTED_KEYS + 1)]
+        if len(few) > _MAX_LISTED_KEYS:
+            return F.col(column).between(*values.agg(F.min(column), F.max(column)).first())
+        lists = (few[at : at + _KEYS_PER_LIST] for at in range(0, len(few), _KEYS_PER_LIST))
+        return reduce(or_, map(F.col(column).isin, lists), F.lit(False))
+
+    return reduce(and_, map(may_match, keys.columns))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """`df` behind one evenly spread shuffle, which every branch of a query that uses it then reads.
+
+    Partitioning by all columns keeps the optimizer from pruning the branches into different plans.
+    """
+    return df.repartition(*df.columns)
+
+
 def upsert(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `incoming` rows, and the `current` rows whose key is not among them."""
     kept = current.join(incoming, list(key), "left_anti")

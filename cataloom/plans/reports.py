@@ -18,6 +18,7 @@ from cataloom.operators.entities import (
 )
 from cataloom.operators.ranking import rank_within
 from cataloom.operators.relational import (
+    computed_once,
     count_by,
     sort_by_count,
     sort_by_group_rank,
@@ -45,12 +46,12 @@ def count_by_tag(entity: DataFrame, sep: str = SEPARATOR) -> DataFrame:
 
 def rank_in_combination(entity: DataFrame, attrs: DataFrame) -> DataFrame:
     """Entities ranked by attribute total among those with the same raw `tags`."""
-    return _ranked_by_combination(total_per_entity(entity, attrs))
+    return _ranked_by_combination(computed_once(total_per_entity(entity, attrs)))
 
 
 def rank_in_tag(entity: DataFrame, attrs: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     """Entities ranked by attribute total in each single tag. A tag given twice ranks twice."""
-    return _ranked_by_tag(total_per_entity(entity, attrs), sep)
+    return _ranked_by_tag(computed_once(total_per_entity(entity, attrs)), sep)
 
 
 def classify_dominant(
