@@ -1,12 +1,16 @@
 """Transports: ways to turn a table of urls into a table of answers."""
 
+import http.client
+import threading
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import urlsplit
+from urllib.parse import SplitResult, urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,11 +18,14 @@ from pyspark.sql import functions as F
 
 from cataloom.operators.documents import FETCH_ORDER, latest_for
 
-ANSWER_SCHEMA = "url string, status int, body string, error string"
+ANSWER_SCHEMA = "url string, status int, body string, error string, elapsed_ms int"
 
 _ARROW_ANSWER = pa.schema(
-    {"url": pa.string(), "status": pa.int32(), "body": pa.string(), "error": pa.string()}
+    {"url": "string", "status": "int32", "body": "string", "error": "string", "elapsed_ms": "int32"}
 )
+_HEADERS = {"Accept": "application/json", "User-Agent": "cataloom"}
+_REDIRECTS = (301, 302, 303, 307, 308)
+_MAX_REDIRECTS = 10
 # Bodies can be large, so a task holds the answers to only this many urls per thread.
 _URLS_PER_THREAD = 16
 
@@ -34,16 +41,61 @@ def http_get(url: str, timeout: float = 30) -> tuple[int, str]:
     """The status and text of a GET. Links come from remote documents, so only HTTP is followed."""
     if urlsplit(url).scheme not in ("http", "https"):
         raise ValueError("not an http or https url")
-    request = urllib.request.Request(
-        url, headers={"Accept": "application/json", "User-Agent": "cataloom"}
-    )
+    request = urllib.request.Request(url, headers=_HEADERS)
     try:
         answer = urllib.request.urlopen(request, timeout=timeout)
     except urllib.error.HTTPError as bad_status:
         answer = bad_status
     with answer:
-        charset = answer.headers.get_content_charset() or "utf-8"
-        return answer.status, answer.read().decode(charset, "replace")
+        return answer.status, _text_of(answer)
+
+
+class HttpClient:
+    """`http_get` over one connection per thread, which stays open while the host is the same."""
+
+    def __init__(self, timeout: float = 30) -> None:
+        self._timeout = timeout
+        self._direct_schemes = {"http", "https"} - set(urllib.request.getproxies())
+        self._by_thread: dict[int, tuple[tuple[str, str], http.client.HTTPConnection]] = {}
+
+    def get(self, url: str) -> tuple[int, str]:
+        """The status and text behind `url`, after any redirects."""
+        for _ in range(_MAX_REDIRECTS):
+            parts = urlsplit(url)
+            if parts.scheme not in self._direct_schemes:
+                return http_get(url, self._timeout)
+            try:
+                status, location, text = self._exchange(parts)
+            except ConnectionError:
+                # A server may close an idle connection at any time.
+                status, location, text = self._exchange(parts)
+            if status not in _REDIRECTS or not location:
+                return status, text
+            url = urljoin(url, location)
+        raise http.client.HTTPException("too many redirects")
+
+    def close(self) -> None:
+        """Close all connections."""
+        for _, connection in self._by_thread.values():
+            connection.close()
+
+    def _exchange(self, url: SplitResult) -> tuple[int, str | None, str]:
+        origin, connection = self._by_thread.get(threading.get_ident(), (None, None))
+        if origin != url[:2]:
+            if connection:
+                connection.close()
+            secure = url.scheme == "https"
+            connect = http.client.HTTPSConnection if secure else http.client.HTTPConnection
+            connection = connect(url.netloc, timeout=self._timeout)
+            self._by_thread[threading.get_ident()] = url[:2], connection
+        try:
+            target = (url.path or "/") + (url.query and f"?{url.query}")
+            connection.request("GET", target, headers=_HEADERS)
+            answer = connection.getresponse()
+            return answer.status, answer.headers.get("Location"), _text_of(answer)
+        except Exception:
+            connection.close()
+            raise
 
 
 @dataclass(frozen=True)
@@ -52,33 +104,28 @@ class HttpTransport:
 
     Attributes:
         get: fetches one url, and is the place for credentials or retries. What it raises becomes
-            that url's `error`.
+            that url's `error`. By default each task has an `HttpClient`.
         threads_per_task: requests that one task keeps under way.
     """
 
-    get: Callable[[str], tuple[int, str | None]] = http_get
+    get: Callable[[str], tuple[int, str | None]] | None = None
     threads_per_task: int = 8
 
     def __call__(self, urls: DataFrame, max_parallel: int) -> DataFrame:
         get, n_threads = self.get, min(self.threads_per_task, max_parallel)
 
-        def answer(url: str) -> dict:
-            try:
-                status, body = get(url)
-            except Exception as error:
-                return {"url": url, "error": f"{type(error).__name__}: {error}"}
-            return {"url": url, "status": status, "body": body}
-
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chunk = n_threads * _URLS_PER_THREAD
-            with ThreadPoolExecutor(n_threads) as pool:
+            with closing(HttpClient()) as client, ThreadPoolExecutor(n_threads) as pool:
                 for batch in batches:
                     for start in range(0, len(batch), chunk):
-                        answers = pool.map(answer, batch["url"][start : start + chunk].to_pylist())
+                        wanted = batch["url"][start : start + chunk].to_pylist()
+                        answers = pool.map(lambda url: _answer(get or client.get, url), wanted)
                         yield pa.RecordBatch.from_pylist(list(answers), _ARROW_ANSWER)
 
-        n_tasks = max_parallel // n_threads
-        return urls.select("url").repartition(n_tasks, "url").mapInArrow(fetch, ANSWER_SCHEMA)
+        # Sorting brings a host's urls together, so that its connections are used again.
+        dealt = urls.select("url").repartition(max_parallel // n_threads, "url")
+        return dealt.sortWithinPartitions("url").mapInArrow(fetch, ANSWER_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -91,7 +138,21 @@ class ReplayTransport:
     responses: DataFrame
 
     def __call__(self, urls: DataFrame, max_parallel: int) -> DataFrame:
-        log = self.responses.select("url", *FETCH_ORDER, "status", "body", "error")
+        log = self.responses.select("url", *FETCH_ORDER, "status", "body", "error", "elapsed_ms")
         error = F.when(F.col("response_id").isNull(), "no response").otherwise(F.col("error"))
         answers = urls.join(latest_for(urls, log), "url", "left")
-        return answers.select("url", "status", "body", error.alias("error"))
+        return answers.select("url", "status", "body", error.alias("error"), "elapsed_ms")
+
+
+def _answer(get: Callable[[str], tuple[int, str | None]], url: str) -> dict:
+    start = time.monotonic()
+    try:
+        status, body = get(url)
+        outcome = {"status": status, "body": body}
+    except Exception as error:
+        outcome = {"error": f"{type(error).__name__}: {error}"}
+    return {"url": url, "elapsed_ms": round(1000 * (time.monotonic() - start)), **outcome}
+
+
+def _text_of(answer: http.client.HTTPResponse) -> str:
+    return answer.read().decode(answer.headers.get_content_charset() or "utf-8", "replace")
