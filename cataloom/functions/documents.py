@@ -1,5 +1,7 @@
 """Expressions that judge a response and read the JSON document in its body."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# The keys before and after a body in its envelope. No body can know them.
+_SEALS = [uuid.uuid4().hex[:12] for _ in range(2)]
 
 
 def failure() -> Column:
@@ -30,17 +34,20 @@ def decode_object(body: Column, ddl: str) -> Column:
     """Read `body` as the struct or map type `ddl`; null unless it is exactly one such object.
 
     `from_json` stops at the end of the first value and ignores whatever follows. The body is
-    therefore put in an envelope, which parses through to its end mark only if nothing does.
+    therefore put in an envelope between two seals. If it closes the envelope or adds to it, other
+    keys than just those two are read.
     """
+    opening, closing = _SEALS
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), body, F.lit('],"end":true}')),
-        f"struct<values: array<{ddl}>, end: boolean, corrupt: string>",
+        F.concat(F.lit(f'{{"sealed":{{"{opening}":['), body, F.lit(f'],"{closing}":null}}}}')),
+        f"struct<sealed: map<string, array<{ddl}>>, corrupt: string>",
         _STRICT_JSON,
     )
 
     def only_value(parsed: Column) -> Column:
-        intact = parsed["corrupt"].isNull() & parsed["end"] & (F.size(parsed["values"]) == 1)
-        return F.when(intact, parsed["values"][0])
+        values = parsed["sealed"][opening]
+        intact = parsed["corrupt"].isNull() & (F.map_keys(parsed["sealed"]) == F.lit(_SEALS))
+        return F.when(intact & (F.size(values) == 1), values[0])
 
     return let(envelope, only_value)
 
@@ -96,20 +103,11 @@ def record_columns(detail: Column) -> list[Column]:
 def _has_explicit_null(detail: Column, body: Column, field: str, inner: str) -> Column:
     """Whether JSON null stands for the list `field`, an element of it, or an element's `inner`.
 
-    A struct cannot tell null from absent, but a map can. The body is read a second time, as maps,
-    only for the few documents whose struct shows a gap.
+    A struct cannot tell null from absent. So the few documents that show a gap are read again with
+    every null turned into true, which fits no list or object. Other fields are skipped unread, and
+    a reading that fails for any reason rejects the document.
     """
-    top_level = F.from_json(body, "map<string, string>")
-    elements = F.from_json(body, f"{field} array<map<string, string>>")[field]
-
-    def is_null_element(element: Column) -> Column:
-        return element.isNull() | (F.map_contains_key(element, inner) & element[inner].isNull())
-
-    return (
-        F.when(detail[field].isNull(), F.map_contains_key(top_level, field))
-        .when(
-            F.exists(detail[field], lambda element: element[inner].isNull()),
-            F.exists(elements, is_null_element),
-        )
-        .otherwise(False)
-    )
+    has_gap = detail[field].isNull() | F.exists(detail[field], lambda item: item[inner].isNull())
+    without_nulls = F.replace(body, F.lit("null"), F.lit("true"))
+    reread = decode_object(without_nulls, f"struct<{field}: array<struct<{inner}: struct<>>>>")
+    return F.when(has_gap, reread.isNull()).otherwise(False)

@@ -5,6 +5,9 @@ declared schema. Decoding adds a struct column named after the kind, which is nu
 response is usable. With `detail` comes `rejection`, which is null only if the detail is *valid*.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from cataloom.functions.documents import (
     rejection,
     succeeded,
 )
+from cataloom.functions.oversized import ALWAYS_READABLE_BYTES, shortened
 from cataloom.operators.relational import latest_by, with_costly_column
 from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
 
@@ -30,12 +34,13 @@ def drop_failed(responses: DataFrame) -> DataFrame:
 
 
 def slim_responses(responses: DataFrame, keep_body: Column | bool = True) -> DataFrame:
-    """`url, kind, fetched_at, response_id, succeeded, body`, with the body null where not needed.
+    """Responses with whether they `succeeded`, and with a null `body` where it is not needed.
 
     Bodies are nearly all of the log's bytes, so the unneeded ones are dropped before any shuffle.
     """
     body = F.when(F.lit(keep_body), F.col("body")).alias("body")
-    return responses.select("url", "kind", *FETCH_ORDER, succeeded().alias("succeeded"), body)
+    outcome = ["status", "error", succeeded().alias("succeeded")]
+    return responses.select("url", "kind", *FETCH_ORDER, *outcome, body)
 
 
 def latest_per_url(responses: DataFrame) -> DataFrame:
@@ -55,10 +60,25 @@ def latest_for(urls: DataFrame, responses: DataFrame) -> DataFrame:
     return latest_per_url(responses.join(F.broadcast(urls.select("url")), "url", "left_semi"))
 
 
+def with_decoded(
+    responses: DataFrame, name: str, decode: Callable[[Column], Column], keep_strings: bool = True
+) -> DataFrame:
+    """Add `name`: what `decode` makes of the body of a slim response that succeeded, else null.
+
+    A long body that does not decode may merely exceed a limit of the parser. It is tried again as
+    `shortened`, and that column is added too.
+    """
+    body = F.when(F.col("succeeded"), F.col("body"))
+    decoded = with_costly_column(responses, name, decode(body))
+    refused = F.when(F.col(name).isNull() & (F.octet_length(body) > ALWAYS_READABLE_BYTES), body)
+    retried = with_costly_column(decoded, "shortened", shortened(refused, keep_strings))
+    return with_costly_column(retried, name, F.coalesce(name, decode(F.col("shortened"))))
+
+
 def decode_as(responses: DataFrame, kind: str, layout: SourceLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Decode slim responses as one kind."""
-    decoded = with_costly_column(responses, kind, decode_document(_usable_body(), kind, layout))
-    return _with_rejection(decoded) if kind == "detail" else decoded
+    decoded = with_decoded(responses, kind, partial(decode_document, kind=kind, layout=layout))
+    return (_with_rejection(decoded) if kind == "detail" else decoded).drop("shortened")
 
 
 def decode_as_every_kind(responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -74,10 +94,9 @@ def decode_as_every_kind(responses: DataFrame, layout: SourceLayout = DEFAULT_LA
         own_fields = F.struct(*(combined[field] for field in layout.fields(kind)))
         views[kind] = F.when(
             combined.isNotNull(), own_fields.cast(DEFAULT_LAYOUT.schema(kind))
-        ).otherwise(decode_document(_usable_body(), kind, layout))
-    parse = decode_object(_usable_body(), layout.schema(*KINDS))
-    decoded = with_costly_column(responses, "combined", parse).withColumns(views)
-    return _with_rejection(decoded).drop("combined", "body")
+        ).otherwise(decode_document(_readable_body(), kind, layout))
+    decoded = with_decoded(responses, "combined", partial(decode_object, ddl=layout.schema(*KINDS)))
+    return _with_rejection(decoded.withColumns(views)).drop("combined", "body", "shortened")
 
 
 def current_documents(responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -109,10 +128,10 @@ def rejected_details(details: DataFrame) -> DataFrame:
     return rejected.select("url", "response_id", F.col("rejection").alias("reason"), "body")
 
 
-def _usable_body() -> Column:
-    return F.when(F.col("succeeded"), F.col("body"))
+def _readable_body() -> Column:
+    return F.when(F.col("succeeded"), F.coalesce("shortened", "body"))
 
 
 def _with_rejection(decoded: DataFrame) -> DataFrame:
-    reason = F.when(F.col("succeeded"), rejection(F.col("detail"), F.col("body")))
+    reason = F.when(F.col("succeeded"), rejection(F.col("detail"), _readable_body()))
     return decoded.withColumn("rejection", reason.otherwise("failed"))

@@ -4,11 +4,13 @@ A probe may poll one url far more often than all others, so per-url sequences ar
 slices and stitched together.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cataloom.functions.documents import decode_object, succeeded
-from cataloom.operators.documents import FETCH_ORDER, drop_failed
+from cataloom.operators.documents import FETCH_ORDER, drop_failed, slim_responses, with_decoded
 from cataloom.operators.relational import count_by, global_max, matching
 from cataloom.operators.sequences import in_slices
 from cataloom.sources.scratch import materialize
@@ -142,10 +144,10 @@ def document_field_drift(responses: DataFrame) -> DataFrame:
 
     Each body is reduced to its shape before the shuffle, and each distinct shape is expanded once.
     """
-    fields = decode_object(F.col("body"), "map<string, variant>")
-    shape = F.map_entries(F.transform_values(fields, lambda _, value: _variant_type(value)))
+    as_fields = partial(decode_object, ddl="map<string, variant>")
+    shape = F.map_entries(F.transform_values("fields", lambda _, value: _variant_type(value)))
     return (
-        drop_failed(responses)
+        with_decoded(slim_responses(drop_failed(responses)), "fields", as_fields, keep_strings=False)
         .select("response_id", "kind", "fetched_at", shape.alias("shape"))
         .distinct()
         .groupBy("kind", "shape")

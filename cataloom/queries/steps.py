@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.functions import attributes, general, tags
-from cataloom.functions.documents import decode_document
 from cataloom.operators import documents, entities, links, ranking, records, relational
 from cataloom.plans.crawl_graph import offered_collections
 from cataloom.sources.tables import read_catalogue, read_crawl, read_table
@@ -36,8 +35,7 @@ def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag combination of every usable detail in the log, superseded ones included."""
     details = read_table(spark, data_dir, "responses").where("kind = 'detail'")
-    detail = decode_document(F.col("body"), "detail")
-    decoded = relational.with_costly_column(documents.drop_failed(details), "detail", detail)
+    decoded = documents.decode_as(documents.slim_responses(documents.drop_failed(details)), "detail")
     combination = tags.join_tags(F.col("detail.types.type.name")).alias("tags")
     return decoded.where("detail IS NOT NULL").select("response_id", "url", combination).distinct()
 
