@@ -9,13 +9,13 @@ numbered manifest that lists them appears::
 
 A job that stops half-way leaves only folders that no manifest lists, so readers keep the old state
 and a restart needs no clean-up. A `Patch` costs a write of its own rows, not of the table: readers
-lay it over the older folders with an anti-join, and patches that pile up are folded together.
+drop the older rows that it replaces with an anti-join, until `rewrite_patched` is run.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
@@ -28,8 +28,6 @@ from cataloom.sources.files import Folder
 from cataloom.sources.scratch import side_by_side
 from cataloom.sources.tables import empty_table
 
-MAX_LAYERS = 8
-
 
 @dataclass(frozen=True)
 class Partitioned:
@@ -65,10 +63,11 @@ Change = DataFrame | StructType | Partitioned | Patch
 
 @dataclass(frozen=True)
 class _Table:
-    """A manifest entry. The first layer holds plain rows; later ones are patches, oldest first."""
+    """A manifest entry: folders of rows, oldest first, and for all but the first, of their scope."""
 
     schema: dict[str, Any]
     layers: list[str]
+    scopes: list[str]
     key: list[str]
 
 
@@ -101,24 +100,26 @@ class Snapshot:
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """The rows of one table, read with the schema that the manifest declares for it.
 
-        With `keys`, a frame of the columns by which the table is patched, only their rows are read.
+        With `keys`, a frame of columns by which the table is patched, only their rows are read.
         They are picked before the patches are applied, so a few keys cost a scan but no shuffle.
         """
         if name not in self.tables:
             raise KeyError(f"no table {name!r} in {self.root}, which has {sorted(self.tables)}")
         table = self.tables[name]
-        if keys is not None and table.key not in ([], keys.columns):
+        if keys is not None and table.key and not set(keys.columns) <= set(table.key):
             raise ValueError(f"table {name!r} is patched by {table.key}, not by {keys.columns}")
         schema = StructType.fromJson(table.schema)
         if not table.layers:
             return empty_table(self.folder.spark, schema)
-        rows = _picked(self._read_layer(table.layers[0], schema), keys)
-        if len(table.layers) > 1:
-            patch = self._combine_patches(table, table.layers[1:], keys)
-            if table.key:
-                rows = rows.join(patch.where("_replaces"), table.key, "left_anti")
-            rows = rows.unionByName(patch.where("_is_row").select(schema.names))
-        return rows.select(schema.names)
+        scan = self.folder.spark.read.schema(schema).parquet
+        layers, scopes = (list(map(self.folder.path_of, of)) for of in (table.layers, table.scopes))
+        if not (table.key and scopes):
+            return _picked(scan(*layers), keys).select(schema.names)
+        older = _picked(_numbered(map(scan, layers[:-1]), "_layer"), keys)
+        replaced = _picked(_numbered((scan(path).select(table.key) for path in scopes), "_up_to"), keys)
+        stale = [*(older[key] == replaced[key] for key in table.key), F.expr("_layer <= _up_to")]
+        kept = older.join(replaced, stale, "left_anti").select(schema.names)
+        return kept.unionByName(_picked(scan(layers[-1]), keys))
 
     def publish(self, changes: Mapping[str, Change], **properties: Any) -> "Snapshot":
         """Write all changes side by side, then make them visible at once as the next version.
@@ -145,30 +146,31 @@ class Snapshot:
             self.folder.path_of(f"{name}/{layer}")
             for name, table in self.tables.items()
             for layer in self.folder.names(name)
-            if f"{name}/{layer}" not in table.layers and _written_for(layer) <= self.version
+            if f"{name}/{layer}" not in (*table.layers, *table.scopes)
+            and _written_for(layer) <= self.version
         ]
 
     def _apply(self, name: str, change: Change) -> dict[str, _Table]:
         if isinstance(change, StructType):
-            return {name: _Table(change.jsonValue(), [], [])}
+            return {name: _Table(change.jsonValue(), [], [], [])}
         if isinstance(change, Partitioned):
             return self._partition(name, change)
         if not isinstance(change, Patch):
             return {name: self._replace(name, change)}
         if name not in self.tables:
             return {name: self._replace(name, change.rows)}
-        table = self._patch(name, change)
-        return {name: self._fold(name, table) if len(table.layers) > MAX_LAYERS else table}
+        return {name: self._patch(name, change)}
 
     def _replace(self, name: str, rows: DataFrame, *partition_by: str) -> _Table:
-        return _Table(rows.schema.jsonValue(), [self._write_layer(name, rows, *partition_by)], [])
+        layer = self._write_layer(name, rows, *partition_by)
+        return _Table(rows.schema.jsonValue(), [layer], [], [])
 
     def _partition(self, name: str, change: Partitioned) -> dict[str, _Table]:
         tables = {name: self._replace(name, change.rows, change.by)}
         for value, columns in change.as_tables.items():
             layer = f"{tables[name].layers[0]}/{change.by}={value}"
             self.folder.make_subfolder(layer)
-            tables[value] = _Table(change.rows.select(*columns).schema.jsonValue(), [layer], [])
+            tables[value] = _Table(change.rows.select(*columns).schema.jsonValue(), [layer], [], [])
         return tables
 
     def _patch(self, name: str, patch: Patch) -> _Table:
@@ -179,47 +181,11 @@ class Snapshot:
         if dict(patch.rows.dtypes) != declared:
             raise ValueError(f"table {name!r} has columns {declared}, not {patch.rows.dtypes}")
         if not table.layers:
-            return _Table(table.schema, [self._write_layer(name, patch.rows)], key)
-        rows = _flagged(patch.rows, is_row=True, replaces=patch.scope is None)
-        if patch.scope is not None:
-            scope = _flagged(patch.scope.select(key), is_row=False, replaces=True)
-            rows = rows.unionByName(scope, allowMissingColumns=True)
-        return _Table(table.schema, [*table.layers, self._write_layer(name, rows)], key)
-
-    def _fold(self, name: str, table: _Table) -> _Table:
-        """Merge the newest layers, from the oldest one that those after it outweigh.
-
-        A large layer is rewritten only once as much again has been added on top of it, so over
-        time a row is rewritten about log(table size) times.
-        """
-        sizes = [self.folder.size(layer) for layer in table.layers]
-        outweighed = (at for at in range(len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :]))
-        start = next(outweighed, len(sizes) - 2)
-        if start == 0:
-            return self._replace(name, replace(self, tables={name: table}).read(name))
-        folded = self._write_layer(name, self._combine_patches(table, table.layers[start:]))
-        return replace(table, layers=[*table.layers[:start], folded])
-
-    def _combine_patches(
-        self, table: _Table, layers: Sequence[str], keys: DataFrame | None = None
-    ) -> DataFrame:
-        """One patch with the effect of several: for each key, the newest that names it."""
-        schema = StructType.fromJson(table.schema)
-        schema.add("_is_row", "boolean").add("_replaces", "boolean")
-        numbered = (
-            self._read_layer(layer, schema).withColumn("_layer", F.lit(number))
-            for number, layer in enumerate(layers)
-        )
-        rows = _picked(union_all(numbered), keys)
-        if table.key and len(layers) > 1:
-            superseded = [F.col(f"older.{key}") == F.col(f"newer.{key}") for key in table.key]
-            superseded.append(F.col("older._layer") < F.col("newer._layer"))
-            newer = rows.where("_replaces AND _layer > 0").alias("newer")
-            rows = rows.alias("older").join(newer, superseded, "left_anti")
-        return rows.drop("_layer")
-
-    def _read_layer(self, layer: str, schema: StructType) -> DataFrame:
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path_of(layer))
+            return _Table(table.schema, [self._write_layer(name, patch.rows)], [], key)
+        frames = [patch.rows] if patch.scope is None else [patch.rows, patch.scope.select(key)]
+        writes = (partial(self._write_layer, name, rows) for rows in frames)
+        written = side_by_side(self.folder.spark, writes)
+        return _Table(table.schema, [*table.layers, written[0]], [*table.scopes, written[-1]], key)
 
     def _write_layer(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         layer = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:8]}"
@@ -245,12 +211,26 @@ def create_missing(
     return stored.publish(missing) if missing else stored
 
 
+def rewrite_patched(stored: Snapshot, min_patches: int = 1) -> Snapshot:
+    """Publish anew, in one piece, each table that has `min_patches` patches by key.
+
+    No load does this. It makes reading cheap again, and sorts the rows by key, so that Parquet can
+    skip to a few of them. Tables that are only appended to are left alone.
+    """
+    rewritten = {
+        name: stored.read(name).sort(*table.key)
+        for name, table in stored.tables.items()
+        if table.key and len(table.scopes) >= min_patches
+    }
+    return stored.publish(rewritten) if rewritten else stored
+
+
 def _picked(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else matching(rows, keys)
 
 
-def _flagged(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
-    return rows.withColumns({"_is_row": F.lit(is_row), "_replaces": F.lit(replaces)})
+def _numbered(frames: Iterable[DataFrame], name: str) -> DataFrame:
+    return union_all(rows.withColumn(name, F.lit(number)) for number, rows in enumerate(frames))
 
 
 def _manifest_name(version: int) -> str:

@@ -1,11 +1,8 @@
 """Streams that watch a crawl while its responses arrive."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,13 +13,14 @@ from cataloom.operators.sequences import next_event
 from cataloom.schemas import DEFAULT_LAYOUT, SourceLayout
 from cataloom.sources.scratch import materialize
 from cataloom.sources.snapshots import Patch, Snapshot, create_missing
-from cataloom.streaming.runner import CATCH_UP, StreamOptions, publish_stream
+from cataloom.streaming.runner import CATCH_UP, StreamOptions, look_up, publish_stream
 
 HOURLY_HEALTH = "hourly_health"
 MATCHES = "matches"
 MEMBER_LINKS = "member_links"
-_FETCHES = "fetches"
+_EVENTS = "events"
 _DETAILS = "details"
+_REFERRERS = "referrers"
 
 
 def fetch_health(
@@ -38,7 +36,7 @@ def fetch_health(
     state is dropped, and so is any row that breaks the promise.
     """
     columns = ["response_id", "kind", "fetched_at", "elapsed_ms", failure().alias("failure")]
-    fetches = _without_nearby_copies(responses.select(columns))
+    fetches = responses.select(columns)
     if max_lateness:
         fetches = fetches.withWatermark("fetched_at", max_lateness)
     hourly = (
@@ -73,61 +71,60 @@ def match_requests(
     A stream-stream join would pair each request with every response in reach, and could call a
     request unanswered only behind a watermark. Here a request is published at once, answered or
     not, and matched again whenever a response for its url arrives near its time.
+
+    Both are kept as events in slots: a period of the length of `patience`, and a url. A batch reads
+    only the slots next to its own, so a late row adds three slots rather than days.
     """
     reach = patience // timedelta(microseconds=1)
-    request_columns = ["request_id", "url", "requested_at"]
-    fetch_columns = ["response_id", "url", "fetched_at", "status"]
 
-    def period(time: str) -> Column:
-        return F.expr(f"unix_micros({time}) DIV {max(reach, 1)}")
+    def as_events(rows: DataFrame, is_request: bool, event_id: str, time: str) -> DataFrame:
+        return rows.selectExpr(
+            f"unix_micros({time}) DIV {max(reach, 1)} AS period",
+            "xxhash64(url) AS url_hash",
+            f"{is_request} AS is_request",
+            f"{event_id} AS event_id",
+            "url",
+            f"{time} AS happened_at",
+            "CAST(NULL AS INT) AS status" if is_request else "status",
+        )
 
-    def near(rows: DataFrame, time: str, others: DataFrame, theirs: str, step: int) -> DataFrame:
-        """The rows whose url has one of `others` in their own period, or `step` periods off."""
-        periods = F.explode(F.array(period(theirs), period(theirs) - step))
-        wanted = others.select("url", periods.alias("period"))
-        return matching(rows.withColumn("period", period(time)), wanted).drop("period")
+    def slots(events: DataFrame, *steps: int) -> DataFrame:
+        periods = F.explode(F.array(*(F.col("period") + step for step in steps)))
+        return events.select(periods.alias("period"), "url_hash")
 
     def changes(stored: Snapshot, batch: DataFrame) -> dict[str, Patch]:
-        new_requests = batch.where("request_id IS NOT NULL").select(request_columns)
-        new_fetches = batch.where("response_id IS NOT NULL").select(fetch_columns)
-        instant = F.unix_micros(F.coalesce("requested_at", "fetched_at"))
-        earliest, latest = batch.agg(F.min(instant), F.max(instant)).fillna(0).first()
-        # This range reaches the scans, which then skip the files of other hours.
-        span = [F.timestamp_micros(F.lit(end)) for end in (earliest - reach, latest + reach)]
-        old_requests = stored.read(MATCHES).where(F.col("requested_at").between(*span))
-        fetches = stored.read(_FETCHES).where(F.col("fetched_at").between(*span))
-
-        reopened = near(old_requests, "requested_at", new_fetches, "fetched_at", 1)
-        due = materialize(reopened.select(request_columns).unionByName(new_requests).distinct())
-        in_reach = near(fetches.unionByName(new_fetches), "fetched_at", due, "requested_at", -1)
-        paired = next_event(
-            due,
-            in_reach.distinct(),
-            "url",
-            ("requested_at", "request_id"),
-            ("fetched_at", "response_id"),
-        )
-        wait = F.unix_micros("event.fetched_at") - F.unix_micros("requested_at")
+        earlier = look_up(stored, _EVENTS, slots(batch, -1, 0, 1))
+        nearby = materialize(earlier.unionByName(batch).distinct())
+        reopened = slots(batch, 0).unionByName(slots(batch.where("NOT is_request"), -1))
+        due = matching(nearby.where("is_request"), reopened)
+        in_reach = matching(nearby.where("NOT is_request"), slots(due, 0, 1))
+        order = ("happened_at", "event_id")
+        sides = (due.select("url", *order), in_reach.select("url", *order, "status"))
+        wait = F.unix_micros("event.happened_at") - F.unix_micros("happened_at")
         wait_ms = F.floor(wait / 1000).alias("wait_ms")
-        answer = F.struct("event.response_id", "event.status", wait_ms)
-        matches = paired.withColumn("answer", F.when(wait <= reach, answer))
+        answer = F.struct(F.col("event.event_id").alias("response_id"), "event.status", wait_ms)
+        matches = (
+            next_event(*sides, "url", order, order)
+            .withColumn("answer", F.when(wait <= reach, answer))
+            .selectExpr("event_id AS request_id", "url", "happened_at AS requested_at", "answer.*")
+        )
         return {
-            MATCHES: Patch(matches.select(*request_columns, "answer.*"), ["request_id"]),
-            _FETCHES: Patch(new_fetches),
+            MATCHES: Patch(matches, ["request_id"]),
+            _EVENTS: Patch(batch.distinct(), ["period", "url_hash", "is_request", "event_id"]),
         }
 
+    events = as_events(requests, True, "request_id", "requested_at").unionByName(
+        as_events(responses, False, "response_id", "fetched_at")
+    )
     tables = {
         MATCHES: (
             "request_id bigint, url string, requested_at timestamp, "
             "response_id bigint, status int, wait_ms bigint"
         ),
-        _FETCHES: responses.select(fetch_columns).schema,
+        _EVENTS: events.schema,
     }
     create_missing(responses.sparkSession, root, tables)
-    both = requests.select(request_columns).unionByName(
-        responses.select(fetch_columns), allowMissingColumns=True
-    )
-    return publish_stream(both, root, changes, options)
+    return publish_stream(events, root, changes, options)
 
 
 def resolve_members(
@@ -143,6 +140,7 @@ def resolve_members(
     """
     detail, valid = F.col("detail"), F.col("rejection").isNull()
     detail_state = F.when(valid, "resolved").when(detail.isNull(), "unusable").otherwise("invalid")
+    referral = ["detail_url", "member_url"]
     # Decoding comes first, so that the state holds a few fields per url instead of a body.
     urls = latest_per_url(
         decode_as_every_kind(slim_responses(responses), layout).select(
@@ -160,13 +158,15 @@ def resolve_members(
     def changes(stored: Snapshot, batch: DataFrame) -> dict[str, Patch]:
         new_details = batch.select(F.col("url").alias("detail_url"), "state", "id", "name")
         seen = batch.select(F.col("url").alias("member_url"), "detail_url", "is_member")
+        # A member stays among the referrers of every detail that it has ever pointed to.
+        referrers = materialize(look_up(stored, _REFERRERS, new_details.select("detail_url")))
         relinked = (
-            stored.read(MEMBER_LINKS)
+            look_up(stored, MEMBER_LINKS, referrers.select("member_url"))
             .join(new_details, "detail_url", "left_semi")
             .select("member_url", "detail_url", F.lit(True).alias("is_member"))
         )
         revised = materialize(upsert(relinked, seen, ["member_url"]))
-        old_details = stored.read(_DETAILS, revised.select("detail_url"))
+        old_details = look_up(stored, _DETAILS, revised.select("detail_url"))
         unlinked = F.when(F.col("detail_url").isNull(), "no_default").otherwise("waiting")
         links = (
             revised.where("is_member")
@@ -176,21 +176,15 @@ def resolve_members(
         )
         return {
             _DETAILS: Patch(new_details, ["detail_url"]),
+            _REFERRERS: Patch(seen.select(referral).dropna(), referral),
             MEMBER_LINKS: Patch(links, ["member_url"], scope=revised),
         }
 
     outcome = "detail_url string, state string, id bigint, name string"
-    tables = {_DETAILS: outcome, MEMBER_LINKS: f"member_url string, {outcome}"}
+    tables = {
+        _DETAILS: outcome,
+        _REFERRERS: "detail_url string, member_url string",
+        MEMBER_LINKS: f"member_url string, {outcome}",
+    }
     create_missing(responses.sparkSession, root, tables)
     return publish_stream(urls, root, changes, options)
-
-
-def _without_nearby_copies(responses: DataFrame) -> DataFrame:
-    """Thin out copies within each task. On a stream, `dropDuplicates` shuffles them all to one."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["response_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return responses.mapInArrow(thin, responses.schema)

@@ -24,7 +24,7 @@ from cataloom.operators.relational import (
 )
 from cataloom.sources.scratch import materialize, scratch_scope
 from cataloom.sources.snapshots import Change, Patch, Snapshot, create_missing
-from cataloom.streaming.runner import CATCH_UP, StreamOptions, publish_stream
+from cataloom.streaming.runner import CATCH_UP, StreamOptions, look_up, publish_stream
 
 REPORT = "report"
 _CONTRIBUTIONS = "contributions"
@@ -152,7 +152,7 @@ def _maintain_counts(
         return counted(entities).select(group, F.lit(weight).alias("n"))
 
     def changes(stored: Snapshot, batch: DataFrame) -> dict[str, Change]:
-        replaced = stored.read(_CONTRIBUTIONS, batch.select("id"))
+        replaced = look_up(stored, _CONTRIBUTIONS, batch.select("id"))
         terms = union_all([stored.read(_COUNTS), weighted(batch, 1), weighted(replaced, -1)])
         counts = materialize(terms.groupBy(group).agg(F.sum("n").alias("n")).where("n > 0"))
         return {_CONTRIBUTIONS: Patch(batch, ENTITY_KEY), _COUNTS: counts, REPORT: report(counts)}
@@ -160,7 +160,7 @@ def _maintain_counts(
     stored = Snapshot.open(winners.sparkSession, root)
     if REPORT not in stored.tables:
         with scratch_scope(winners.sparkSession):
-            stored = stored.publish({_CONTRIBUTIONS: initial})
+            stored = stored.publish({_CONTRIBUTIONS: initial.sort("id")})
             counts = materialize(count_by(counted(stored.read(_CONTRIBUTIONS)), [group]))
             stored.publish({_COUNTS: counts, REPORT: report(counts)})
     return publish_stream(winners, root, changes, options)

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cataloom.operators.relational import among
 from cataloom.schemas import TABLE_SCHEMAS
 from cataloom.sources.files import Folder
 from cataloom.sources.scratch import materialize, new_folder, scratch_scope
-from cataloom.sources.snapshots import Change, Snapshot
+from cataloom.sources.snapshots import Change, Snapshot, rewrite_patched
 from cataloom.sources.tables import read_table
 
 BatchChanges = Callable[[Snapshot, DataFrame], Mapping[str, Change]]
@@ -40,10 +41,13 @@ class StreamOptions:
         every: an interval such as '1 minute' to keep running; None stops once caught up.
         state_partitions: the parts that the state is kept in, by default the session's shuffle
             partitions. Each costs a task and a few files per batch. The first start fixes it.
+        rewrite_after: the patches after which a table is rewritten, between two batches. None
+            leaves that to `rewrite_patched`, run while the stream is stopped.
     """
 
     every: str | None = None
     state_partitions: int | None = None
+    rewrite_after: int | None = 32
 
 
 CATCH_UP = StreamOptions()
@@ -83,29 +87,42 @@ def replay_options(spark: SparkSession, data_dir: str, table: str) -> StreamOpti
         return StreamOptions(state_partitions=min(filled, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
 
 
+def look_up(stored: Snapshot, name: str, keys: DataFrame) -> DataFrame:
+    """The stored rows with a batch's `keys`. A small batch reads only the pages that hold them."""
+    return stored.read(name, keys).where(among(keys))
+
+
 def publish_stream(
-    updates: DataFrame, root: str, changes_for: BatchChanges, options: StreamOptions = CATCH_UP
+    updates: DataFrame,
+    root: str,
+    changes_for: BatchChanges,
+    options: StreamOptions = CATCH_UP,
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Start a query that publishes `changes_for(snapshot, batch)` in `root` after every batch.
 
     Progress is saved next to the tables, so starting again with the same `root` resumes. A stop
-    just after publishing makes Spark deliver that batch again, so `changes_for` must be idempotent:
-    it should describe the rows' new state relative to the snapshot, never add to it blindly.
+    just after publishing makes Spark deliver that batch again. The manifest names the last batch,
+    so it is not published twice.
 
     Args:
         updates: the stream, which is run in update mode.
         root: the folder of the tables.
         changes_for: turns the newest snapshot and a batch's rows into the next changes.
         options: when batches run, and how the state is divided.
+        condense: makes a batch smaller before it is written down, by steps that streams lack.
     """
     spark = updates.sparkSession
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            # The stateful plan runs once, and what follows is planned like any batch job.
-            rows = materialize(batch, session=spark)
+            # The stateful plan runs once, even for a repeated batch, whose state may not be saved.
+            rows = materialize(condense(batch), session=spark)
             stored = Snapshot.open(spark, root)
-            stored.publish(changes_for(stored, rows), last_batch_id=batch_id)
+            if stored.properties.get("last_batch_id") != batch_id:
+                stored = stored.publish(changes_for(stored, rows), last_batch_id=batch_id)
+        if options.rewrite_after:
+            rewrite_patched(stored, options.rewrite_after)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").trigger(**trigger).foreachBatch(publish_batch)

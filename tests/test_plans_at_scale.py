@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from cataloom.operators import documents
 from cataloom.operators.entities import flatten_catalogue
 from cataloom.operators.ranking import rank_within
+from cataloom.operators.records import compare_attrs, stale_keys
 from cataloom.operators.relational import count_by, latest_by, lookup, matching
 from cataloom.queries import crawling, reporting
 from cataloom.sources.scratch import materialize
 from cataloom.sources.snapshots import Patch, Snapshot
 from cataloom.sources.tables import read_table
+from cataloom.streaming.runner import look_up
 from tests.support import settings, sorted_rows
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -32,6 +34,15 @@ def final_plan(df) -> str:
         return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(df) -> int:
+    """Run `df` and count the rows that come out of its file scans."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        df.toArrow()
+        leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third share one key and one value."""
@@ -74,6 +85,35 @@ def test_reading_a_few_keys_picks_them_before_anything_is_shuffled(spark, root,
         assert re.search(r"BroadcastHashJoin .* LeftSemi", same_stage)
 
 
+def test_a_small_batch_reads_a_small_share_of_a_large_table(spark, root):
+    large = spark.range(4_000_000).selectExpr("id", "id % 7 AS value")
+    stored = Snapshot.open(spark, root).publish({"a": large})
+    stored = stored.publish({"a": Patch(spark.range(50).selectExpr("id", "-id AS value"), ["id"])})
+    found = look_up(stored, "a", spark.range(3, 4_000_000, 350_000))
+    assert rows_scanned(found) < 400_000
+    assert sorted_rows(found)[:2] == [(3, -3), (350_003, 3)]
+    assert found.count() == 12
+
+
+def test_an_entity_with_very_many_attributes_is_compared_key_by_key(spark):
+    columns = ["1L AS entity_id", "string(id) AS attr", "id AS value"]
+    stored = materialize(spark.range(100_000).selectExpr(columns))
+    shifted = spark.range(1).selectExpr("1L AS id", "sequence(2L, 100004L) AS kept")
+    attrs = "map_from_arrays(CAST(kept AS array<string>), kept) AS attrs"
+    records = materialize(shifted.selectExpr("id", attrs))
+    counts = compare_attrs(records, stored).select("n_added", "n_removed", "n_updated")
+    assert re.search(r"Join \[entity_id#\w+, attr#", final_plan(counts))
+    assert counts.collect() == [(5, 2, 0)]
+    assert sorted_rows(stale_keys(stored, records)) == [(1, "0"), (1, "1")]
+
+
+@pytest.mark.parametrize("query", [reporting.rank_in_tag, reporting.rank_in_combination])
+def test_rank_reports_join_entities_to_totals_once(spark, small_dir, query):
+    plan = final_plan(query(spark, small_dir))
+    assert len(re.findall(r"Join \[id#\w+\], \[id#", plan)) == 1
+    assert plan.count("FileScan") == 2
+
+
 def test_a_rank_that_a_third_of_the_rows_share_is_split(skewed):
     assert "skew=true" in final_plan(rank_within(skewed, ["key"], "value"))
 
@@ -95,7 +135,9 @@ def test_rankings_scan_the_attributes_once_and_use_no_single_task(spark, small_d
 def test_bodies_are_read_and_parsed_once(spark, small_dir, query):
     plan = final_plan(query(spark, small_dir))
     assert plan.count("FileScan") == 1
-    assert plan.count("from_json") <= 1
+    parsed = re.findall(r"from_json\(.*?, (body|shortened)#", plan)
+    assert parsed.count("body") <= 1
+    assert len(parsed) == plan.count("from_json")
 
 
 def test_outages_do_not_read_bodies(spark, small_dir):

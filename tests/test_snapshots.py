@@ -8,9 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cataloom.sources import snapshots
 from cataloom.sources.scratch import materialize, scratch_scope, shared_folder, side_by_side
-from cataloom.sources.snapshots import Partitioned, Patch, Snapshot, create_missing
+from cataloom.sources.snapshots import Partitioned, Patch, Snapshot, create_missing, rewrite_patched
 from cataloom.sources.tables import small_table
 from tests.support import sorted_rows
 
@@ -72,10 +71,7 @@ def test_a_patch_must_fit_the_table(spark, root, pairs):
 
 
 @pytest.mark.parametrize("n_stored", [5, 20_000])
-def test_folding_patches_changes_nothing_and_spares_a_large_base(
-    spark, root, pairs, monkeypatch, n_stored
-):
-    monkeypatch.setattr(snapshots, "MAX_LAYERS", 3)
+def test_patches_spare_the_stored_rows_and_a_rewrite_changes_none(spark, root, pairs, n_stored):
     rng = random.Random(n_stored)
     expected = [(key, "stored") for key in range(n_stored)]
     stored = Snapshot.open(spark, root).publish({"a": pairs(*expected)})
@@ -87,9 +83,11 @@ def test_folding_patches_changes_nothing_and_spares_a_large_base(
         stored = stored.publish({"a": patch})
         expected = [row for row in expected if row[0] not in scope] + rows
         assert sorted_rows(Snapshot.open(spark, root).read("a").toArrow()) == sorted(expected)
-    files = set(stored.read("a").inputFiles())
-    assert len({Path(file).parent for file in files}) <= 3
-    assert (base_files <= files) == (n_stored > 5)
+    assert base_files <= set(stored.read("a").inputFiles())
+
+    rewritten = rewrite_patched(stored).read("a")
+    assert sorted_rows(rewritten.toArrow()) == sorted(expected)
+    assert len({Path(file).parent for file in rewritten.inputFiles()}) == 1
 
 
 def test_some_keys_can_be_read_through_all_patches(spark, root, pairs):
@@ -102,12 +100,12 @@ def test_some_keys_can_be_read_through_all_patches(spark, root, pairs):
         stored.read("a", wanted.select("value"))
 
 
-def test_patches_without_a_key_append(spark, root, pairs, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_LAYERS", 2)
+def test_patches_without_a_key_append_and_are_never_rewritten(spark, root, pairs):
     stored = Snapshot.open(spark, root)
     for _ in range(4):
         stored = stored.publish({"a": Patch(pairs((1, "x")))})
     assert stored.read("a").collect() == [(1, "x")] * 4
+    assert rewrite_patched(stored).version == stored.version
 
 
 def test_a_partition_can_be_read_alone(spark, root, pairs):

@@ -9,11 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from cataloom.plans.decoding import QUARANTINE
 from cataloom.queries.sql import duckdb_sql, with_definitions
-from cataloom.sources import snapshots
 from cataloom.sources.catalogue import catalogue_rows, create_tables, scan_table
-from cataloom.sources.snapshots import Snapshot
+from cataloom.sources.snapshots import Patch, Snapshot, rewrite_patched
 from cataloom.sources.tables import read_catalogue
-from cataloom.streaming import crawl, reports, sync
+from cataloom.streaming import crawl, reports, runner, sync
 from cataloom.streaming.runner import StreamOptions, read_stream, replay_table
 from tests.builders import at, detail, member, record, response
 from tests.odd_tables import odd_tables
@@ -95,7 +94,7 @@ def after_two_stops(spark, odd_dir, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(JOBS)) as pool:
         patch.setattr(Snapshot, "publish", publish_or_stop)
-        patch.setattr(snapshots, "MAX_LAYERS", 3)
+        patch.setattr(runner, "rewrite_patched", lambda stored, _: rewrite_patched(stored, 2))
         return {name: pool.submit(run, name) for name in JOBS}
 
 
@@ -128,6 +127,21 @@ def test_every_rejected_response_is_quarantined_once(after_two_stops, odd_dir):
     assert_same_table(quarantine.toArrow(), run_sql(rejected, odd_dir))
 
 
+def test_a_batch_that_is_delivered_again_is_not_published_again(spark, deliver, root):
+    def run(records):
+        appended = runner.publish_stream(records, root, lambda _, batch: {"seen": Patch(batch)})
+        appended.awaitTermination()
+        return appended
+
+    records = deliver("load_records", record(1, 1, id_=1))
+    run(records)
+    # Without its commit mark, Spark takes the batch for unfinished.
+    for mark in Path(root, "_progress", "commits").iterdir():
+        mark.unlink()
+    assert run(records).lastProgress.numInputRows == 1
+    assert scan_table(spark, root, "seen").count() == 1
+
+
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, small_dir, root):
     before = spark.conf.getAll
     query = sync.sync_records(replay_table(spark, small_dir, "load_records", n_batches=3), root)
