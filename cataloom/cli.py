@@ -10,17 +10,18 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.functions.attributes import FOCUS_ATTRS
 from cataloom.operators.links import DEFAULT_COLLECTIONS
-from cataloom.plans import fetching, ingest, reports, sync
+from cataloom.plans import fetching, ingest, reports, sync, updates
 from cataloom.queries import named_queries
 from cataloom.schemas import DEFAULT_LAYOUT, SourceLayout
 from cataloom.sources.catalogue import create_tables, scan_table
 from cataloom.sources.scratch import scratch_scope
-from cataloom.sources.snapshots import Snapshot
+from cataloom.sources.snapshots import Snapshot, rewrite_patched
 from cataloom.sources.tables import read_crawl, read_table, small_table
 from cataloom.sources.transports import HttpTransport
 from cataloom.streaming import sync as streaming_sync
@@ -54,9 +55,8 @@ def _session() -> SparkSession:
 
 def _crawl(spark: SparkSession, args: Namespace) -> None:
     """Crawl live sites hop by hop and load what they hold."""
-    sites = small_table(spark, enumerate(args.sites), "site_id bigint, base_url string")
     loaded = fetching.crawl_sites(
-        sites,
+        _sites(spark, args),
         HttpTransport(),
         args.crawl_dir,
         args.catalogue,
@@ -64,6 +64,22 @@ def _crawl(spark: SparkSession, args: Namespace) -> None:
         args.mode,
         _layout(args),
         args.max_parallel,
+        require_indexes=args.require_indexes,
+    )
+    _show_rows(loaded.read(sync.LOAD_REPORT))
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Fetch only what is new, failed or stale in an earlier crawl, and load it."""
+    loaded = fetching.refresh_crawl(
+        _sites(spark, args),
+        HttpTransport(),
+        args.crawl_dir,
+        args.catalogue,
+        _collections(args),
+        max_age=timedelta(hours=args.max_age_hours),
+        layout=_layout(args),
+        max_parallel=args.max_parallel,
     )
     _show_rows(loaded.read(sync.LOAD_REPORT))
 
@@ -85,15 +101,25 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Load only what has changed, reading only the responses that are new since the last update."""
-    sites, responses = read_crawl(spark, args.data)
+    sites = read_table(spark, args.data, "api_sites")
+    # As a pattern, the name serves for a single file as well as for a folder.
+    arrivals = read_stream(spark, args.inbox or f"{args.data}/{{responses.parquet}}", "responses")
     names, layout = _collections(args), _layout(args)
-    loaded = ingest.ingest_changes(sites, responses, args.catalogue, names, layout)
+    loaded = updates.ingest_changes(sites, arrivals, args.catalogue, names, layout)
     _show_rows(loaded.read(sync.LOAD_REPORT))
 
 
+def _retire(spark: SparkSession, args: Namespace) -> None:
+    """Delete the entities whose documents the source has withdrawn."""
+    stored, log = create_tables(spark, args.catalogue), read_table(spark, args.data, "responses")
+    outcomes = updates.retire_vanished_entities(stored, log, _layout(args)).read(sync.LOAD_OUTCOMES)
+    _show_rows(outcomes.groupBy("state").count())
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the catalogue from all collections, resuming a stopped backfill."""
-    loaded = ingest.backfill(*read_crawl(spark, args.data), args.catalogue, _layout(args))
+    sites, responses = read_crawl(spark, args.data)
+    loaded = ingest.backfill(sites, responses, args.catalogue, _layout(args), args.require_indexes)
     _show_rows(loaded.read(sync.LOAD_REPORT))
 
 
@@ -118,7 +144,8 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the six standard reports, and show the most dominant combinations."""
     _show_rows(reports.report_on_catalogue(spark, args.catalogue, args.out, args.focus))
-    _show_rows(scan_table(spark, args.out, "top_dominant_combinations"))
+    for winner in scan_table(spark, args.out, "top_dominant_combinations").toLocalIterator():
+        print(f"{winner.n_dominant} dominant: {winner.tags}")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -144,12 +171,21 @@ def _status(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(status, indent=2))
 
 
+def _rewrite(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the tables that loads have patched, so that they are quick to read again."""
+    print(f"version: {rewrite_patched(Snapshot.open(spark, args.folder)).version}")
+
+
 def _list() -> None:
     """List the named queries."""
     for name, query in named_queries().items():
         print(f"{name:34}{inspect.getdoc(query)}")
 
 
+def _sites(spark: SparkSession, args: Namespace) -> DataFrame:
+    return small_table(spark, enumerate(args.sites), "site_id bigint, base_url string")
+
+
 def _collections(args: Namespace) -> Sequence[str] | None:
     return None if args.all_collections else args.collections
 
@@ -170,17 +206,21 @@ def _show_rows(rows: DataFrame) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, catalogue, layout, mode, names, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    data, catalogue, layout, live, mode, names, outage, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     data.add_argument("--data", required=True, help="folder of the input tables")
     catalogue.add_argument("--catalogue", required=True, help="folder of the stored tables")
     layout.add_argument("--index-path", default=DEFAULT_LAYOUT.index_path)
     layout.add_argument("--members-field", default=DEFAULT_LAYOUT.members_field)
     layout.add_argument("--detail-field", default=DEFAULT_LAYOUT.detail_field)
+    live.add_argument("--sites", nargs="+", required=True, metavar="BASE_URL")
+    live.add_argument("--crawl-dir", required=True, help="folder of the answers; reuse it to resume")
+    live.add_argument("--max-parallel", type=int, default=fetching.MAX_PARALLEL)
     mode.add_argument("--mode", choices=[sync.INCREMENTAL, sync.FULL], default=sync.INCREMENTAL)
     names.add_argument("--collections", nargs="+", default=DEFAULT_COLLECTIONS, metavar="NAME")
     names.add_argument("--all-collections", action="store_true")
+    outage.add_argument("--require-indexes", action="store_true", help="fail if a site is down")
     output.add_argument("--out", help="write all rows to this new folder instead of showing a few")
     output.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
 
@@ -192,16 +232,18 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(command=run)
         return command
 
-    command = add("crawl", _crawl, catalogue, mode, names, layout)
-    command.add_argument("--sites", nargs="+", required=True, metavar="BASE_URL")
-    command.add_argument("--crawl-dir", required=True, help="reuse it to resume a stopped crawl")
-    command.add_argument("--max-parallel", type=int, default=fetching.MAX_PARALLEL)
+    add("crawl", _crawl, live, catalogue, mode, names, layout, outage)
+
+    command = add("refresh", _refresh, live, catalogue, names, layout)
+    command.add_argument("--max-age-hours", type=float, default=fetching.MAX_AGE / timedelta(hours=1))
+
+    add("ingest", _ingest, data, catalogue, mode, names, layout, outage)
 
-    command = add("ingest", _ingest, data, catalogue, mode, names, layout)
-    command.add_argument("--require-indexes", action="store_true", help="fail if a site is down")
+    command = add("update", _update, data, catalogue, names, layout)
+    command.add_argument("--inbox", help="folders in which responses arrive, if not under --data")
 
-    add("update", _update, data, catalogue, names, layout)
-    add("backfill", _backfill, data, catalogue, layout)
+    add("retire", _retire, data, catalogue, layout)
+    add("backfill", _backfill, data, catalogue, layout, outage)
     add("replay", _replay, data, catalogue)
 
     command = add("follow", _follow, catalogue, layout)
@@ -223,6 +265,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("table")
     command.add_argument("--version", type=int, help="an earlier version instead of the newest")
 
+    add("rewrite", _rewrite).add_argument("folder")
     add("status", _status).add_argument("folder")
     add("list", _list)
     return parser

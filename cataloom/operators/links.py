@@ -1,6 +1,6 @@
 """Following links from a site to its records: index, collection, member, detail.
 
-`documents` is the materialized result of `current_documents`. Every hop is a join on url. A
+`documents` is a written table of decoded responses, one per url. Every hop is a join on url. A
 collection that many indexes list is expanded once, so the work grows with the links written in the
 documents, not with the number of paths through them.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cataloom.functions.documents import default_position, default_url, record_columns
 from cataloom.functions.general import append_text, label_when
 from cataloom.operators.relational import latest_by, lookup, matching
-from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
+from cataloom.schemas import DEFAULT_LAYOUT, SourceLayout
 
 # The collections that a load takes unless it is told otherwise.
 DEFAULT_COLLECTIONS = ("generation-i",)
@@ -43,11 +43,11 @@ def list_collections(indexes: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def is_selected(names: Sequence[str] | None) -> Column:
+def is_selected(names: Sequence[str] | None, name: Column | None = None) -> Column:
     """Whether a collection's `name` is exactly one of `names`. None selects every collection."""
     if names is None:
         return F.lit(True)
-    return F.coalesce(F.col("name").isin(list(names)), F.lit(False))
+    return F.coalesce((F.col("name") if name is None else name).isin(list(names)), F.lit(False))
 
 
 def filter_collections(collections: DataFrame, names: Sequence[str] | None) -> DataFrame:
@@ -77,26 +77,17 @@ def default_variant(documents: DataFrame) -> DataFrame:
     )
 
 
-def onward_urls(documents: DataFrame, kind: str, names: Sequence[str] | None = None) -> DataFrame:
-    """The distinct urls that a load needs next, after reading these documents as `kind`."""
+def onward_links(kind: str, names: Sequence[str] | None) -> Column:
+    """The non-empty urls that a load follows from a document decoded as `kind`, repeats kept."""
     if kind == "index":
-        links = filter_collections(list_collections(documents), names)
+        urls = F.filter("index.results", lambda entry: is_selected(names, entry["name"]))["url"]
     elif kind == "collection":
-        links = list_members(documents).withColumnRenamed("member_url", "url")
+        urls = F.col("collection.species.url")
     elif kind == "member":
-        links = default_variant(documents).withColumnRenamed("detail_url", "url")
+        urls = F.array(default_url(F.col("member")))
     else:
         raise ValueError(f"a load follows no links from a document of kind {kind!r}")
-    return links.select("url").where(F.col("url") != "").distinct()
-
-
-def unusable_links(links: DataFrame, documents: DataFrame) -> DataFrame:
-    """The links whose `url` cannot be read as the kind named in `hop`, with the `reason`."""
-    usable_as = F.struct(*(F.col(kind).isNotNull().alias(kind) for kind in KINDS))
-    answers = documents.select("url", "succeeded", usable_as.alias("usable_as"))
-    usable = F.coalesce(*(F.when(F.col("hop") == kind, F.col("usable_as")[kind]) for kind in KINDS))
-    judged = links.join(answers, "url", "left").withColumn("reason", _why_unusable(usable))
-    return judged.where("reason IS NOT NULL").select(*links.columns, "reason")
+    return F.filter(urls, lambda url: url != "")
 
 
 def trace_members(collections: DataFrame, documents: DataFrame) -> DataFrame:

@@ -1,21 +1,21 @@
 """Jobs that turn the response log into typed tables and set aside what cannot be read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.functions.documents import decode_document, decode_object, failure, succeeded
+from cataloom.functions.documents import decode_document, decode_object, failure
+from cataloom.functions.general import let
 from cataloom.operators.documents import (
-    FETCH_ORDER,
-    current_documents,
     current_of_kind,
     rejected_details,
+    slim_responses,
     valid_records,
+    with_decoded,
 )
-from cataloom.operators.relational import global_max, with_costly_column, without_copies
+from cataloom.operators.relational import without_copies
 from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
-from cataloom.sources.snapshots import Partitioned, Patch, Snapshot, publish_table
+from cataloom.sources.snapshots import Partitioned, Snapshot, publish_table
 
-DOCUMENTS = "documents"
 PARSED = "parsed"
 RECORDS = "records"
 QUARANTINE = "quarantine"
@@ -30,16 +30,22 @@ def parse_responses(
     """Decode every response, superseded ones too, with the declared schema of its own kind.
 
     One pass publishes a table of typed documents named after each kind, and a 'quarantine' with the
-    raw body of all other responses. The table 'parsed' is all five together.
+    raw body of all other responses. The table 'parsed' is all five together. Bodies are decoded
+    where they lie, and only what is kept of them is shuffled to remove repeated rows.
     """
-    kind, body = F.col("kind"), F.when(succeeded(), F.col("body"))
-    documents = F.struct(
-        *(F.when(kind == own, decode_document(body, own, layout)).alias(own) for own in KINDS),
-        F.when(~kind.isin(*KINDS), decode_object(body, "map<string, string>")).alias("unknown"),
-    )
-    decoded = with_costly_column(without_copies(responses, "response_id"), "decoded", documents)
+    kind = F.col("kind")
+
+    def unless_empty(views: Column) -> Column:
+        return F.when(F.greatest(*(views[own].isNotNull() for own in (*KINDS, "unknown"))), views)
+
+    def as_own_kind(body: Column) -> Column:
+        known = (F.when(kind == own, decode_document(body, own, layout)).alias(own) for own in KINDS)
+        is_object = ~kind.isin(*KINDS) & decode_object(body, "struct<>").isNotNull()
+        return let(F.struct(*known, F.when(is_object, True).alias("unknown")), unless_empty)
+
+    decoded = with_decoded(slim_responses(responses), "decoded", as_own_kind)
     typed = F.greatest(*(F.col(own).isNotNull() for own in KINDS))
-    readable = F.when(typed | F.col("unknown").isNotNull(), "ok").otherwise("malformed")
+    readable = F.when(F.col("decoded").isNotNull(), "ok").otherwise("malformed")
     origin, raw = ["response_id", "url", "fetched_at"], ["status", "error", "body"]
     parsed = decoded.select("*", "decoded.*").select(
         *origin,
@@ -53,29 +59,8 @@ def parse_responses(
     tables = {own: [*origin, *DEFAULT_LAYOUT.fields(own)] for own in KINDS}
     tables[QUARANTINE] = [*origin, "kind", "outcome", *raw]
     stored = Snapshot.open(responses.sparkSession, out_dir)
-    return stored.publish({PARSED: Partitioned(parsed, "table", tables)})
-
-
-def update_documents(
-    stored: Snapshot, responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT
-) -> Snapshot:
-    """Bring the table 'documents' up to `current_documents` of a log that only ever grows.
-
-    Only the responses after the property `last_response_id` are read. Ids rise in order of arrival,
-    so that filter skips the older files whole. A late response never displaces a newer one.
-    """
-    last_seen = stored.properties.get("last_response_id")
-    arrived = responses if last_seen is None else responses.where(F.col("response_id") > last_seen)
-    newest = global_max(arrived, "response_id").first()[0]
-    documents = current_documents(arrived, layout)
-    if DOCUMENTS in stored.tables:
-        if newest is None:
-            return stored
-        fetch = F.struct(*FETCH_ORDER)
-        known = stored.read(DOCUMENTS, arrived.select("url")).select("url", fetch.alias("known"))
-        is_newer = F.col("known").isNull() | (fetch > F.col("known"))
-        documents = documents.join(known, "url", "left").where(is_newer).drop("known")
-    return stored.publish({DOCUMENTS: Patch(documents, ["url"])}, last_response_id=newest)
+    each_once = without_copies(parsed, "response_id")
+    return stored.publish({PARSED: Partitioned(each_once, "table", tables)})
 
 
 def normalize_details(

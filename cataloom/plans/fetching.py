@@ -1,35 +1,41 @@
-"""Jobs that fetch urls. Fetching has side effects, so answers are stored before they are used."""
+"""Jobs that fetch urls. Fetching has side effects, so answers are stored before they are used.
+
+They are appended to a table 'responses' with the columns of any response log, so every job that
+reads such a log can read a live crawl.
+"""
 
 import math
 from collections.abc import Sequence
-from itertools import pairwise
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cataloom.functions.documents import succeeded
-from cataloom.operators.documents import current_documents, decode_as
-from cataloom.operators.links import (
-    DEFAULT_COLLECTIONS,
-    index_urls,
-    onward_urls,
-    read_indexes,
-    unusable_links,
-)
-from cataloom.operators.relational import count_distinct_by, lookup, union_all
-from cataloom.plans.ingest import load_documents
+from cataloom.operators.documents import current_documents
+from cataloom.operators.hops import by_hop, documents_in, follow_links
+from cataloom.operators.links import DEFAULT_COLLECTIONS
+from cataloom.operators.relational import count_distinct_by, global_max, lookup
+from cataloom.plans.ingest import load_hops
 from cataloom.plans.sync import INCREMENTAL, check_mode
-from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
+from cataloom.schemas import DEFAULT_LAYOUT, TABLE_SCHEMAS, SourceLayout
 from cataloom.sources.catalogue import create_tables
 from cataloom.sources.scratch import materialize, scratch_scope
-from cataloom.sources.snapshots import Patch, Snapshot, publish_table
+from cataloom.sources.snapshots import Patch, Snapshot, create_missing, publish_table
 from cataloom.sources.transports import Transport
 
-ANSWERS = "answers"
+ANSWERS = "responses"
 FETCH_QUEUE = "fetch_queue"
+REFRESHED_URLS = "refreshed_urls"
 
 MAX_PARALLEL = 64
-URLS_PER_COMMIT = 100_000
+MAX_AGE = timedelta(days=7)
+
+# By default a wave keeps each request slot busy for this many urls, or more in a very long queue.
+_URLS_PER_SLOT = 2_000
+_MAX_WAVES = 64
 
 
 def fetch_urls(
@@ -37,33 +43,24 @@ def fetch_urls(
     transport: Transport,
     root: str,
     max_parallel: int = MAX_PARALLEL,
-    urls_per_commit: int | None = URLS_PER_COMMIT,
+    urls_per_commit: int | None = None,
 ) -> DataFrame:
     """Fetch each `url` of the queue that has no answer in `root` yet, and return all the answers.
 
     The result is `url, status, body, error, ok`. A failure is stored like any other answer and is
-    not retried; `refetch_frontier` lists what is worth another try.
+    not tried again here; `refresh_crawl` does that.
 
     Args:
         queue: any frame with a `url` column. Repeated, null and empty urls do no harm.
         transport: where the answers come from.
-        root: the folder of the answers table.
+        root: the folder of the log.
         max_parallel: the most requests under way at once, in the whole cluster.
         urls_per_commit: answers are published in waves of about this size, which is the most that
-            a stop can lose. None fetches everything in one wave.
+            a stop can lose. By default it follows from `max_parallel` and the queue's length.
     """
-    if max_parallel < 1:
-        raise ValueError("max_parallel must be at least 1")
-    stored = Snapshot.open(queue.sparkSession, root)
-    pending = queue.select("url").where(F.col("url") != "").distinct()
-    if ANSWERS in stored.tables:
-        pending = pending.join(stored.read(ANSWERS), "url", "left_anti")
-    with scratch_scope(queue.sparkSession):
-        for wave in _waves(materialize(pending), urls_per_commit):
-            if ANSWERS not in stored.tables or not wave.isEmpty():
-                answers = transport(wave, max_parallel).withColumn("ok", succeeded())
-                stored = stored.publish({ANSWERS: Patch(answers)})
-    return stored.read(ANSWERS)
+    fetcher = _Fetcher(transport, root, max_parallel, urls_per_commit)
+    answers = fetcher.answer(queue, kind="unknown")
+    return answers.select("url", "status", "body", "error", succeeded().alias("ok"))
 
 
 def crawl_sites(
@@ -75,56 +72,167 @@ def crawl_sites(
     mode: str = INCREMENTAL,
     layout: SourceLayout = DEFAULT_LAYOUT,
     max_parallel: int = MAX_PARALLEL,
-    urls_per_commit: int | None = URLS_PER_COMMIT,
+    urls_per_commit: int | None = None,
+    require_indexes: bool = False,
 ) -> Snapshot:
     """Crawl the named collections of all sites hop by hop, then load the catalogue in `root`.
 
     Every answer is stored once in `crawl_dir`. Run again with the same folder to resume a stopped
-    crawl, or with a new one to see the source afresh.
+    crawl, and `refresh_crawl` to keep it current. With `require_indexes`, a site that is down stops
+    the crawl before anything is loaded, so that an outage cannot empty the tables in 'full' mode.
     """
     check_mode(mode)
-    spark = sites.sparkSession
+    fetcher = _Fetcher(transport, crawl_dir, max_parallel, urls_per_commit)
 
-    def fetch_as(urls: DataFrame, kind: str) -> DataFrame:
-        answers = fetch_urls(urls, transport, crawl_dir, max_parallel, urls_per_commit)
-        wanted = answers.join(urls, "url", "left_semi").withColumnRenamed("ok", "succeeded")
-        return materialize(decode_as(wanted, kind, layout).drop("status", "body", "error"))
+    def fetched(urls: DataFrame, kind: str) -> DataFrame:
+        return documents_in(fetcher.answer(urls, kind), layout)(urls, kind)
+
+    with scratch_scope(sites.sparkSession):
+        hops = follow_links(sites, fetched, names, layout, require_indexes)
+        return load_hops(create_tables(sites.sparkSession, root), sites, hops, names, mode, layout)
+
+
+def refresh_crawl(
+    sites: DataFrame,
+    transport: Transport,
+    crawl_dir: str,
+    root: str,
+    names: Sequence[str] | None = DEFAULT_COLLECTIONS,
+    started_at: datetime | None = None,
+    max_age: timedelta = MAX_AGE,
+    layout: SourceLayout = DEFAULT_LAYOUT,
+    max_parallel: int = MAX_PARALLEL,
+) -> Snapshot:
+    """Crawl again, fetching only urls that are new, failed or stale, and sync the catalogue.
+
+    Each answer is appended to the log in `crawl_dir` as its url's latest, even if it is worse than
+    the one before. The table 'refreshed_urls' is published with the catalogue in `root`. It has
+    `hop, url, reason, status, usable, id` for every url reached, the reason being 'new', 'failed',
+    'stale' or, for one that was not fetched, 'fresh'.
+
+    Args:
+        started_at: names the run, and is the time from which ages count. Running again with the
+            same time fetches only what that run has not stored. By default an unfinished run is
+            resumed, or else a new one starts now.
+        max_age: a usable response that is older than this is stale.
+    """
+    spark = sites.sparkSession
+    log = _begin_run(open_log(spark, crawl_dir), started_at)
+    run = log.properties["run"]
+    fetcher = _Fetcher(transport, crawl_dir, max_parallel, first_id=run["first_id"])
+    earlier = documents_in(log.read(ANSWERS).where(F.col("response_id") < run["first_id"]), layout)
+    too_old = F.unix_micros("fetched_at") < run["start"] - max_age // timedelta(microseconds=1)
+    freshness = F.when(too_old, "stale").otherwise("fresh")
+
+    def standing(urls: DataFrame, kind: str) -> DataFrame:
+        reason = F.when(F.col("response_id").isNull(), "new").when(F.col(kind).isNull(), "failed")
+        stored = urls.select("url").join(earlier(urls, kind).drop("body"), "url", "left")
+        judged = materialize(stored.withColumn("due", reason.otherwise(freshness)))
+        due = judged.where("due <> 'fresh'").select("url", "due")
+        answers = fetcher.answer(due, kind, F.timestamp_micros(F.lit(run["stamp"])))
+        renewed = documents_in(answers, layout)(due, kind).drop("body").join(due, "url")
+        return judged.where("due = 'fresh'").unionByName(renewed)
 
-    first_pages = index_urls(sites, layout)
     with scratch_scope(spark):
-        hops = [fetch_as(first_pages.select("url").distinct(), KINDS[0])]
-        for kind, next_kind in pairwise(KINDS):
-            hops.append(fetch_as(onward_urls(hops[-1], kind, names), next_kind))
-        indexes = materialize(read_indexes(first_pages, hops[0]))
-        documents = union_all(hops, allow_missing=True)
-        return load_documents(create_tables(spark, root), indexes, documents, names, mode)
+        hops = follow_links(sites, standing, names, layout)
+        valid_id = F.when(F.col("rejection").isNull(), F.col("detail.id")).alias("id")
+        columns = ["hop", "url", F.col("due").alias("reason"), "status", "usable", valid_id]
+        account = {REFRESHED_URLS: by_hop(hops).select(columns)}
+        stored = create_tables(spark, root)
+        loaded = load_hops(stored, sites, hops, names, INCREMENTAL, layout, **account)
+    open_log(spark, crawl_dir).publish({}, run=run | {"finished": True})
+    return loaded
 
 
 def refetch_frontier(
     sites: DataFrame, responses: DataFrame, out_dir: str, layout: SourceLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """Publish, as a queue for `fetch_urls`, the urls that a crawl needs but cannot use yet.
+    """Publish, as a queue, the urls that a crawl of all collections needs but cannot use yet.
 
     The rows are `hop, url, reason, n_attempts`.
     """
     with scratch_scope(sites.sparkSession):
         documents = materialize(current_documents(responses, layout))
-        needed = {KINDS[0]: index_urls(sites, layout).select("url").distinct()}
-        for kind, next_kind in pairwise(KINDS):
-            usable = documents.where(F.col(kind).isNotNull())
-            needed[next_kind] = onward_urls(usable.join(needed[kind], "url", "left_semi"), kind)
-        by_hop = (urls.select(F.lit(kind).alias("hop"), "url") for kind, urls in needed.items())
-        frontier = materialize(unusable_links(union_all(by_hop), documents))
+        reached = by_hop(follow_links(sites, lambda *_: documents, None, layout))
+        reason = F.when(~F.col("succeeded"), "failed").otherwise(F.col("dead_end"))
+        frontier = reached.where("NOT usable").select("hop", "url", reason.alias("reason"))
         tried = lookup(responses, frontier, ["url"], "left_semi")
         attempts = count_distinct_by(tried, ["url"], "response_id", "n_attempts")
         queue = lookup(frontier, attempts, ["url"], "left").fillna({"n_attempts": 0})
         return publish_table(queue, out_dir, FETCH_QUEUE)
 
 
-def _waves(urls: DataFrame, size: int | None) -> list[DataFrame]:
-    n_waves = math.ceil(urls.count() / size) if size else 1
-    if n_waves <= 1:
-        return [urls]
-    wave = F.pmod(F.xxhash64("url"), F.lit(n_waves))
-    dealt = materialize(urls.withColumn("wave", wave).repartition("wave"), partition_by=["wave"])
-    return [dealt.where(F.col("wave") == number).drop("wave") for number in range(n_waves)]
+def open_log(spark: SparkSession, crawl_dir: str, responses: DataFrame | None = None) -> Snapshot:
+    """The log in `crawl_dir`. If there is none, it is created empty or as a copy of `responses`."""
+    content = TABLE_SCHEMAS[ANSWERS] if responses is None else responses
+    return create_missing(spark, crawl_dir, {ANSWERS: content})
+
+
+@dataclass(frozen=True)
+class _Fetcher:
+    """Appends answers to the log in `crawl_dir`. Only its rows from `first_id` on count as such."""
+
+    transport: Transport
+    crawl_dir: str
+    max_parallel: int
+    urls_per_commit: int | None = None
+    first_id: int = -(2**63)
+
+    def __post_init__(self) -> None:
+        if self.max_parallel < 1:
+            raise ValueError("max_parallel must be at least 1")
+
+    def answer(self, queue: DataFrame, kind: str, fetched_at: Column | None = None) -> DataFrame:
+        """Fetch and store each url of the queue that has no answer, and return all answers."""
+        log = open_log(queue.sparkSession, self.crawl_dir)
+        wanted = queue.select("url").where(F.col("url") != "").distinct()
+        stamp = F.current_timestamp() if fetched_at is None else fetched_at
+        next_id = 0
+        with scratch_scope(queue.sparkSession):
+            for wave in self._waves(materialize(wanted.join(self._answers(log), "url", "left_anti"))):
+                next_id = _next_id(log, next_id)
+                origin = {"response_id": _ids_from(next_id), "kind": F.lit(kind), "fetched_at": stamp}
+                answers = self.transport(wave, self.max_parallel).withColumns(origin)
+                rows = answers.to(StructType.fromDDL(TABLE_SCHEMAS[ANSWERS]))
+                log = log.publish({ANSWERS: Patch(rows)})
+        return self._answers(log)
+
+    def _answers(self, log: Snapshot) -> DataFrame:
+        return log.read(ANSWERS).where(F.col("response_id") >= self.first_id)
+
+    def _waves(self, urls: DataFrame) -> list[DataFrame]:
+        n_urls = urls.count()
+        size = self.urls_per_commit or max(self.max_parallel * _URLS_PER_SLOT, n_urls / _MAX_WAVES)
+        n_waves = math.ceil(n_urls / size)
+        if n_waves <= 1:
+            return [urls] * n_waves
+        wave = F.pmod(F.xxhash64("url"), F.lit(n_waves))
+        dealt = materialize(urls.withColumn("wave", wave).repartition("wave"), partition_by=["wave"])
+        return [dealt.where(F.col("wave") == number).drop("wave") for number in range(n_waves)]
+
+
+def _begin_run(log: Snapshot, started_at: datetime | None) -> Snapshot:
+    """The log with the property `run`: the one that is resumed, or a new one.
+
+    Its answers get ids from `first_id` on and the time `stamp`, which no stored row exceeds. Times
+    are in microseconds.
+    """
+    run = log.properties.get("run")
+    start = round((started_at or datetime.now(UTC)).timestamp() * 1e6)
+    if run and (run["start"] == start or not (started_at or run["finished"])):
+        return log
+    (newest,) = log.read(ANSWERS).agg(F.max(F.unix_micros("fetched_at"))).first()
+    times = {"start": start, "stamp": max(start, newest or start)}
+    return log.publish({}, run={**times, "first_id": _next_id(log), "finished": False})
+
+
+def _next_id(log: Snapshot, at_least: int = 0) -> int:
+    newer = log.read(ANSWERS).where(F.col("response_id") >= at_least)
+    (greatest,) = global_max(newer, "response_id").first()
+    return at_least if greatest is None else greatest + 1
+
+
+def _ids_from(first_id: int) -> Column:
+    """Distinct ids without a shuffle: a row's number in its task, and then the task's."""
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return F.shiftleft(row_in_task, 20) + F.spark_partition_id() + first_id

@@ -1,12 +1,13 @@
 """The load from crawled documents: follow the links, validate, flatten and publish."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.operators.documents import current_documents
+from cataloom.operators.hops import UnusableIndexError, documents_in, follow_links, skipped_urls
 from cataloom.operators.links import (
     DEFAULT_COLLECTIONS,
     filter_collections,
@@ -16,25 +17,17 @@ from cataloom.operators.links import (
     read_indexes,
     trace_members,
 )
-from cataloom.operators.relational import lookup
-from cataloom.plans.decoding import DOCUMENTS, update_documents
-from cataloom.plans.sync import (
-    FULL,
-    INCREMENTAL,
-    LOAD_REPORT,
-    check_mode,
-    figures,
-    load_changes,
-    sync_changed_only,
-)
+from cataloom.operators.relational import lookup, union_all
+from cataloom.plans.sync import FULL, INCREMENTAL, LOAD_REPORT, check_mode, figures, load_changes
 from cataloom.schemas import DEFAULT_LAYOUT, SourceLayout
 from cataloom.sources.catalogue import create_tables
-from cataloom.sources.scratch import materialize, scratch_scope
-from cataloom.sources.snapshots import Snapshot
+from cataloom.sources.scratch import materialize, materialize_all, scratch_scope
+from cataloom.sources.snapshots import Change, Snapshot
 
 # Published with the catalogue by every ingest, next to its load report.
 COLLECTION_SUMMARY = "collection_summary"
 SKIPPED_SITES = "skipped_sites"
+SKIPPED_URLS = "skipped_urls"
 
 _BACKFILL_DOCUMENTS = "backfill_documents"
 
@@ -52,8 +45,9 @@ def ingest(
 ) -> Snapshot:
     """Load the named collections of all sites from a log of responses into the catalogue in `root`.
 
-    Failed fetches and invalid details are skipped. The tables are created if missing, and are
-    published together with a report, a summary per collection and the sites that were skipped.
+    Only the documents that those collections lead to are decoded. Failed fetches and invalid
+    details are skipped. The tables are created if missing, and are published together with a
+    report, a summary per collection, and the sites and urls that were skipped.
 
     Args:
         sites: `site_id, base_url`.
@@ -68,71 +62,57 @@ def ingest(
     check_mode(mode)
     stored = create_tables(sites.sparkSession, root)
     with scratch_scope(sites.sparkSession):
-        documents = materialize(current_documents(responses, layout))
-        indexes = materialize(read_indexes(index_urls(sites, layout), documents))
-        if require_indexes and (site := _skipped(indexes).first()):
-            raise RuntimeError(f"the index {site.url} is unusable: {site.reason}")
-        return load_documents(stored, indexes, documents, names, mode)
+        hops = follow_links(sites, documents_in(responses, layout), names, layout, require_indexes)
+        return load_hops(stored, sites, hops, names, mode, layout)
 
 
-def ingest_changes(
+def backfill(
     sites: DataFrame,
     responses: DataFrame,
     root: str,
-    names: Sequence[str] | None = DEFAULT_COLLECTIONS,
     layout: SourceLayout = DEFAULT_LAYOUT,
-) -> Snapshot:
-    """An incremental `ingest` for a log that keeps growing. It ends with the same two tables.
-
-    The decoded documents are kept in `root` between runs, so a run reads only the responses that
-    arrived since the last one. It writes only the entities that are new or changed, and publishes
-    the outcome for each as `sync_changed_only` does. Use the same `layout` in every run.
-    """
-    stored = update_documents(create_tables(sites.sparkSession, root), responses, layout)
-    documents = stored.read(DOCUMENTS)
-    with scratch_scope(sites.sparkSession):
-        indexes = read_indexes(index_urls(sites, layout), documents)
-        collections = materialize(filter_collections(list_collections(indexes, "site_id"), names))
-        records = last_records(collections, trace_members(collections, documents))
-        return sync_changed_only(stored, materialize(records))
-
-
-def backfill(
-    sites: DataFrame, responses: DataFrame, root: str, layout: SourceLayout = DEFAULT_LAYOUT
+    require_indexes: bool = False,
 ) -> Snapshot:
     """Rebuild the catalogue from every collection of every site, resuming if it was stopped.
 
-    Decoding the log is most of the work, so its result is published first. A run that finds an
-    unfinished backfill continues from there and does not read the log again.
+    Nearly all of the log is needed, so it is decoded in one pass, and that result is published
+    first. A run that finds an unfinished backfill continues from there without decoding again.
     """
-    stored = create_tables(sites.sparkSession, root)
+    spark = sites.sparkSession
+    stored = create_tables(spark, root)
     if stored.properties.get("backfill_decoded_at") != stored.version:
         decoded = {_BACKFILL_DOCUMENTS: current_documents(responses, layout)}
         stored = stored.publish(decoded, backfill_decoded_at=stored.version + 1)
     documents = stored.read(_BACKFILL_DOCUMENTS)
-    with scratch_scope(sites.sparkSession):
-        indexes = materialize(read_indexes(index_urls(sites, layout), documents))
-        return load_documents(stored, indexes, documents, None, FULL)
+    with scratch_scope(spark):
+        try:
+            hops = follow_links(sites, lambda *_: documents, None, layout, require_indexes)
+        except UnusableIndexError:
+            # The next attempt must see the log as it is once the outage is over.
+            stored.publish({}, backfill_decoded_at=None)
+            raise
+        return load_hops(stored, sites, hops, None, FULL, layout)
 
 
-def load_documents(
+def load_hops(
     stored: Snapshot,
-    indexes: DataFrame,
-    documents: DataFrame,
+    sites: DataFrame,
+    hops: Mapping[str, DataFrame],
     names: Sequence[str] | None,
     mode: str,
+    layout: SourceLayout,
+    **more_tables: Change,
 ) -> Snapshot:
-    """The part of a load that follows decoding.
-
-    `indexes` is `read_indexes` of the sites. It and `documents` are read several times, and should
-    be written tables.
-    """
-    collections = filter_collections(list_collections(indexes, "site_id"), names)
-    with scratch_scope(documents.sparkSession):
-        traces = materialize(trace_members(collections, documents))
+    """The part of a load that comes after `follow_links`. `more_tables` are published with it."""
+    with scratch_scope(sites.sparkSession):
+        indexes, traces = materialize_all(
+            read_indexes(index_urls(sites, layout), hops["index"]),
+            trace_members(hops["collection"], union_all(hops.values(), allow_missing=True)),
+        )
+        collections = filter_collections(list_collections(indexes, "site_id"), names)
         records = materialize(last_records(collections, traces))
         summary = summarize_collections(collections, traces)
-        hops = [
+        counts = [
             figures(indexes, sites=F.count("*"), sites_skipped=F.count("reason")),
             figures(
                 summary,
@@ -142,10 +122,13 @@ def load_documents(
                 records=F.sum("n_records"),
             ),
         ]
-        published = stored.publish(
-            load_changes(stored, records, mode, hops)
-            | {COLLECTION_SUMMARY: summary, SKIPPED_SITES: _skipped(indexes)}
-        )
+        accounts = {
+            COLLECTION_SUMMARY: summary,
+            SKIPPED_SITES: indexes.where("reason IS NOT NULL").select("site_id", "url", "reason"),
+            SKIPPED_URLS: skipped_urls(hops),
+        }
+        changes = load_changes(stored, records, mode, counts)
+        published = stored.publish(changes | accounts | more_tables)
     if log.isEnabledFor(logging.INFO):
         log.info("%s load: %s", mode, dict(published.read(LOAD_REPORT).collect()))
     return published
@@ -169,7 +152,3 @@ def summarize_collections(collections: DataFrame, traces: DataFrame) -> DataFram
     )
     summary = lookup(collections, per_url, ["url"], "left").fillna(0, list(counts))
     return summary.drop("url").withColumnRenamed("name", "collection")
-
-
-def _skipped(indexes: DataFrame) -> DataFrame:
-    return indexes.where("reason IS NOT NULL").select("site_id", "url", "reason")

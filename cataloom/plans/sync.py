@@ -5,6 +5,7 @@ and are read several times, so materialize them if they are costly. Every job is
 """
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,11 +88,13 @@ def full_refresh(stored: Snapshot, records: DataFrame) -> Snapshot:
     return stored.publish(load_changes(stored, records, FULL))
 
 
-def sync_changed_only(stored: Snapshot, records: DataFrame) -> Snapshot:
+def sync_changed_only(
+    stored: Snapshot, records: DataFrame, more: Mapping[str, Change] | None = None, **properties: Any
+) -> Snapshot:
     """`sync_incremental` without writing the records that would change nothing.
 
     The outcomes table gets each record's `status` (new, changed or unchanged) and its numbers of
-    added, removed and updated attributes.
+    added, removed and updated attributes. `more` changes and `properties` are published with it.
     """
     counts = ["n_added", "n_removed", "n_updated"]
     content = F.struct("name", "tags")
@@ -106,9 +109,8 @@ def sync_changed_only(stored: Snapshot, records: DataFrame) -> Snapshot:
         changed = judged.where("status <> 'unchanged'")
         report = figures(changed, **_written(), attrs_deleted=F.sum("n_removed"))
         outcomes = judged.select("id", "status", *counts)
-        return stored.publish(
-            {**record_patches(changed), LOAD_REPORT: report, LOAD_OUTCOMES: outcomes}
-        )
+        tables = {**record_patches(changed), LOAD_REPORT: report, LOAD_OUTCOMES: outcomes}
+        return stored.publish({**tables, **(more or {})}, **properties)
 
 
 def upsert_entities(stored: Snapshot, incoming: DataFrame) -> Snapshot:

@@ -18,20 +18,17 @@ def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "fetch_queue"),
         ReplayTransport(read_table(spark, data_dir, "responses")),
         new_folder(spark, "answers"),
-        urls_per_commit=None,
     )
 
 
 def crawl_live_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crawl all collections hop by hop, replaying the response log, and list what was loaded."""
+    """Crawl the sites hop by hop, replaying the response log, and list what was loaded."""
     sites, responses = read_crawl(spark, data_dir)
     loaded = fetching.crawl_sites(
         sites,
         ReplayTransport(materialize(latest_per_url(responses))),
         crawl_dir=new_folder(spark, "crawl"),
         root=new_folder(spark, "catalogue"),
-        names=None,
-        urls_per_commit=None,
     )
     return catalogue_rows(loaded)
 

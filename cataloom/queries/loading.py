@@ -1,11 +1,14 @@
 """Loads into a new copy of the stored catalogue, and what loads would do to it."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.operators import records
+from cataloom.operators.documents import latest_per_url
 from cataloom.operators.relational import count_by, lookup
-from cataloom.plans import analytics, history, reports, sync
+from cataloom.plans import analytics, fetching, history, reports, sync, updates
 from cataloom.plans import ingest as ingestion
 from cataloom.schemas import ENTITY, ENTITY_ATTR
 from cataloom.sources import catalogue
@@ -13,6 +16,11 @@ from cataloom.sources.catalogue import catalogue_rows
 from cataloom.sources.scratch import materialize, new_folder
 from cataloom.sources.snapshots import Snapshot
 from cataloom.sources.tables import read_catalogue, read_crawl, read_table
+from cataloom.sources.transports import ReplayTransport
+from cataloom.streaming.runner import read_stream
+
+# The time at which `refresh_crawl` is replayed.
+REFRESH_START = datetime(2025, 3, 10, tzinfo=UTC)
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +49,41 @@ def ingest_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_rows(_ingested(spark, data_dir, sync.FULL))
 
 
+def ingest_skipped_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every url at which the default load came to a dead end, at any hop, with the reason."""
+    return _ingested(spark, data_dir, sync.INCREMENTAL).read(ingestion.SKIPPED_URLS)
+
+
 def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only what the crawl changed, and tell for each crawled entity what differed."""
-    root = _working_copy(spark, data_dir).root
-    return ingestion.ingest_changes(*read_crawl(spark, data_dir), root).read(sync.LOAD_OUTCOMES)
+    """Load each half of the log's time span in turn, and list the entities that the second changed."""
+    sites, responses = read_crawl(spark, data_dir)
+    root, inbox = _working_copy(spark, data_dir).root, new_folder(spark, "inbox")
+    time = F.unix_micros("fetched_at")
+    is_early = 2 * time < responses.agg(F.min(time) + F.max(time)).scalar()
+    for half in (is_early, ~is_early):
+        responses.where(half).write.mode("append").parquet(inbox)
+        updated = updates.ingest_changes(sites, read_stream(spark, inbox, "responses"), root)
+    return updated.read(sync.LOAD_OUTCOMES).where("status <> 'unchanged'")
+
+
+def refresh_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the log as it stood at `REFRESH_START` from its later rows, and say what was due."""
+    sites, responses = read_crawl(spark, data_dir)
+    known = responses.where(F.col("fetched_at") < F.lit(REFRESH_START))
+    refreshed = fetching.refresh_crawl(
+        sites,
+        ReplayTransport(materialize(latest_per_url(responses))),
+        crawl_dir=fetching.open_log(spark, new_folder(spark, "crawl"), known).root,
+        root=_working_copy(spark, data_dir).root,
+        started_at=REFRESH_START,
+    )
+    return refreshed.read(fetching.REFRESHED_URLS)
+
+
+def retire_vanished_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the entities that the source has withdrawn, and give every stored entity's fate."""
+    stored, responses = _working_copy(spark, data_dir), read_table(spark, data_dir, "responses")
+    return updates.retire_vanished_entities(stored, responses).read(sync.LOAD_OUTCOMES)
 
 
 def ingest_all_collections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +151,7 @@ def delete_attrs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored attribute keys that an incremental sync would delete."""
-    winners = records.winning_records(read_table(spark, data_dir, "load_records"))
-    return records.stale_keys(read_table(spark, data_dir, ENTITY_ATTR), winners)
+    return records.stale_keys(read_table(spark, data_dir, ENTITY_ATTR), _incoming(spark, data_dir))
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

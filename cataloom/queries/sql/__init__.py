@@ -1,13 +1,15 @@
 """What each exact query returns, stated in plain DuckDB SQL over views named after the tables.
 
 The tests compare the Spark jobs with these statements. A file names the definitions that it needs
-from `shared` in a line such as ``-- uses: winners, totals``.
+from `shared` in a line such as ``-- uses: winners, totals``. A line ``-- includes: name`` stands for
+another query's whole statement.
 """
 
 import re
 from importlib.resources import files
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INCLUDES = re.compile(r"-- includes: (\w+)")
 
 
 def sql_names() -> list[str]:
@@ -18,7 +20,8 @@ def sql_names() -> list[str]:
 
 def duckdb_sql(name: str) -> str:
     """The complete statement of one query."""
-    return with_definitions(_read(f"{name}.sql"))
+    statement = with_definitions(_read(f"{name}.sql"))
+    return _INCLUDES.sub(lambda line: duckdb_sql(line[1]), statement)
 
 
 def with_definitions(statement: str) -> str:

@@ -1,25 +1,34 @@
 -- uses: loaded_rows
-WITH loaded AS (
-    SELECT DISTINCT id, name, tags FROM loaded_rows
-), incoming AS (
-    SELECT id AS entity_id, attr, value FROM loaded_rows WHERE attr IS NOT NULL
+WITH early_responses AS (
+    SELECT * FROM responses
+    WHERE 2 * epoch_us(fetched_at)
+        < (SELECT epoch_us(min(fetched_at)) + epoch_us(max(fetched_at)) FROM responses)
+), before AS (
+    WITH responses AS (SELECT * FROM early_responses)
+    SELECT * FROM (
+        -- includes: ingest_incremental
+    )
 ), counts AS (
-    SELECT entity_id AS id,
+    SELECT id,
            count(*) FILTER (stored.attr IS NULL) AS added,
            count(*) FILTER (incoming.attr IS NULL) AS removed,
            count(*) FILTER (
                stored.attr = incoming.attr AND stored.value IS DISTINCT FROM incoming.value
            ) AS updated
-    FROM entity_attr stored FULL JOIN incoming USING (entity_id, attr)
-    GROUP BY entity_id
+    FROM (SELECT * FROM before WHERE attr IS NOT NULL) stored
+    FULL JOIN (SELECT * FROM loaded_rows WHERE attr IS NOT NULL) incoming USING (id, attr)
+    GROUP BY id
 )
 SELECT id,
        CASE
-           WHEN entity.id IS NULL THEN 'new'
-           WHEN entity.name = loaded.name AND entity.tags = loaded.tags
+           WHEN stored.id IS NULL THEN 'new'
+           WHEN stored.name = loaded.name AND stored.tags = loaded.tags
                AND coalesce(added + removed + updated, 0) = 0 THEN 'unchanged'
            ELSE 'changed'
        END AS status,
        coalesce(added, 0) AS n_added, coalesce(removed, 0) AS n_removed,
        coalesce(updated, 0) AS n_updated
-FROM loaded LEFT JOIN entity USING (id) LEFT JOIN counts USING (id)
+FROM (SELECT DISTINCT id, name, tags FROM loaded_rows) loaded
+LEFT JOIN (SELECT DISTINCT id, name, tags FROM before) stored USING (id)
+LEFT JOIN counts USING (id)
+WHERE status <> 'unchanged'

@@ -6,7 +6,7 @@ import pytest
 from cataloom import cli
 from cataloom.sources.catalogue import scan_table
 from cataloom.sources.transports import HttpTransport
-from tests.builders import at, record, response, small_site
+from tests.builders import at, detail, record, response, small_site
 from tests.support import sorted_rows, write_rows, write_tables
 
 
@@ -37,13 +37,17 @@ def test_ingest_report_and_export(spark, data_dir, root, tmp_path, capsys):
     assert sorted_rows(exported.to_numpy()) == [("x", 1), ("y", 1)]
 
 
-def test_crawl_all_collections(spark, root, tmp_path, monkeypatch):
+def test_crawl_all_collections_and_refresh(spark, root, tmp_path, monkeypatch):
     bodies = {url: json.dumps(document) for url, (_, document) in small_site().items()}
     monkeypatch.setattr(cli, "HttpTransport", lambda: HttpTransport(lambda url: (200, bodies[url])))
     folders = ["--crawl-dir", str(tmp_path / "crawl"), "--catalogue", root]
     cli.main(["crawl", "--sites", "s", "--all-collections", *folders])
     assert stored_ids(spark, root) == [1, 2, 5]
 
+    bodies["d4"] = json.dumps(detail(4))
+    cli.main(["refresh", "--sites", "s", "--max-age-hours", "0", *folders])
+    assert stored_ids(spark, root) == [1, 2, 4, 5]
+
 
 def test_backfill_replay_and_follow_build_on_each_other(spark, data_dir, root, tmp_path):
     cli.main(["backfill", "--data", data_dir, "--catalogue", root])
@@ -61,7 +65,22 @@ def test_update_loads_the_chosen_collections_and_notes_its_progress(spark, data_
     cli.main(["status", root])
     status = json.loads(capsys.readouterr().out)
     assert {"entity", "entity_attr"} < set(status["tables"])
-    assert list(status["properties"]) == ["last_response_id"]
+    assert list(status["properties"]) == ["documents_version", "updated_at"]
+
+
+def test_a_log_in_a_folder_is_followed_retired_from_and_rewritten(spark, root, tmp_path):
+    folders = ["--data", str(tmp_path), "--catalogue", root]
+    log = [response(url, *document) for url, document in small_site().items()]
+    write_rows(tmp_path / "api_sites.parquet", "api_sites", [(1, "s")])
+    write_rows(tmp_path / "responses.parquet" / "0.parquet", "responses", log)
+    cli.main(["update", *folders])
+    assert stored_ids(spark, root) == [1, 2]
+
+    gone = response("d2", "detail", None, minute=1, status=410)
+    write_rows(tmp_path / "responses.parquet" / "1.parquet", "responses", [gone])
+    cli.main(["retire", *folders])
+    cli.main(["rewrite", root])
+    assert stored_ids(spark, root) == [1]
 
 
 def test_named_queries_can_be_listed_and_run(data_dir, capsys):

@@ -1,23 +1,29 @@
 """Fetching, with made-up sites behind an injected `get`. Nothing here touches a network."""
 
+import http.client
 import io
 import json
 import time
 import urllib.error
 import urllib.request
 import urllib.response
+from datetime import timedelta
 from email import message_from_string
 
 import pytest
 
-from cataloom.plans import fetching
+from cataloom.plans import fetching, updates
 from cataloom.sources.catalogue import catalogue_rows
 from cataloom.sources.snapshots import Snapshot
 from cataloom.sources.tables import small_table
-from cataloom.sources.transports import HttpTransport, http_get
-from tests.builders import response, small_site, table
+from cataloom.sources.transports import HttpClient, HttpTransport, http_get
+from cataloom.streaming.runner import read_stream
+from tests.builders import at, response, small_site, table
 from tests.support import sorted_rows, stop_before_publishing
 
+# A crawl's log is created empty, and then gets one version per hop.
+DETAILS_VERSION = 5
+
 
 @pytest.fixture
 def journal(tmp_path):
@@ -51,6 +57,14 @@ def requested_urls(journal):
     return sorted(url for url, _, _ in requests_in(journal))
 
 
+def failing_at(down, transport):
+    return HttpTransport(lambda url, get=transport.get: (503, "") if url == down else get(url))
+
+
+def names_in(snapshot):
+    return {row.name for row in snapshot.read("entity").collect()}
+
+
 def queue(spark, urls):
     return small_table(spark, [(url,) for url in urls], "url string")
 
@@ -90,7 +104,7 @@ def test_a_stopped_crawl_resumes_and_fetches_only_its_collections(
     spark, tmp_path, root, transport, journal
 ):
     sites = table(spark, "api_sites", [(1, "s"), (2, "s")])
-    with stop_before_publishing(version=4):
+    with stop_before_publishing(version=DETAILS_VERSION):
         fetching.crawl_sites(sites, transport, tmp_path / "crawl", root)
     assert not {"c2", "m5", "d5"} & set(requested_urls(journal))
 
@@ -111,6 +125,81 @@ def test_the_frontier_is_a_queue_for_the_fetch_job(spark, tmp_path, root, transp
     assert sorted_rows(answers.select("url", "ok")) == [("c2", True), ("d1", True), ("m9", False)]
 
 
+def test_a_failure_is_listed_fetched_again_and_healed(spark, tmp_path, root, transport, journal):
+    sites, crawl_dir = table(spark, "api_sites", [(1, "s")]), tmp_path / "crawl"
+
+    def follow_the_log():
+        arrivals = read_stream(spark, f"{crawl_dir}/responses/*", "responses")
+        return updates.ingest_changes(sites, arrivals, tmp_path / "follower")
+
+    crawled = fetching.crawl_sites(sites, failing_at("m1", transport), crawl_dir, root)
+    assert names_in(crawled) == names_in(follow_the_log()) == {"two"}
+    log = Snapshot.open(spark, crawl_dir).read(fetching.ANSWERS)
+    frontier = fetching.refetch_frontier(sites, log, tmp_path / "queue")
+    assert ("member", "m1", "failed", 1) in frontier.collect()
+
+    journal.write_text("")
+    refreshed = fetching.refresh_crawl(sites, transport, crawl_dir, root)
+    assert requested_urls(journal) == ["d1", "m1", "m9"]
+    assert names_in(refreshed) == names_in(follow_the_log()) == {"one", "two"}
+    log = Snapshot.open(spark, crawl_dir).read(fetching.ANSWERS)
+    assert log.dtypes == table(spark, "responses", []).dtypes
+    assert log.select("response_id").distinct().count() == log.count() == 12
+
+
+def test_a_refresh_resumes_and_only_a_later_one_retries(spark, tmp_path, root, transport, journal):
+    known = [response(url, *doc, minute=url not in ("c1", "d1")) for url, doc in small_site().items()]
+    crawl_dir = fetching.open_log(spark, tmp_path / "crawl", table(spark, "responses", known)).root
+
+    def requests_of_run(minute):
+        journal.write_text("")
+        sites, times = table(spark, "api_sites", [(1, "s")]), (at(minute), timedelta(hours=1))
+        fetching.refresh_crawl(sites, transport, crawl_dir, root, ["generation-i"], *times)
+        return requested_urls(journal)
+
+    with stop_before_publishing(version=5):
+        requests_of_run(60.5)
+    assert requested_urls(journal) == ["c1", "d1", "m9"]
+    assert requests_of_run(60.5) == ["d1"]
+    assert requests_of_run(61) == ["m9"]
+
+
+def test_a_full_crawl_can_refuse_to_publish_during_an_outage(spark, tmp_path, root, transport):
+    sites, down = table(spark, "api_sites", [(1, "s")]), failing_at("s/generation", transport)
+    with pytest.raises(RuntimeError, match="s/generation"):
+        fetching.crawl_sites(sites, down, tmp_path / "crawl", root, mode="full", require_indexes=True)
+    assert Snapshot.open(spark, root).version == 0
+
+
+def test_a_client_keeps_its_connection_across_redirects_and_resets(monkeypatch):
+    opened, requested = [], []
+
+    class Connection:
+        def __init__(self, host, timeout):
+            opened.append(host)
+
+        def request(self, method, target, headers):
+            requested.append(target)
+            if len(requested) == 3:
+                raise ConnectionResetError
+
+        def getresponse(self):
+            status = 301 if requested[-1] == "/old" else 200
+            headers = message_from_string("Location: /new?page=1")
+            return urllib.response.addinfourl(io.BytesIO(b"text"), headers, "", status)
+
+        def close(self):
+            pass
+
+    monkeypatch.setattr(http.client, "HTTPSConnection", Connection)
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    client = HttpClient()
+    urls = ["https://one.example/old", "https://one.example/more", "https://two.example"]
+    assert list(map(client.get, urls)) == [(200, "text")] * 3
+    assert requested == ["/old", "/new?page=1", "/more", "/more", "/"]
+    assert opened == ["one.example", "two.example"]
+
+
 @pytest.mark.parametrize("status", [200, 404])
 def test_http_get_returns_any_status_with_its_decoded_text(monkeypatch, status):
     def urlopen(request, timeout):
@@ -124,6 +213,7 @@ def test_http_get_returns_any_status_with_its_decoded_text(monkeypatch, status):
     assert http_get("https://site.example/") == (status, "é")
 
 
-def test_a_link_cannot_make_the_crawler_read_local_files(journal):
+@pytest.mark.parametrize("get", [http_get, HttpClient().get])
+def test_a_link_cannot_make_the_crawler_read_local_files(journal, get):
     with pytest.raises(ValueError, match="http"):
-        http_get(journal.as_uri())
+        get(journal.as_uri())

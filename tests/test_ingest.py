@@ -1,13 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cataloom.operators.documents import current_documents
+from cataloom.operators import documents
 from cataloom.plans import decoding, ingest, reports
-from cataloom.plans.sync import LOAD_OUTCOMES, LOAD_REPORT
+from cataloom.plans.sync import LOAD_REPORT
 from cataloom.schemas import SourceLayout
 from cataloom.sources.catalogue import catalogue_rows, create_tables
+from cataloom.sources.scratch import materialize
 from cataloom.sources.snapshots import Snapshot
-from cataloom.sources.tables import read_table
 from tests.builders import detail, member, response, small_site, table
 from tests.support import sorted_rows, stop_before_publishing
 
@@ -96,30 +96,41 @@ def test_a_misspelt_mode_is_refused(sites, log, root):
         ingest.ingest(sites, log(), root, mode="Full")
 
 
-def test_an_update_reads_only_arrivals_and_writes_only_changes(spark, sites, log, root, stored):
-    first = ingest.ingest_changes(sites, log(), root)
-    assert rows(first) == [*LOADED, STORED[1]]
-
-    already_seen = first.properties["last_response_id"]
-    arrivals = [
-        response("d1", "detail", detail(1, "never read"), minute=9, response_id=already_seen),
-        response("d1", "detail", detail(1, "late"), minute=-1),
-        response("d2", "detail", detail(2, "renamed", ()), minute=1),
+def test_a_load_publishes_the_urls_that_it_skipped(sites, log, root):
+    loaded = ingest.ingest(sites, log(response("d2", "detail", None, minute=1, status=503)), root)
+    assert sorted_rows(loaded.read(ingest.SKIPPED_URLS).select("hop", "url", "reason")) == [
+        ("detail", "d2", "http_error"),
+        ("detail", "d4", "invalid"),
+        ("index", "down/generation", "never_fetched"),
+        ("member", "m3", "no_links"),
+        ("member", "m9", "never_fetched"),
     ]
-    second = ingest.ingest_changes(sites, table(spark, "responses", arrivals), root)
-    assert rows(second) == [*LOADED[:2], (2, "renamed", "", None, None), STORED[1]]
-    outcomes = second.read(LOAD_OUTCOMES).select("id", "status")
-    assert sorted_rows(outcomes) == [(1, "unchanged"), (2, "changed")]
-    assert dict(second.read(LOAD_REPORT).collect())["entities_written"] == 1
-
-
-def test_documents_kept_up_to_date_equal_those_decoded_at_once(spark, odd_dir, root):
-    whole_log, kept = read_table(spark, odd_dir, "responses"), Snapshot.open(spark, root)
-    for arrived in ("false", "response_id < 90", "response_id < 260", "true"):
-        kept = decoding.update_documents(kept, whole_log.where(arrived))
-    at_once = current_documents(whole_log)
-    assert kept.read(decoding.DOCUMENTS).sort("url").collect() == at_once.sort("url").collect()
-    assert decoding.update_documents(kept, whole_log).version == kept.version
+
+
+def test_documents_of_other_collections_are_never_parsed(sites, log, root, monkeypatch):
+    decode = documents.decode_document
+
+    def decode_if_reached(body, kind, layout):
+        checked = F.when(F.col("url").isin("c2", "m5", "d5"), F.raise_error("not reached"))
+        return decode(checked.otherwise(body), kind, layout)
+
+    monkeypatch.setattr(documents, "decode_document", decode_if_reached)
+    assert rows(ingest.ingest(sites, log(), root)) == LOADED
+
+
+def test_a_null_list_in_a_huge_body_deletes_nothing(sites, log, root, stored):
+    huge = {"id": 1, "name": "one", "stats": None, "note": "x" * 21_000_000}
+    loaded = ingest.ingest(sites, materialize(log(response("d1", "detail", huge, minute=1))), root)
+    assert rows(loaded) == [STORED[0], LOADED[2], STORED[1]]
+
+
+def test_a_backfill_that_meets_an_outage_can_wait_for_its_end(spark, sites, log, root, stored):
+    with pytest.raises(RuntimeError, match="down/generation"):
+        ingest.backfill(sites, log(), root, require_indexes=True)
+    assert rows(Snapshot.open(spark, root)) == STORED
+    recovered = log(response("down/generation", "index", {}))
+    loaded = ingest.backfill(sites, recovered, root, require_indexes=True)
+    assert rows(loaded) == LOADED + SECOND_COLLECTION
 
 
 def test_a_stopped_backfill_resumes_without_the_log(spark, sites, log, root):
