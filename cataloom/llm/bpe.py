@@ -127,7 +127,8 @@ def encode_and_decode(docs: DataFrame, tokenizer: ByteBpe, text_column: str = "t
 
 def _is_plain_byte_bpe(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    options = [spec["normalizer"], splitter.get("add_prefix_space"), *map(model.get, _MODEL_OPTIONS)]
+    options = [spec["normalizer"], splitter.get("add_prefix_space")]
+    options += map(model.get, _MODEL_OPTIONS)
     options += (token[option] for token in spec["added_tokens"] for option in _ADDED_TOKEN_OPTIONS)
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     return "merges" in model and is_byte_level and not any(options)

@@ -66,7 +66,7 @@ class Template:
     @property
     def controls(self) -> list[str]:
         """Every string that has a meaning in the formatted text."""
-        framing = [text for frame in self.frames.values() for text in (frame.opening, frame.closing)]
+        framing = [end for frame in self.frames.values() for end in (frame.opening, frame.closing)]
         return sorted({*framing, *self.transitions.values(), *self.other_role} - {""})
 
     def escaped(self, text: Column) -> Column:

@@ -43,7 +43,8 @@ class Lattice:
         weights = probs * self._scales[:, None]
         sums = self._sum_paths(self._firsts, self._sources, self._targets, weights)[self._lasts]
         by_span = np.log(sums.T) - np.log(_SCALE) * (self._lasts - self._firsts)
-        return np.column_stack([np.bincount(self._word_of_span, of, self._n_words) for of in by_span])
+        by_word = [np.bincount(self._word_of_span, column, self._n_words) for column in by_span]
+        return np.column_stack(by_word)
 
     def expected_counts(self, probs: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is used under one distribution, given each word's `occurrences`."""
@@ -63,7 +64,8 @@ class Lattice:
         All spans advance together, one byte at a time.
         """
         sums = np.ones((len(self._span_of_node), weights.shape[1]))
-        depths = np.abs(np.arange(len(sums)) - origins[self._span_of_node]).astype(np.uint8)[targets]
+        from_origin = np.abs(np.arange(len(sums)) - origins[self._span_of_node])
+        depths = from_origin.astype(np.uint8)[targets]
         by_target = np.argsort(targets, kind="stable")
         order = by_target[np.argsort(depths[by_target], kind="stable")]
         for edges in np.split(order, np.cumsum(np.bincount(depths)))[1:-1]:

@@ -128,7 +128,8 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
 
     nodes = _divide(nodes_at(0).withColumn("budget", total), 0, recipe)
     for depth in range(1, len(LEVELS)):
-        nodes = _divide(lookup(nodes_at(depth), nodes.drop("tokens"), LEVELS[:depth]), depth, recipe)
+        children = lookup(nodes_at(depth), nodes.drop("tokens"), LEVELS[:depth])
+        nodes = _divide(children, depth, recipe)
     return nodes
 
 

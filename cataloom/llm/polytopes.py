@@ -87,7 +87,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 
 def meeting_bucket(probes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Per pair of rows of one table, the least home of one that the other probes, or `NO_BUCKET`."""
+    """Per pair of rows of a table, the least home of one that the other probes, or `NO_BUCKET`."""
     visits = (
         np.where((guest == host[:, :1]).any(axis=1), host[:, 0], NO_BUCKET)
         for host, guest in ((probes, others), (others, probes))

@@ -16,9 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cataloom.functions.general import let
+from cataloom.llm.frames import with_fields
 from cataloom.llm.texts import map_texts
 from cataloom.llm.vocabulary import read_ranks
 
@@ -41,9 +43,9 @@ class Span(NamedTuple):
 
 
 # Values assigned to a credential's name, cloud access key ids, and long hexadecimal strings.
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_NAMES = "password|passwd|secret|token|api_?key"
 RULES = (
-    Rule("assign", _ASSIGNMENT, 2, 12),
+    Rule("assign", rf"""(?i)({_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}", 0, 16),
 )
@@ -96,8 +98,8 @@ class SecretScanner:
             for row, _, spans in _matches(rule, texts):
                 found[row] = _by_start(found[row] + spans)
         for row, text, spans in _matches(self._candidates, texts):
-            unexplained = _outside(spans, found[row])
-            random = [span for span in unexplained if self.looks_random(text[span.start : span.end])]
+            others = _outside(spans, found[row])
+            random = [span for span in others if self.looks_random(text[span.start : span.end])]
             found[row] = _by_start(found[row] + random)
         return found
 
@@ -133,20 +135,28 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner, text_column: str = "te
 
 
 def redact_secrets(
-    docs: DataFrame, scanner: SecretScanner, mask: str = "[REDACTED]", text_column: str = "text"
+    docs: DataFrame,
+    scanner: SecretScanner,
+    mask: str = "[REDACTED]",
+    text_column: str = "text",
+    length_column: str | None = None,
 ) -> DataFrame:
     """Put `mask` in place of each secret, once for spans that overlap.
 
-    Every row stays. Texts without secrets, null ones included, are unchanged.
+    Every row stays. Rows without secrets, null texts included, are unchanged. In the others, the
+    `length_column`, if one is named, becomes the new number of characters.
     """
 
-    def changed(texts: pa.Array) -> pa.Array:
+    def changed_texts(texts: pa.Array) -> pa.Array:
         found = enumerate(scanner.spans(texts))
-        masked = [_masked(texts[row].as_py(), spans, mask) if spans else None for row, spans in found]
+        masked = (_masked(texts[at].as_py(), spans, mask) if spans else None for at, spans in found)
         return pa.array(masked, pa.string())
 
-    redacted = F.coalesce(map_texts(text_column, changed, "string"), F.col(text_column))
-    return docs.withColumn(text_column, redacted)
+    def new_columns(changed: Column) -> Column:
+        values = {text_column: changed, length_column: F.length(changed)}
+        return F.struct(*(F.coalesce(values[name], name).alias(name) for name in values if name))
+
+    return with_fields(docs, let(map_texts(text_column, changed_texts, "string"), new_columns))
 
 
 def _matches(rule: Rule, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:

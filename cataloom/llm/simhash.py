@@ -131,8 +131,8 @@ def tile_pairs(nodes: DataFrame, radius: int, tile_rows: int) -> DataFrame:
         up_to = by_count.rangeBetween(Window.unboundedPreceding, more_ones)
         return F.coalesce(F.sum("n").over(up_to), F.lit(0))
 
-    reach = {"start": slots_up_to(-1), "first": slots_up_to(-radius - 1), "end": slots_up_to(radius)}
-    layout = count_by(placed, ["lane", "ones"]).withColumns(reach)
+    reach = {"first": slots_up_to(-radius - 1), "end": slots_up_to(radius)}
+    layout = count_by(placed, ["lane", "ones"]).withColumns({"start": slots_up_to(-1), **reach})
     slot = F.col("start") + F.pmod(F.xxhash64("lane", "node"), F.col("n"))
     laid_out = lookup(placed, layout, ["lane", "ones"])
     paired = into_tile_pairs(laid_out, slot, F.col("first"), F.col("end") - 1, tile_rows)

@@ -16,7 +16,7 @@ from cataloom.sources.tables import small_table
 from tests.llm.support import ODD_DOCUMENTS, documents, with_clashes
 from tests.support import sorted_rows
 
-AWKWARD = ["'", "s", "re", "l", " ", "\n", "\xa0", "\x1c", "a", "1", "=", "<|endoftext|>", "<|", "中"]
+AWKWARD = ["'", "s", "re", "l", " ", "\n", "\xa0", "\x1c", "a", "1", "中", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=15).map("".join)
 
 

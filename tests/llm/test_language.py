@@ -13,7 +13,7 @@ from cataloom.llm.vocabulary import PieceTrie
 from tests.llm.support import ODD_DOCUMENTS, document, documents, prose, with_clashes
 from tests.support import sorted_rows
 
-PIECES = {piece: at for at, piece in enumerate([b"a", b"b", b"ab", b"ba", b"aab", b"abab", b"bbbb"])}
+PIECES = {piece: at for at, piece in enumerate(b"a b ab ba aab abab bbbb".split())}
 WORDS = [b"", b"a", b"abab", b"", b"aababbbbbab", b"bbb"]
 
 
@@ -80,7 +80,8 @@ def test_the_whole_text_decides_and_the_label_does_not(spark, model):
 def test_texts_in_no_learned_language_are_rejected(spark, model):
     rows = [*ODD_DOCUMENTS[:7], document(9, "совсем другой язык и другое письмо")]
     docs = with_clashes(documents(spark, rows))
-    assert sorted_rows(language.keep_identified(docs, model)) == sorted_rows(docs.where("doc_id < 4"))
+    kept = language.keep_identified(docs, model)
+    assert sorted_rows(kept) == sorted_rows(docs.where("doc_id < 4"))
 
 
 def test_without_labels_every_text_is_undetermined(spark):
