@@ -32,9 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and measure `n_chars` anew. All rows stay, and a null text stays null."""
-    redacted = secret_scan.redact_secrets(docs, secret_scan.SecretScanner())
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask every secret and measure those texts anew. All other rows stay as they are."""
+    return secret_scan.redact_secrets(docs, secret_scan.SecretScanner(), length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
