@@ -215,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     layout.add_argument("--members-field", default=DEFAULT_LAYOUT.members_field)
     layout.add_argument("--detail-field", default=DEFAULT_LAYOUT.detail_field)
     live.add_argument("--sites", nargs="+", required=True, metavar="BASE_URL")
-    live.add_argument("--crawl-dir", required=True, help="folder of the answers; reuse it to resume")
+    live.add_argument("--crawl-dir", required=True, help="holds the answers; reuse it to resume")
     live.add_argument("--max-parallel", type=int, default=fetching.MAX_PARALLEL)
     mode.add_argument("--mode", choices=[sync.INCREMENTAL, sync.FULL], default=sync.INCREMENTAL)
     names.add_argument("--collections", nargs="+", default=DEFAULT_COLLECTIONS, metavar="NAME")
@@ -235,7 +235,8 @@ def _parser() -> argparse.ArgumentParser:
     add("crawl", _crawl, live, catalogue, mode, names, layout, outage)
 
     command = add("refresh", _refresh, live, catalogue, names, layout)
-    command.add_argument("--max-age-hours", type=float, default=fetching.MAX_AGE / timedelta(hours=1))
+    usual_hours = fetching.MAX_AGE / timedelta(hours=1)
+    command.add_argument("--max-age-hours", type=float, default=usual_hours)
 
     add("ingest", _ingest, data, catalogue, mode, names, layout, outage)
 

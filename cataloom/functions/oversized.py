@@ -19,7 +19,7 @@ _LONGEST_KEY = 50_000
 _LONGEST_INTEGER = len(str(-(2**63)))
 # Deeper than any declared field.
 _KEPT_LEVELS = 8
-_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|(?P<open>[\[{])|(?P<close>[\]}])', re.DOTALL)
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|(?P<open>[\[{])|(?P<close>[\]}])', re.S)
 
 
 def shortened(body: Column, keep_strings: bool = True) -> Column:
@@ -29,7 +29,8 @@ def shortened(body: Column, keep_strings: bool = True) -> Column:
     def shorten_all(bodies: pa.Array) -> pa.Array:
         if bodies.null_count == len(bodies):
             return bodies
-        return pa.array([text and shorten(text, keep_strings) for text in bodies.to_pylist()], "str")
+        texts = (text and shorten(text, keep_strings) for text in bodies.to_pylist())
+        return pa.array(texts, bodies.type)
 
     return shorten_all(F.make_valid_utf8(body))
 
@@ -41,7 +42,7 @@ def shorten(body: str, keep_strings: bool = True) -> str | None:
     """
 
     def fields(pairs: list[tuple[str, object]]) -> dict:
-        return {key[:_LONGEST_KEY]: value if keep_strings else _blank(value) for key, value in pairs}
+        return {key[:_LONGEST_KEY]: item if keep_strings else _blank(item) for key, item in pairs}
 
     decode = json.JSONDecoder(
         object_pairs_hook=fields,

@@ -65,8 +65,8 @@ def cluster_archetypes(
     best = min(runs, key=lambda run: np.float32(run.cost - run.gain), default=None)
 
     clusters = [(at, size, *best.means[at]) for at, size in enumerate(best.sizes)] if best else []
-    table = small_table(entity.sparkSession, clusters, f"cluster int, n_entities bigint, {_PROFILE}")
-    publish_table(table.coalesce(1), out_dir, ARCHETYPES)
+    schema = f"cluster int, n_entities bigint, {_PROFILE}"
+    publish_table(small_table(attrs.sparkSession, clusters, schema).coalesce(1), out_dir, ARCHETYPES)
 
     def assign(batch: pa.RecordBatch, points: np.ndarray) -> Iterator[dict]:
         cluster = _squared_distances(points, best.centres).argmin(axis=0).astype(np.int32)
@@ -91,7 +91,7 @@ def _seed(profiles: DataFrame, k: int, n_runs: int) -> dict[int, np.ndarray]:
             yield {"run": [run], "speed": [speeds[fastest]], "profile": [points[fastest]]}
 
     for draw in range(k):
-        luck = F.array(*(hashed_fraction(F.col("id"), draw * n_runs + run) for run in range(n_runs)))
+        luck = F.array(*(hashed_fraction(F.col("id"), run * k + draw) for run in range(n_runs)))
         schema = "run bigint, speed double, profile array<double>"
         heats = _per_batch(profiles.withColumn("luck", luck), race, schema).where("speed > 0")
         winners = heats.groupBy("run").agg(F.max(F.struct("speed", "profile"))["profile"]).collect()
@@ -137,7 +137,9 @@ def _group(profiles: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, _Gr
 
 
 def _per_batch(
-    profiles: DataFrame, compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[dict]], schema: str
+    profiles: DataFrame,
+    compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[dict]],
+    schema: str,
 ) -> DataFrame:
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,7 +19,7 @@ from cataloom.functions.documents import (
     succeeded,
 )
 from cataloom.functions.oversized import ALWAYS_READABLE_BYTES, shortened
-from cataloom.operators.relational import latest_by, with_costly_column
+from cataloom.operators.relational import latest_by, matching, with_costly_column
 from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
 
 FETCH_ORDER = ["fetched_at", "response_id"]
@@ -51,12 +51,15 @@ def latest_per_url(responses: DataFrame) -> DataFrame:
 def latest_for(urls: DataFrame, responses: DataFrame) -> DataFrame:
     """`latest_per_url` for the listed urls only.
 
-    The list is measured first. A short one is broadcast and filters the log as it is scanned. A
-    long one is joined after the aggregate, which has by then reduced a hot url to one row.
+    The list is measured first. A short one is broadcast and filters the log as it is scanned. For a
+    long one, a pass without bodies finds the kinds that its urls were fetched as, and only those
+    are shuffled. So the hops of a load normally shuffle each body once between them.
     """
     size = urls.agg(F.sum(F.octet_length("url") + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
     if size > _MAX_BROADCAST_BYTES:
-        return latest_per_url(responses).join(urls, "url", "left_semi")
+        label = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+        labels = responses.join(urls, "url", "left_semi").agg(F.collect_set(label)).first()[0]
+        return latest_per_url(matching(responses.where(label.isin(labels)), urls.select("url")))
     return latest_per_url(responses.join(F.broadcast(urls.select("url")), "url", "left_semi"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.documents import failure, succeeded
-from cataloom.operators.documents import decode_as, latest_per_url, slim_responses
+from cataloom.operators.documents import decode_as, latest_for, slim_responses
 from cataloom.operators.links import index_urls, onward_links
 from cataloom.operators.relational import count_by, union_all
 from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
@@ -21,15 +21,11 @@ class UnusableIndexError(RuntimeError):
 
 
 def documents_in(responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT) -> DocumentSource:
-    """The latest responses in a log. Other urls are dropped before anything is parsed.
-
-    The urls come from a written table, so Spark knows whether they are few enough to broadcast.
-    They then filter the log as it is scanned.
-    """
+    """The latest responses in a log. Other urls are dropped before anything is parsed."""
     log = slim_responses(responses, succeeded())
 
     def documents(urls: DataFrame, kind: str) -> DataFrame:
-        return decode_as(latest_per_url(log.join(urls, "url", "left_semi")), kind, layout)
+        return decode_as(latest_for(urls, log), kind, layout)
 
     return documents
 

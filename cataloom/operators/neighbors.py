@@ -200,14 +200,17 @@ def _visits(at_home: DataFrame, axes: Sequence[str]) -> DataFrame:
     )
     home = F.struct("cell", "part")
     near_cells = F.explode(F.array_append("visits", F.col("cell"))).alias("cell")
+    seekers = at_home.select("id", *axes, "reach", home.alias("home"), near_cells)
     return (
-        lookup(at_home.select("id", *axes, "reach", home.alias("home"), near_cells), parts, ["cell"])
+        lookup(seekers, parts, ["cell"])
         .where((home != F.col("home")) & (sum(gap * gap for gap in gaps) < F.col("reach")))
         .drop("home", "box")
     )
 
 
-def _cut_into_cells(rows: DataFrame, axes: Sequence[str], cell_rows: int, sample_rows: int) -> _Boxes:
+def _cut_into_cells(
+    rows: DataFrame, axes: Sequence[str], cell_rows: int, sample_rows: int
+) -> _Boxes:
     """A bounded sample places the cuts. They decide how even the work is, never the result."""
     n_rows = rows.count()
     rows_per_core = n_rows / rows.sparkSession.sparkContext.defaultParallelism

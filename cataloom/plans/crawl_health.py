@@ -146,8 +146,9 @@ def document_field_drift(responses: DataFrame) -> DataFrame:
     """
     as_fields = partial(decode_object, ddl="map<string, variant>")
     shape = F.map_entries(F.transform_values("fields", lambda _, value: _variant_type(value)))
+    fetched = slim_responses(drop_failed(responses))
     return (
-        with_decoded(slim_responses(drop_failed(responses)), "fields", as_fields, keep_strings=False)
+        with_decoded(fetched, "fields", as_fields, keep_strings=False)
         .select("response_id", "kind", "fetched_at", shape.alias("shape"))
         .distinct()
         .groupBy("kind", "shape")

@@ -39,7 +39,7 @@ def parse_responses(
         return F.when(F.greatest(*(views[own].isNotNull() for own in (*KINDS, "unknown"))), views)
 
     def as_own_kind(body: Column) -> Column:
-        known = (F.when(kind == own, decode_document(body, own, layout)).alias(own) for own in KINDS)
+        known = (F.when(kind == of, decode_document(body, of, layout)).alias(of) for of in KINDS)
         is_object = ~kind.isin(*KINDS) & decode_object(body, "struct<>").isNotNull()
         return let(F.struct(*known, F.when(is_object, True).alias("unknown")), unless_empty)
 

@@ -189,9 +189,10 @@ class _Fetcher:
         stamp = F.current_timestamp() if fetched_at is None else fetched_at
         next_id = 0
         with scratch_scope(queue.sparkSession):
-            for wave in self._waves(materialize(wanted.join(self._answers(log), "url", "left_anti"))):
+            pending = materialize(wanted.join(self._answers(log), "url", "left_anti"))
+            for wave in self._waves(pending):
                 next_id = _next_id(log, next_id)
-                origin = {"response_id": _ids_from(next_id), "kind": F.lit(kind), "fetched_at": stamp}
+                origin = dict(response_id=_ids_from(next_id), kind=F.lit(kind), fetched_at=stamp)
                 answers = self.transport(wave, self.max_parallel).withColumns(origin)
                 rows = answers.to(StructType.fromDDL(TABLE_SCHEMAS[ANSWERS]))
                 log = log.publish({ANSWERS: Patch(rows)})
@@ -206,8 +207,8 @@ class _Fetcher:
         n_waves = math.ceil(n_urls / size)
         if n_waves <= 1:
             return [urls] * n_waves
-        wave = F.pmod(F.xxhash64("url"), F.lit(n_waves))
-        dealt = materialize(urls.withColumn("wave", wave).repartition("wave"), partition_by=["wave"])
+        numbered = urls.withColumn("wave", F.pmod(F.xxhash64("url"), F.lit(n_waves)))
+        dealt = materialize(numbered.repartition("wave"), partition_by=["wave"])
         return [dealt.where(F.col("wave") == number).drop("wave") for number in range(n_waves)]
 
 

@@ -89,7 +89,10 @@ def full_refresh(stored: Snapshot, records: DataFrame) -> Snapshot:
 
 
 def sync_changed_only(
-    stored: Snapshot, records: DataFrame, more: Mapping[str, Change] | None = None, **properties: Any
+    stored: Snapshot,
+    records: DataFrame,
+    more: Mapping[str, Change] | None = None,
+    **properties: Any,
 ) -> Snapshot:
     """`sync_incremental` without writing the records that would change nothing.
 

@@ -32,7 +32,9 @@ _CHAINS = "chains"
 _CHAIN_KEY = ["collection_url", "member_pos"]
 _TRACED = {
     _LISTINGS: "site_id bigint, collection_pos int, url string",
-    _CHAINS: "collection_url string, member_pos int, member_url string, detail_url string, id bigint",
+    _CHAINS: (
+        "collection_url string, member_pos int, member_url string, detail_url string, id bigint"
+    ),
 }
 
 
@@ -97,7 +99,7 @@ def ingest_changes(
         if stored.properties.get("updated_at") == stored.version:
             intact = matching(intact, outdated.unionByName(retraced).select("id").dropna())
         claims = intact.join(outdated, _CHAIN_KEY, "left_anti").unionByName(retraced).dropna()
-        traces = claims.withColumns({"outcome": F.lit("ok"), "record": F.struct("id", "detail_url")})
+        traces = claims.selectExpr("*", "'ok' AS outcome", "struct(id, detail_url) AS record")
         winners = materialize(links.last_records(listings, traces))
         records = valid_records(_documents_at(decoded, winners, "detail_url")).drop("url")
         chains = Patch(retraced, _CHAIN_KEY, scope=outdated.unionByName(retraced))

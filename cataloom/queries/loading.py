@@ -55,7 +55,7 @@ def ingest_skipped_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each half of the log's time span in turn, and list the entities that the second changed."""
+    """Load each half of the log's time span in turn, and list what the second half changed."""
     sites, responses = read_crawl(spark, data_dir)
     root, inbox = _working_copy(spark, data_dir).root, new_folder(spark, "inbox")
     time = F.unix_micros("fetched_at")

@@ -1,8 +1,8 @@
 """What each exact query returns, stated in plain DuckDB SQL over views named after the tables.
 
 The tests compare the Spark jobs with these statements. A file names the definitions that it needs
-from `shared` in a line such as ``-- uses: winners, totals``. A line ``-- includes: name`` stands for
-another query's whole statement.
+from `shared` in a line such as ``-- uses: winners, totals``. A line ``-- includes: name`` stands
+for another query's whole statement.
 """
 
 import re

@@ -35,7 +35,8 @@ def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag combination of every usable detail in the log, superseded ones included."""
     details = read_table(spark, data_dir, "responses").where("kind = 'detail'")
-    decoded = documents.decode_as(documents.slim_responses(documents.drop_failed(details)), "detail")
+    fetched = documents.slim_responses(documents.drop_failed(details))
+    decoded = documents.decode_as(fetched, "detail")
     combination = tags.join_tags(F.col("detail.types.type.name")).alias("tags")
     return decoded.where("detail IS NOT NULL").select("response_id", "url", combination).distinct()
 

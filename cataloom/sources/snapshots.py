@@ -63,7 +63,7 @@ Change = DataFrame | StructType | Partitioned | Patch
 
 @dataclass(frozen=True)
 class _Table:
-    """A manifest entry: folders of rows, oldest first, and for all but the first, of their scope."""
+    """A manifest entry: folders of rows, oldest first, and the scope of each after the first."""
 
     schema: dict[str, Any]
     layers: list[str]
@@ -116,7 +116,7 @@ class Snapshot:
         if not (table.key and scopes):
             return _picked(scan(*layers), keys).select(schema.names)
         older = _picked(_numbered(map(scan, layers[:-1]), "_layer"), keys)
-        replaced = _picked(_numbered((scan(path).select(table.key) for path in scopes), "_up_to"), keys)
+        replaced = _picked(_numbered(map(scan, scopes), "_up_to"), keys)
         stale = [*(older[key] == replaced[key] for key in table.key), F.expr("_layer <= _up_to")]
         kept = older.join(replaced, stale, "left_anti").select(schema.names)
         return kept.unionByName(_picked(scan(layers[-1]), keys))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.operators.documents import FETCH_ORDER, latest_for
+from cataloom.operators.documents import latest_for
 
 ANSWER_SCHEMA = "url string, status int, body string, error string, elapsed_ms int"
 
@@ -138,9 +138,8 @@ class ReplayTransport:
     responses: DataFrame
 
     def __call__(self, urls: DataFrame, max_parallel: int) -> DataFrame:
-        log = self.responses.select("url", *FETCH_ORDER, "status", "body", "error", "elapsed_ms")
         error = F.when(F.col("response_id").isNull(), "no response").otherwise(F.col("error"))
-        answers = urls.join(latest_for(urls, log), "url", "left")
+        answers = urls.join(latest_for(urls, self.responses), "url", "left")
         return answers.select("url", "status", "body", error.alias("error"), "elapsed_ms")
 
 

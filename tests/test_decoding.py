@@ -1,4 +1,4 @@
-"""Decoding against Python's own JSON parser. All bodies, broken or not, are made up for the tests."""
+"""Decoding against Python's own JSON parser. All bodies are made up for the tests."""
 
 import json
 
@@ -103,7 +103,8 @@ def test_no_body_can_break_out_of_its_envelope(spark):
 def test_long_or_deep_unknown_fields_change_nothing(spark, tmp_path, root):
     values = OVERSIZED | {json.dumps("x" * 21_000_000): "string"}
     texts = [f'{{"id": 1, "f{n}": {value}, "stats": [{{}}]}}' for n, value in enumerate(values)]
-    write_rows(tmp_path / "responses.parquet", "responses", [response("u", "detail", t) for t in texts])
+    fetched = [response("u", "detail", text) for text in texts]
+    write_rows(tmp_path / "responses.parquet", "responses", fetched)
     log = read_table(spark, tmp_path, "responses")
 
     parsed = decoding.parse_responses(log, root).read(decoding.PARSED)

@@ -148,7 +148,8 @@ def test_a_failure_is_listed_fetched_again_and_healed(spark, tmp_path, root, tra
 
 
 def test_a_refresh_resumes_and_only_a_later_one_retries(spark, tmp_path, root, transport, journal):
-    known = [response(url, *doc, minute=url not in ("c1", "d1")) for url, doc in small_site().items()]
+    oldest = ("c1", "d1")
+    known = [response(url, *doc, int(url not in oldest)) for url, doc in small_site().items()]
     crawl_dir = fetching.open_log(spark, tmp_path / "crawl", table(spark, "responses", known)).root
 
     def requests_of_run(minute):
@@ -167,7 +168,7 @@ def test_a_refresh_resumes_and_only_a_later_one_retries(spark, tmp_path, root, t
 def test_a_full_crawl_can_refuse_to_publish_during_an_outage(spark, tmp_path, root, transport):
     sites, down = table(spark, "api_sites", [(1, "s")]), failing_at("s/generation", transport)
     with pytest.raises(RuntimeError, match="s/generation"):
-        fetching.crawl_sites(sites, down, tmp_path / "crawl", root, mode="full", require_indexes=True)
+        fetching.crawl_sites(sites, down, tmp_path / "log", root, mode="full", require_indexes=True)
     assert Snapshot.open(spark, root).version == 0
 
 

@@ -240,7 +240,7 @@ def test_a_partial_profile_is_judged_on_the_values_that_it_has(spark, root):
     stored = profile_tables(spark, correlated_profiles(np.random.default_rng(2), 1000))
     feed = [record(0, 1, 5000, hp=120, speed=115), record(1, 1, 5000, hp=120, speed=25)]
     verdicts = plausibility.flag_suspect_records(table(spark, "load_records", feed), *stored, root)
-    assert [row.reason for row in verdicts.sort("record_id").collect()] == [None, "unlikely_profile"]
+    assert verdicts.where("suspect")["record_id", "reason"].collect() == [(1, "unlikely_profile")]
 
 
 def test_every_record_gets_one_verdict(spark, data_dir):

@@ -54,7 +54,7 @@ def test_responses_that_land_in_any_order_load_like_whole_logs(spark, odd_dir, d
     for part in (landing[:-60], landing[-60:-15], landing[-15:]):
         arrived += part
         updated = updates.ingest_changes(sites, deliver(*part), tmp_path / "updated", None)
-        reloaded = ingest.ingest(sites, table(spark, "responses", arrived), tmp_path / "whole", None)
+        reloaded = ingest.ingest(sites, table(spark, "responses", arrived), tmp_path / "all", None)
         assert rows(updated) == rows(reloaded) != []
     kept = Snapshot.open(spark, tmp_path / "updated" / "decoded").read(updates.DOCUMENTS)
     at_once = current_documents(read_table(spark, odd_dir, "responses"))
