@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.llm.frames import with_fields
-from cataloom.llm.lattice import SPAN_BYTES, Lattice
+from cataloom.llm.lattice import SPAN_BYTES, expected_counts, log_likelihoods
 from cataloom.llm.texts import Words, chunks, lower_words, map_texts, whole_text
 from cataloom.llm.vocabulary import PieceTrie, read_ranks
 from cataloom.operators.arrays import positions_by_label
@@ -31,7 +31,6 @@ MAX_LANGUAGES = 256
 
 # The share of each distribution that is spread evenly, so that no piece is impossible.
 _SMOOTHING = 0.1
-_LATTICE_BYTES = 1 << 17
 # Bytes of text times languages that a task scores at once.
 _SCORING_CELLS = 32 << 20
 
@@ -49,17 +48,12 @@ class LanguageModel:
     probs: np.ndarray
     log_priors: np.ndarray
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """One row per text and one column per distribution."""
-        rows, indices, words = _letter_words(texts)
-        by_word = np.zeros((len(words), len(self.log_priors)))
-        for part in chunks(words, _LATTICE_BYTES):
-            by_word[part] = Lattice(self.trie, words[part]).log_likelihoods(self.probs)
-        return np.column_stack([np.bincount(rows, of[indices], len(texts)) for of in by_word.T])
-
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text and its posterior probability."""
-        joint = self.log_likelihoods(texts) + self.log_priors
+        rows, indices, words = _letter_words(texts)
+        by_word = log_likelihoods(self.trie, words, self.probs).T.copy()
+        by_text = np.column_stack([np.bincount(rows, of[indices], len(texts)) for of in by_word])
+        joint = by_text + self.log_priors
         posteriors = np.exp(joint - joint.max(axis=1, keepdims=True))
         posteriors /= posteriors.sum(axis=1, keepdims=True)
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
@@ -160,15 +154,10 @@ def _reestimate(words: DataFrame, trie: PieceTrie, probs: np.ndarray) -> np.ndar
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, batch in _by_language(batches):
-            uses = sum(
-                Lattice(trie, batch["word"][part]).expected_counts(
-                    probs[:, language], batch["n"][part].to_numpy()
-                )
-                for part in chunks(batch["word"], _LATTICE_BYTES)
-            )
+            uses = expected_counts(trie, batch["word"], probs[:, language], batch["n"].to_numpy())
             used = np.flatnonzero(uses)
             cells = used * probs.shape[1] + language
-            yield pa.record_batch({"cell": cells, "uses": uses[used].astype(float)})
+            yield pa.record_batch({"cell": cells, "uses": uses[used]})
 
     expected = words.mapInArrow(expect, "cell bigint, uses double")
     summed = expected.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()

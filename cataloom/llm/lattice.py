@@ -1,60 +1,73 @@
-"""All segmentations of many words into vocabulary pieces, and sums over them."""
+"""Sums over all segmentations of many words into vocabulary pieces.
+
+Every single byte must be a piece, so that every word has a segmentation.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from cataloom.llm.texts import flat_bytes
+from cataloom.llm.texts import chunks, cut_bytes, flat_bytes
 from cataloom.llm.vocabulary import PieceTrie
 
 # A longer word is read as several spans of this many bytes, which bounds the sequential steps.
 SPAN_BYTES = 64
+
+_LATTICE_BYTES = 1 << 17
 # Probabilities are multiplied by this for each byte. The sums over a span then stay within the
 # range of a double, as long as no single byte is less likely than 1e-8.
 _SCALE = 2.0**12
 
 
-class Lattice:
-    """A node for each place between the bytes of a span, and an edge for each piece between two.
+def log_likelihoods(trie: PieceTrie, words: pa.Array, probs: np.ndarray) -> np.ndarray:
+    """Per word and column of `probs[piece]`, the log of the sum over all its segmentations."""
+    weights = probs * _SCALE ** trie.lengths[:, None]
+    totals = np.zeros((len(words), probs.shape[1]))
+    for word_of_span, lattice in _lattices(trie, words):
+        np.add.at(totals, word_of_span, lattice.log_totals(weights))
+    return totals
+
 
-    Every single byte must be a piece.
-    """
+def expected_counts(
+    trie: PieceTrie, words: pa.Array, probs: np.ndarray, occurrences: np.ndarray
+) -> np.ndarray:
+    """How often each piece is used under one distribution, given each word's `occurrences`."""
+    weights = probs * _SCALE**trie.lengths
+    counts = np.zeros(len(probs))
+    for word_of_span, lattice in _lattices(trie, words):
+        counts += lattice.uses(weights, occurrences[word_of_span])
+    return counts
 
-    def __init__(self, trie: PieceTrie, words: pa.Array) -> None:
-        data, offsets = flat_bytes(words)
-        positions = np.arange(len(data))
-        word = np.repeat(np.arange(len(words)), np.diff(offsets))
-        begins_span = (positions - offsets[word]) % SPAN_BYTES == 0
-        span = np.cumsum(begins_span) - 1
-        bounds = np.append(np.flatnonzero(begins_span), len(data))
-        self._n_words, self._word_of_span = len(words), word[bounds[:-1]]
-        self._span_of_node = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds) + 1)
-        self._firsts = bounds[:-1] + np.arange(len(bounds) - 1)
-        self._lasts = self._firsts + np.diff(bounds)
-        self._scales = _SCALE**trie.lengths
 
-        edges = [(positions[:0],) * 3]
-        for length, starts, pieces in trie.matches(data, positions, bounds[span + 1]):
+class _Lattice:
+    """A node for each place around the bytes of some spans, and an edge for each piece in them."""
+
+    def __init__(self, trie: PieceTrie, spans: pa.Array) -> None:
+        data, offsets = flat_bytes(spans)
+        numbers, self._lengths = np.arange(len(spans)), np.diff(offsets)
+        self._firsts, self._lasts = offsets[:-1] + numbers, offsets[1:] + numbers
+        self._span_of_node = np.repeat(numbers, self._lengths + 1)
+        span = np.repeat(numbers, self._lengths)
+        edges = []
+        for length, starts, pieces in trie.matches(data, np.arange(len(data)), offsets[span + 1]):
             nodes = starts + span[starts]
             edges.append((nodes, nodes + length, pieces))
         self._sources, self._targets, self._pieces = map(np.concatenate, zip(*edges, strict=True))
 
-    def log_likelihoods(self, probs: np.ndarray) -> np.ndarray:
-        """Per word and column of `probs[piece]`, the log of the sum over all segmentations."""
-        weights = probs * self._scales[:, None]
-        sums = self._sum_paths(self._firsts, self._sources, self._targets, weights)[self._lasts]
-        by_span = np.log(sums.T) - np.log(_SCALE) * (self._lasts - self._firsts)
-        by_word = [np.bincount(self._word_of_span, column, self._n_words) for column in by_span]
-        return np.column_stack(by_word)
-
-    def expected_counts(self, probs: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
-        """How often each piece is used under one distribution, given each word's `occurrences`."""
-        weights = (probs * self._scales)[:, None]
-        forward = self._sum_paths(self._firsts, self._sources, self._targets, weights)[:, 0]
-        backward = self._sum_paths(self._lasts, self._targets, self._sources, weights)[:, 0]
-        through = forward[self._sources] * weights[self._pieces, 0] * backward[self._targets]
+    def log_totals(self, weights: np.ndarray) -> np.ndarray:
+        """Each span's log-likelihood under each column of scaled probabilities."""
+        sums = self._sum_paths(self._firsts, self._sources, self._targets, weights)
+        return np.log(sums[self._lasts]) - np.log(_SCALE) * self._lengths[:, None]
+
+    def uses(self, weights: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+        """Per piece, the share of each span's paths that take it, times the span's occurrences."""
+        forward = self._sum_paths(self._firsts, self._sources, self._targets, weights)
+        backward = self._sum_paths(self._lasts, self._targets, self._sources, weights)
+        through = forward[self._sources] * weights[self._pieces] * backward[self._targets]
         span = self._span_of_node[self._sources]
-        uses = through / forward[self._lasts[span]] * occurrences[self._word_of_span[span]]
-        return np.bincount(self._pieces, uses, len(probs))
+        shares = through / forward[self._lasts[span]]
+        return np.bincount(self._pieces, shares * occurrences[span], len(weights))
 
     def _sum_paths(
         self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray
@@ -63,7 +76,7 @@ class Lattice:
 
         All spans advance together, one byte at a time.
         """
-        sums = np.ones((len(self._span_of_node), weights.shape[1]))
+        sums = np.ones((len(self._span_of_node), *weights.shape[1:]))
         from_origin = np.abs(np.arange(len(sums)) - origins[self._span_of_node])
         depths = from_origin.astype(np.uint8)[targets]
         by_target = np.argsort(targets, kind="stable")
@@ -74,3 +87,14 @@ class Lattice:
             paths = sums.take(sources[edges], 0) * weights.take(self._pieces[edges], 0)
             sums[ends[runs]] = np.add.reduceat(paths, runs)
         return sums
+
+
+def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[np.ndarray, _Lattice]]:
+    """Lattices of bounded size, however long a word is, each with the words of its spans."""
+    data, offsets = flat_bytes(words)
+    n_spans = -(-np.diff(offsets) // SPAN_BYTES)
+    word = np.repeat(np.arange(len(words)), n_spans)
+    within_word = np.arange(len(word)) - (np.cumsum(n_spans) - n_spans)[word]
+    spans = cut_bytes(data, np.append(offsets[word] + SPAN_BYTES * within_word, len(data)))
+    for part in chunks(spans, _LATTICE_BYTES):
+        yield word[part], _Lattice(trie, spans[part])

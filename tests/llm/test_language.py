@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cataloom.llm import language, queries
-from cataloom.llm.lattice import SPAN_BYTES, Lattice
+from cataloom.llm.lattice import SPAN_BYTES, expected_counts, log_likelihoods
 from cataloom.llm.vocabulary import PieceTrie
 from tests.llm.support import ODD_DOCUMENTS, document, documents, prose, with_clashes
 from tests.support import sorted_rows
@@ -32,22 +32,21 @@ def model(spark):
 
 def test_the_lattice_sums_what_listing_all_segmentations_gives():
     probs = np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), 3).T
-    lattice = Lattice(PieceTrie(PIECES), pa.array(WORDS))
+    trie, words = PieceTrie(PIECES), pa.array(WORDS)
     totals = np.array([sum(probs[cut].prod(axis=0) for cut in segmentations(w)) for w in WORDS])
-    assert np.allclose(lattice.log_likelihoods(probs), np.log(totals))
+    assert np.allclose(log_likelihoods(trie, words, probs), np.log(totals))
 
     uses = np.zeros(len(PIECES))
     for occurrences, word in enumerate(WORDS):
         for cut in segmentations(word):
             np.add.at(uses, cut, occurrences * probs[cut, 0].prod() / totals[occurrences, 0])
-    assert np.allclose(lattice.expected_counts(probs[:, 0], np.arange(len(WORDS))), uses)
+    assert np.allclose(expected_counts(trie, words, probs[:, 0], np.arange(len(WORDS))), uses)
 
 
 @pytest.mark.parametrize("chance", [1e-8, 1.0])
 def test_a_very_long_word_neither_underflows_nor_overflows(chance):
-    length = 1000 * SPAN_BYTES + 1
-    lattice = Lattice(PieceTrie({b"a": 0}), pa.array([b"a" * length]))
-    found = lattice.log_likelihoods(np.array([[chance]]))
+    length = 5000 * SPAN_BYTES + 1
+    found = log_likelihoods(PieceTrie({b"a": 0}), pa.array([b"a" * length]), np.array([[chance]]))
     assert found == pytest.approx(length * math.log(chance), abs=1e-6)
 
 

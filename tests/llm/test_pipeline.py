@@ -41,7 +41,8 @@ def test_every_stage_takes_effect(spark, small_dir, tmp_path, monkeypatch):
         ("language_id", [None, 1, 1, 2, 3, 7]),
         ("simhash_near_dedup", [None, 1, 3, 4, 6, 7]),
         ("secret_scan", [None, 1, 1, 2, 3, 4, 5, 6, 7]),
-        ("mix_sources", [None, 1, 1, 2, 3, 4, 6, 7]),
+        # The long German text comes first in its leaf, and fills that budget alone.
+        ("mix_sources", [None, 1, 1, 2, 4, 6, 7]),
         ("bpe_encode_decode", [None, 1, 1, 2, 3, 4, 5, 6, 7]),
     ],
 )
