@@ -6,24 +6,27 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cataloom.functions.general import let
 from cataloom.operators.arrays import as_matrix, positions_by_label
 from cataloom.operators.relational import count_by, global_max, lookup
 from cataloom.sources.scratch import materialize
 
 _RIVALS_PER_SWEEP = 1024
 _MIN_ROWS_TO_THIN = 32
+_BITS_PER_AXIS = 6
 
 
 def skyline(df: DataFrame, group: str, axes: Sequence[str], block_rows: int = 20_000) -> DataFrame:
     """The rows that no row of their group *outclasses*: equals in all `axes` and exceeds in one.
 
     A row that is outclassed within any subset is outclassed for good, so the rows are thinned where
-    they lie, and then in hashed blocks of about `block_rows` for as long as that pays. If a group
-    still fills several blocks, each block meets every other, and the points that survive all their
-    meetings are the front. No task ever holds more than two blocks.
+    they lie, and then in hashed blocks of about `block_rows` for as long as that pays. What is left
+    is cut into blocks by value. Two of those meet unless their bounds rule out that one outclasses
+    any of the other, and the points that survive all their meetings are the front. No task ever
+    holds more than two blocks.
     """
     contenders = materialize(_thin_in_place(df, group, axes))
     points = contenders.select(group, *axes).distinct()
@@ -37,12 +40,9 @@ def skyline(df: DataFrame, group: str, axes: Sequence[str], block_rows: int = 20
             break
         points = materialize(_fronts(blocked, [group, "block"], axes).select(group, *axes))
 
-    meetings = blocked.withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    ).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    survivors = _fronts(meetings, [group, "low", "high"], axes)
-    survivals = count_by(survivors, [group, *axes, "n_blocks"])
-    front = survivals.where(F.col("n") == F.col("n_blocks")).select(group, *axes)
+    survivors = _fronts(_meetings(points, group, axes, block_rows), [group, "low", "high"], axes)
+    survivals = count_by(survivors, [group, *axes, "n_meetings"])
+    front = survivals.where(F.col("n") == F.col("n_meetings")).select(group, *axes)
     return lookup(contenders, front, [group, *axes], "left_semi")
 
 
@@ -92,6 +92,45 @@ def _thin_in_place(df: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
     return df.mapInArrow(thin, df.schema)
 
 
+def _meetings(points: DataFrame, group: str, axes: Sequence[str], block_rows: int) -> DataFrame:
+    """Each point once for every pair of blocks `low, high` that it is in, and its `n_meetings`."""
+    n_blocks = max(1, math.ceil(points.count() / block_rows))
+    in_order = points.repartitionByRange(n_blocks, group, _z_order(points, axes), *axes)
+    blocked = materialize(in_order.withColumn("block", F.spark_partition_id()))
+    bounds = blocked.groupBy(group, "block").agg(
+        F.array(*map(F.min, axes)).alias("least"), F.array(*map(F.max, axes)).alias("most")
+    )
+
+    def reaches(most: str, least: str) -> Column:
+        return F.array_min(F.zip_with(most, least, lambda high, low: high >= low))
+
+    rivals = (
+        lookup(bounds, bounds.toDF(group, "other", "its_least", "its_most"), [group])
+        .where(reaches("most", "its_least") | reaches("its_most", "least"))
+        .groupBy(group, "block")
+        .agg(F.collect_list("other").alias("others"))
+    )
+    pair = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    others = (F.size("others").alias("n_meetings"), F.explode("others").alias("other"))
+    met = lookup(blocked, rivals, [group, "block"]).select(*blocked.columns, *others)
+    return met.withColumns(pair)
+
+
+def _z_order(points: DataFrame, axes: Sequence[str]) -> Column:
+    """A sort key whose ranges are compact in all axes: the interleaved bits of their quantiles."""
+    shares = np.linspace(0, 1, 2**_BITS_PER_AXIS, endpoint=False)[1:].tolist()
+    quantiles = points.approxQuantile(list(axes), shares, relativeError=0.001)
+
+    def bucket(axis: str, cuts: list[float]) -> Column:
+        return F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col(axis)))
+
+    def interleaved(buckets: Column) -> Column:
+        bits = F.sequence(F.lit(_BITS_PER_AXIS - 1), F.lit(0))
+        return F.transform(bits, lambda bit: F.transform(buckets, lambda of: F.getbit(of, bit)))
+
+    return let(F.array(*map(bucket, axes, quantiles)), interleaved)
+
+
 def _fronts(points: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
     def front(block: pa.Table) -> pa.Table:
         return block.take(front_positions(as_matrix(block, axes)))

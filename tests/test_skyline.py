@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cataloom.operators.skyline import front_positions, skyline
+from cataloom.operators.skyline import _meetings, front_positions, skyline
 from cataloom.sources.tables import small_table
 
 COORDINATE = st.integers(-2, 2) | st.sampled_from([2**63 - 1, 2**63 - 2, -(2**63)])
@@ -47,3 +47,9 @@ def test_groups_larger_than_a_block(spark, shape):
     expected = {(tag, n) for tag, points in groups.items() for n in brute_force_front(points)}
     assert {(row.tag, row.n) for row in front} == expected
     assert len(front) == len(expected)
+
+
+def test_blocks_that_cannot_outclass_each_other_never_meet(spark):
+    all_on_the_front = spark.range(5000).selectExpr("'t' AS tag", "id AS x", "-id AS y")
+    if_all_met = 5000 * 50
+    assert _meetings(all_on_the_front, "tag", ["x", "y"], block_rows=100).count() < if_all_met / 5
