@@ -4,6 +4,9 @@ Equal vectors are merged first. Only ids travel to the buckets; a vector follows
 which it has someone to meet. A crowded bucket is compared in tiles over many tasks. Two vectors
 may meet in several buckets and are counted in the first, so links are added up without ever being
 listed.
+
+A crowd of near copies is not compared with itself at all. Vectors within half the threshold's angle
+of one pivot are all within the threshold of each other, so they form a clique that is only counted.
 """
 
 import math
@@ -18,12 +21,14 @@ from cataloom.llm.polytopes import NO_BUCKET, PolytopeIndex, meeting_bucket
 from cataloom.llm.tiles import into_tile_pairs, local_roots, with_component_ids
 from cataloom.llm.vectors import count_and_width, is_finite, padded_matrix, vectors_by_id
 from cataloom.operators.arrays import as_matrix
-from cataloom.operators.relational import lookup
+from cataloom.operators.relational import latest_by, lookup
 from cataloom.sources.scratch import materialize
 
 _TILE_PAIR = ["bucket", "low", "high"]
 _TILES_PER_CELL = 8
 _HASHED_AT_ONCE = 1024
+# A bucket that is home to more vectors than this offers one of them as a pivot.
+_CROWD = 64
 
 
 def near_duplicate_vectors(
@@ -60,7 +65,10 @@ def near_duplicate_vectors(
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
         .withColumn("probes", _probes(index))
     )
-    links = materialize(_verified_links(nodes, index, threshold, tile_rows))
+    members = materialize(_clique_members(nodes, index, threshold))
+    seats = materialize(_seats(nodes, members, index, tile_rows))
+    compared = _verified_links(seats, nodes, index, threshold, tile_rows)
+    links = materialize(compared.unionByName(_clique_links(members)))
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     labelled = with_component_ids(
@@ -100,27 +108,83 @@ def _with_norms(lists: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarr
     return scaled, np.linalg.norm(scaled, axis=1)
 
 
-def _verified_links(
-    nodes: DataFrame, index: PolytopeIndex, threshold: float, tile_rows: int
-) -> DataFrame:
-    """Rows of `node, n_links, root`: what one tile pair adds to a node's links, and its root there.
+def _visits(nodes: DataFrame, index: PolytopeIndex) -> DataFrame:
+    """Each node with every `bucket` that it probes, and whether it is `at_home` there."""
+    visits = nodes.select("*", F.posexplode("probes").alias("probe", "bucket"))
+    return visits.withColumn("at_home", F.col("probe") % index.n_probes == 0).drop("probes")
 
-    Most buckets hold two or three vectors, so tile pairs are handed out in cells of many.
+
+def _clique_members(nodes: DataFrame, index: PolytopeIndex, threshold: float) -> DataFrame:
+    """`node, copies, clique` for those close to the pivot of the largest crowd that they visit."""
+
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
+        sides, norms = zip(*(_with_norms(side, index.n_axes) for side in (vectors, pivots)))
+        return pa.array(np.vecdot(*sides) / math.prod(norms))
+
+    visits = _visits(nodes, index)
+    crowds = materialize(
+        visits.where("at_home")
+        .groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node")).alias("clique"))
+        .where(F.col("n") > _CROWD)
+    )
+    largest = F.max(F.struct("n", "clique"))["clique"].alias("clique")
+    applicants = lookup(visits, crowds, ["bucket"]).groupBy("node").agg(largest).join(nodes, "node")
+    pivots = nodes.selectExpr("node AS clique", "vector AS pivot").join(crowds, "clique", "semi")
+    # The margin is far more than rounding can add to a cosine.
+    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+    close = lookup(applicants, pivots, ["clique"]).where(cosine("vector", "pivot") >= half_angle)
+    return close.select("node", "copies", "clique")
+
+
+def _clique_links(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("clique").agg(F.sum("copies").alias("size"))
+    sized = lookup(members, sizes, ["clique"])
+    return sized.selectExpr("node", "size - copies AS n_links", "clique AS root")
+
+
+def _seats(nodes: DataFrame, members: DataFrame, index: PolytopeIndex, tile_rows: int) -> DataFrame:
+    """Each `node, clique` with every tile pair in which it has someone to meet.
+
+    A bucket has four sections: the homes in its largest clique, the other homes, the other guests
+    and the guests in that clique. Guests need not meet guests, nor the clique itself, so each
+    section meets one run of sections.
     """
-    visits = nodes.select("node", F.posexplode("probes").alias("probe", "bucket")).select(
-        "node", "bucket", (F.col("probe") % index.n_probes == 0).alias("at_home")
+    visits = _visits(nodes.select("node", "probes").join(members, "node", "left"), index)
+    counts = (F.count_if("at_home").alias("homes"), F.count("*").alias("n"))
+    by_clique = visits.dropna(subset="clique").groupBy("bucket", "clique").agg(*counts)
+    largest = latest_by(by_clique, ["bucket"], ["n", "clique"]).selectExpr(
+        "bucket", "clique AS largest", "homes AS its_homes", "n - homes AS its_guests"
     )
     shared = (
         visits.groupBy("bucket")
-        .agg(F.count_if("at_home").alias("n_homes"), F.count("*").alias("n"))
-        .where("n_homes > 0 AND n > 1")
+        .agg(*counts)
+        .where("homes > 0 AND n > 1")
+        .join(largest, "bucket", "left")
+        .fillna(0, ["its_homes", "its_guests"])
+        .selectExpr("bucket", "largest", "array(0, its_homes, homes, n - its_guests, n) AS bounds")
     )
-    spread, n_homes = F.xxhash64("node"), F.col("n_homes")
-    guest_slot = n_homes + F.pmod(spread, F.greatest(F.col("n") - n_homes, F.lit(1)))
-    slot = F.when(F.col("at_home"), F.pmod(spread, n_homes)).otherwise(guest_slot)
-    last = F.when(F.col("at_home"), F.col("n")).otherwise(n_homes) - 1
-    paired = into_tile_pairs(lookup(visits, shared, ["bucket"]), slot, F.lit(0), last, tile_rows)
-    seats = materialize(paired.select(*_TILE_PAIR, "tile", "node"))
+    inside, at_home = F.col("clique") == F.col("largest"), F.col("at_home")
+    section = F.when(at_home & inside, 0).when(at_home, 1).when(inside, 3).otherwise(2)
+
+    def bound(*by_section: int) -> Column:
+        return F.col("bounds")[F.lit(list(by_section))[section]]
+
+    start, first, end = bound(0, 1, 2, 3), bound(1, 0, 0, 1), bound(3, 4, 2, 2)
+    slot = start + F.pmod(F.xxhash64("node"), bound(1, 2, 3, 4) - start)
+    meeting = lookup(visits, shared, ["bucket"]).where(first < end)
+    paired = into_tile_pairs(meeting, slot, first, end - 1, tile_rows)
+    return paired.select(*_TILE_PAIR, "tile", "node", "clique")
+
+
+def _verified_links(
+    seats: DataFrame, nodes: DataFrame, index: PolytopeIndex, threshold: float, tile_rows: int
+) -> DataFrame:
+    """Rows of `node, n_links, root`: what one tile pair adds to a node's links, and its root there.
+
+    Most buckets hold two or three vectors, so tile pairs are handed out in cells of many.
+    """
 
     def verify(cell: pa.Table) -> pa.Table:
         return _verify_cell(cell, index, threshold)
@@ -138,6 +202,7 @@ def _verify_cell(rows: pa.Table, index: PolytopeIndex, threshold: float) -> pa.T
     rows = rows.sort_by([(key, "ascending") for key in (*_TILE_PAIR, "tile", "node")])
     keys = as_matrix(rows, _TILE_PAIR)
     nodes, tiles, copies = as_matrix(rows, ["node", "tile", "copies"]).T
+    cliques = rows["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     vectors, norms = _with_norms(rows["vector"], index.n_axes)
     probes = padded_matrix(rows["probes"], index.n_tables * index.n_probes)
     probes = probes.reshape(len(nodes), index.n_tables, index.n_probes)
@@ -150,11 +215,11 @@ def _verify_cell(rows: pa.Table, index: PolytopeIndex, threshold: float) -> pa.T
         one, other = slice(start, middle), slice(start if low == high else middle, end)
         cosines = vectors[one] @ vectors[other].T / (norms[one, None] * norms[other])
         left, right = np.nonzero(cosines >= threshold)
-        ordered = left + one.start < right + other.start
-        if not ordered.any():
+        left, right = left + one.start, right + other.start
+        uncounted = (left < right) & ((cliques[left] != cliques[right]) | (cliques[left] < 0))
+        if not uncounted.any():
             continue
-        left, right = left[ordered] + one.start, right[ordered] + other.start
-        left, right = _first_met_in(bucket, probes, left, right)
+        left, right = _first_met_in(bucket, probes, left[uncounted], right[uncounted])
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
         roots[start:end] = nodes[start + local_roots(end - start, left - start, right - start)]

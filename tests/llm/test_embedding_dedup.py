@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from cataloom.llm import queries
+from cataloom.llm import embedding_dedup, queries
 from cataloom.llm.embedding_dedup import near_duplicate_vectors
 from cataloom.llm.polytopes import NO_BUCKET, PolytopeIndex, hadamard, meeting_bucket
 from tests.llm.support import embeddings, least_reachable, with_clashes
@@ -50,7 +50,8 @@ def test_recall_at_the_threshold_holds_at_every_size(n_vectors, width):
 def test_links_in_crowds_chains_and_copies_are_counted_once(spark):
     rng = np.random.default_rng(2)
     lone = unit(rng.normal(size=(200, 48)))
-    crowd = partners_at(0.99, lone[:1].repeat(150, axis=0), rng)
+    shells = (partners_at(cosine, lone[:1].repeat(80, 0), rng) for cosine in (0.999, 0.99, 0.98))
+    crowd = np.vstack(list(shells))
     angles = np.arange(12)[:, None] * 0.3
     chain = np.cos(angles) * np.eye(48)[0] + np.sin(angles) * np.eye(48)[1]
     just_apart = partners_at(0.899, lone[1:60], rng)
@@ -59,6 +60,20 @@ def test_links_in_crowds_chains_and_copies_are_counted_once(spark):
     assert sorted_rows(found) == plain_groups(points)
 
 
+def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
+    verify, n_seats = embedding_dedup._verified_links, []
+
+    def counting(seats, *others):
+        n_seats.append(seats.count())
+        return verify(seats, *others)
+
+    monkeypatch.setattr(embedding_dedup, "_verified_links", counting)
+    crowd = partners_at(0.998, np.eye(64)[[0] * 3000], np.random.default_rng(3))
+    found = near_duplicate_vectors(embeddings(spark, enumerate(crowd.tolist())), tile_rows=32)
+    assert found.select("n_links", "component_id").distinct().collect() == [(2999, 0)]
+    assert n_seats == [0]
+
+
 def test_the_query_equals_comparing_all_pairs(spark, small_dir):
     rows = queries.read_embeddings(spark, small_dir).sort("vec_id").collect()
     points = np.array([row.embedding for row in rows])
