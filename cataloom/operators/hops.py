@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cataloom.functions.documents import failure, succeeded
 from cataloom.operators.documents import decode_as, latest_for, slim_responses
 from cataloom.operators.links import index_urls, onward_links
-from cataloom.operators.relational import count_by, union_all
+from cataloom.operators.relational import union_all
 from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
 from cataloom.sources.scratch import materialize
 
-# Given distinct urls and a kind, at most one slim response per url, decoded as that kind.
+# Given urls, which may repeat, and a kind: at most one slim response per url, decoded as that kind.
 DocumentSource = Callable[[DataFrame, str], DataFrame]
 
 
@@ -43,16 +43,16 @@ def follow_links(
     site, and its `dead_end`: why it yields neither a link nor a record, or else null.
     """
     hops = {}
-    urls = count_by(index_urls(sites, layout), ["url"], "n_paths")
+    links = index_urls(sites, layout).select("url", F.lit(1).alias("n_paths"))
     for kind in KINDS:
-        documents = source(urls, kind).drop("body", *(other for other in KINDS if other != kind))
+        documents = source(links, kind).drop("body", *(other for other in KINDS if other != kind))
+        urls = links.groupBy("url").agg(F.sum("n_paths").alias("n_paths"))
         reached = urls.join(documents, "url", "left").withColumn("dead_end", _dead_end(kind, names))
         hops[kind] = reached = materialize(reached)
         if kind == "index" and require_indexes and (down := reached.where("index IS NULL").first()):
             raise UnusableIndexError(f"the index {down.url} is unusable: {down.dead_end}")
         if kind != "detail":
             links = reached.select(F.explode(onward_links(kind, names)).alias("url"), "n_paths")
-            urls = links.groupBy("url").agg(F.sum("n_paths").alias("n_paths"))
     return hops
 
 

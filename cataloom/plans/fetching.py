@@ -126,7 +126,7 @@ def refresh_crawl(
 
     def standing(urls: DataFrame, kind: str) -> DataFrame:
         reason = F.when(F.col("response_id").isNull(), "new").when(F.col(kind).isNull(), "failed")
-        stored = urls.select("url").join(earlier(urls, kind).drop("body"), "url", "left")
+        stored = urls.select("url").distinct().join(earlier(urls, kind).drop("body"), "url", "left")
         judged = materialize(stored.withColumn("due", reason.otherwise(freshness)))
         due = judged.where("due <> 'fresh'").select("url", "due")
         answers = fetcher.answer(due, kind, F.timestamp_micros(F.lit(run["stamp"])))
