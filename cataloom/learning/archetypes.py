@@ -66,7 +66,8 @@ def cluster_archetypes(
 
     clusters = [(at, size, *best.means[at]) for at, size in enumerate(best.sizes)] if best else []
     schema = f"cluster int, n_entities bigint, {_PROFILE}"
-    publish_table(small_table(attrs.sparkSession, clusters, schema).coalesce(1), out_dir, ARCHETYPES)
+    table = small_table(entity.sparkSession, clusters, schema).coalesce(1)
+    publish_table(table, out_dir, ARCHETYPES)
 
     def assign(batch: pa.RecordBatch, points: np.ndarray) -> Iterator[dict]:
         cluster = _squared_distances(points, best.centres).argmin(axis=0).astype(np.int32)

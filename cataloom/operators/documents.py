@@ -19,7 +19,7 @@ from cataloom.functions.documents import (
     succeeded,
 )
 from cataloom.functions.oversized import ALWAYS_READABLE_BYTES, shortened
-from cataloom.operators.relational import latest_by, matching, with_costly_column
+from cataloom.operators.relational import latest_by, lookup, matching, with_costly_column
 from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
 
 FETCH_ORDER = ["fetched_at", "response_id"]
@@ -55,12 +55,13 @@ def latest_for(urls: DataFrame, responses: DataFrame) -> DataFrame:
     long one, a pass without bodies finds the kinds that its urls were fetched as, and only those
     are shuffled. So the hops of a load normally shuffle each body once between them.
     """
+    urls = urls.select("url")
     size = urls.agg(F.sum(F.octet_length("url") + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
     if size > _MAX_BROADCAST_BYTES:
         label = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-        labels = responses.join(urls, "url", "left_semi").agg(F.collect_set(label)).first()[0]
-        return latest_per_url(matching(responses.where(label.isin(labels)), urls.select("url")))
-    return latest_per_url(responses.join(F.broadcast(urls.select("url")), "url", "left_semi"))
+        labels = matching(responses, urls).agg(F.collect_set(label)).first()[0]
+        return latest_per_url(matching(responses.where(label.isin(labels)), urls))
+    return latest_per_url(lookup(responses, F.broadcast(urls), ["url"], "left_semi"))
 
 
 def with_decoded(

@@ -182,13 +182,14 @@ class Snapshot:
             raise ValueError(f"table {name!r} has columns {declared}, not {patch.rows.dtypes}")
         if not table.layers:
             return _Table(table.schema, [self._write_layer(name, patch.rows)], [], key)
-        frames = [patch.rows] if patch.scope is None else [patch.rows, patch.scope.select(key)]
-        writes = (partial(self._write_layer, name, rows) for rows in frames)
+        writes = [partial(self._write_layer, name, patch.rows)]
+        if patch.scope is not None:
+            writes.append(partial(self._write_layer, name, patch.scope.select(key), label="keys-"))
         written = side_by_side(self.folder.spark, writes)
         return _Table(table.schema, [*table.layers, written[0]], [*table.scopes, written[-1]], key)
 
-    def _write_layer(self, name: str, rows: DataFrame, *partition_by: str) -> str:
-        layer = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:8]}"
+    def _write_layer(self, name: str, rows: DataFrame, *partition_by: str, label: str = "") -> str:
+        layer = f"{name}/{label}v{self.version + 1}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*partition_by).parquet(self.folder.path_of(layer))
         return layer
 
@@ -238,7 +239,7 @@ def _manifest_name(version: int) -> str:
 
 
 def _written_for(layer: str) -> int:
-    return int(layer.removeprefix("v").partition("-")[0])
+    return int(layer.split("-")[-2].removeprefix("v"))
 
 
 def _newest_version(folder: Folder) -> int:
