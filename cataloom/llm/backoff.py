@@ -4,32 +4,37 @@ For each length of n-gram, the documents are exploded into n-grams, those are co
 that is partitioned by their hash, and the table is joined back to them. The counts of all lengths
 then meet their documents again, where each word is scored and the scores are summed.
 
-A row per n-gram would make the shuffles many times larger than the corpus. So documents are
-handled in blocks, and one row holds, as packed arrays, the distinct n-grams that a block has in a
-hash partition. An n-gram thus travels once per block, however common it is, and no count table is
-ever broadcast or held whole. N-grams are told apart by 64-bit hashes.
+Documents are handled in blocks, and n-grams are told apart by 64-bit hashes. No count table is ever
+broadcast or held whole; see `count_tables`.
 """
 
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cataloom.llm.count_tables import (
+    NGRAM_ROWS,
+    HashPartitions,
+    join_counts,
+    mixed,
+    pack,
+    unpack,
+    unpack_all,
+)
 from cataloom.llm.texts import chunks, lower_words, whole_text
 from cataloom.operators.relational import union_all
 from cataloom.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# The multipliers of the SplitMix64 finaliser.
-_MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 def score_documents(
@@ -40,6 +45,7 @@ def score_documents(
     *,
     block_bytes: int = 4 << 20,
     partition_ngrams: int = 1 << 20,
+    max_fan_out: int = 1024,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -57,8 +63,9 @@ def score_documents(
         corpus: the texts to count n-grams in. By default a document is scored against all the
             *other* rows of `docs`, since against itself every n-gram would be seen.
         block_bytes: the text that a task handles at once.
-        partition_ngrams: about how many n-grams a hash partition holds. Packing pays while a block
-            has many more words than there are partitions, so raise both for a very large corpus.
+        partition_ngrams: about how many n-grams a hash partition holds.
+        max_fan_out: over how many partitions a block is spread at once. Like the two before it,
+            this sizes the work and does not affect the result.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff lie in (0, 1]")
@@ -68,19 +75,25 @@ def score_documents(
     if corpus is not None:
         counted = _word_blocks(corpus.select(F.lit(0).alias("id"), text), block_bytes)
         n_counted = _total_words(counted)
-    n_partitions = max(1, math.ceil(max(n_scored, n_counted) / partition_ngrams))
+    n_partitions = math.ceil(max(n_scored, n_counted) / partition_ngrams)
+    partitions = HashPartitions.at_least(n_partitions, max_fan_out)
 
-    def counts_of(length: int) -> DataFrame:
-        ngrams = _explode(blocks, length, n_partitions)
+    def counts_of(length: int, wave: int) -> DataFrame:
+        in_wave = F.col("partition") % partitions.n_levels == wave
+        ngrams = _explode(blocks, length, partitions, weight=int(corpus is None)).where(in_wave)
         if corpus is None:
             # What occurs once is seen by no other document, so it needs no entry.
-            table = _count_table(ngrams, min_count=2)
+            table = partitions.count_table(ngrams, min_count=2)
         else:
-            table = _count_table(_explode(counted, length, n_partitions), min_count=1)
-        return materialize(_join_counts(ngrams, table).withColumn("length", F.lit(length)))
+            of_corpus = _explode(counted, length, partitions, weight=1).where(in_wave)
+            table = partitions.count_table(of_corpus.unionByName(ngrams), min_count=1)
+        joined = join_counts(ngrams, table).select("block", "partition", "counts")
+        return materialize(joined.withColumn("length", F.lit(length)))
 
+    # Every level is one more shuffle, so as many waves keep the need for disk in proportion.
+    steps = product(range(1, order + 1), range(partitions.n_levels))
     with _dropping_finished_shuffles(docs.sparkSession):
-        counts = union_all([counts_of(length) for length in range(1, order + 1)])
+        counts = union_all([counts_of(length, wave) for length, wave in steps])
 
     id_type = docs.schema[id_column].dataType.simpleString()
     scores = (
@@ -99,8 +112,8 @@ class _Block:
     """The words of some documents, as hashes, end to end."""
 
     def __init__(self, row: pa.RecordBatch | pa.Table) -> None:
-        self.words = _unpack(row["hashes"][0])[_unpack(row["indices"][0])]
-        self.lengths = _unpack(row["lengths"][0]).astype(np.int64)
+        self.words = unpack(row["hashes"][0])[unpack(row["indices"][0])]
+        self.lengths = unpack(row["lengths"][0]).astype(np.int64)
         self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.place = np.arange(len(self.words)) - (np.cumsum(self.lengths) - self.lengths)[self.doc]
 
@@ -108,7 +121,7 @@ class _Block:
         """The positions at which an n-gram of `length` words ends, and the hashes of those."""
         hashes = self.words
         for following in range(1, length):
-            hashes = _mixed(hashes[:-1]) + self.words[following:]
+            hashes = mixed(hashes[:-1]) + self.words[following:]
         ends = np.flatnonzero(self.place >= length - 1)
         return ends, hashes[ends - (length - 1)]
 
@@ -127,9 +140,9 @@ def _word_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                     {
                         "ids": pa.ListArray.from_arrays([0, len(ids)], ids),
                         "n_words": [len(rows)],
-                        "lengths": [_pack(np.bincount(rows, minlength=len(ids)))],
-                        "hashes": [_pack(hashes)],
-                        "indices": [_pack(indices)],
+                        "lengths": [pack(np.bincount(rows, minlength=len(ids)))],
+                        "hashes": [pack(hashes)],
+                        "indices": [pack(indices)],
                     }
                 )
 
@@ -143,61 +156,15 @@ def _total_words(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("n_words")).first()[0] or 0
 
 
-def _explode(blocks: DataFrame, length: int, n_partitions: int) -> DataFrame:
-    """Per block and partition, the distinct n-grams in ascending order, and how often each occurs.
-
-    Partitions are ranges of the hash, so a block's rows in turn list all its n-grams in order.
-    """
+def _explode(blocks: DataFrame, length: int, partitions: HashPartitions, weight: int) -> DataFrame:
+    """The distinct n-grams of each block, with `weight` for each time that one occurs."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
             hashes, counts = np.unique(_Block(row).ngrams(length)[1], return_counts=True)
-            partitions = ((hashes >> 32) * n_partitions >> 32).astype(np.int64)
-            starts = np.flatnonzero(np.diff(partitions, prepend=-1))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(row["block"][0], len(starts)),
-                    "partition": partitions[starts],
-                    "hashes": _pack_runs(hashes, starts),
-                    "counts": _pack_runs(counts, starts),
-                }
-            )
-
-    schema = "block bigint, partition bigint, hashes binary, counts binary"
-    return blocks.drop("ids").mapInArrow(explode, schema)
-
-
-def _count_table(ngrams: DataFrame, min_count: int) -> DataFrame:
-    """Per partition, the n-grams of all blocks in ascending order, with their total counts."""
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        hashes, index = np.unique(_unpack_all(rows["hashes"]), return_inverse=True)
-        counts = np.bincount(index, _unpack_all(rows["counts"]))
-        kept = counts >= min_count
-        packed = {"hashes": [_pack(hashes[kept])], "counts": [_pack(counts[kept])]}
-        return pa.table({"partition": rows["partition"][:1], **packed})
-
-    schema = "partition bigint, hashes binary, counts binary"
-    return ngrams.groupBy("partition").applyInArrow(add_up, schema)
-
-
-def _join_counts(ngrams: DataFrame, table: DataFrame) -> DataFrame:
-    """A left join by partition and hash: the count of each exploded n-gram, in its order, or 0."""
-
-    def join(rows: pa.Table, entries: pa.Table) -> pa.Table:
-        known = np.append(_unpack_all(entries["hashes"]), np.uint64(2**64 - 1))
-        counts = np.append(_unpack_all(entries["counts"]), np.uint64(0))
-
-        def counts_for(packed: pa.Scalar) -> bytes:
-            hashes = _unpack(packed)
-            at = np.searchsorted(known, hashes)
-            return _pack(counts[at] * (known[at] == hashes))
+            yield partitions.spread(row["block"][0].as_py(), hashes, weight * counts)
 
-        found = pa.array(map(counts_for, rows["hashes"]), pa.binary())
-        return rows.select(["block", "partition"]).append_column("counts", found)
-
-    both = ngrams.groupBy("partition").cogroup(table.groupBy("partition"))
-    return both.applyInArrow(join, "block bigint, partition bigint, counts binary")
+    return blocks.drop("ids").mapInArrow(explode, NGRAM_ROWS)
 
 
 def _score_block(
@@ -211,7 +178,7 @@ def _score_block(
         _, index = np.unique(hashes, return_inverse=True)
         of_length = joined.filter(pc.field("length") == length)
         counts = np.zeros(len(block.words))
-        counts[ends] = _unpack_all(of_length["counts"])[index]
+        counts[ends] = unpack_all(of_length["counts"])[index]
         if leave_own_out:
             own = np.unique(block.doc[ends] << 32 | index, return_inverse=True, return_counts=True)
             counts[ends] = np.maximum(counts[ends] - own[2][own[1]], 0)
@@ -248,28 +215,3 @@ def _dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    hashes = (hashes ^ hashes >> 30) * _MIXERS[0]
-    hashes = (hashes ^ hashes >> 27) * _MIXERS[1]
-    return hashes ^ hashes >> 31
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Unsigned integers, compressed with their bytes of equal weight side by side."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(np.ascontiguousarray(planes), 1)
-
-
-def _pack_runs(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return pa.array(map(_pack, np.split(numbers, starts)[1:]), pa.binary())
-
-
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return np.column_stack(planes).ravel().view("<u8")
-
-
-def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.uint64), *map(_unpack, column)])

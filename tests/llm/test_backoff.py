@@ -53,15 +53,16 @@ def test_odd_rows_are_scored_against_the_others(spark):
     expected = [plain_score(row, counts - count_ngrams([row], 3), 3) for row in ODD_DOCUMENTS]
     before = spark.conf.getAll
     docs = with_clashes(documents(spark, ODD_DOCUMENTS))
-    assert_scores(score_documents(docs, block_bytes=1, partition_ngrams=30_000), expected)
+    in_two_levels = {"block_bytes": 1, "partition_ngrams": 30_000, "max_fan_out": 3}
+    assert_scores(score_documents(docs, **in_two_levels), expected)
     assert spark.conf.getAll == before
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_another_corpus_in_many_blocks_and_partitions(spark, order):
+@pytest.mark.parametrize(("order", "max_fan_out"), [(1, 1024), (4, 1024), (2, 3)])
+def test_another_corpus_in_many_blocks_partitions_and_levels(spark, order, max_fan_out):
     corpus = [document(n, prose("en", n, seed=n)) for n in range(60)]
     scored = [*corpus[:5], document(70, prose("en", 300, 70)), document(71, prose("de", 30))]
-    sizes = {"block_bytes": 500, "partition_ngrams": 100}
+    sizes = {"block_bytes": 500, "partition_ngrams": 100, "max_fan_out": max_fan_out}
     found = score_documents(documents(spark, scored), documents(spark, corpus), order, **sizes)
     assert_scores(found, [plain_score(row, count_ngrams(corpus, order), order) for row in scored])
 
