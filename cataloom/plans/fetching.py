@@ -80,6 +80,7 @@ def crawl_sites(
     Every answer is stored once in `crawl_dir`. Run again with the same folder to resume a stopped
     crawl, and `refresh_crawl` to keep it current. With `require_indexes`, a site that is down stops
     the crawl before anything is loaded, so that an outage cannot empty the tables in 'full' mode.
+    That failure is stored too, so take a new folder for the next attempt.
     """
     check_mode(mode)
     fetcher = _Fetcher(transport, crawl_dir, max_parallel, urls_per_commit)
