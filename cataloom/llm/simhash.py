@@ -107,9 +107,11 @@ def drop_near_duplicates(
         F.xxhash64(text_column).alias("content"),
     ).alias("id")
     prints = docs.select(identity, fingerprint(text_column, shingle_words).alias("fingerprint"))
-    kept = group_fingerprints(prints, radius).where("id = component_id").select("id")
+    kept = group_fingerprints(prints, radius).where("id = component_id")
     rows = docs.select(identity, row_hash().alias("tiebreak"), F.struct("*").alias("row"))
-    return latest_by(rows, ["id"], ["tiebreak"]).join(kept.distinct(), "id").select("row.*")
+    # With a flat key, the join takes over the window's partitioning and the texts move only once.
+    rows, kept = (side.withColumn("id", F.col("id").cast("string")) for side in (rows, kept))
+    return latest_by(rows, ["id"], ["tiebreak"]).join(kept[["id"]].distinct(), "id").select("row.*")
 
 
 def tile_pairs(nodes: DataFrame, radius: int, tile_rows: int) -> DataFrame:

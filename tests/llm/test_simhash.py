@@ -80,11 +80,12 @@ def test_odd_rows_are_grouped(spark):
     ]
 
 
-def test_one_unchanged_row_of_each_group_stays(spark):
+def test_one_unchanged_row_of_each_group_stays(spark, spread_out):
     more = [document(None, ODD_DOCUMENTS[3][1]), document(2, "the same id with another text")]
     kept = simhash.drop_near_duplicates(with_clashes(documents(spark, ODD_DOCUMENTS + more)))
     expected = [ODD_DOCUMENTS[at] for at in (0, 3, 4, 6, 7, 8, 9)] + more[1:]
     assert sorted_rows(kept) == sorted_rows(with_clashes(documents(spark, expected)))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString().split("Window")[0]
 
 
 def test_an_empty_table_has_no_groups(spark):
