@@ -1,23 +1,24 @@
 """Near-duplicate embeddings, found by cross-polytope hashing and verified by exact cosine.
 
-Equal vectors are merged first. Only ids travel to the buckets; a vector follows just to those in
-which it has someone to meet. A crowded bucket is compared in tiles over many tasks. Two vectors
-may meet in several buckets and are counted in the first, so links are added up without ever being
-listed.
+Equal vectors are merged first. Only ids travel to the buckets. A small sketch follows to those in
+which there is someone to meet, and the vector itself only where the sketches cannot rule out a
+link. A crowded bucket is compared in tiles over many tasks. Two vectors may meet in several buckets
+and are counted in the first, so links are added up without ever being listed.
 
 A crowd of near copies is not compared with itself at all. Vectors within half the threshold's angle
 of one pivot are all within the threshold of each other, so they form a clique that is only counted.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cataloom.llm.polytopes import NO_BUCKET, PolytopeIndex, meeting_bucket
+from cataloom.llm.sketches import Sketches, sketch, sketch_bytes
 from cataloom.llm.tiles import into_tile_pairs, local_roots, with_component_ids
 from cataloom.llm.vectors import count_and_width, is_finite, padded_matrix, vectors_by_id
 from cataloom.operators.arrays import as_matrix
@@ -63,7 +64,7 @@ def near_duplicate_vectors(
         rows.where(usable)
         .groupBy("vector")
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-        .withColumn("probes", _probes(index))
+        .withColumn("probes", _of_unit_vectors(index.probes, "bigint", index.n_axes))
     )
     members = materialize(_clique_members(nodes, index, threshold))
     seats = materialize(_seats(nodes, members, index, tile_rows))
@@ -75,11 +76,11 @@ def near_duplicate_vectors(
         nodes.withColumn("first_id", F.col("node")), links.selectExpr("node AS a", "root AS b")
     )
     n_links = F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))
-    by_vector = labelled.join(degrees, "node", "left").select(
-        "vector", n_links.alias("n_links"), "component_id"
+    by_node = labelled.join(degrees, "node", "left").select(
+        "node", n_links.alias("n_links"), "component_id"
     )
     component_id = F.coalesce("component_id", "id")
-    return lookup(rows, by_vector, ["vector"], "left").select(
+    return lookup(_node_per_id(rows, nodes), by_node, ["node"], "left").select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -87,17 +88,32 @@ def near_duplicate_vectors(
     )
 
 
-def _probes(index: PolytopeIndex) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def probes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _node_per_id(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`id, node` for every row. Only a vector that has copies can stand under another's id."""
+    hashed = (
+        side.withColumn("hash", F.xxhash64("vector"))
+        for side in (rows, nodes.where("copies > 1").select("vector", "node"))
+    )
+    # With the hash as its first key, the join's sort seldom has to compare vectors.
+    found = lookup(*hashed, ["hash", "vector"], "left")
+    return found.select("id", F.coalesce("node", "id").alias("node"))
+
+
+def _of_unit_vectors(
+    compute: Callable[[np.ndarray], np.ndarray], element_type: str, n_axes: int
+) -> Column:
+    """What `compute` makes of each `vector` at length 1, as a flat array."""
+
+    @F.arrow_udf(f"array<{element_type}>")
+    def over_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), _HASHED_AT_ONCE):
-                vectors, norms = _with_norms(batch[start : start + _HASHED_AT_ONCE], index.n_axes)
-                buckets = index.probes(vectors / norms[:, None])
-                offsets = np.arange(0, buckets.size + 1, buckets[0].size, dtype=np.int32)
-                yield pa.ListArray.from_arrays(offsets, buckets.ravel())
+                vectors, norms = _with_norms(batch[start : start + _HASHED_AT_ONCE], n_axes)
+                values = compute(vectors / norms[:, None])
+                offsets = np.arange(0, values.size + 1, values[0].size, dtype=np.int32)
+                yield pa.ListArray.from_arrays(offsets, values.ravel())
 
-    return probes("vector")
+    return over_vectors("vector")
 
 
 def _with_norms(lists: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,38 +197,69 @@ def _seats(nodes: DataFrame, members: DataFrame, index: PolytopeIndex, tile_rows
 def _verified_links(
     seats: DataFrame, nodes: DataFrame, index: PolytopeIndex, threshold: float, tile_rows: int
 ) -> DataFrame:
-    """Rows of `node, n_links, root`: what one tile pair adds to a node's links, and its root there.
-
-    Most buckets hold two or three vectors, so tile pairs are handed out in cells of many.
-    """
+    """`node, n_links, root`: what one tile pair adds to a node's links, and its root there."""
 
     def verify(cell: pa.Table) -> pa.Table:
         return _verify_cell(cell, index, threshold)
 
+    hopeful = materialize(_screened(seats, nodes, index.n_axes, threshold, tile_rows))
+    cells = _in_cells(hopeful, nodes, tile_rows)
+    return cells.applyInArrow(verify, "node bigint, n_links bigint, root bigint")
+
+
+def _screened(
+    seats: DataFrame, nodes: DataFrame, n_axes: int, threshold: float, tile_rows: int
+) -> DataFrame:
+    """The seats, less those whose sketch proves that they have no link in their tile pair."""
+
+    def screen(rows: pa.Table) -> pa.Table:
+        rows, tile_pairs = _by_tile_pair(rows)
+        sketches = Sketches(padded_matrix(rows["sketch"], sketch_bytes(n_axes)))
+        hopeful = np.zeros(rows.num_rows, bool)
+        for _, one, other in tile_pairs:
+            near = sketches.may_reach(threshold, one, other)
+            if one == other:
+                np.fill_diagonal(near, False)
+            hopeful[one], hopeful[other] = near.any(axis=1), near.any(axis=0)
+        return rows.drop_columns("sketch").filter(hopeful)
+
+    sketched = nodes.select("node", _of_unit_vectors(sketch, "tinyint", n_axes).alias("sketch"))
+    return _in_cells(seats, sketched, tile_rows).applyInArrow(screen, seats.schema)
+
+
+def _in_cells(seats: DataFrame, nodes: DataFrame, tile_rows: int) -> GroupedData:
+    """The seats with the columns of their node, in cells of whole tile pairs.
+
+    Most buckets hold two or three vectors, so a cell has many.
+    """
     n_cells = max(1, math.ceil(seats.count() / (tile_rows * _TILES_PER_CELL)))
-    return (
-        lookup(seats, nodes, ["node"])
-        .withColumn("cell", F.pmod(F.xxhash64(*_TILE_PAIR), n_cells))
-        .groupBy("cell")
-        .applyInArrow(verify, "node bigint, n_links bigint, root bigint")
-    )
+    return lookup(seats, nodes, ["node"]).groupBy(F.pmod(F.xxhash64(*_TILE_PAIR), n_cells))
 
 
-def _verify_cell(rows: pa.Table, index: PolytopeIndex, threshold: float) -> pa.Table:
+def _by_tile_pair(rows: pa.Table) -> tuple[pa.Table, list[tuple[int, slice, slice]]]:
+    """A cell in order, and for each of its tile pairs the bucket and the rows of either tile."""
     rows = rows.sort_by([(key, "ascending") for key in (*_TILE_PAIR, "tile", "node")])
-    keys = as_matrix(rows, _TILE_PAIR)
-    nodes, tiles, copies = as_matrix(rows, ["node", "tile", "copies"]).T
+    keys, tiles = as_matrix(rows, _TILE_PAIR), rows["tile"].to_numpy()
+    starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1)).tolist()
+    tile_pairs = []
+    for start, end in zip(starts, [*starts[1:], len(tiles)], strict=True):
+        bucket, low, high = keys[start].tolist()
+        middle = end if low == high else start + np.count_nonzero(tiles[start:end] == low)
+        one, other = slice(start, middle), slice(start if low == high else middle, end)
+        tile_pairs.append((bucket, one, other))
+    return rows, tile_pairs
+
+
+def _verify_cell(rows: pa.Table, index: PolytopeIndex, threshold: float) -> pa.Table:
+    rows, tile_pairs = _by_tile_pair(rows)
+    nodes, copies = as_matrix(rows, ["node", "copies"]).T
     cliques = rows["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     vectors, norms = _with_norms(rows["vector"], index.n_axes)
     probes = padded_matrix(rows["probes"], index.n_tables * index.n_probes)
     probes = probes.reshape(len(nodes), index.n_tables, index.n_probes)
 
     n_links, roots = np.zeros(len(nodes), np.int64), nodes.copy()
-    starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(nodes)], strict=True):
-        bucket, low, high = keys[start].tolist()
-        middle = end if low == high else start + np.count_nonzero(tiles[start:end] == low)
-        one, other = slice(start, middle), slice(start if low == high else middle, end)
+    for bucket, one, other in tile_pairs:
         cosines = vectors[one] @ vectors[other].T / (norms[one, None] * norms[other])
         left, right = np.nonzero(cosines >= threshold)
         left, right = left + one.start, right + other.start
@@ -222,6 +269,7 @@ def _verify_cell(rows: pa.Table, index: PolytopeIndex, threshold: float) -> pa.T
         left, right = _first_met_in(bucket, probes, left[uncounted], right[uncounted])
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
+        start, end = one.start, other.stop
         roots[start:end] = nodes[start + local_roots(end - start, left - start, right - start)]
     return pa.table({"node": nodes, "n_links": n_links, "root": roots}).filter(n_links > 0)
 

@@ -6,6 +6,7 @@ import pytest
 from cataloom.llm import embedding_dedup, queries
 from cataloom.llm.embedding_dedup import near_duplicate_vectors
 from cataloom.llm.polytopes import NO_BUCKET, PolytopeIndex, hadamard, meeting_bucket
+from cataloom.llm.sketches import Sketches, sketch
 from tests.llm.support import embeddings, least_reachable, with_clashes
 from tests.support import sorted_rows
 
@@ -47,6 +48,34 @@ def test_recall_at_the_threshold_holds_at_every_size(n_vectors, width):
     assert np.any(met, axis=0).mean() > 0.97
 
 
+@pytest.mark.parametrize("cosine", [0.5, 0.9, 0.9999, 1.0])
+def test_sketches_rule_out_no_pair_at_the_threshold(cosine):
+    rng = np.random.default_rng(4)
+    shapes = [rng.normal(size=(500, 64)), rng.standard_cauchy((500, 64)), np.eye(64), np.tri(64)]
+    points = unit(np.vstack(shapes))
+    sketches = Sketches(sketch(np.vstack([points, partners_at(cosine, points, rng)])))
+    near = sketches.may_reach(cosine, slice(len(points)), slice(len(points), None))
+    assert near.diagonal().all()
+
+
+def test_only_vectors_with_a_likely_link_travel_to_their_buckets(spark, monkeypatch):
+    in_cells, seated = embedding_dedup._in_cells, []
+
+    def noting(seats, *others):
+        seated.append({row.node for row in seats.select("node").collect()})
+        return in_cells(seats, *others)
+
+    monkeypatch.setattr(embedding_dedup, "_in_cells", noting)
+    rng = np.random.default_rng(5)
+    lone = unit(rng.normal(size=(1000, 64)))
+    points = np.vstack([lone, partners_at(0.97, lone[:10], rng)])
+    found = near_duplicate_vectors(embeddings(spark, enumerate(points.tolist())))
+    with_sketch, with_vector = seated
+    assert len(with_sketch) > 500
+    assert with_vector == {*range(10), *range(1000, 1010)}
+    assert sorted_rows(found) == plain_groups(points)
+
+
 def test_links_in_crowds_chains_and_copies_are_counted_once(spark):
     rng = np.random.default_rng(2)
     lone = unit(rng.normal(size=(200, 48)))
@@ -90,5 +119,10 @@ def test_odd_vectors_link_with_nothing(spark):
     ]
 
 
+def test_copies_that_differ_in_the_sign_of_zero_share_a_group(spark, spread_out):
+    found = near_duplicate_vectors(embeddings(spark, [(1, [2.0, 0.0]), (2, [2.0, -0.0])]))
+    assert sorted_rows(found) == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
