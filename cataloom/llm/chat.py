@@ -103,8 +103,9 @@ def format_parts(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     """Run the machine over rows of `conv_id, turn, role, text`, for conversations of any length.
 
     Gives per `conv_id` and `part` (a range of turn numbers, in ascending order with null last):
-    `n_turns`, `n_violations`, the `state` at its end and its `segments` of `text, loss`. A part
-    needs only the state that the one before it ends in, so parts are formatted in separate tasks.
+    `n_turns`, `n_violations`, the `state` at its end, its `segments` of `text, loss` and whether it
+    is the `whole` conversation. A part needs only the state that the one before it ends in, so
+    parts are formatted in separate tasks.
 
     A turn that the template does not allow counts as a violation, and is formatted all the same.
     Null texts and roles are empty. Null turn numbers come last, and ties are ordered by role and
@@ -121,13 +122,18 @@ def format_parts(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     entries = (
         rows.groupBy("conv_id", "part")
         .agg(F.max(F.struct("turn.number", "turn.role"))["role"].alias("state"))
-        .select("conv_id", "part", F.lag("state").over(in_order).alias("entry"))
-        .dropna(subset="entry")
+        .withColumn("entry", F.lag("state").over(in_order))
+        .withColumn("continued", F.lead("state").over(in_order).isNotNull())
+        .where("entry IS NOT NULL OR continued")
     )
     parts = (
         rows.unionByName(entries, allowMissingColumns=True)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.max("entry").alias("entry"))
+        .agg(
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            F.max("entry").alias("entry"),
+            (F.count("continued") == 0).alias("whole"),
+        )
     )
     states = F.slice(F.concat(F.array("entry"), F.col("turns.role")), 1, F.size("turns"))
     steps = F.zip_with(states, "turns", lambda state, turn: _step(template, state, turn))
@@ -138,6 +144,7 @@ def format_parts(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
         F.size(F.filter("steps", lambda step: ~step["allowed"])).alias("n_violations"),
         F.element_at("turns", -1)["role"].alias("state"),
         F.flatten("steps.segments").alias("segments"),
+        "whole",
     )
 
 
@@ -146,26 +153,32 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCT) -> Dat
 
     Gives `conv_id, n_turns, n_violations, valid, segments, text`. A conversation is valid if the
     template allows all its turns and it ends in a final state. Where one may be too long to fit a
-    row, use the parts themselves.
+    row, use the parts themselves. Only conversations of several parts are shuffled a second time.
     """
+    parts = format_parts(turns, template)
     part = F.struct(F.col("part").isNull().alias("unnumbered"), "part", "state", "segments")
     joined = (
-        format_parts(turns, template)
+        parts.where("NOT whole")
         .groupBy("conv_id")
         .agg(
             F.sum("n_turns").alias("n_turns"),
             F.sum("n_violations").alias("n_violations"),
             F.sort_array(F.collect_list(part)).alias("parts"),
         )
+        .withColumn("state", F.element_at("parts", -1)["state"])
+        .withColumn("segments", F.flatten("parts.segments"))
+        .drop("parts")
     )
-    complete = F.element_at("parts", -1)["state"].isin(*template.final_states)
-    return joined.select(
+    conversations = parts.where("whole").select(joined.columns).unionByName(joined)
+    complete = F.col("state").isin(*template.final_states)
+    return conversations.select(
         "conv_id",
         "n_turns",
         "n_violations",
         ((F.col("n_violations") == 0) & complete).alias("valid"),
-        F.flatten("parts.segments").alias("segments"),
-    ).withColumn("text", F.array_join("segments.text", ""))
+        "segments",
+        F.array_join("segments.text", "").alias("text"),
+    )
 
 
 def parse_turns(formatted: Column, template: Template = INSTRUCT) -> Column:

@@ -90,6 +90,16 @@ def test_a_very_long_conversation_is_formatted_in_bounded_parts(spark):
     assert parts.first() == (1024, 20_000, 0)
 
 
+def test_only_conversations_of_several_parts_are_shuffled_again(spark):
+    numbers = {1: (0, 1), 2: (0, 5000), 3: (0, None), 4: (None, None)}
+    rows = [(conv_id, at, "user", "x") for conv_id in numbers for at in numbers[conv_id]]
+    parts = chat.format_parts(turns(spark, rows)).where("whole")
+    assert sorted_rows(parts.select("conv_id")) == [(1,), (4,)]
+    found = chat.format_conversations(turns(spark, rows))
+    assert [row[:2] for row in sorted_rows(found.collect())] == [(n, 2) for n in numbers]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("opening", ["[INST]", "[INST", "s><", "[T1]", ""])
 def test_an_ambiguous_template_is_refused(opening):
     with pytest.raises(ValueError):
