@@ -21,13 +21,15 @@ _SEALS = [uuid.uuid4().hex[:12] for _ in range(2)]
 
 def failure() -> Column:
     """'transport_error', 'http_error' or null, from a response's `status` and `error` columns."""
-    no_answer = F.col("error").isNotNull() | F.col("status").isNull()
-    return F.when(no_answer, "transport_error").when(F.col("status") >= 400, "http_error")
+    return F.expr(
+        "CASE WHEN error IS NOT NULL OR status IS NULL THEN 'transport_error'"
+        " WHEN status >= 400 THEN 'http_error' END"
+    )
 
 
 def succeeded() -> Column:
     """Whether the response has a status below 400 and no error. Never null."""
-    return F.col("status").isNotNull() & (F.col("status") < 400) & F.col("error").isNull()
+    return F.expr("status IS NOT NULL AND status < 400 AND error IS NULL")
 
 
 def decode_object(body: Column, ddl: str) -> Column:

@@ -5,16 +5,19 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.functions.documents import failure, succeeded
+from cataloom.functions.documents import failure, record_columns, succeeded
 from cataloom.operators.documents import decode_as, latest_for, slim_responses
 from cataloom.operators.links import index_urls, onward_links
-from cataloom.operators.relational import union_all
+from cataloom.operators.relational import latest_by, union_all
 from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
 from cataloom.sources.scratch import materialize
 
-# Given urls, which may repeat, and a kind: at most one slim response per url, decoded as that kind.
+# From links `url, n_paths, last_path` and a kind: one such row per distinct url, with its slim
+# response, if it has one, decoded as that kind.
 DocumentSource = Callable[[DataFrame, str], DataFrame]
 
+_LONGER_PATH = "array_append(last_path, bigint(pos)) AS last_path"
+
 
 class UnusableIndexError(RuntimeError):
     """A site's index is missing or unusable, and the load was told not to go on without it."""
@@ -24,12 +27,18 @@ def documents_in(responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT) ->
     """The latest responses in a log. Other urls are dropped before anything is parsed."""
     log = slim_responses(responses, succeeded())
 
-    def documents(urls: DataFrame, kind: str) -> DataFrame:
-        return decode_as(latest_for(urls, log), kind, layout)
+    def documents(links: DataFrame, kind: str) -> DataFrame:
+        # The latest responses come spread and sorted by url, so merging with them moves nothing.
+        return decode_as(_targets(links, latest_for(links, log).hint("merge")), kind, layout)
 
     return documents
 
 
+def already_decoded(documents: DataFrame) -> DocumentSource:
+    """A table with one response per url, decoded as every kind."""
+    return lambda links, _: _targets(links, documents)
+
+
 def follow_links(
     sites: DataFrame,
     source: DocumentSource,
@@ -40,22 +49,31 @@ def follow_links(
     """For each kind, a written table of the distinct urls that the named collections lead to.
 
     A row has the url's decoded response if there is one, the number `n_paths` of ways to it from a
-    site, and its `dead_end`: why it yields neither a link nor a record, or else null.
+    site, and its `dead_end`: why it yields neither a link nor a record, or else null. `last_path`
+    is the greatest of those ways, as the site's id and the position of each link taken.
     """
     hops = {}
-    links = index_urls(sites, layout).select("url", F.lit(1).alias("n_paths"))
+    starts = index_urls(sites, layout)
+    links = starts.selectExpr("url", "1 AS n_paths", "array(site_id) AS last_path")
     for kind in KINDS:
-        documents = source(links, kind).drop("body", *(other for other in KINDS if other != kind))
-        urls = links.groupBy("url").agg(F.sum("n_paths").alias("n_paths"))
-        reached = urls.join(documents, "url", "left").withColumn("dead_end", _dead_end(kind, names))
-        hops[kind] = reached = materialize(reached)
+        reached = source(links, kind).drop("body", *(other for other in KINDS if other != kind))
+        onward = None if kind == "detail" else onward_links(kind, names)
+        hops[kind] = reached = materialize(reached.withColumn("dead_end", _dead_end(kind, onward)))
         if kind == "index" and require_indexes and (down := reached.where("index IS NULL").first()):
             raise UnusableIndexError(f"the index {down.url} is unusable: {down.dead_end}")
-        if kind != "detail":
-            links = reached.select(F.explode(onward_links(kind, names)).alias("url"), "n_paths")
+        if onward is not None:
+            followed = reached.select("n_paths", "last_path", F.posexplode(onward))
+            links = followed.selectExpr("col AS url", "n_paths", _LONGER_PATH)
     return hops
 
 
+def reached_records(hops: Mapping[str, DataFrame]) -> DataFrame:
+    """Per id, the record that comes last by site, collection position and member position."""
+    valid = hops["detail"].where("dead_end IS NULL")
+    records = valid.select("last_path", *record_columns(F.col("detail")))
+    return latest_by(records, ["id"], ["last_path"]).drop("last_path")
+
+
 def by_hop(hops: Mapping[str, DataFrame]) -> DataFrame:
     """The tables of `follow_links` as one, with the `hop` and whether the url is `usable` there."""
     labelled = (
@@ -67,15 +85,21 @@ def by_hop(hops: Mapping[str, DataFrame]) -> DataFrame:
 
 def skipped_urls(hops: Mapping[str, DataFrame]) -> DataFrame:
     """The dead ends of all hops: `hop, url, reason, response_id, status, error, n_paths`."""
-    skipped = by_hop(hops).withColumnRenamed("dead_end", "reason").dropna(subset="reason")
-    return skipped.select("hop", "url", "reason", "response_id", "status", "error", "n_paths")
+    columns = ["url", "dead_end AS reason", "response_id", "status", "error", "n_paths"]
+    labelled = (reached.selectExpr(f"'{kind}' AS hop", *columns) for kind, reached in hops.items())
+    return union_all(labelled).where("reason IS NOT NULL")
+
+
+def _targets(links: DataFrame, documents: DataFrame) -> DataFrame:
+    paths = (F.sum("n_paths").alias("n_paths"), F.max("last_path").alias("last_path"))
+    return links.groupBy("url").agg(*paths).join(documents, "url", "left")
 
 
-def _dead_end(kind: str, names: Sequence[str] | None) -> Column:
-    if kind == "detail":
+def _dead_end(kind: str, onward: Column | None) -> Column:
+    if onward is None:
         fruitless = F.when(F.col("rejection").isNotNull(), "invalid")
     else:
-        fruitless = F.when(F.get(onward_links(kind, names), 0).isNull(), "no_links")
+        fruitless = F.when(F.get(onward, 0).isNull(), "no_links")
     return F.coalesce(
         F.when(F.col("response_id").isNull(), "never_fetched"),
         failure(),

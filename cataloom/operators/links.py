@@ -24,10 +24,9 @@ def index_urls(sites: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT) -> DataF
     return sites.select("site_id", append_text(F.col("base_url"), layout.index_path).alias("url"))
 
 
-def read_indexes(links: DataFrame, documents: DataFrame) -> DataFrame:
+def read_indexes(links: DataFrame, pages: DataFrame) -> DataFrame:
     """Add to each link the `index` page behind its `url`, or the `reason` why there is none."""
-    pages = matching(documents.select("url", "succeeded", "index"), links.select("url"))
-    found = lookup(links, pages, ["url"], "left")
+    found = lookup(links, pages.select("url", "succeeded", "index"), ["url"], "left")
     return found.withColumn("reason", _why_unusable(F.col("index").isNotNull())).drop("succeeded")
 
 
@@ -97,9 +96,14 @@ def trace_members(collections: DataFrame, documents: DataFrame) -> DataFrame:
     `outcome` and, if that is 'ok', the struct `record`.
     """
     listed = matching(documents.where("collection IS NOT NULL"), collections.select("url"))
-    members = default_variant(documents).select("member_url", "n_varieties", "detail_url")
+    return trace_collections(listed, documents, documents)
+
+
+def trace_collections(collections: DataFrame, members: DataFrame, details: DataFrame) -> DataFrame:
+    """`trace_members` for all of some decoded collections, given the documents of each next hop."""
+    defaults = default_variant(members).select("member_url", "n_varieties", "detail_url")
     valid = F.col("rejection").isNull()
-    details = documents.where("detail IS NOT NULL").select(
+    records = details.where("detail IS NOT NULL").select(
         F.col("url").alias("detail_url"),
         label_when(valid, "ok", "invalid").alias("outcome"),
         F.when(valid, F.struct(*record_columns(F.col("detail")))).alias("record"),
@@ -110,9 +114,9 @@ def trace_members(collections: DataFrame, documents: DataFrame) -> DataFrame:
         .otherwise(F.coalesce("outcome", F.lit("detail_unusable")))
     )
     return (
-        list_members(listed)
-        .join(members, "member_url", "left")
-        .join(details, "detail_url", "left")
+        list_members(collections)
+        .join(defaults, "member_url", "left")
+        .join(records, "detail_url", "left")
         .withColumn("outcome", outcome)
         .select("collection_url", "member_pos", "member_url", "detail_url", "outcome", "record")
     )

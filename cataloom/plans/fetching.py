@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from cataloom.functions.documents import succeeded
 from cataloom.operators.documents import current_documents
-from cataloom.operators.hops import by_hop, documents_in, follow_links
+from cataloom.operators.hops import already_decoded, by_hop, documents_in, follow_links
 from cataloom.operators.links import DEFAULT_COLLECTIONS
 from cataloom.operators.relational import count_distinct_by, global_max, lookup
 from cataloom.plans.ingest import load_hops
@@ -85,8 +85,8 @@ def crawl_sites(
     check_mode(mode)
     fetcher = _Fetcher(transport, crawl_dir, max_parallel, urls_per_commit)
 
-    def fetched(urls: DataFrame, kind: str) -> DataFrame:
-        return documents_in(fetcher.answer(urls, kind), layout)(urls, kind)
+    def fetched(links: DataFrame, kind: str) -> DataFrame:
+        return documents_in(fetcher.answer(links, kind), layout)(links, kind)
 
     with scratch_scope(sites.sparkSession):
         hops = follow_links(sites, fetched, names, layout, require_indexes)
@@ -125,14 +125,14 @@ def refresh_crawl(
     too_old = F.unix_micros("fetched_at") < run["start"] - max_age // timedelta(microseconds=1)
     freshness = F.when(too_old, "stale").otherwise("fresh")
 
-    def standing(urls: DataFrame, kind: str) -> DataFrame:
+    def standing(links: DataFrame, kind: str) -> DataFrame:
         reason = F.when(F.col("response_id").isNull(), "new").when(F.col(kind).isNull(), "failed")
-        stored = urls.select("url").distinct().join(earlier(urls, kind).drop("body"), "url", "left")
+        stored = earlier(links, kind).drop("body")
         judged = materialize(stored.withColumn("due", reason.otherwise(freshness)))
-        due = judged.where("due <> 'fresh'").select("url", "due")
+        due = judged.where("due <> 'fresh'")
         answers = fetcher.answer(due, kind, F.timestamp_micros(F.lit(run["stamp"])))
-        renewed = documents_in(answers, layout)(due, kind).drop("body").join(due, "url")
-        return judged.where("due = 'fresh'").unionByName(renewed)
+        renewed = documents_in(answers, layout)(due, kind).drop("body")
+        return judged.where("due = 'fresh'").unionByName(renewed.join(due[["url", "due"]], "url"))
 
     with scratch_scope(spark):
         hops = follow_links(sites, standing, names, layout)
@@ -154,7 +154,7 @@ def refetch_frontier(
     """
     with scratch_scope(sites.sparkSession):
         documents = materialize(current_documents(responses, layout))
-        reached = by_hop(follow_links(sites, lambda *_: documents, None, layout))
+        reached = by_hop(follow_links(sites, already_decoded(documents), None, layout))
         reason = F.when(~F.col("succeeded"), "failed").otherwise(F.col("dead_end"))
         frontier = reached.where("NOT usable").select("hop", "url", reason.alias("reason"))
         tried = lookup(responses, frontier, ["url"], "left_semi")

@@ -7,21 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.operators.documents import current_documents
-from cataloom.operators.hops import UnusableIndexError, documents_in, follow_links, skipped_urls
+from cataloom.operators.hops import (
+    UnusableIndexError,
+    already_decoded,
+    documents_in,
+    follow_links,
+    reached_records,
+    skipped_urls,
+)
 from cataloom.operators.links import (
     DEFAULT_COLLECTIONS,
     filter_collections,
     index_urls,
-    last_records,
     list_collections,
     read_indexes,
-    trace_members,
+    trace_collections,
 )
-from cataloom.operators.relational import lookup, union_all
+from cataloom.operators.relational import lookup
 from cataloom.plans.sync import FULL, INCREMENTAL, LOAD_REPORT, check_mode, figures, load_changes
 from cataloom.schemas import DEFAULT_LAYOUT, SourceLayout
 from cataloom.sources.catalogue import create_tables
-from cataloom.sources.scratch import materialize, materialize_all, scratch_scope
+from cataloom.sources.scratch import materialize_all, scratch_scope
 from cataloom.sources.snapshots import Change, Snapshot
 
 # Published with the catalogue by every ingest, next to its load report.
@@ -86,7 +92,7 @@ def backfill(
     documents = stored.read(_BACKFILL_DOCUMENTS)
     with scratch_scope(spark):
         try:
-            hops = follow_links(sites, lambda *_: documents, None, layout, require_indexes)
+            hops = follow_links(sites, already_decoded(documents), None, layout, require_indexes)
         except UnusableIndexError:
             # The next attempt must see the log as it is once the outage is over.
             stored.publish({}, backfill_decoded_at=None)
@@ -104,14 +110,13 @@ def load_hops(
     **more_tables: Change,
 ) -> Snapshot:
     """The part of a load that comes after `follow_links`. `more_tables` are published with it."""
+    indexes = read_indexes(index_urls(sites, layout), hops["index"])
+    collections = filter_collections(list_collections(indexes, "site_id"), names)
+    traces = trace_collections(hops["collection"], hops["member"], hops["detail"])
     with scratch_scope(sites.sparkSession):
-        indexes, traces = materialize_all(
-            read_indexes(index_urls(sites, layout), hops["index"]),
-            trace_members(hops["collection"], union_all(hops.values(), allow_missing=True)),
+        indexes, summary, records = materialize_all(
+            indexes, summarize_collections(collections, traces), reached_records(hops)
         )
-        collections = filter_collections(list_collections(indexes, "site_id"), names)
-        records = materialize(last_records(collections, traces))
-        summary = summarize_collections(collections, traces)
         counts = [
             figures(indexes, sites=F.count("*"), sites_skipped=F.count("reason")),
             figures(

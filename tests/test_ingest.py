@@ -73,6 +73,16 @@ def test_the_latest_response_stands_and_the_last_listed_record_wins(sites, log,
     assert rows(ingest.ingest(sites, responses, root)) == [(1, "listed last", "x", "attack", 1)]
 
 
+def test_a_record_that_is_reached_twice_counts_at_its_later_place(sites, log, root):
+    listed = [{"url": url} for url in ("m1", "", "m9", None, "m1")]
+    responses = log(
+        response("c1", "collection", {"species": listed}, minute=1),
+        response("m9", "member", member("d9")),
+        response("d9", "detail", detail(1, "listed between", attack=1)),
+    )
+    assert rows(ingest.ingest(sites, responses, root)) == LOADED[:2]
+
+
 def test_a_source_with_other_names_loads_the_same(sites, log, root):
     renamed = log().withColumns(
         {

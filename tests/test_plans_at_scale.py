@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cataloom.operators import documents
 from cataloom.operators.entities import flatten_catalogue
+from cataloom.operators.hops import documents_in
 from cataloom.operators.ranking import rank_within
 from cataloom.operators.records import compare_attrs, stale_keys
 from cataloom.operators.relational import count_by, latest_by, lookup, matching
@@ -140,6 +141,13 @@ def test_bodies_are_read_and_parsed_once(spark, small_dir, query):
     assert len(parsed) == plan.count("from_json")
 
 
+def test_a_hop_does_not_shuffle_what_it_has_decoded(spark, odd_dir):
+    urls, log = (read_table(spark, odd_dir, name) for name in ("fetch_queue", "responses"))
+    links = urls.selectExpr("url", "1 AS n_paths", "array(request_id) AS last_path")
+    last_stage = final_plan(documents_in(log)(links, "detail")).partition("Exchange")[0]
+    assert "from_json" in last_stage and "SortMergeJoin" in last_stage
+
+
 def test_outages_do_not_read_bodies(spark, small_dir):
     assert "body" not in final_plan(crawling.url_outages(spark, small_dir))
 
