@@ -111,14 +111,15 @@ class Snapshot:
         schema = StructType.fromJson(table.schema)
         if not table.layers:
             return empty_table(self.folder.spark, schema)
+        columns = ["`" + column.replace("`", "``") + "`" for column in schema.names]
         scan = self.folder.spark.read.schema(schema).parquet
         layers, scopes = (list(map(self.folder.path_of, of)) for of in (table.layers, table.scopes))
         if not (table.key and scopes):
-            return _picked(scan(*layers), keys).select(schema.names)
+            return _picked(scan(*layers), keys).select(columns)
         older = _picked(_numbered(map(scan, layers[:-1]), "_layer"), keys)
         replaced = _picked(_numbered(map(scan, scopes), "_up_to"), keys)
         stale = [*(older[key] == replaced[key] for key in table.key), F.expr("_layer <= _up_to")]
-        kept = older.join(replaced, stale, "left_anti").select(schema.names)
+        kept = older.join(replaced, stale, "left_anti").select(columns)
         return kept.unionByName(_picked(scan(layers[-1]), keys))
 
     def publish(self, changes: Mapping[str, Change], **properties: Any) -> "Snapshot":

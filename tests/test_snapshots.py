@@ -29,6 +29,11 @@ def test_a_version_stays_readable_and_unnamed_tables_carry_over(spark, root, pai
     assert Snapshot.open(spark, root, version=1).read("a").collect() == [(1, "x")]
 
 
+def test_columns_may_have_any_name(spark, root, pairs):
+    stored = Snapshot.open(spark, root).publish({"a": pairs((1, "x")).toDF("a.b", "c`d")})
+    assert stored.read("a").first().asDict() == {"a.b": 1, "c`d": "x"}
+
+
 def test_an_unknown_table_is_an_error(spark, root):
     with pytest.raises(KeyError, match="no table 'a'"):
         Snapshot.open(spark, root).read("a")
