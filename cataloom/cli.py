@@ -44,10 +44,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cataloom").setLevel(logging.INFO)
-    args.command(_session(), args)
+    args.command(command_session(), args)
 
 
-def _session() -> SparkSession:
+def command_session() -> SparkSession:
+    """The session of a command, whether it was submitted or started on its own."""
     submitted = "PYSPARK_GATEWAY_PORT" in os.environ
     settings = {} if submitted or SparkSession.getActiveSession() else _STANDALONE_SETTINGS
     return SparkSession.builder.appName("cataloom").config(map=settings).getOrCreate()
