@@ -4,14 +4,18 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it
 last return the columns that they were given. An empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cataloom.cli import command_session
 from cataloom.llm import bpe, digests, language, mixing, secret_scan, simhash
 from cataloom.llm.queries import MIXTURE, read_documents
-from cataloom.sources.scratch import materialize
+from cataloom.sources.scratch import materialize, scratch_scope
+from cataloom.sources.snapshots import Snapshot
 
 # One epoch, so that the mixture does not bring back the repetition that was just removed.
 SINGLE_PASS_MIXTURE = replace(MIXTURE, share=0.7, max_epochs=1)
@@ -64,3 +68,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, out_dir: str) -> Snapshot:
+    """`run` for long jobs: each stage's result is published in `out_dir` under the stage's name.
+
+    A stage that is already there is not run again, so a stop costs one stage at most. A folder
+    belongs to one input, and refuses another; take a new one when documents or settings change.
+    """
+    stored = Snapshot.open(spark, out_dir)
+    if (source := stored.properties.get("source", sf_dir)) != sf_dir:
+        raise ValueError(f"{out_dir} holds results for {source}, not for {sf_dir}")
+    docs = read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        if name not in stored.tables:
+            with scratch_scope(spark):
+                stored = stored.publish({name: stage(spark, docs, sf_dir)}, source=sf_dir)
+        docs = stored.read(name)
+    return stored
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print the number of rows that each stage has kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="the folder for the stages' results")
+    args = parser.parse_args(argv)
+    stored = publish(command_session(), args.data, args.out)
+    for name, _ in STAGES:
+        print(name, stored.read(name).count())
+
+
+if __name__ == "__main__":
+    main()
