@@ -4,7 +4,7 @@ import corpus_pipeline
 from cataloom.llm.queries import read_documents
 from cataloom.sources.scratch import materialize
 from tests.llm.support import ODD_DOCUMENTS, document, documents, with_clashes
-from tests.support import sorted_rows
+from tests.support import sorted_rows, stop_before_publishing
 
 
 def test_every_stage_takes_effect(spark, small_dir, tmp_path, monkeypatch):
@@ -35,6 +35,26 @@ def test_every_stage_takes_effect(spark, small_dir, tmp_path, monkeypatch):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in encoded.values())
 
 
+def test_a_stopped_run_goes_on_at_its_unfinished_stage(spark, small_dir, root, monkeypatch, capsys):
+    begun = []
+
+    def below(limit):
+        def stage(spark, docs, sf_dir):
+            begun.append((limit, docs.count()))
+            return materialize(docs.where(docs.doc_id < limit))
+
+        return f"below_{limit}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [below(30), below(20), below(10)])
+    with stop_before_publishing(2):
+        corpus_pipeline.publish(spark, small_dir, root)
+    corpus_pipeline.main(["--data", small_dir, "--out", root])
+    assert begun[1:] == [(20, 30), (20, 30), (10, 20)]
+    assert capsys.readouterr().out.splitlines() == ["below_30 30", "below_20 20", "below_10 10"]
+    with pytest.raises(ValueError, match="holds results for"):
+        corpus_pipeline.publish(spark, "elsewhere", root)
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
