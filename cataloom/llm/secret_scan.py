@@ -26,7 +26,7 @@ from cataloom.llm.vocabulary import read_ranks
 
 
 class Rule(NamedTuple):
-    """A secret is the given group of a pattern's match, if that has `min_chars` characters."""
+    """A match of the pattern counts if the secret in it, its `group`, has `min_chars` or more."""
 
     kind: str
     pattern: str
@@ -35,11 +35,15 @@ class Rule(NamedTuple):
 
 
 class Span(NamedTuple):
-    """A secret's place in its text, in code points from 0, the end excluded."""
+    """A match's place in its text, in code points from 0, the end excluded.
+
+    The secret itself begins at `value_start`, after any name that it is assigned to.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
 
 
 # Values assigned to a credential's name, cloud access key ids, and long hexadecimal strings.
@@ -69,7 +73,7 @@ _MIN_ALPHABET = 8
 _TOKEN_SPLIT = r"[A-Za-z]+|[0-9]+|[^A-Za-z0-9]+"
 # Longer strings are tokenized in stretches of this length, which keeps the time linear.
 _STRETCH = 1024
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), **dict.fromkeys(Span._fields[1:], pa.int32())}))
 
 
 class SecretScanner:
@@ -121,16 +125,16 @@ class SecretScanner:
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner, text_column: str = "text") -> DataFrame:
-    """Add `secrets`, the spans `kind, start, end` found in the whole text, without a shuffle.
+    """Add `secrets`, every `Span` found in the whole text, without a shuffle.
 
-    A span covers the secret itself, not the name that it is assigned to. Spans of different rules
-    may overlap. A null or empty text has none, and repeated rows stay repeated.
+    The span of an assignment includes the name, which tells what has leaked. Spans of different
+    rules may overlap. A null or empty text has none, and repeated rows stay repeated.
     """
 
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array(scanner.spans(texts), _SPANS)
 
-    span_list = "array<struct<kind: string, start: int, end: int>>"
+    span_list = "array<struct<kind: string, start: int, end: int, value_start: int>>"
     return docs.withColumn("secrets", map_texts(text_column, spans, span_list))
 
 
@@ -141,7 +145,7 @@ def redact_secrets(
     text_column: str = "text",
     length_column: str | None = None,
 ) -> DataFrame:
-    """Put `mask` in place of each secret, once for spans that overlap.
+    """Put `mask` in place of each secret, once for secrets that overlap. Their names stay.
 
     Every row stays. Rows without secrets, null texts included, are unchanged. In the others, the
     `length_column`, if one is named, becomes the new number of characters.
@@ -164,8 +168,9 @@ def _matches(rule: Rule, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]
     pattern = re.compile(rule.pattern, re.ASCII)
     for row in np.flatnonzero(pc.match_substring_regex(texts, rule.pattern)).tolist():
         text = texts[row].as_py()
-        spans = (Span(rule.kind, *match.span(rule.group)) for match in pattern.finditer(text))
-        yield row, text, [span for span in spans if span.end - span.start >= rule.min_chars]
+        matches = pattern.finditer(text)
+        spans = (Span(rule.kind, *match.span(), match.start(rule.group)) for match in matches)
+        yield row, text, [span for span in spans if span.end - span.value_start >= rule.min_chars]
 
 
 def _by_start(spans: list[Span]) -> list[Span]:
@@ -186,8 +191,8 @@ def _is_identifier(string: str) -> bool:
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:
     pieces, done = [], 0
-    for span in spans:
-        if span.start >= done:
-            pieces += [text[done : span.start], mask]
-        done = max(done, span.end)
+    for start, end in sorted((span.value_start, span.end) for span in spans):
+        if start >= done:
+            pieces += [text[done:start], mask]
+        done = max(done, end)
     return "".join([*pieces, text[done:]])

@@ -33,12 +33,12 @@ def plain_spans(text):
         ("hex", "([0-9a-f]+)", 16),
     ]
     found = [
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end(), match.start(1))
         for order, (kind, pattern, least) in enumerate(patterns)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
     ]
-    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+    return [(kind, start, *rest) for start, _, kind, *rest in sorted(found)]
 
 
 @settings(max_examples=50, deadline=None, database=None)
@@ -53,6 +53,11 @@ def test_a_short_match_still_uses_up_its_characters(scanner):
     assert scanner.spans(pa.array(["token=secret: abcdefghijklmn"])) == [[]]
 
 
+def test_an_assignment_is_reported_whole_but_measured_by_its_value(scanner):
+    texts = pa.array(["my password = hunterhunter", "my password = hunterhunte"])
+    assert scanner.spans(texts) == [[("assign", 3, 26, 14)], []]
+
+
 def test_nearly_all_random_keys_are_exposed(scanner):
     rng, alphabet = random.Random(0), string.ascii_letters + string.digits + "+/"
     keys = ["".join(rng.choices(alphabet, k=rng.randint(20, 60))) for _ in range(500)]
@@ -84,7 +89,11 @@ def test_odd_rows_are_scanned_to_their_end_and_redacted(spark, scanner):
     docs = with_clashes(documents(spark, [*ODD_DOCUMENTS, leaky]))
     found = sorted_rows(secret_scan.find_secrets(docs, scanner).select("doc_id", "secrets"))
     at = len(lead)
-    spans = [("random", at, at + 26), ("assign", at + 36, at + 59), ("hex", at + 36, at + 56)]
+    spans = [
+        ("random", at, at + 26, at),
+        ("assign", at + 27, at + 59, at + 36),
+        ("hex", at + 36, at + 56, at + 36),
+    ]
     assert [secrets for _, secrets in found] == [[]] * len(ODD_DOCUMENTS) + [spans]
 
     masked = (9, f"{lead}[REDACTED] token = '[REDACTED]'.", *leaky[2:])
@@ -97,7 +106,7 @@ def test_the_query_counts_and_digests_the_spans(spark, medium_dir):
     expected = []
     for doc in queries.read_documents(spark, medium_dir).collect():
         spans = plain_spans(doc.text)
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         expected.append((doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert any(row[-1] for row in expected)
