@@ -53,14 +53,14 @@ def latest_for(urls: DataFrame, responses: DataFrame) -> DataFrame:
 
     The list is measured first. A short one is broadcast and filters the log as it is scanned. For a
     long one, a pass without bodies finds the kinds that its urls were fetched as, and only those
-    are shuffled. So the hops of a load normally shuffle each body once between them.
+    are shuffled. So the hops of a load normally shuffle each body once between them. If the log's
+    files hold one kind each, as those of a live crawl do, the other files are skipped too.
     """
     urls = urls.select("url")
     size = urls.agg(F.sum(F.octet_length("url") + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
     if size > _MAX_BROADCAST_BYTES:
-        label = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-        labels = matching(responses, urls).agg(F.collect_set(label)).first()[0]
-        return latest_per_url(matching(responses.where(label.isin(labels)), urls))
+        alike = responses.where(_has_a_kind_of(matching(responses, urls)))
+        return latest_per_url(matching(alike, urls))
     return latest_per_url(lookup(responses, F.broadcast(urls), ["url"], "left_semi"))
 
 
@@ -132,6 +132,14 @@ def rejected_details(details: DataFrame) -> DataFrame:
     return rejected.select("url", "response_id", F.col("rejection").alias("reason"), "body")
 
 
+def _has_a_kind_of(responses: DataFrame) -> Column:
+    """A filter that reaches the scan. Null and all undeclared kinds count as one."""
+    kind = F.col("kind")
+    declared = kind.isin(*KINDS)
+    (found,) = responses.agg(F.collect_set(F.when(declared, kind).otherwise(""))).first()
+    return kind.isin(found) | (F.lit("" in found) & (kind.isNull() | ~declared))
+
+
 def _readable_body() -> Column:
     return F.when(F.col("succeeded"), F.coalesce("shortened", "body"))
 

@@ -160,3 +160,15 @@ def test_a_long_list_of_urls_is_not_broadcast(spark, odd_dir, monkeypatch):
     assert "Broadcast" in final_plan(short)
     assert "Broadcast" not in final_plan(long)
     assert sorted_rows(short) == sorted_rows(long)
+
+
+@pytest.mark.parametrize("kind", ["member", "unknown", None])
+def test_a_long_list_of_urls_reads_only_the_files_of_their_kind(spark, root, monkeypatch, kind):
+    for number, stored_kind in enumerate(["index", "detail", kind]):
+        ids = spark.range(1000 * number, 1000 * (number + 1), numPartitions=1)
+        fetches = ids.selectExpr("string(id) AS url", "id AS response_id", "now() AS fetched_at")
+        labelled = fetches.withColumn("kind", F.lit(stored_kind).cast("string"))
+        labelled.write.mode("append").parquet(root)
+    monkeypatch.setattr(documents, "_MAX_BROADCAST_BYTES", 100)
+    found = documents.latest_for(fetches, spark.read.parquet(root))
+    assert rows_scanned(found) == found.count() == 1000
