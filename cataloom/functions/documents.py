@@ -112,4 +112,4 @@ def _has_explicit_null(detail: Column, body: Column, field: str, inner: str) ->
     has_gap = detail[field].isNull() | F.exists(detail[field], lambda item: item[inner].isNull())
     without_nulls = F.replace(body, F.lit("null"), F.lit("true"))
     reread = decode_object(without_nulls, f"struct<{field}: array<struct<{inner}: struct<>>>>")
-    return F.when(has_gap, reread.isNull()).otherwise(False)
+    return F.when(has_gap & may_have_field(body, field), reread.isNull()).otherwise(False)

@@ -103,13 +103,17 @@ def decode_as_every_kind(responses: DataFrame, layout: SourceLayout = DEFAULT_LA
     return _with_rejection(decoded.withColumns(views)).drop("combined", "body", "shortened")
 
 
-def current_documents(responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT) -> DataFrame:
+def current_documents(
+    responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT, known: DataFrame | None = None
+) -> DataFrame:
     """One row per url, with its latest response decoded as every kind.
 
     This is the only pass over the log's bodies that following links needs. Materialize it, and
-    every hop is a join that reads a few narrow columns.
+    every hop is a join that reads a few narrow columns. With `known`, an earlier such table, only
+    the responses that are newer than their url's row there are decoded and returned.
     """
-    return decode_as_every_kind(latest_per_url(slim_responses(responses, succeeded())), layout)
+    latest = latest_per_url(slim_responses(responses, succeeded()))
+    return decode_as_every_kind(latest if known is None else _newer_than(latest, known), layout)
 
 
 def current_of_kind(
@@ -132,6 +136,14 @@ def rejected_details(details: DataFrame) -> DataFrame:
     return rejected.select("url", "response_id", F.col("rejection").alias("reason"), "body")
 
 
+def _newer_than(latest: DataFrame, known: DataFrame) -> DataFrame:
+    """The latest responses come spread and sorted by url, so merging with them moves no body."""
+    fetch = F.struct(*FETCH_ORDER)
+    fetches = known.select("url", fetch.alias("known")).hint("merge")
+    is_newer = F.col("known").isNull() | (fetch > F.col("known"))
+    return latest.join(fetches, "url", "left").where(is_newer).drop("known")
+
+
 def _has_a_kind_of(responses: DataFrame) -> Column:
     """A filter that reaches the scan. Null and all undeclared kinds count as one."""
     kind = F.col("kind")

@@ -89,7 +89,7 @@ def compare_attrs(records: DataFrame, attrs: DataFrame) -> DataFrame:
     updated = F.col("incoming").isNotNull() & ~F.col("incoming").eqNullSafe(F.col("value"))
     stored = (
         lookup(attrs, owner_ids(records), ["entity_id"], "left_semi")
-        .join(incoming, ATTR_KEY, "left")
+        .join(incoming.hint("merge"), ATTR_KEY, "left")
         .groupBy(F.col("entity_id").alias("id"))
         .agg(
             F.count("incoming").alias("n_shared"),

@@ -7,6 +7,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_MAX_BROADCAST_ROWS = 100_000
 _MAX_LISTED_KEYS = 200
 # Parquet checks a list of up to this many values one by one, and a longer one only by its range.
 _KEYS_PER_LIST = 10
@@ -98,6 +99,20 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(*sides, ["_hash", *keys.columns], "left_semi").drop("_hash")
 
 
+def is_long(df: DataFrame) -> bool:
+    """Whether `df` has too many rows to be broadcast. Reading stops as soon as that is known."""
+    return bool(df.select().offset(_MAX_BROADCAST_ROWS).take(1))
+
+
+def shuffled_if_long(df: DataFrame) -> DataFrame:
+    """`df`, marked so that the next join with it is no broadcast if it `is_long`.
+
+    Spark judges a Parquet table by a share of its compressed files, which can be a twentieth of
+    what its rows take on the driver.
+    """
+    return df.hint("merge") if is_long(df) else df
+
+
 def among(keys: DataFrame) -> Column:
     """A filter that passes all rows `matching` the non-null `keys`, and that reaches the scan.
 

@@ -21,7 +21,7 @@ from cataloom.operators.records import (
     unpivot_attrs,
     winning_records,
 )
-from cataloom.operators.relational import union_all
+from cataloom.operators.relational import shuffled_if_long, union_all
 from cataloom.schemas import ENTITY, ENTITY_ATTR
 from cataloom.sources.scratch import materialize, scratch_scope
 from cataloom.sources.snapshots import Change, Patch, Snapshot
@@ -101,7 +101,9 @@ def sync_changed_only(
     """
     counts = ["n_added", "n_removed", "n_updated"]
     content = F.struct("name", "tags")
-    before = stored.read(ENTITY, records.select("id")).select("id", content.alias("before"))
+    records = shuffled_if_long(records)
+    entities = stored.read(ENTITY, records.select("id"))
+    before = entities.select("id", content.alias("before")).hint("merge")
     compared = compare_attrs(records, stored.read(ENTITY_ATTR, owner_ids(records)))
     same = (F.col("before") == content) & (F.greatest(*counts) == 0)
     status = F.when(F.col("before").isNull(), "new").when(same, "unchanged").otherwise("changed")

@@ -15,7 +15,14 @@ from cataloom.operators.documents import (
     valid_records,
 )
 from cataloom.operators.records import ENTITY_KEY, owner_ids
-from cataloom.operators.relational import count_by, lookup, matching, union_all
+from cataloom.operators.relational import (
+    count_by,
+    is_long,
+    lookup,
+    matching,
+    shuffled_if_long,
+    union_all,
+)
 from cataloom.plans.sync import LOAD_OUTCOMES, sync_changed_only
 from cataloom.schemas import DEFAULT_LAYOUT, ENTITY, ENTITY_ATTR, SourceLayout
 from cataloom.sources.catalogue import create_tables
@@ -46,19 +53,20 @@ def update_documents(
     Spark's file source remembers which files it has read, so responses may land in any order. A
     late one never displaces a newer one. Each row has the `version` in which it was published.
     """
-    spark, fetch = arrivals.sparkSession, F.struct(*FETCH_ORDER)
+    spark = arrivals.sparkSession
 
-    def decoded(responses: DataFrame) -> DataFrame:
-        return current_documents(responses, layout).withColumn("version", F.lit(0))
+    def decoded(responses: DataFrame, version: int, known: DataFrame | None = None) -> DataFrame:
+        return current_documents(responses, layout, known).withColumn("version", F.lit(version))
 
     def changes(stored: Snapshot, batch: DataFrame) -> dict[str, Patch]:
-        known = look_up(stored, DOCUMENTS, batch.select("url")).select("url", fetch.alias("known"))
-        is_newer = F.col("known").isNull() | (fetch > F.col("known"))
-        newer = batch.join(known, "url", "left").where(is_newer).drop("known")
-        return {DOCUMENTS: Patch(newer.withColumn("version", F.lit(stored.version + 1)), ["url"])}
-
-    create_missing(spark, root, {DOCUMENTS: decoded(arrivals).schema})
-    publish_stream(arrivals, root, changes, condense=decoded).awaitTermination()
+        if is_long(batch):
+            known = stored.read(DOCUMENTS)
+        else:
+            known = look_up(stored, DOCUMENTS, materialize(batch.select("url"), session=spark))
+        return {DOCUMENTS: Patch(decoded(batch, stored.version + 1, known), ["url"])}
+
+    create_missing(spark, root, {DOCUMENTS: decoded(arrivals, 0).schema})
+    publish_stream(arrivals, root, changes, condense=None).awaitTermination()
     return Snapshot.open(spark, root)
 
 
@@ -86,19 +94,22 @@ def ingest_changes(
     decoded = update_documents(arrivals, f"{root}/decoded", layout)
     with scratch_scope(spark):
         first_pages = links.index_urls(sites, layout)
-        indexes = links.read_indexes(first_pages, _documents_at(decoded, first_pages, "url"))
+        pages = _documents_at(decoded, first_pages, "url").where("index.results IS NOT NULL")
+        indexes = links.read_indexes(first_pages, pages.hint("merge"))
         offered = links.filter_collections(links.list_collections(indexes, "site_id"), names)
         listings, listed_before = materialize(offered.drop("name")), stored.read(_LISTINGS)
         unseen = F.col("version") > stored.properties.get("documents_version", 0)
         news = [listings.subtract(listed_before), listed_before.subtract(listings)]
         news.append(decoded.read(DOCUMENTS).where(unseen))
-        touched = materialize(union_all(rows.select("url") for rows in news).distinct())
+        touched = materialize(union_all(rows.select("url") for rows in news))
         outdated, retraced = _retrace(stored.read(_CHAINS), touched, listings, decoded)
 
         intact = stored.read(_CHAINS)
         if stored.properties.get("updated_at") == stored.version:
-            intact = matching(intact, outdated.unionByName(retraced).select("id").dropna())
-        claims = intact.join(outdated, _CHAIN_KEY, "left_anti").unionByName(retraced).dropna()
+            ids = outdated.unionByName(retraced).select("id").dropna()
+            intact = matching(intact, shuffled_if_long(ids))
+        intact = intact.join(shuffled_if_long(outdated), _CHAIN_KEY, "left_anti")
+        claims = intact.unionByName(retraced).dropna()
         traces = claims.selectExpr("*", "'ok' AS outcome", "struct(id, detail_url) AS record")
         winners = materialize(links.last_records(listings, traces))
         records = valid_records(_documents_at(decoded, winners, "detail_url")).drop("url")
@@ -162,6 +173,8 @@ def retire_vanished_entities(
 
 def _documents_at(decoded: Snapshot, rows: DataFrame, url_column: str) -> DataFrame:
     urls = rows.select(F.col(url_column).alias("url")).where(F.col("url") != "")
+    if is_long(urls):
+        return decoded.read(DOCUMENTS, urls.hint("merge"))
     return look_up(decoded, DOCUMENTS, urls)
 
 
@@ -170,13 +183,23 @@ def _retrace(
 ) -> tuple[DataFrame, DataFrame]:
     """The stored chains that hold a `touched` url, and the chains that take their place."""
     urls = F.explode(F.array("collection_url", "member_url", "detail_url"))
-    outdated = materialize(matching(chains.withColumn("url", urls), touched).drop("url").distinct())
-    relisted = links.list_members(_documents_at(decoded, matching(listings, touched), "url"))
-    still_listed = lookup(outdated, touched.toDF("collection_url"), ["collection_url"], "left_anti")
+    # A listed collection goes along as a chain without a member, so `touched` is joined only once.
+    listed = listings.selectExpr("url", "url AS collection_url")
+    holders = union_all([chains.withColumn("url", urls), listed], allow_missing=True)
+    hits = materialize(
+        matching(holders, shuffled_if_long(touched))
+        .groupBy(chains.columns)
+        .agg(F.bool_or(F.col("url").eqNullSafe(F.col("collection_url"))).alias("relisted"))
+    )
+    outdated = hits.where("member_pos IS NOT NULL")
+    collections = _documents_at(decoded, hits.where("member_pos IS NULL"), "collection_url")
+    relisted = links.list_members(collections.where("collection.species IS NOT NULL"))
+    still_listed = outdated.where("NOT relisted")
     members = materialize(relisted.unionByName(still_listed.select(relisted.columns)))
 
-    defaults = links.default_variant(_documents_at(decoded, members, "member_url"))
-    linked = materialize(members.join(defaults["member_url", "detail_url"], "member_url", "left"))
+    varied = _documents_at(decoded, members, "member_url").where("member.varieties IS NOT NULL")
+    defaults = links.default_variant(varied).select("member_url", "detail_url")
+    linked = materialize(members.join(defaults.hint("merge"), "member_url", "left"))
     records = valid_records(_documents_at(decoded, linked, "detail_url"))
-    ids = records.select(F.col("url").alias("detail_url"), "id")
-    return outdated, materialize(linked.join(ids, "detail_url", "left"))
+    ids = records.select(F.col("url").alias("detail_url"), "id").hint("merge")
+    return outdated.drop("relisted"), materialize(linked.join(ids, "detail_url", "left"))

@@ -28,6 +28,9 @@ from cataloom.sources.files import Folder
 from cataloom.sources.scratch import side_by_side
 from cataloom.sources.tables import empty_table
 
+# Spark underrates the keys in a patch's files, so more than this is never left to it to broadcast.
+_MAX_BROADCAST_SCOPE_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class Partitioned:
@@ -118,6 +121,8 @@ class Snapshot:
             return _picked(scan(*layers), keys).select(columns)
         older = _picked(_numbered(map(scan, layers[:-1]), "_layer"), keys)
         replaced = _picked(_numbered(map(scan, scopes), "_up_to"), keys)
+        if sum(map(self.folder.size, table.scopes)) > _MAX_BROADCAST_SCOPE_BYTES:
+            replaced = replaced.hint("merge")
         stale = [*(older[key] == replaced[key] for key in table.key), F.expr("_layer <= _up_to")]
         kept = older.join(replaced, stale, "left_anti").select(columns)
         return kept.unionByName(_picked(scan(layers[-1]), keys))

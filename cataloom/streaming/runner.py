@@ -97,7 +97,7 @@ def publish_stream(
     root: str,
     changes_for: BatchChanges,
     options: StreamOptions = CATCH_UP,
-    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    condense: Callable[[DataFrame], DataFrame] | None = lambda batch: batch,
 ) -> StreamingQuery:
     """Start a query that publishes `changes_for(snapshot, batch)` in `root` after every batch.
 
@@ -111,13 +111,14 @@ def publish_stream(
         changes_for: turns the newest snapshot and a batch's rows into the next changes.
         options: when batches run, and how the state is divided.
         condense: makes a batch smaller before it is written down, by steps that streams lack.
+            None hands the batch on unwritten, which suits only a stream without state.
     """
     spark = updates.sparkSession
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             # The stateful plan runs once, even for a repeated batch, whose state may not be saved.
-            rows = materialize(condense(batch), session=spark)
+            rows = materialize(condense(batch), session=spark) if condense else batch
             stored = Snapshot.open(spark, root)
             if stored.properties.get("last_batch_id") != batch_id:
                 stored = stored.publish(changes_for(stored, rows), last_batch_id=batch_id)

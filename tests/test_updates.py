@@ -1,9 +1,13 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from cataloom.operators import documents, relational
 from cataloom.operators.documents import current_documents
 from cataloom.plans import ingest, sync, updates
+from cataloom.sources import snapshots
 from cataloom.sources.catalogue import catalogue_rows, create_tables
 from cataloom.sources.snapshots import Snapshot
 from cataloom.sources.tables import read_table
@@ -61,6 +65,44 @@ def test_responses_that_land_in_any_order_load_like_whole_logs(spark, odd_dir, d
     assert kept.drop("version").sort("url").collect() == at_once.sort("url").collect()
 
 
+def test_a_late_response_is_never_parsed(deliver, root, monkeypatch):
+    decode = documents.decode_object
+
+    def decode_unless_late(body, ddl):
+        return decode(F.when(body.contains("late"), F.raise_error("parsed")).otherwise(body), ddl)
+
+    monkeypatch.setattr(documents, "decode_object", decode_unless_late)
+    updates.update_documents(deliver(response("a", "detail", detail(1, "first"))), root)
+    late = response("a", "detail", detail(1, "late"), minute=-1)
+    stored = updates.update_documents(deliver(late, response("b", "detail", detail(2))), root)
+    names = stored.read(updates.DOCUMENTS).select("url", "detail.name")
+    assert sorted_rows(names) == [("a", "first"), ("b", "n")]
+
+
+def test_decoded_documents_are_written_once(deliver, root, monkeypatch):
+    write, written = DataFrameWriter.parquet, []
+
+    def write_and_note(writer, path):
+        written.extend(writer._df.columns)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    updates.update_documents(deliver(response("a", "detail", detail(1))), root)
+    assert written.count("detail") == 1
+
+
+def test_updates_too_long_to_broadcast_load_like_whole_logs(spark, deliver, tmp_path, monkeypatch):
+    made = odd_tables(seed=1)
+    sites, log = table(spark, "api_sites", made["api_sites"]), made["responses"]
+    reloaded = ingest.ingest(sites, table(spark, "responses", log[::2]), tmp_path / "all", None)
+    reloaded = ingest.ingest(sites, table(spark, "responses", log), reloaded.root, None)
+    monkeypatch.setattr(relational, "_MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(snapshots, "_MAX_BROADCAST_SCOPE_BYTES", 1)
+    for part in (log[::2], log[1::2]):
+        updated = updates.ingest_changes(sites, deliver(*part), tmp_path / "updated", None)
+    assert rows(updated) == rows(reloaded) != []
+
+
 def test_only_entities_whose_every_url_is_withdrawn_are_retired(spark, root):
     histories = {
         "a": (1, [200, 404, 503, 410]),
