@@ -59,6 +59,7 @@ def latest_for(urls: DataFrame, responses: DataFrame) -> DataFrame:
     urls = urls.select("url")
     size = urls.agg(F.sum(F.octet_length("url") + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
     if size > _MAX_BROADCAST_BYTES:
+        urls = urls.hint("merge")
         alike = responses.where(_has_a_kind_of(matching(responses, urls)))
         return latest_per_url(matching(alike, urls))
     return latest_per_url(lookup(responses, F.broadcast(urls), ["url"], "left_semi"))

@@ -113,10 +113,11 @@ def trace_collections(collections: DataFrame, members: DataFrame, details: DataF
         .when(F.col("detail_url").isNull(), "no_default")
         .otherwise(F.coalesce("outcome", F.lit("detail_unusable")))
     )
+    # Both sides have a row per member, however small their compressed files look to the planner.
     return (
         list_members(collections)
-        .join(defaults, "member_url", "left")
-        .join(records, "detail_url", "left")
+        .join(defaults.hint("merge"), "member_url", "left")
+        .join(records.hint("merge"), "detail_url", "left")
         .withColumn("outcome", outcome)
         .select("collection_url", "member_pos", "member_url", "detail_url", "outcome", "record")
     )

@@ -77,7 +77,9 @@ def stale_keys(attrs: DataFrame, records: DataFrame, *carried: str) -> DataFrame
     """
     owners = records.select(*carried, F.col("id").alias("entity_id"))
     stored = lookup(attrs, owners, ["entity_id"])
-    return stored.join(unpivot_attrs(records), ATTR_KEY, "left_anti").select(*carried, *ATTR_KEY)
+    # The planner does not see that a record becomes many rows, and would broadcast them all.
+    incoming = unpivot_attrs(records).hint("merge")
+    return stored.join(incoming, ATTR_KEY, "left_anti").select(*carried, *ATTR_KEY)
 
 
 def compare_attrs(records: DataFrame, attrs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from cataloom.functions.documents import succeeded
 from cataloom.operators.documents import current_documents
 from cataloom.operators.hops import already_decoded, by_hop, documents_in, follow_links
 from cataloom.operators.links import DEFAULT_COLLECTIONS
-from cataloom.operators.relational import count_distinct_by, global_max, lookup
+from cataloom.operators.relational import count_distinct_by, global_max, lookup, shuffled_if_long
 from cataloom.plans.ingest import load_hops
 from cataloom.plans.sync import INCREMENTAL, check_mode
 from cataloom.schemas import DEFAULT_LAYOUT, TABLE_SCHEMAS, SourceLayout
@@ -132,7 +132,8 @@ def refresh_crawl(
         due = judged.where("due <> 'fresh'")
         answers = fetcher.answer(due, kind, F.timestamp_micros(F.lit(run["stamp"])))
         renewed = documents_in(answers, layout)(due, kind).drop("body")
-        return judged.where("due = 'fresh'").unionByName(renewed.join(due[["url", "due"]], "url"))
+        reasons = shuffled_if_long(due.select("url", "due"))
+        return judged.where("due = 'fresh'").unionByName(renewed.join(reasons, "url"))
 
     with scratch_scope(spark):
         hops = follow_links(sites, standing, names, layout)
@@ -190,7 +191,7 @@ class _Fetcher:
         stamp = F.current_timestamp() if fetched_at is None else fetched_at
         next_id = 0
         with scratch_scope(queue.sparkSession):
-            pending = materialize(wanted.join(self._answers(log), "url", "left_anti"))
+            pending = materialize(wanted.join(self._answers(log).hint("merge"), "url", "left_anti"))
             for wave in self._waves(pending):
                 next_id = _next_id(log, next_id)
                 origin = dict(response_id=_ids_from(next_id), kind=F.lit(kind), fetched_at=stamp)

@@ -110,7 +110,7 @@ def load_hops(
     **more_tables: Change,
 ) -> Snapshot:
     """The part of a load that comes after `follow_links`. `more_tables` are published with it."""
-    indexes = read_indexes(index_urls(sites, layout), hops["index"])
+    indexes = read_indexes(index_urls(sites, layout), hops["index"].hint("merge"))
     collections = filter_collections(list_collections(indexes, "site_id"), names)
     traces = trace_collections(hops["collection"], hops["member"], hops["detail"])
     with scratch_scope(sites.sparkSession):
@@ -155,5 +155,5 @@ def summarize_collections(collections: DataFrame, traces: DataFrame) -> DataFram
         F.min("record.id").alias("min_id"),
         F.max("record.id").alias("max_id"),
     )
-    summary = lookup(collections, per_url, ["url"], "left").fillna(0, list(counts))
+    summary = lookup(collections, per_url.hint("merge"), ["url"], "left").fillna(0, list(counts))
     return summary.drop("url").withColumnRenamed("name", "collection")

@@ -59,7 +59,8 @@ def load_changes(
 ) -> dict[str, Change]:
     """What a load in `mode` publishes: both tables, and its report."""
     check_mode(mode)
-    deleted = stale_keys(stored.read(ENTITY_ATTR, owner_ids(records)), records)
+    measured = shuffled_if_long(records)
+    deleted = stale_keys(stored.read(ENTITY_ATTR, owner_ids(measured)), measured)
     tables: Mapping[str, Change] = record_patches(records)
     if mode == FULL:
         tables = {ENTITY: project_entities(records), ENTITY_ATTR: unpivot_attrs(records)}

@@ -139,7 +139,7 @@ class ReplayTransport:
 
     def __call__(self, urls: DataFrame, max_parallel: int) -> DataFrame:
         error = F.when(F.col("response_id").isNull(), "no response").otherwise(F.col("error"))
-        answers = urls.join(latest_for(urls, self.responses), "url", "left")
+        answers = urls.join(latest_for(urls, self.responses).hint("merge"), "url", "left")
         return answers.select("url", "status", "body", error.alias("error"), "elapsed_ms")
 
 

@@ -9,10 +9,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cataloom.operators import documents, relational
 from cataloom.schemas import TABLE_SCHEMAS
 from cataloom.sources.files import Folder
 
@@ -90,6 +91,23 @@ def stop_before_publishing(version: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def broadcasts_of_long_lists() -> Iterator[list[str]]:
+    """Count every list as long, and gather the broadcast joins planned for the block's writes."""
+    write, joins = DataFrameWriter.parquet, []
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        joins.extend(line for line in plan.splitlines() if "Broadcast" in line)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(relational, "_MAX_BROADCAST_ROWS", 0)
+        patch.setattr(documents, "_MAX_BROADCAST_BYTES", 0)
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield joins
+
+
 def _same_value(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9)
