@@ -20,6 +20,7 @@ BatchChanges = Callable[[Snapshot, DataFrame], Mapping[str, Change]]
 
 _MIN_FILE_ROWS = 10_000
 _MIN_BYTES_PER_STATE_PARTITION = 2**20
+_MAX_BYTES_PER_STATE_PARTITION = 32 * 2**20
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State has a row per key, so it must live on disk and be saved as a log of changes. These apply
@@ -29,6 +30,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every partition keeps such a buffer between batches, and an executor may hold many.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
 }
 _starting = threading.Lock()
 
@@ -81,10 +84,17 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int
 
 
 def replay_options(spark: SparkSession, data_dir: str, table: str) -> StreamOptions:
-    """Options for a job that ends with `replay_table`: its state cannot outgrow that table."""
-    filled = 2 + Folder(spark, data_dir).size(f"{table}.parquet") // _MIN_BYTES_PER_STATE_PARTITION
+    """Options for a job that ends with `replay_table`: its state cannot outgrow that table.
+
+    A replay's batches grow with the table, and Spark never splits a partition of the state. So a
+    large table gets as many as keep each task's share the same, whatever the session's default.
+    """
+    size = Folder(spark, data_dir).size(f"{table}.parquet")
+    needed = math.ceil(size / _MAX_BYTES_PER_STATE_PARTITION)
+    filled = 2 + size // _MIN_BYTES_PER_STATE_PARTITION
     with _starting:
-        return StreamOptions(state_partitions=min(filled, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
+        default = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return StreamOptions(state_partitions=max(needed, min(filled, default)))
 
 
 def look_up(stored: Snapshot, name: str, keys: DataFrame) -> DataFrame:

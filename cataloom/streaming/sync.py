@@ -38,8 +38,10 @@ def ingest_details(
     """
     create_tables(responses.sparkSession, root)
     details = decode_as(slim_responses(responses.where("kind = 'detail'")), "detail", layout)
-    valid = details.where("rejection IS NULL").select("detail.id", *FETCH_ORDER, "detail")
-    winners = latest_by(valid, ["id"], FETCH_ORDER).select(record_columns(F.col("detail")))
+    # The aggregate sorts its rows several times, and a record is far smaller than its document.
+    valid = details.where("rejection IS NULL")
+    records = valid.select(*FETCH_ORDER, *record_columns(F.col("detail")))
+    winners = latest_by(records, ["id"], FETCH_ORDER).drop(*FETCH_ORDER)
     # The rejected bodies pass by the aggregate, so they never enter the state.
     updates = winners.unionByName(rejected_details(details), allowMissingColumns=True)
 

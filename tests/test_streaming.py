@@ -159,6 +159,23 @@ def test_the_state_has_its_own_number_of_partitions(spark, deliver, root):
     assert spark.conf.getAll == before
 
 
+def test_a_replay_of_a_larger_table_has_more_state_partitions(spark, tmp_path):
+    def partitions_for(gigabytes):
+        # A made-up, sparse file, of which only the size is read.
+        with open(tmp_path / "responses.parquet", "wb") as file:
+            file.truncate(gigabytes * 2**30)
+        return runner.replay_options(spark, str(tmp_path), "responses").state_partitions
+
+    assert [partitions_for(gigabytes) for gigabytes in (2, 1, 0)] == [64, 32, 2]
+
+
+def test_the_state_holds_records_and_no_documents(spark, deliver, root):
+    responses = deliver("responses", response("d", "detail", detail(1, hp=5)))
+    sync.ingest_details(responses, root).awaitTermination()
+    held = spark.read.format("statestore").load(f"{root}/_progress").schema.simpleString()
+    assert "attrs" in held and "base_stat" not in held
+
+
 def test_a_shortlist_that_runs_out_is_refilled(spark, deliver, root, tmp_path):
     rng = random.Random(0)
     first = [record(id_, 1, id_, "x/y" if id_ % 2 else "x", hp=id_ // 2) for id_ in range(20)]
