@@ -2,7 +2,7 @@
 
 import pytest
 
-from cataloom.plans import fetching
+from cataloom.plans import fetching, ingest
 from cataloom.sources.catalogue import create_tables
 from cataloom.sources.transports import ReplayTransport
 from tests.builders import response, small_site, table
@@ -24,3 +24,11 @@ def test_a_long_refresh_broadcasts_nothing(crawl, root, tmp_path):
         loaded = fetching.refresh_crawl(sites, ReplayTransport(log), str(tmp_path / "log"), root)
     assert joins == []
     assert sorted_rows(loaded.read("entity")) == [(1, "one", "x/y"), (2, "two", "")]
+
+
+def test_a_long_load_lists_its_skipped_urls_without_broadcasts(crawl, root):
+    with broadcasts_of_long_lists() as joins:
+        skipped = ingest.ingest(*crawl, root).read(ingest.SKIPPED_URLS)
+    assert joins == []
+    reasons = dict(skipped.select("url", "reason").collect())
+    assert reasons == {"d4": "invalid", "m3": "no_links", "m9": "never_fetched"}
