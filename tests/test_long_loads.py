@@ -2,7 +2,7 @@
 
 import pytest
 
-from cataloom.plans import fetching, ingest
+from cataloom.plans import fetching, ingest, sync
 from cataloom.sources.catalogue import create_tables
 from cataloom.sources.transports import ReplayTransport
 from tests.builders import response, small_site, table
@@ -32,3 +32,10 @@ def test_a_long_load_lists_its_skipped_urls_without_broadcasts(crawl, root):
     assert joins == []
     reasons = dict(skipped.select("url", "reason").collect())
     assert reasons == {"d4": "invalid", "m3": "no_links", "m9": "never_fetched"}
+
+
+def test_a_long_load_counts_its_rows_without_broadcasts(crawl, root):
+    with broadcasts_of_long_lists() as joins:
+        report = dict(ingest.ingest(*crawl, root).read(sync.LOAD_REPORT).collect())
+    assert joins == []
+    assert (report["members"], report["attrs_written"], report["attrs_deleted"]) == (5, 2, 1)
