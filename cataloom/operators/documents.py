@@ -25,7 +25,8 @@ from cataloom.schemas import DEFAULT_LAYOUT, KINDS, SourceLayout
 FETCH_ORDER = ["fetched_at", "response_id"]
 
 _MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_BROADCAST_ROW = 64
+# Headers, padding and hash slots of a broadcast row, whatever its url.
+_BYTES_PER_BROADCAST_ROW = 136
 
 
 def drop_failed(responses: DataFrame) -> DataFrame:
@@ -57,8 +58,7 @@ def latest_for(urls: DataFrame, responses: DataFrame) -> DataFrame:
     files hold one kind each, as those of a live crawl do, the other files are skipped too.
     """
     urls = urls.select("url")
-    size = urls.agg(F.sum(F.octet_length("url") + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
-    if size > _MAX_BROADCAST_BYTES:
+    if _broadcast_bytes(urls) > _MAX_BROADCAST_BYTES:
         urls = urls.hint("merge")
         alike = responses.where(_has_a_kind_of(matching(responses, urls)))
         return latest_per_url(matching(alike, urls))
@@ -145,6 +145,12 @@ def _newer_than(latest: DataFrame, known: DataFrame) -> DataFrame:
     return latest.join(fetches, "url", "left").where(is_newer).drop("known")
 
 
+def _broadcast_bytes(urls: DataFrame) -> int:
+    """The size of the list as a hash table, which holds each url twice: as key and as row."""
+    text = F.coalesce(F.octet_length("url"), F.lit(0))
+    return urls.agg(F.sum(2 * text + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
+
+
 def _has_a_kind_of(responses: DataFrame) -> Column:
     """A filter that reaches the scan. Null and all undeclared kinds count as one."""
     kind = F.col("kind")

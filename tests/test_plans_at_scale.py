@@ -16,6 +16,7 @@ from cataloom.sources.scratch import materialize
 from cataloom.sources.snapshots import Patch, Snapshot
 from cataloom.sources.tables import read_table
 from cataloom.streaming.runner import look_up
+from tests.builders import response, table
 from tests.support import settings, sorted_rows
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -162,6 +163,17 @@ def test_a_long_list_of_urls_is_not_broadcast(spark, odd_dir, monkeypatch):
     assert sorted_rows(short) == sorted_rows(long)
 
 
+@pytest.mark.parametrize("n_urls, filler", [(500_000, "lpad(id, 50, '/')"), (1_000_000, "NULL")])
+def test_urls_whose_hash_table_outgrows_the_limit_are_not_broadcast(spark, n_urls, filler):
+    # Made-up urls with at most 25 MB of text, whose hash table takes more than 64 MB.
+    urls = spark.range(n_urls).selectExpr(f"if(id = 0, 'a', {filler}) AS url")
+    fetches = [("a", "old", 0), ("a", "new", 1), ("b", "unlisted", 2)]
+    log = [response(url, "detail", body, minute) for url, body, minute in fetches]
+    found = documents.latest_for(urls, table(spark, "responses", log))
+    assert "Broadcast" not in final_plan(found)
+    assert sorted_rows(found.select("url", "body")) == [("a", "new")]
+
+
 @pytest.mark.parametrize("kind", ["member", "unknown", None])
 def test_a_long_list_of_urls_reads_only_the_files_of_their_kind(spark, root, monkeypatch, kind):
     for number, stored_kind in enumerate(["index", "detail", kind]):
