@@ -29,7 +29,7 @@ def documents_in(responses: DataFrame, layout: SourceLayout = DEFAULT_LAYOUT) ->
 
     def documents(links: DataFrame, kind: str) -> DataFrame:
         # The latest responses come spread and sorted by url, so merging with them moves nothing.
-        return decode_as(_targets(links, latest_for(links, log).hint("merge")), kind, layout)
+        return decode_as(_targets(links, latest_for(links, log)), kind, layout)
 
     return documents
 
@@ -92,7 +92,8 @@ def skipped_urls(hops: Mapping[str, DataFrame]) -> DataFrame:
 
 def _targets(links: DataFrame, documents: DataFrame) -> DataFrame:
     paths = (F.sum("n_paths").alias("n_paths"), F.max("last_path").alias("last_path"))
-    return links.groupBy("url").agg(*paths).join(documents, "url", "left")
+    # There is a document per url, however small their compressed files look to the planner.
+    return links.groupBy("url").agg(*paths).join(documents.hint("merge"), "url", "left")
 
 
 def _dead_end(kind: str, onward: Column | None) -> Column:

@@ -39,3 +39,10 @@ def test_a_long_load_counts_its_rows_without_broadcasts(crawl, root):
         report = dict(ingest.ingest(*crawl, root).read(sync.LOAD_REPORT).collect())
     assert joins == []
     assert (report["members"], report["attrs_written"], report["attrs_deleted"]) == (5, 2, 1)
+
+
+def test_a_long_backfill_does_not_broadcast_its_decoded_documents(crawl, root):
+    with broadcasts_of_long_lists() as joins:
+        entities = ingest.backfill(*crawl, root).read("entity")
+    assert joins == []
+    assert sorted_rows(entities) == [(1, "one", "x/y"), (2, "two", ""), (5, "five", "x")]
